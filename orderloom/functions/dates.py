@@ -29,7 +29,7 @@ def _parse_any_layout(text: str) -> str:
     reordered = f"regexp_replace({text}, r'{any_layout}', '{_AS_YEAR_MONTH_DAY}')"
     eight_digits = _is(text, f" *+{_YEAR}[0-9]{{4}} *+")
     return f"""
-        coalesce(try_to_date({reordered}, 'yyyy-[M][MMMM][MMM]-d'),
+        coalesce(try_to_date({reordered}, 'yyyy-[M-d][MMM-d][MMMM-d]'),
                  if({eight_digits}, try_to_date(trim({text}), 'yyyyMMdd'), NULL))"""
 
 
