@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizes import is_small
+from orderloom.operators.sizes import is_small, shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
 SAMPLE_FRACTION = 0.002
@@ -40,7 +40,7 @@ def lookup(
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salts = SALTS_PER_PARTITION * min(partitions, math.ceil(max(hot_keys.values()) / HOT_KEY_ROWS))
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_keys))})"
     dealt = rows.selectExpr(

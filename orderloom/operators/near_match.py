@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs
 from orderloom.operators.joins import lookup
-from orderloom.operators.reuse import materialize, materialize_measured
+from orderloom.operators.reuse import materialize, materialize_measured, with_computed
+from orderloom.operators.sizes import fan_out
 
 MAX_DISTANCE = 2
 
-# Lower-case letters and digits in classes of similar frequency; one more class takes the rest.
-_LISTED = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67")
-CHARACTER_CLASSES = (*(f"[{listed}]" for listed in _LISTED), f"[^{''.join(_LISTED)}]")
+# Lower-case letters and digits in classes of similar frequency. None stands for all the rest.
+CHARACTER_CLASSES = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67", None)
 
 # A block is compared directly while that is cheaper than the deletions of its shortest text.
 SMALL_BLOCK_TEXTS = 32
@@ -35,58 +35,60 @@ DELETIONS_PER_COMPARISON = 8
 def near_pairs(texts: DataFrame, column: str) -> DataFrame:
     """Each pair of different values of a column that at most two edits turn into each other.
 
-    Returns ``left_text``, the greater ``right_text`` and their Levenshtein ``distance``.
+    Returns ``left_text``, ``right_text`` and their Levenshtein ``distance``, once per pair.
     """
-    distinct = materialize(
-        texts.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS text").distinct()
+    distinct = texts.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS text").distinct()
+    known = materialize(
+        distinct.selectExpr("text", "monotonically_increasing_id() AS id", "length(text) AS length")
     )
-    signed = _without_classes(distinct)
-    sizes = signed.groupBy("signature").agg(*exprs("count(*) AS n", "min(length(text)) AS length"))
+    signed = materialize(_without_classes(fan_out(known, "id")))
+    sizes = signed.groupBy("signature").agg(*exprs("count(*) AS n", "min(length) AS length"))
     limit = f"greatest({SMALL_BLOCK_TEXTS}, pow(length, 2) / {2 * DELETIONS_PER_COMPARISON})"
     blocks, measured = materialize_measured(
         sizes.where("n > 1").selectExpr("signature", f"n > {limit} AS crowded"),
         crowded="count_if(crowded)",
     )
 
-    members = lookup(signed, blocks, "signature", "text")
-    pairs = _close_pairs(members.where("NOT crowded"))
+    members = lookup(signed, blocks, "signature", "id")
+    pairs = _sharing_a_signature(members.where("NOT crowded"))
     if measured["crowded"]:
-        crowded = members.where("crowded").select("text").distinct()
-        pairs = pairs.union(_close_pairs(_without_characters(crowded)))
-    return pairs.distinct()
+        crowded = known.join(members.where("crowded"), "id", "left_semi")
+        pairs = pairs.union(_sharing_a_signature(_without_characters(fan_out(crowded, "id"))))
 
+    pairs = pairs.distinct()
+    for side in ("left", "right"):
+        pairs = pairs.join(known.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), f"{side}_id")
+    compared = with_computed(pairs, distance=f"levenshtein(left_text, right_text, {MAX_DISTANCE})")
+    return compared.where("distance >= 0").select("left_text", "right_text", "distance")
 
-def _fanned_out(texts: DataFrame) -> DataFrame:
-    """Texts over all shuffle partitions, because each is about to become many rows."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.repartition(partitions, "text")
+
+def _characters_of(classes: tuple[str | None, ...]) -> str:
+    if None in classes:
+        return f"[^{''.join(kept for kept in CHARACTER_CLASSES if kept not in classes)}]"
+    return f"[{''.join(classes)}]"
 
 
 def _without_classes(texts: DataFrame) -> DataFrame:
-    signatures = (
-        f"xxhash64({choice}, regexp_replace(text, '[{''.join(classes)}]+', ''))"
-        for choice, classes in enumerate(combinations(CHARACTER_CLASSES, 2 * MAX_DISTANCE))
-    )
-    return _fanned_out(texts).selectExpr(
-        "text", f"explode(array({', '.join(signatures)})) AS signature"
+    remains = (
+        f"regexp_replace(text, '{_characters_of(classes)}+', '')"
+        for classes in combinations(CHARACTER_CLASSES, 2 * MAX_DISTANCE)
     )
+    signatures = f"transform(array({', '.join(remains)}), (rest, choice) -> xxhash64(choice, rest))"
+    return texts.selectExpr("id", "length", f"explode({signatures}) AS signature")
 
 
 def _without_characters(texts: DataFrame) -> DataFrame:
     """Places count from 1; deleting the place just behind a text leaves it as it is."""
-    once = _fanned_out(texts).selectExpr("text", "explode(sequence(1, length(text) + 1)) AS place")
-    twice = once.selectExpr(
-        "text",
-        "overlay(text, '', place, 1) AS shorter",
-        "explode(sequence(place, greatest(place, length(text)))) AS next_place",
+    once = texts.selectExpr("*", "explode(sequence(1, length + 1)) AS place")
+    twice = once.selectExpr("*", "overlay(text, '', place, 1) AS shorter").selectExpr(
+        "*", "explode(sequence(place, greatest(place, length))) AS next_place"
     )
     signature = "xxhash64(overlay(shorter, '', next_place, 1)) AS signature"
-    return twice.selectExpr("text", signature).distinct()
+    return twice.selectExpr("id", "length", signature).distinct()
 
 
-def _close_pairs(signed: DataFrame) -> DataFrame:
-    left = signed.selectExpr("signature", "text AS left_text")
-    right = signed.selectExpr("signature", "text AS right_text")
-    distance = f"if(left_text < right_text, levenshtein(left_text, right_text, {MAX_DISTANCE}), -1)"
-    compared = left.join(right, "signature").withColumn("distance", F.expr(distance))
-    return compared.where("distance >= 0").drop("signature")
+def _sharing_a_signature(signed: DataFrame) -> DataFrame:
+    could_match = f"""l.signature = r.signature AND l.id < r.id
+                      AND abs(l.length - r.length) <= {MAX_DISTANCE}"""
+    pairs = signed.alias("l").join(signed.alias("r"), F.expr(could_match))
+    return pairs.selectExpr("l.id AS left_id", "r.id AS right_id")

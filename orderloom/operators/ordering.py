@@ -3,14 +3,15 @@
 A window puts each group, or the whole table, into one task. Here the rows are range-partitioned
 into slices instead, so that a large group spans many. Windows run within a slice, and each
 group's total from earlier slices is added afterwards. Only one group can cross each boundary, so
-what is carried over is never more than one row per slice.
+what is carried over, and broadcast, is never more than one row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs, group_key
@@ -25,104 +26,99 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SortKeys = Sequence[Column | str]
 
 
-def in_order(rows: DataFrame, order: SortKeys, keep: Sequence[str] = ("*",)) -> DataFrame:
+def in_order(rows: DataFrame, order: SortKeys, keep: Sequence[str] = ("*",)) -> Ordered:
     """Sort rows, mark each with an ascending ``POSITION`` and freeze them.
 
     Rows that tie in ``order`` share a slice, so it should end in a unique column.
     """
     marked = f"monotonically_increasing_id() AS {POSITION}"
-    return checkpoint(rows.orderBy(*order).selectExpr(*keep, marked))
-
-
-def number_rows(ordered: DataFrame, name: str) -> DataFrame:
-    """Number all rows of an ``in_order`` frame from 1, without another shuffle."""
-    carried = _with_carry(ordered, ordered, [], {"_rows": "1"}, {})
-    number = f"coalesce(_carry_rows, 0) + {_PLACE_IN_SLICE} + 1 AS {name}"
-    return carried.selectExpr(*ordered.columns, number)
-
-
-def with_earlier(
-    ordered: DataFrame,
-    by: Sequence[str] = (),
-    sums: Mapping[str, str] | None = None,
-    latest: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add what precedes each row in its group, the row itself excluded.
-
-    ``ordered`` holds any rows of an ``in_order`` frame whose order starts with ``by``. ``sums``
-    maps new columns to expressions whose total is wanted, 0 if there is nothing; ``latest`` maps
-    new columns to expressions whose last non-null value is wanted.
-    """
-    sums, latest = sums or {}, latest or {}
-    window = f"(PARTITION BY {', '.join(['_slice', *by])} ORDER BY {POSITION} {_EARLIER})"
-    carried = _with_carry(
-        _by_slice(ordered),
-        ordered,
-        by,
-        {f"_{name}": value for name, value in sums.items()},
-        {f"_{name}": value for name, value in latest.items()},
-    )
-    return carried.selectExpr(
-        *ordered.columns,
-        *(
-            f"coalesce(_carry_{name}, 0) + coalesce(sum({value}) OVER {window}, 0) AS {name}"
-            for name, value in sums.items()
-        ),
-        *(
-            f"coalesce(last({value}, true) OVER {window}, _carry_{name}) AS {name}"
-            for name, value in latest.items()
-        ),
-    )
-
-
-def rank_descending(
-    rows: DataFrame, by: Sequence[str], value: str, row_key: Sequence[str], name: str
-) -> DataFrame:
-    """Rank rows in their group by ``value``, nulls and then the greatest first; ties share a rank.
-
-    ``row_key`` identifies a row and lets even a huge tie be split between slices.
-    """
-    greatest_first = F.desc_nulls_first(value)
-    ordered = in_order(rows, [*by, greatest_first, *row_key])
-    carried = _with_carry(_by_slice(ordered), ordered, by, {"_rows": "1"}, {})
-    carried = _with_carry(carried, ordered, [*by, value], {"_ties": "1"}, {})
-    in_slice = F.rank().over(Window.partitionBy("_slice", *by).orderBy(greatest_first))
-    rank = f"_rank + coalesce(_carry_rows, 0) - coalesce(_carry_ties, 0) AS {name}"
-    return carried.withColumn("_rank", in_slice).selectExpr(*rows.columns, rank)
-
-
-def _by_slice(ordered: DataFrame) -> DataFrame:
-    """One task per slice; hashing the slice number would pile several slices onto some tasks."""
-    partitions = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ordered.selectExpr("*", f"{SLICE} AS _slice").repartitionById(partitions, "_slice")
-
-
-def _with_carry(
-    rows: DataFrame,
-    ordered: DataFrame,
-    by: Sequence[str],
-    sums: Mapping[str, str],
-    latest: Mapping[str, str],
-) -> DataFrame:
-    """Add a ``_carry`` column per value with what the row's group has in earlier slices."""
-    group = group_key(by or [f"{POSITION} >= 0"])
-    window = "PARTITION BY _of_group ORDER BY _of_slice"
-    totals = ordered.groupBy(*exprs(f"{SLICE} AS _of_slice", f"{group} AS _of_group")).agg(
-        *exprs(
-            *(f"sum({value}) AS {name}" for name, value in sums.items()),
+    frozen = checkpoint(rows.orderBy(*order).selectExpr(*keep, marked))
+    return Ordered(frozen, max(1, frozen.rdd.getNumPartitions()))
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """Rows with a ``POSITION``. Wherever they are grouped, their order must start with the group."""
+
+    rows: DataFrame
+    slices: int
+
+    def reduced_to(self, rows: DataFrame) -> Ordered:
+        """Some of the rows, which keep their positions and so need no new sort."""
+        return Ordered(rows, self.slices)
+
+    def numbered(self, name: str) -> DataFrame:
+        """Number the rows from 1 without another shuffle; they must not have been reduced."""
+        number = f"coalesce(_carry_rows, 0) + {_PLACE_IN_SLICE} + 1 AS {name}"
+        return self._with_carry(self.rows, [], {"rows": "1"}).selectExpr(*self.rows.columns, number)
+
+    def with_earlier(
+        self,
+        by: Sequence[str] = (),
+        sums: Mapping[str, str] | None = None,
+        latest: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Add what precedes each row in its group, the row itself excluded.
+
+        ``sums`` maps new columns to expressions whose total is wanted, 0 if there is nothing;
+        ``latest`` maps new columns to expressions whose last non-null value is wanted.
+        """
+        sums, latest = sums or {}, latest or {}
+        window = f"(PARTITION BY {', '.join(['_slice', *by])} ORDER BY {POSITION} {_EARLIER})"
+        return self._with_carry(self._by_slice(), by, sums, latest).selectExpr(
+            *self.rows.columns,
+            *(
+                f"coalesce(_carry_{name}, 0) + coalesce(sum({value}) OVER {window}, 0) AS {name}"
+                for name, value in sums.items()
+            ),
             *(
-                f"max_by({value}, if({value} IS NULL, NULL, {POSITION})) AS {name}"
+                f"coalesce(last({value}, true) OVER {window}, _carry_{name}) AS {name}"
                 for name, value in latest.items()
             ),
         )
-    )
-    carry = totals.selectExpr(
-        "_of_slice",
-        "_of_group",
-        f"row_number() OVER ({window}) > 1 AS _continues",
-        *(f"sum({name}) OVER ({window} {_EARLIER}) AS _carry{name}" for name in sums),
-        *(f"last({name}, true) OVER ({window} {_EARLIER}) AS _carry{name}" for name in latest),
-    ).where("_continues")
-    matches = F.expr(f"{SLICE} = _of_slice AND {group} = _of_group")
-    joined = rows.join(F.broadcast(carry), matches, "left")
-    return joined.drop("_of_slice", "_of_group", "_continues")
+
+    def ranked(self, by: Sequence[str], value: str, direction: str, name: str) -> DataFrame:
+        """Add each row's rank in its group by the sort column ``value``; ties share a rank."""
+        carried = self._with_carry(self._by_slice(), by, {"rows": "1"})
+        carried = self._with_carry(carried, [*by, value], {"ties": "1"})
+        window = f"(PARTITION BY {', '.join(['_slice', *by])} ORDER BY {value} {direction})"
+        rank = f"rank() OVER {window} + coalesce(_carry_rows, 0) - coalesce(_carry_ties, 0)"
+        return carried.selectExpr(*self.rows.columns, f"bigint({rank}) AS {name}")
+
+    def _by_slice(self) -> DataFrame:
+        """One task per slice; hashing the slice number would pile several onto some tasks."""
+        return self.rows.selectExpr("*", f"{SLICE} AS _slice").repartitionById(self.slices, "_slice")
+
+    def _with_carry(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        sums: Mapping[str, str],
+        latest: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Add a ``_carry_`` column per value with what the row's group has in earlier slices."""
+        latest = latest or {}
+        if self.slices == 1:
+            return rows.selectExpr("*", *(f"NULL AS _carry_{name}" for name in (*sums, *latest)))
+
+        group = group_key(by or [f"{POSITION} >= 0"])
+        totals = self.rows.groupBy(*exprs(f"{SLICE} AS _of_slice", f"{group} AS _of_group")).agg(
+            *exprs(
+                *(f"sum({value}) AS {name}" for name, value in sums.items()),
+                *(
+                    f"max_by({value}, if({value} IS NULL, NULL, {POSITION})) AS {name}"
+                    for name, value in latest.items()
+                ),
+            )
+        )
+        window = "PARTITION BY _of_group ORDER BY _of_slice"
+        carry = totals.selectExpr(
+            "_of_slice",
+            "_of_group",
+            f"row_number() OVER ({window}) > 1 AS _continues",
+            *(f"sum({name}) OVER ({window} {_EARLIER}) AS _carry_{name}" for name in sums),
+            *(f"last({name}, true) OVER ({window} {_EARLIER}) AS _carry_{name}" for name in latest),
+        ).where("_continues")
+        matches = F.expr(f"{SLICE} = _of_slice AND {group} = _of_group")
+        joined = rows.join(F.broadcast(carry), matches, "left")
+        return joined.drop("_of_slice", "_of_group", "_continues")

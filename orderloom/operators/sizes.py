@@ -1,14 +1,18 @@
-"""How large an input is, judged from file sizes without running a job."""
+"""How large an input is, judged from file sizes without running a job, and how to split it."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
 SPREAD_BYTES_PER_TASK = MEGABYTE
-SPREAD_LIMIT_BYTES = 256 * MEGABYTE
+SPREAD_LIMIT_BYTES = 64 * MEGABYTE
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -39,3 +43,18 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, math.ceil(size / SPREAD_BYTES_PER_TASK)), row_id)
+
+
+def fan_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out rows that are each about to become many, or a file.
+
+    Adaptive execution goes by the bytes that it sees, and would leave them to a few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    return rows.repartition(tasks if is_small(rows) else max(tasks, shuffle_partitions(spark)), *by)
+
+
+def by_folder(rows: DataFrame, *by: str) -> DataFrame:
+    """Gather the rows of each output folder, to write few files; large folders are split again."""
+    return fan_out(rows, *by) if is_small(rows) else rows.hint("rebalance", *by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, FILE_LINES, Table
-from orderloom.operators.ordering import POSITION, in_order, number_rows
+from orderloom.operators.ordering import POSITION, in_order
 from orderloom.operators.reuse import concurrently, materialize, stack
 from orderloom.plans.loading.load import QUARANTINE, Load
 from orderloom.plans.loading.migrations import ADDED_COUNTS, added_rows
@@ -27,7 +27,7 @@ def load_lines(store: Store, lines: DataFrame, load_id: str) -> bool:
     """Load delivered lines in file and line order unless ``load_id`` is committed already."""
     if store.has(load_id):
         return False
-    landed = number_rows(in_order(lines.distinct(), list(FILE_LINEAGE)), "src_seq")
+    landed = in_order(lines.distinct(), list(FILE_LINEAGE)).numbered("src_seq")
     parsed = materialize(parse_lines(landed.drop(POSITION), EXTRACT))
     with Load(store, load_id, FILE_LINEAGE) as load:
         load.check(parsed.where("kind = 'data'").drop("line", "kind"))

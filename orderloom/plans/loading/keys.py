@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import clean_amount
-from orderloom.functions.sql import exprs
 from orderloom.model import SUPPLIERS, Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import POSITION, in_order, with_earlier
-from orderloom.operators.reuse import materialize, stack
+from orderloom.operators.ordering import POSITION, in_order
+from orderloom.operators.reuse import concurrently, materialize, stack
+from orderloom.plans.loading.normalize import unknown_names
 from orderloom.plans.quality.validation import HAS_INVOICE, valid_rows
 from orderloom.sources.tables import Tables
 
@@ -53,27 +54,29 @@ def identity_keys(extract: DataFrame, tables: Mapping[Table, DataFrame]) -> Data
     greatest = stack(rows.select(table.key) for table, rows in tables.items()).selectExpr(
         *(f"coalesce(max({table.key}), 0) AS {table.key}" for table in tables)
     )
-    counter = {key: f"{value}L" for key, value in greatest.first().asDict().items()}
-
     rows = valid_rows(extract, tables[SUPPLIERS]).selectExpr(
         "src_seq",
-        "supplier_id",
-        "if(supplier_id IS NULL, supplier_name, NULL) AS new_name",
+        "supplier_name",
         f"{clean_amount('order_line_amount')} IS NOT NULL AS has_item",
         f"{HAS_INVOICE} AS has_invoice",
     )
-    ordered = in_order(materialize(rows), ["src_seq"])
-    first_rows = (
-        ordered.where("new_name IS NOT NULL")
-        .groupBy("new_name")
-        .agg(*exprs(f"min({POSITION}) AS {POSITION}"))
+    last_keys, rows = concurrently(extract.sparkSession, greatest.first, partial(materialize, rows))
+    counter = {key: f"{value}L" for key, value in last_keys.asDict().items()}
+    ordered = in_order(rows, ["src_seq"])
+
+    firsts = ordered.rows.groupBy("supplier_name").agg(F.expr(f"min({POSITION}) AS {POSITION}"))
+    added = (
+        ordered.reduced_to(unknown_names(firsts, tables[SUPPLIERS]))
+        .with_earlier(sums={"suppliers": "1"})
+        .selectExpr("supplier_name", f"suppliers + 1 + {counter['supplier_id']} AS supplier_id")
     )
-    new_suppliers = with_earlier(first_rows, sums={"suppliers": "1"}).drop(POSITION)
+    supplier_keys = added.union(tables[SUPPLIERS].select(*added.columns))
+
     counts = {"orders": "1", "items": "int(has_item)", "invoices": "int(has_invoice)"}
-    counted = with_earlier(ordered, sums=counts)
-    return lookup(counted, new_suppliers, "new_name", "src_seq", "left").selectExpr(
+    counted = ordered.with_earlier(sums=counts)
+    return lookup(counted, supplier_keys, "supplier_name", "src_seq").selectExpr(
         "src_seq",
-        f"coalesce(supplier_id, suppliers + 1 + {counter['supplier_id']}) AS supplier_id",
+        "supplier_id",
         f"orders + 1 + {counter['order_id']} AS order_id",
         f"if(has_item, items + 1 + {counter['item_id']}, NULL) AS item_id",
         f"if(has_invoice, invoices + 1 + {counter['invoice_id']}, NULL) AS invoice_id",

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import in_order, number_rows
+from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import concurrently, materialize_measured
 from orderloom.operators.sizes import spread
 from orderloom.plans.loading.keys import room_for, unused_keys
 from orderloom.plans.loading.normalize import new_invoices, new_items, new_orders, new_suppliers
-from orderloom.plans.quality.conversions import failed_conversions, with_conversions
+from orderloom.plans.quality.conversions import CONVERSIONS, failed_conversions, with_conversions
 from orderloom.plans.quality.validation import BROKEN_RULES, judge_rows
 from orderloom.sources.folders import ScratchFolder
 from orderloom.sources.store import OPENING_CHANGE, Store
@@ -83,6 +83,17 @@ def load_extract(
     return True
 
 
+def _without_spent_text(rows: DataFrame) -> DataFrame:
+    """Keep converted texts only where the quarantine or the diagnostics will show them."""
+    return rows.selectExpr(
+        f"* EXCEPT ({', '.join(c.field for c in CONVERSIONS)})",
+        *(
+            f"if(is_valid AND {c.column} IS NOT NULL, NULL, {c.field}) AS {c.field}"
+            for c in CONVERSIONS
+        ),
+    )
+
+
 class Load:
     """The steps of a load: ``check``, then the writes, then ``change.commit``."""
 
@@ -90,6 +101,7 @@ class Load:
         self.store = store
         self.change = store.begin(load_id)
         self._lineage = lineage
+        self._suppliers = store.read(SUPPLIERS)
 
     def __enter__(self) -> Load:
         self._scratch = ScratchFolder(self.store.spark)
@@ -101,11 +113,11 @@ class Load:
     def check(self, extract: DataFrame, on_invalid: str = OnInvalid.QUARANTINE_ROW) -> None:
         """Convert and validate every row, and settle which ones are loaded under which keys."""
         policy = OnInvalid(on_invalid)
-        judged = judge_rows(spread(extract, "src_seq"), self.store.read(SUPPLIERS))
+        converted = with_conversions(judge_rows(spread(extract, "src_seq"), self._suppliers))
         (self._checked, found), free = concurrently(
             self.store.spark,
             lambda: materialize_measured(
-                with_conversions(judged),
+                _without_spent_text(converted.drop("recorded_at")),
                 self._scratch,
                 rows="count(*)",
                 first_seq="coalesce(min(src_seq), 0)",
@@ -136,9 +148,9 @@ class Load:
         )
 
     def write_suppliers_and_orders(self) -> None:
-        self._append(SUPPLIERS, new_suppliers(self._accepted, self._lineage))
-        added = self.change.appended(SUPPLIERS)
-        self._append(ORDERS, new_orders(self._accepted, added, self._lineage))
+        self._append(SUPPLIERS, new_suppliers(self._accepted, self._suppliers, self._lineage))
+        suppliers = self._suppliers.union(self.change.appended(SUPPLIERS))
+        self._append(ORDERS, new_orders(self._accepted, suppliers, self._lineage))
 
     def write_quarantine(self) -> None:
         invalid = self._checked.where("NOT is_valid")
@@ -174,7 +186,7 @@ class Load:
         needed = found["last_seq"] - found["first_seq"] + 1
         place = f"src_seq - {found['first_seq']}L"
         if needed > MAX_KEYS_PER_ROW * found["rows"] or room_for(needed, free[:1]) is None:
-            rows = number_rows(in_order(rows, ["src_seq"]), "row_number")
+            rows = in_order(rows, ["src_seq"]).numbered("row_number")
             needed, place = found["rows"], "row_number - 1"
 
         keys = room_for(needed, free)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.sql import exprs
 from orderloom.model import INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import in_order, number_rows
+from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import concurrently, stack
 from orderloom.plans.loading.keys import room_for, unused_keys
 from orderloom.plans.loading.load import BATCHES, LINEAGE, OnInvalid, load_extract, open_store
@@ -77,19 +77,19 @@ def batch_outcomes(store: Store, load_id: str) -> DataFrame:
 def merged_suppliers(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The stored suppliers and those that a load would add, each with where it comes from."""
     rows = valid_rows(extract, suppliers).withColumnRenamed("src_seq", "row_key")
-    found = new_suppliers(rows).withColumnRenamed("supplier_id", "origin_id")
+    found = new_suppliers(rows, suppliers).withColumnRenamed("supplier_id", "origin_id")
     added, free = concurrently(
         extract.sparkSession,
         lambda: in_order(found, ["origin_id"]),
         lambda: unused_keys({SUPPLIERS: suppliers}),
     )
-    first_key = room_for(added.count(), free).start
+    first_key = room_for(added.rows.count(), free).start
     details = SUPPLIERS.columns[1:]
     stored = suppliers.selectExpr(
         "'stored' AS origin", "supplier_id AS origin_id", "supplier_id", *details
     )
     return stored.union(
-        number_rows(added, "place").selectExpr(
+        added.numbered("place").selectExpr(
             "'extract'", "origin_id", f"bigint(place - 1 + {first_key}BD)", *details
         )
     )

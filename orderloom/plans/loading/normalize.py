@@ -20,11 +20,16 @@ from orderloom.plans.quality.validation import HAS_INVOICE
 SUPPLIER_DETAILS = ("supp_contact_name", "supp_address", "supp_contact_number", "supp_email")
 
 
-def new_suppliers(rows: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def unknown_names(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Those of the rows, one per supplier name, whose exact name is not stored."""
+    return rows.join(suppliers.select("supplier_name").distinct(), "supplier_name", "left_anti")
+
+
+def new_suppliers(rows: DataFrame, stored: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     """One supplier per name that is not stored, with all values from the name's first row."""
     first_row = f"min_by(struct({', '.join(['row_key', *SUPPLIER_DETAILS, *lineage])}), row_key)"
-    firsts = rows.where("supplier_id IS NULL").groupBy("supplier_name")
-    return firsts.agg(F.expr(f"{first_row} AS first")).selectExpr(
+    firsts = rows.groupBy("supplier_name").agg(F.expr(f"{first_row} AS first"))
+    return unknown_names(firsts, stored).selectExpr(
         "first.row_key AS supplier_id",
         "supplier_name",
         "first.supp_contact_name AS contact_name",
@@ -35,13 +40,12 @@ def new_suppliers(rows: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def new_orders(rows: DataFrame, added: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
-    """One order per row, of its stored supplier or else of the one in ``added``."""
-    named = rows.selectExpr("*", "if(supplier_id IS NULL, supplier_name, NULL) AS new_name")
-    keys = added.selectExpr("supplier_name AS new_name", "supplier_id AS new_id")
-    return lookup(named, keys, "new_name", "row_key", "left").selectExpr(
+def new_orders(rows: DataFrame, suppliers: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """One order per row. ``suppliers`` are the stored ones together with the new ones."""
+    keys = suppliers.select("supplier_name", "supplier_id")
+    return lookup(rows, keys, "supplier_name", "row_key").selectExpr(
         "row_key AS order_id",
-        "coalesce(supplier_id, new_id) AS supplier_id",
+        "supplier_id",
         "string(order_number) AS order_ref",
         "order_day AS order_date",
         "order_total AS order_total_amount",

@@ -13,6 +13,7 @@ from orderloom.functions.sql import exprs
 from orderloom.model import INVOICES, ITEMS, ORDERS, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, share, stack
+from orderloom.operators.sizes import by_folder
 from orderloom.plans.loading.load import LINEAGE, open_store
 from orderloom.sources.folders import new_folder
 from orderloom.sources.store import Store
@@ -51,8 +52,12 @@ def archive_orders(store: Store, cutoff: date) -> None:
         rows = orders
         if table is not ORDERS:
             rows = lookup(traced[table], destinations, "order_id", table.key, "left")
+        # Most rows stay live, so they are dealt out rather than gathered like an archived month.
+        laned = rows.fillna(_LIVE, "destination").selectExpr(
+            "*", f"if(destination = '{_LIVE}', {table.key}, 0) AS lane"
+        )
         written = table.with_columns(**LINEAGE, order_period="string")
-        folders = change.write_split(written, rows, f"coalesce(destination, '{_LIVE}')")
+        folders = change.write_split(written, by_folder(laned, "destination", "lane"), "destination")
         change.clear(table)
         for place, folder in folders.items():
             target = table if place == _LIVE else archive_of(table)

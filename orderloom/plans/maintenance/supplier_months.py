@@ -14,6 +14,7 @@ from orderloom.functions.numbers import clean_amount
 from orderloom.functions.sql import exprs, quoted
 from orderloom.model import MONEY_SUM, Table
 from orderloom.operators.reuse import materialize_measured, stack
+from orderloom.operators.sizes import by_folder
 from orderloom.plans.quality.validation import valid_rows
 from orderloom.plans.reports.supplier_summary import monthly_totals
 from orderloom.sources.folders import new_folder
@@ -42,7 +43,8 @@ def _write_months(store: Store, change_id: str, subtotals: DataFrame) -> None:
         )
     )
     change = store.begin(change_id)
-    for month, folder in change.write_split(SUPPLIER_MONTHS, totals, "order_month").items():
+    months = change.write_split(SUPPLIER_MONTHS, by_folder(totals, "order_month"), "order_month")
+    for month, folder in months.items():
         change.add_part(SUPPLIER_MONTHS, month, folder)
     change.properties[SUPPLIER_MONTHS.name] = change_id
     change.commit()

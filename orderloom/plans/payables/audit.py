@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import MONEY_SUM
-from orderloom.operators.ordering import in_order, with_earlier
+from orderloom.operators.ordering import in_order
 from orderloom.sources.tables import Tables
 
 FIRST_POINT = 50_000
@@ -25,7 +25,7 @@ def monetary_unit_sample(
     shown = ["invoice_id", "invoice_reference", "invoice_amount"]
     ordered = in_order(invoices.where("invoice_amount > 0"), ["invoice_id"], shown)
     return (
-        with_earlier(ordered, sums={"earlier_total": "invoice_amount"})
+        ordered.with_earlier(sums={"earlier_total": "invoice_amount"})
         .selectExpr(
             *shown,
             f"CAST(earlier_total + invoice_amount AS {MONEY_SUM}) AS running_total",

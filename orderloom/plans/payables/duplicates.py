@@ -42,7 +42,7 @@ def suspected_duplicates(
         with_order(comparable, orders, "supplier_id"),
         [*_SERIES, "invoice_date", "invoice_id"],
         shown,
-    ).selectExpr("*", f"unix_date(invoice_date) * {_CELLS_PER_DAY}L + {SLICE} AS cell")
+    ).rows.selectExpr("*", f"unix_date(invoice_date) * {_CELLS_PER_DAY}L + {SLICE} AS cell")
 
     in_turn = f"ORDER BY {POSITION}"
     rows = ordered.selectExpr(

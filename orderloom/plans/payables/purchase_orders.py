@@ -6,11 +6,12 @@ Every row of a purchase order repeats its total, so the greatest one is taken an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED, action_status, invoice_list
 from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
-from orderloom.operators.ordering import rank_descending
+from orderloom.operators.ordering import in_order
 from orderloom.plans.relations import (
     PURCHASE_ORDER,
     PURCHASE_ORDER_KEY,
@@ -58,7 +59,8 @@ def summarize_purchase_orders(
         "invoice_total",
         f"{action_status('pending', 'unverified IS NOT FALSE')} AS action_status",
     )
-    ranked = rank_descending(summary, ["region"], "order_total", PURCHASE_ORDER, "region_rank")
+    largest_first = in_order(summary, ["region", F.desc_nulls_first("order_total"), *PURCHASE_ORDER])
+    ranked = largest_first.ranked(["region"], "order_total", "DESC NULLS FIRST", "region_rank")
     return ranked.selectExpr(*summary.columns[:3], "region_rank", *summary.columns[3:])
 
 

@@ -13,7 +13,6 @@ from orderloom.functions.numbers import clean_amount, order_number
 from orderloom.functions.sql import exprs, quoted, rows_of, struct
 from orderloom.model import EXTRACT_AMOUNTS
 from orderloom.operators.reuse import with_computed
-from orderloom.operators.sizes import spread
 from orderloom.plans.quality.validation import HAS_INVOICE
 from orderloom.sources.tables import Tables
 
@@ -129,13 +128,12 @@ def colliding_references(extract: DataFrame) -> DataFrame:
 
 def conversion_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that a load would record for values it cannot convert."""
-    extract = spread(Tables(spark, data_dir).extract, "src_seq")
-    return failed_conversions(with_conversions(extract), "src_seq")
+    return failed_conversions(with_conversions(Tables(spark, data_dir).extract), "src_seq")
 
 
 def amount_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts that load silently but probably wrongly, such as ``-80`` or ``4O5``."""
-    return misread_amounts(spread(Tables(spark, data_dir).extract, "src_seq"))
+    return misread_amounts(Tables(spark, data_dir).extract)
 
 
 def order_ref_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from orderloom.functions.numbers import clean_amount
 from orderloom.functions.sql import exprs, struct
 from orderloom.operators.reuse import stack, with_computed
 from orderloom.plans.quality.validation import HAS_INVOICE, judge_rows, valid_rows
+from orderloom.plans.relations import with_supplier
 from orderloom.sources.tables import Tables
 
 
@@ -41,30 +42,26 @@ def control_totals(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
 def compare_orders(extract: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each purchase order of the extract beside its stored counterpart, by their latest rows.
 
-    A valid row's name stands for at most one stored supplier, so both sides can be grouped
-    together by supplier id. That takes one shuffle and no join of the two large tables.
+    Both sides are grouped together, which takes one shuffle and no join of the two large tables.
     """
+    key = ["supplier_name", "order_ref"]
     total = clean_amount("order_total_amount")
     arriving = valid_rows(extract, suppliers).selectExpr(
-        "supplier_id",
-        "if(supplier_id IS NULL, supplier_name, NULL) AS new_name",
-        "string(order_number) AS order_ref",
         "supplier_name",
+        "string(order_number) AS order_ref",
         "src_seq",
         f"{struct(day='order_day', total=total, status='order_status')} AS facts",
     )
-    stored = orders.selectExpr(
-        "supplier_id",
-        "order_ref",
+    stored = with_supplier(orders, suppliers, "supplier_name").selectExpr(
+        *key,
         "order_id",
         f"{struct(day='order_date', total='order_total_amount', status='order_status')} AS facts",
     )
     latest = (
         stack([arriving, stored])
-        .groupBy("supplier_id", "new_name", "order_ref")
+        .groupBy(*key)
         .agg(
             *exprs(
-                "max(supplier_name) AS supplier_name",
                 "max_by(facts, src_seq) AS arriving",
                 "max(order_id) AS stored_order_id",
                 "max_by(facts, order_id) AS stored",
@@ -72,8 +69,7 @@ def compare_orders(extract: DataFrame, orders: DataFrame, suppliers: DataFrame)
         )
     )
     return latest.where("arriving IS NOT NULL").selectExpr(
-        "supplier_name",
-        "order_ref",
+        *key,
         """CASE WHEN stored IS NULL THEN 'new' WHEN stored = arriving THEN 'same' ELSE 'changed' END
            AS state""",
         "arriving.day AS order_date",

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.contacts import ADDRESS_PARTS
 from orderloom.functions.dates import parse_date
 from orderloom.functions.numbers import order_number
-from orderloom.functions.sql import exprs, quoted, struct
+from orderloom.functions.sql import quoted, struct
 from orderloom.model import INVOICES, ORDERS, SUPPLIERS, Field
 from orderloom.operators.joins import lookup
-from orderloom.operators.reuse import with_computed
+from orderloom.operators.reuse import share, with_computed
 from orderloom.sources.tables import Tables
 
 HAS_INVOICE = "invoice_reference IS NOT NULL"
@@ -34,15 +34,15 @@ def _too_long(field: str, target: Field, applies: str = "true") -> Rule:
 def _part_too_long(part: str) -> Rule:
     """No part is longer than the whole address, so most addresses need not be cut at all."""
     limit = SUPPLIERS[part].max_length
-    value = ADDRESS_PARTS[part]("supp_address")
-    return Rule(part, "too_long", f"length(supp_address) > {limit} AND length({value}) > {limit}")
+    value = f"if(length(supp_address) > {limit}, {ADDRESS_PARTS[part]('supp_address')}, NULL)"
+    return Rule(part, "too_long", f"length({value}) > {limit}")
 
 
 RULES = (
     Rule("supplier_name", "missing", "supplier_name IS NULL"),
     Rule("order_ref", "missing", "order_number IS NULL"),
     Rule("order_date", "missing", "order_day IS NULL"),
-    Rule("supplier_name", "ambiguous", "stored_suppliers > 1"),
+    Rule("supplier_name", "ambiguous", "is_ambiguous"),
     _too_long("supplier_name", SUPPLIERS["supplier_name"]),
     _too_long("supp_contact_name", SUPPLIERS["contact_name"]),
     _too_long("supp_contact_number", SUPPLIERS["contact_number"]),
@@ -63,16 +63,15 @@ BROKEN_RULES = "array_compact(array({}))".format(
 
 
 def judge_rows(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The extract with ``is_valid`` and what was worked out on the way.
+    """The extract with ``is_valid``, and with ``order_number`` and ``order_day`` as converted.
 
-    These are ``order_number``, ``order_day``, the ``supplier_id`` stored under the row's exact
-    supplier name, and ``stored_suppliers``, how many suppliers have that name.
+    Only the few names that are stored twice are joined on, so the wide extract is not shuffled
+    even if the supplier table is far too large to broadcast.
     """
-    names = suppliers.groupBy("supplier_name").agg(
-        *exprs("min(supplier_id) AS supplier_id", "count(*) AS stored_suppliers")
-    )
+    repeated = suppliers.groupBy("supplier_name").count().where("count > 1")
+    ambiguous = share(repeated.selectExpr("supplier_name", "true AS is_ambiguous"))
     converted = with_computed(
-        lookup(extract, names, "supplier_name", "src_seq", "left"),
+        lookup(extract, ambiguous, "supplier_name", "src_seq", "left"),
         order_number=order_number("order_ref"),
         order_day=parse_date("order_date"),
     )

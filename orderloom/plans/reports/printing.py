@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import quoted
-from orderloom.operators.ordering import SortKeys, in_order, number_rows
+from orderloom.operators.ordering import SortKeys, in_order
 from orderloom.operators.reuse import checkpoint
 from orderloom.plans.reports import median_order, order_summary, supplier_summary
 from orderloom.plans.reports.layout import ReportColumn, text_line
@@ -27,9 +27,10 @@ def print_rows(
     rows: DataFrame, columns: Sequence[ReportColumn], order: SortKeys, path: str
 ) -> DataFrame:
     """Write one line per row to a new text folder; return ``line_no`` and ``line``."""
-    lines = in_order(rows.selectExpr("*", f"{text_line(columns)} AS line"), [*order, "line"], ["line"])
-    lines.select("line").write.text(path)
-    return number_rows(lines, "line_no").select("line_no", "line")
+    printed = rows.selectExpr("*", f"{text_line(columns)} AS line")
+    lines = in_order(printed, [*order, "line"], keep=["line"])
+    lines.rows.select("line").write.text(path)
+    return lines.numbered("line_no").select("line_no", "line")
 
 
 def print_record(

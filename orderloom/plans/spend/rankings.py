@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.sql import exprs, group_key
 from orderloom.model import MONEY_SUM
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import in_order, with_earlier
+from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import share
 from orderloom.plans.relations import REGION
 from orderloom.sources.tables import Tables
@@ -56,8 +56,8 @@ def top_suppliers(
 
 def concentration(orders: DataFrame, items: DataFrame) -> DataFrame:
     ordered = in_order(supplier_spend(orders, items), [F.desc("spend"), "supplier_id"])
-    all_spend = ordered.agg(*exprs(f"CAST(sum(spend) AS {MONEY_SUM})")).scalar()
-    ranked = with_earlier(ordered, sums={"larger": "1", "larger_spend": "spend"})
+    all_spend = ordered.rows.agg(*exprs(f"CAST(sum(spend) AS {MONEY_SUM})")).scalar()
+    ranked = ordered.with_earlier(sums={"larger": "1", "larger_spend": "spend"})
     return ranked.withColumn("all_spend", all_spend).selectExpr(
         "supplier_id",
         "spend",

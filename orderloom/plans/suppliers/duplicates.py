@@ -12,6 +12,7 @@ from orderloom.operators.components import connected_components, links_by_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.near_match import near_pairs
 from orderloom.operators.reuse import share, stack
+from orderloom.operators.sizes import fan_out
 from orderloom.sources.folders import new_folder
 from orderloom.sources.scans import save
 from orderloom.sources.tables import Tables, table_path
@@ -44,14 +45,13 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         tiles = keys.selectExpr(f"key AS {side}_text", f"explode(sequence(0, tiles - 1)) AS {side}_tile")
         pairs = pairs.join(tiles, f"{side}_text")
-    partitions = int(suppliers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = tiled.groupBy("key", "tile").agg(F.expr("collect_list(supplier)"))
     for side in ("left", "right"):
         on = [f"{side}_text", f"{side}_tile"]
         pairs = pairs.join(members.toDF(*on, f"{side}_members"), on)
 
     return (
-        pairs.repartition(partitions, "left_text", "left_tile", "right_text", "right_tile")
+        fan_out(pairs, "left_text", "left_tile", "right_text", "right_tile")
         .selectExpr("*", "explode(left_members) AS one")
         .selectExpr("distance", "one", "explode(right_members) AS other")
         .where("distance > 0 OR one.supplier_id < other.supplier_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import exprs
-from orderloom.operators.ordering import POSITION, in_order, with_earlier
+from orderloom.operators.ordering import POSITION, in_order
 from orderloom.operators.reuse import checkpoint
 from orderloom.plans.loading.normalize import SUPPLIER_DETAILS
 from orderloom.sources.tables import Tables
@@ -22,8 +22,7 @@ def contact_versions(extract: DataFrame) -> DataFrame:
     ordered = in_order(
         timed, [*by, "recorded_at", "src_seq"], [*by, "recorded_at", *SUPPLIER_DETAILS]
     )
-    known = with_earlier(
-        ordered,
+    known = ordered.with_earlier(
         by,
         sums={"rows_before": "1"},
         latest={f"last_{detail}": detail for detail in SUPPLIER_DETAILS},
@@ -40,14 +39,14 @@ def contact_versions(extract: DataFrame) -> DataFrame:
         )
     )
 
-    versions = with_earlier(starts, by, sums={"earlier": "1"})
+    versions = ordered.reduced_to(starts).with_earlier(by, sums={"earlier": "1"})
     successors = versions.selectExpr(
         *by, "earlier - 1 AS earlier", "valid_from AS valid_to", "rows_before AS rows_through"
     )
     last_versions = (
         starts.groupBy(*by)
         .agg(*exprs("count(*) - 1 AS earlier"))
-        .join(ordered.groupBy(*by).agg(*exprs("count(*) AS rows_through")), by)
+        .join(ordered.rows.groupBy(*by).agg(*exprs("count(*) AS rows_through")), by)
     )
     ends = successors.unionByName(last_versions, allowMissingColumns=True)
     return versions.join(ends, [*by, "earlier"]).selectExpr(

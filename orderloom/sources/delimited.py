@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.sql import quoted
 from orderloom.model import Table
 from orderloom.operators.reuse import with_computed
+from orderloom.operators.sizes import by_folder
 from orderloom.sources.scans import scan
 
 # A field is wholly quoted, with inner quotes doubled, or free of commas and quotes.
@@ -58,7 +59,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, folder_by: str) -> None:
     """Write files with headers to a new path, one folder per value of ``folder_by``."""
-    writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by)
+    writer = by_folder(rows, folder_by).write.partitionBy(folder_by)
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_OPTIONS).csv(path)
 
 

@@ -121,14 +121,14 @@ class Change:
         self.append(table, rows)
 
     def write_split(self, table: Table, rows: DataFrame, by: str) -> dict[str, str]:
-        """Write one folder per value of the expression ``by`` in a single pass.
+        """Write one folder per value of the column ``by`` in a single pass.
 
         Returns the folders by value, ready for ``add_part``.
         """
         folder = f"{self._folder}/{table.name}"
         path = f"{self.store.root}/{folder}"
         labelled = rows.selectExpr(*table.columns, f"string({by}) AS {_SPLIT}")
-        labelled.hint("rebalance", _SPLIT).write.partitionBy(_SPLIT).parquet(path)
+        labelled.write.partitionBy(_SPLIT).parquet(path)
         return {
             unquote(name.removeprefix(f"{_SPLIT}=")): f"{folder}/{name}"
             for name in Location(self.store.spark, path).names()

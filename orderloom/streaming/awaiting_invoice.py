@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import order_number
 from orderloom.model import Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import in_order, with_earlier
+from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import materialize_measured, stack, with_computed
 from orderloom.plans.quality.validation import HAS_INVOICE
 from orderloom.sources.folders import ScratchFolder, new_folder
@@ -44,7 +44,7 @@ def with_first_invoice(order_rows: DataFrame, invoice_times: DataFrame) -> DataF
     events = stack([order_rows, invoice_times.select(*_EVENT)])
     backwards = in_order(events, [*_ORDER_KEY, F.desc("recorded_at"), F.asc_nulls_first("src_seq")])
     invoice_time = "if(src_seq IS NULL, recorded_at, NULL)"
-    matched = with_earlier(backwards, _ORDER_KEY, latest={"next_invoice": invoice_time})
+    matched = backwards.with_earlier(_ORDER_KEY, latest={"next_invoice": invoice_time})
     return matched.where("src_seq IS NOT NULL").selectExpr(
         *order_rows.columns,
         f"if(unix_micros(next_invoice) <= {_DEADLINE}, next_invoice, NULL) AS first_invoice_at",
