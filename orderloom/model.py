@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 MONEY = "decimal(24,6)"
 MONEY_SUM = "decimal(34,6)"
+# Holds the mean of two amounts exactly.
+HALF_MONEY = "decimal(25,7)"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,10 @@ class Table:
     def text_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.type == "string"]
 
+    @property
+    def id_columns(self) -> list[str]:
+        return [name for name in self.columns if name.endswith("_id")]
+
     @property
     def key(self) -> str:
         """The primary key, which is always the first column."""

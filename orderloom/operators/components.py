@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql import exprs, rows_of, struct
+from orderloom.functions.sql import exprs
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize, materialize_measured
 
@@ -37,9 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, measured = materialize_measured(links, links="count(*)")
     tasks = max(1, math.ceil(measured["links"] / LINKS_PER_TASK))
-    both_ways = links.selectExpr(
-        rows_of([struct(source="source", target="target"), struct(source="target", target="source")])
-    )
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     roots = _contract_partitions(both_ways.repartitionByRange(tasks, "source", "target"))
     if tasks == 1:
         return roots.withColumnRenamed("root", "component")

@@ -46,8 +46,9 @@ def lookup(
     dealt = rows.selectExpr(
         "*", f"if({is_hot}, int(pmod(xxhash64({row_id}), {salts})), 0) AS _salt", "true AS _found"
     )
-    copied = table.selectExpr(
-        "*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt", f"{is_hot} AS _copy"
+    can_match = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    copied = table.selectExpr("*", f"{is_hot} AND {can_match} AS _copy").selectExpr(
+        "*", f"explode(sequence(0, if(_copy, {salts - 1}, 0))) AS _salt"
     )
     joined = dealt.join(copied, [*keys, "_salt"], how)
     if keeps_table:

@@ -57,7 +57,8 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
 
     pairs = pairs.distinct()
     for side in ("left", "right"):
-        pairs = pairs.join(known.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), f"{side}_id")
+        named = known.selectExpr(f"id AS {side}_id", f"text AS {side}_text")
+        pairs = pairs.join(named, f"{side}_id")
     compared = with_computed(pairs, distance=f"levenshtein(left_text, right_text, {MAX_DISTANCE})")
     return compared.where("distance >= 0").select("left_text", "right_text", "distance")
 

@@ -29,16 +29,17 @@ SortKeys = Sequence[Column | str]
 def in_order(rows: DataFrame, order: SortKeys, keep: Sequence[str] = ("*",)) -> Ordered:
     """Sort rows, mark each with an ascending ``POSITION`` and freeze them.
 
-    Rows that tie in ``order`` share a slice, so it should end in a unique column.
+    Rows that tie in ``order`` share a slice, so it should end in a unique column. Without any
+    sort key, the rows keep the order that they come in.
     """
     marked = f"monotonically_increasing_id() AS {POSITION}"
-    frozen = checkpoint(rows.orderBy(*order).selectExpr(*keep, marked))
+    frozen = checkpoint((rows.orderBy(*order) if order else rows).selectExpr(*keep, marked))
     return Ordered(frozen, max(1, frozen.rdd.getNumPartitions()))
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows with a ``POSITION``. Wherever they are grouped, their order must start with the group."""
+    """Rows with a ``POSITION``. To be taken by group, their order must start with the group."""
 
     rows: DataFrame
     slices: int
@@ -87,7 +88,8 @@ class Ordered:
 
     def _by_slice(self) -> DataFrame:
         """One task per slice; hashing the slice number would pile several onto some tasks."""
-        return self.rows.selectExpr("*", f"{SLICE} AS _slice").repartitionById(self.slices, "_slice")
+        marked = self.rows.selectExpr("*", f"{SLICE} AS _slice")
+        return marked.repartitionById(self.slices, "_slice")
 
     def _with_carry(
         self,

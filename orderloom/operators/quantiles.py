@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs, group_key
-from orderloom.model import MONEY
+from orderloom.model import HALF_MONEY, MONEY
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize_measured
 
@@ -23,6 +23,9 @@ _FIRST_BAND = "signum(_value) * floor(64 * log1p(abs(_value)))"
 BANDS_PER_SPLIT = 4_096
 LISTABLE_ROWS = 200_000
 
+# Below this, an amount with six decimals survives the way into a double and back.
+_HUGE = 10**9
+
 _LOWER_PLACE = "(value_count + 1) DIV 2"
 _UPPER_PLACE = "value_count DIV 2 + 1"
 
@@ -54,7 +57,7 @@ def exact_median(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = (
             "max(value_count) AS value_count",
             "min(_low) AS lower_value",
             "max(_low) AS upper_value",
-            "CAST((min(_low) + max(_low)) * 0.5 AS decimal(25,7)) AS median",
+            f"CAST((min(_low) + max(_low)) * 0.5 AS {HALF_MONEY}) AS median",
             "sum(_rows) AS middle_rows",
         )
     ).selectExpr(*(f"_group.{column}" for column in by), "* EXCEPT (_group)")
@@ -106,38 +109,66 @@ def sketch_quantiles(
 ) -> DataFrame:
     """Sketch a non-null money column, in a batch or a stream, to a rank error of 1 / accuracy.
 
-    The sketch holds doubles. The rare value with too many digits for one is therefore also kept
-    in a row of its own, as ``long_value``, so that ``sketched_values`` can restore it.
+    The sketch holds doubles, which cannot tell huge amounts apart. Each of those is therefore
+    also counted in a row of its own, as ``huge_value``, for ``sketched_values`` to restore it.
     """
-    survives = f"try_cast(double({value}) AS {MONEY}) <=> {value}"
     tagged = rows.selectExpr(
         *by,
         f"double({value}) AS _value",
-        f"explode(if({survives}, array(NULL), array(NULL, {value}))) AS long_value",
+        f"explode(if(abs({value}) < {_HUGE}, array(NULL), array(NULL, {value}))) AS huge_value",
     )
-    wanted = ", ".join(f"{share}d" for share in shares)
-    return tagged.groupBy(*by, "long_value").agg(
+    return tagged.groupBy(*by, "huge_value").agg(
         *exprs(
             "count(*) AS value_count",
-            f"percentile_approx(_value, array({wanted}), {accuracy}) AS estimates",
+            f"percentile_approx(_value, {_array_of(shares)}, {accuracy}) AS estimates",
         )
     )
 
 
-def sketched_values(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and share: ``value_count``, ``share_index`` and a real ``estimate``."""
+def sketched_values(sketches: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """One row per group and ``share``, with ``value_count`` and an ``estimate`` that occurs."""
     group = f"{group_key(by)} AS _group"
-    estimates = sketches.where("long_value IS NULL").selectExpr(
-        group, "value_count", "posexplode(estimates) AS (share_index, _estimate)"
+    estimates = sketches.where("huge_value IS NULL").selectExpr(
+        group,
+        "value_count",
+        f"inline(arrays_zip({_array_of(shares)}, estimates)) AS (share, _estimate)",
     )
-    originals = (
-        sketches.where("long_value IS NOT NULL")
-        .groupBy(*exprs(group, "double(long_value) AS _estimate"))
-        .agg(F.expr("min(long_value) AS _original"))
+    huge = sketches.where("huge_value IS NOT NULL").selectExpr(
+        group, "huge_value", "value_count AS _rows"
     )
-    return estimates.join(originals, ["_group", "_estimate"], "left").selectExpr(
+    return estimates.join(_restored(estimates, huge), ["_group", "share"], "left").selectExpr(
         "_group.*",
+        "share",
         "value_count",
-        "share_index",
-        f"coalesce(_original, try_cast(_estimate AS {MONEY})) AS estimate",
+        f"coalesce(_value, try_cast(_estimate AS {MONEY})) AS estimate",
+    )
+
+
+def _restored(estimates: DataFrame, huge: DataFrame) -> DataFrame:
+    """Of the huge values behind an estimate, the one nearest the wanted rank.
+
+    All values further from zero are huge too, so their counts give ranks from the outer end.
+    """
+    outer_first = "PARTITION BY _group, share ORDER BY abs(_value) DESC NULLS FIRST"
+    return (
+        estimates.where(f"abs(_estimate) >= {_HUGE}")
+        .join(huge, "_group")
+        .where("signum(_estimate) * double(huge_value) >= abs(_estimate)")
+        .groupBy(
+            *exprs(
+                "_group",
+                "share",
+                "if(_estimate > 0, 1 - share, share) * value_count AS _rank",
+                "if(double(huge_value) = _estimate, huge_value, NULL) AS _value",
+            )
+        )
+        .agg(F.expr("sum(_rows) AS _rows"))
+        .selectExpr("*", f"sum(_rows) OVER ({outer_first}) - _rank AS _overshoot")
+        .where("_value IS NOT NULL")
+        .groupBy("_group", "share")
+        .agg(F.expr("min_by(_value, greatest(_overshoot - _rows, -_overshoot)) AS _value"))
     )
+
+
+def _array_of(shares: Sequence[float]) -> str:
+    return f"array({', '.join(f'{share}d' for share in shares)})"

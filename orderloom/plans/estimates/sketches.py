@@ -38,8 +38,8 @@ def total_quantiles(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
     by, shares = ["scope", "region"], [percentile / 100 for percentile in PERCENTILES]
     sketches = share(sketch_quantiles(scoped, by, "order_total_amount", shares, QUANTILE_ACCURACY))
-    return sketched_values(sketches, by).selectExpr(
-        *by, f"array{PERCENTILES}[share_index] AS percentile", "value_count", "estimate"
+    return sketched_values(sketches, by, shares).selectExpr(
+        *by, "int(round(100 * share)) AS percentile", "value_count", "estimate"
     )
 
 

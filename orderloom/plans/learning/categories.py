@@ -42,9 +42,8 @@ def worded_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items and their spend per supplier and set of words; quantities and case are dropped."""
     words = r"regexp_extract_all(lower(coalesce(item_description, '')), r'\p{L}{2,}', 0)"
     bought = lookup(items, orders.select("order_id", "supplier_id"), "order_id", "item_id")
-    return bought.groupBy(*exprs("supplier_id", f"sort_array(array_distinct({words})) AS words")).agg(
-        *exprs("count(*) AS item_rows", "sum(item_amount) AS spend")
-    )
+    alike = bought.groupBy(*exprs("supplier_id", f"sort_array(array_distinct({words})) AS words"))
+    return alike.agg(*exprs("count(*) AS item_rows", "sum(item_amount) AS spend"))
 
 
 def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> pa.Table:

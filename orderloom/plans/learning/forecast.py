@@ -28,7 +28,7 @@ MONTHLY_DECAY = 0.95
 
 
 def total_forecast(totals: Mapping[int, int], month: int) -> float:
-    """All regions' orders in a coming month. Without a year to compare, the recent level goes on."""
+    """All regions' orders in a coming month. With under a year of history, the recent level."""
     start = min((past for past in HISTORY if totals[past]), default=-1)
     comparable = range(start + 12, 0)
     year_before = sum(totals[past - 12] for past in comparable)
@@ -65,8 +65,8 @@ def region_forecast(
         )
         for month in range(horizon)
     )
-    forecast = counts.groupBy("region").agg(*exprs("min(month) < 0 AS has_history", rows_of(months)))
-    return forecast.where("has_history").drop("has_history")
+    forecast = counts.groupBy("region").agg(*exprs("min(month) AS since", rows_of(months)))
+    return forecast.where("since < 0").drop("since")
 
 
 def forecast_region_orders(

@@ -26,12 +26,10 @@ from orderloom.sources.tables import Tables
 
 FIELDS = ("name", "address", "phone", "email")
 
-# A value that more suppliers than this share is a placeholder, and agreeing on it proves nothing.
-PLACEHOLDER_SUPPLIERS = 25
-
-# What is assumed about each field before any data is seen, and how many names that is worth.
-PRIOR_AGREEMENT_IF_SAME = 0.8
-PRIOR_AGREEMENT_IF_OTHER = 0.02
+# A field differs or is missing (0), nearly agrees (1, names only) or is equal (2). These are the
+# chances of each level before any data is seen, for the same firm and for another, and the number
+# of names that this guess is worth.
+PRIOR_CHANCES = ((0.2, 0.1, 0.7), (0.98, 0.01, 0.01))
 PRIOR_NAMES = 10
 EM_ITERATIONS = 200
 
@@ -43,14 +41,19 @@ _SUBSET_KEY = "concat({}) AS key".format(
 
 
 class LinkModel(NamedTuple):
-    """The log odds of a match if nothing agrees, and what each agreeing field adds."""
+    """The log odds of a match before any comparison, and what each level of each field adds."""
 
     base: float
     weights: np.ndarray
 
-    def log_odds(self, subset: str) -> str:
-        terms = (f"{weight}d * getbit({subset}, {n})" for n, weight in enumerate(self.weights))
-        return f"({' + '.join([f'{self.base}d', *terms])})"
+    @property
+    def log_odds(self) -> str:
+        """Values that many suppliers share agree by chance that much more often."""
+        terms = (
+            f"array({', '.join(f'{weight}d' for weight in weights)})[levels[{n}]]"
+            for n, weights in enumerate(self.weights)
+        )
+        return f"({self.base}d + {' + '.join(terms)} - ln(sharers))"
 
 
 def _place_key(street_text: str, town_text: str) -> str:
@@ -84,7 +87,7 @@ def unknown_records(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     }
     each_value = f"posexplode(array({', '.join(values.values())})) AS (field, value)"
     usual = (
-        f"min_by(value, struct(-n, value)) FILTER (WHERE field = {n} AND value IS NOT NULL) AS {field}"
+        f"min_by(value, struct(value IS NULL, -n, value)) FILTER (WHERE field = {n}) AS {field}"
         for n, field in enumerate(values)
     )
     return (
@@ -105,7 +108,7 @@ def unknown_records(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
 def candidates(unknown: DataFrame, stored: DataFrame) -> DataFrame:
     """Per unknown name and subset of fields, the oldest stored supplier that agrees on all of them.
 
-    Names agree if they are at most two edits apart; ``distance`` says how many.
+    Names agree if they are at most two edits apart; ``name_distance`` says how many.
     """
     close = near_pairs(unknown.select("name").union(stored.select("name")), "name")
     respelt = close.selectExpr(
@@ -127,55 +130,65 @@ def candidates(unknown: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*exprs("subset", _SUBSET_KEY))
         .agg(*exprs("min(supplier_id) AS supplier_id", "count(*) AS sharers"))
     )
-    return lookup(share(probes), index, ["subset", "key"], "supplier_name").drop("key")
+    others = (f"2 * getbit(subset, {n})" for n in range(1, len(FIELDS)))
+    return lookup(share(probes), index, ["subset", "key"], "supplier_name").selectExpr(
+        "supplier_name",
+        "supplier_id",
+        "sharers",
+        "if(getbit(subset, 0) = 1, distance, NULL) AS name_distance",
+        f"array(getbit(subset, 0) * if(distance = 0, 2, 1), {', '.join(others)}) AS levels",
+    )
 
 
-def fit_model(subsets: np.ndarray, names: np.ndarray) -> LinkModel:
-    """Learn from how many ``names`` have each subset as their fullest agreement."""
-    agrees = (subsets[:, None] >> np.arange(len(FIELDS))) & 1
-    prior = np.array([[PRIOR_AGREEMENT_IF_SAME], [PRIOR_AGREEMENT_IF_OTHER]])
-    rates, shares = prior.repeat(len(FIELDS), axis=1), np.array([0.5, 0.5])
+def fit_model(patterns: np.ndarray, names: np.ndarray) -> LinkModel:
+    """Learn from how many ``names`` have each pattern of levels with their closest candidate."""
+    prior = np.array(PRIOR_CHANCES)[:, None, :]
+    observed = np.eye(prior.shape[-1])[patterns]
+    chances, shares = prior.repeat(len(FIELDS), axis=1), np.array([0.5, 0.5])
     for _ in range(EM_ITERATIONS):
-        likelihood = shares * np.exp(agrees @ np.log(rates).T + (1 - agrees) @ np.log1p(-rates).T)
+        likelihood = shares * np.exp(np.einsum("pfl,cfl->pc", observed, np.log(chances)))
         members = names[:, None] * likelihood / likelihood.sum(axis=1, keepdims=True)
         sizes = members.sum(axis=0) + PRIOR_NAMES
-        rates, shares = (members.T @ agrees + PRIOR_NAMES * prior) / sizes[:, None], sizes / sizes.sum()
+        counts = np.einsum("pc,pfl->cfl", members, observed) + PRIOR_NAMES * prior
+        chances, shares = counts / sizes[:, None, None], sizes / sizes.sum()
 
-    same, other = rates
-    disagreeing = np.log1p(-same) - np.log1p(-other)
-    weights = np.maximum(np.log(same / other) - disagreeing, 0)
-    return LinkModel(float(np.log(shares[0] / shares[1]) + disagreeing.sum()), weights)
+    weights = np.maximum.accumulate(np.log(chances[0] / chances[1]), axis=1)
+    return LinkModel(float(np.log(shares[0] / shares[1])), weights)
 
 
 def likely_matches(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each unknown name with its best stored match, if anything agrees, and the match's probability."""
+    """Each unknown name with its best stored match, if anything agrees, and how likely that is."""
     unknown = materialize(unknown_records(extract, suppliers))
-    telling = candidates(unknown, share(stored_records(suppliers))).where(
-        f"sharers <= {PLACEHOLDER_SUPPLIERS} OR getbit(subset, 0) = 1"
+    unmatched = unknown.selectExpr(
+        "supplier_name", "extract_rows", "1 AS sharers", f"array_repeat(0, {len(FIELDS)}) AS levels"
     )
-    options = materialize(
-        stack([telling, unknown.selectExpr("supplier_name", "extract_rows", "0 AS subset")])
+    options = materialize(stack([candidates(unknown, share(stored_records(suppliers))), unmatched]))
+    by_name = options.groupBy("supplier_name")
+
+    agreement = " + ".join(f"levels[{n}]" for n in range(len(FIELDS)))
+    closest = by_name.agg(F.expr(f"max_by(levels, struct({agreement}, levels)) AS levels"))
+    counted = sorted(closest.groupBy("levels").count().collect())
+    model = fit_model(
+        np.array([levels for levels, _ in counted], int).reshape(-1, len(FIELDS)),
+        np.array([names for _, names in counted]),
     )
 
-    fullest = options.groupBy("supplier_name").agg(
-        F.expr("max_by(subset, struct(bit_count(subset), -subset)) AS subset")
-    )
-    patterns = np.array(sorted(fullest.groupBy("subset").count().collect()), int).reshape(-1, 2)
-    log_odds = fit_model(*patterns.T).log_odds
-
-    preference = f"struct(-{log_odds('subset')}, -bit_count(subset), distance, supplier_id, subset)"
-    best = options.groupBy("supplier_name").agg(
-        *exprs("max(extract_rows) AS extract_rows", f"min({preference}) AS best")
-    )
-    matched = best.selectExpr("*", "best.supplier_id", "best.subset")
-    names = suppliers.selectExpr("supplier_id", "supplier_name AS stored_name")
-    return lookup(matched, names, "supplier_id", "supplier_name", "left").selectExpr(
+    option = f"struct(supplier_id, name_distance, levels, {model.log_odds} AS log_odds)"
+    best = by_name.agg(
+        *exprs(
+            "max(extract_rows) AS extract_rows",
+            f"min_by({option}, struct(-{model.log_odds}, name_distance, supplier_id)) AS best",
+        )
+    ).selectExpr("supplier_name", "extract_rows", "best.*")
+    stored_names = suppliers.selectExpr("supplier_id", "supplier_name AS stored_name")
+    return lookup(best, stored_names, "supplier_id", "supplier_name", "left").selectExpr(
         "supplier_name",
         "extract_rows",
         "supplier_id",
         "stored_name",
-        *(f"getbit(subset, {n}) = 1 AS {field}_agrees" for n, field in enumerate(FIELDS)),
-        f"1 / (1 + exp(-{log_odds('subset')})) AS match_probability",
+        "name_distance",
+        *(f"levels[{n}] > 0 AS {field}_agrees" for n, field in enumerate(FIELDS)),
+        "1 / (1 + exp(-log_odds)) AS match_probability",
     )
 
 

@@ -23,18 +23,19 @@ from orderloom.sources.tables import Tables
 
 TRAIN_BEFORE = date(2024, 9, 1)
 
+# The days from order to invoice that are assumed for an undated invoice.
+USUAL_LAG = 14
+_LAG = f"coalesce(datediff(invoice_date, order_date), {USUAL_LAG})"
+
 FEATURES = {
     "size": "floor(2 * log1p(greatest(invoice_amount, 0))) / 2",
-    "lateness": "floor(log1p(greatest(datediff(invoice_date, order_date), 0)))",
+    "lateness": f"floor(log1p(greatest({_LAG}, 0)))",
     "lacks_amount": "invoice_amount IS NULL",
     "is_credit": "invoice_amount < 0",
     "exceeds_items": "invoice_amount > item_total",
     "exceeds_order": "invoice_amount > order_total_amount",
 }
 
-# The lateness assumed for an undated invoice; it stands for one to three weeks.
-USUAL_LATENESS = 2
-
 # How far suppliers are expected to differ, as a variance in log odds.
 SUPPLIER_VARIANCE = 1.0
 
@@ -46,14 +47,12 @@ def invoice_features(
     rows = with_order(
         invoices, described, "supplier_id", "order_date", "order_total_amount", "item_total"
     )
-    lateness = f"if(invoice_date IS NULL, {USUAL_LATENESS}, {FEATURES['lateness']})"
-    features = {**FEATURES, "lateness": lateness}
     return rows.selectExpr(
         "invoice_id",
         "supplier_id",
         f"CASE WHEN {IS_PENDING} THEN true WHEN {IS_PAID} THEN false END AS is_pending",
         f"(is_pending IS NOT NULL AND invoice_date < DATE '{train_before}') IS TRUE AS is_history",
-        *(f"coalesce(double({value}), 0d) AS {name}" for name, value in features.items()),
+        *(f"coalesce(double({value}), 0d) AS {name}" for name, value in FEATURES.items()),
     )
 
 
@@ -64,7 +63,7 @@ def fit_log_odds(history: DataFrame) -> str:
     prior = history.sparkSession.sql(
         f"SELECT explode(array(true, false)), {', '.join(['0d'] * len(FEATURES))}, 0.5d"
     )
-    # There are at most a few thousand counts. In one sorted partition they always give the same fit.
+    # The bins allow a few thousand counts. In one sorted partition they always give the same fit.
     cells = counted.union(prior).repartition(1).sortWithinPartitions(*counted.columns)
     examples = cells.select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
@@ -90,7 +89,8 @@ def pending_scores(
         .groupBy("supplier_id")
         .agg(F.expr(f"round({step}, 6) AS supplier_offset"))
     )
-    return lookup(rows.where("NOT is_history"), offsets, "supplier_id", "invoice_id", "left").selectExpr(
+    unscored = rows.where("NOT is_history")
+    return lookup(unscored, offsets, "supplier_id", "invoice_id", "left").selectExpr(
         "invoice_id",
         "is_pending",
         f"1 / (1 + exp(-{log_odds} - coalesce(supplier_offset, 0))) AS pending_score",
@@ -100,6 +100,6 @@ def pending_scores(
 def predict_pending_invoices(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Score recent and unverified invoices by their chance of being pending, learned from older ones."""
+    """Learn from older invoices how likely recent and unverified ones are to be pending."""
     tables = Tables(spark, data_dir)
     return pending_scores(tables.invoices, tables.orders, tables.items, train_before)

@@ -28,7 +28,9 @@ def invoicing_profiles(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     return billed.groupBy("supplier_id").agg(*features)
 
 
-def supplier_segments(invoices: DataFrame, orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def supplier_segments(
+    invoices: DataFrame, orders: DataFrame, segments: int = SEGMENTS
+) -> DataFrame:
     """The profiles with a ``segment``, clustered on standardised features."""
     spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES)
     profiles, measured = materialize_measured(

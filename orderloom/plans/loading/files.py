@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, FILE_LINES, Table
+from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import POSITION, in_order
 from orderloom.operators.reuse import concurrently, materialize, stack
-from orderloom.plans.loading.load import QUARANTINE, Load
+from orderloom.plans.loading.load import QUARANTINE, checked_load
 from orderloom.plans.loading.migrations import ADDED_COUNTS, added_rows
 from orderloom.plans.loading.setup import create_store
 from orderloom.sources.delimited import parse_lines
 from orderloom.sources.folders import new_folder
+from orderloom.sources.scans import empty_strings_to_null, save
 from orderloom.sources.store import Store
-from orderloom.sources.tables import Tables
+from orderloom.sources.tables import Tables, table_path
 
 FILE_LINEAGE = {"file_name": "string", "line_no": "bigint"}
 
@@ -23,14 +25,49 @@ MALFORMED_LINES = FILE_LINES.renamed("malformed_lines")
 SKIPPED_LINES = Table("skipped_lines").with_columns(**FILE_LINEAGE, kind="string")
 
 
+def as_extract(rows: DataFrame, batch_id: int = 1, first_seq: int = 1) -> DataFrame:
+    """An extract from any source that has just the 17 text columns, such as a database table.
+
+    The rows are numbered in the order in which they are read, and frozen so that this holds.
+    """
+    texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in EXTRACT.text_columns))
+    landed = in_order(texts, []).numbered("place").selectExpr(
+        "*",
+        f"place - 1 + {first_seq}L AS src_seq",
+        f"{batch_id}L AS batch_id",
+        "timestamp(NULL) AS recorded_at",
+    )
+    return empty_strings_to_null(landed, EXTRACT)
+
+
+def lines_as_extract(lines: DataFrame, extract: DataFrame) -> DataFrame:
+    """The data lines as rows that carry on from ``extract``, with one new batch per file."""
+    last = extract.selectExpr("coalesce(max(src_seq), 0)", "coalesce(max(batch_id), 0)").first()
+    ordered = in_order(lines.distinct(), list(FILE_LINEAGE))
+    starts = ordered.rows.groupBy("file_name").agg(*exprs(f"min({POSITION}) AS {POSITION}"))
+    files = ordered.reduced_to(starts).with_earlier(sums={"earlier_files": "1"}).drop(POSITION)
+    numbered = lookup(ordered.numbered("place"), files, "file_name", "line_no")
+    return (
+        parse_lines(numbered, EXTRACT)
+        .where("kind = 'data'")
+        .selectExpr(
+            f"place + {last[0]}L AS src_seq",
+            f"earlier_files + 1 + {last[1]}L AS batch_id",
+            "timestamp(NULL) AS recorded_at",
+            *EXTRACT.text_columns,
+            *FILE_LINEAGE,
+        )
+    )
+
+
 def load_lines(store: Store, lines: DataFrame, load_id: str) -> bool:
     """Load delivered lines in file and line order unless ``load_id`` is committed already."""
     if store.has(load_id):
         return False
     landed = in_order(lines.distinct(), list(FILE_LINEAGE)).numbered("src_seq")
     parsed = materialize(parse_lines(landed.drop(POSITION), EXTRACT))
-    with Load(store, load_id, FILE_LINEAGE) as load:
-        load.check(parsed.where("kind = 'data'").drop("line", "kind"))
+    extract = parsed.where("kind = 'data'").drop("line", "kind")
+    with checked_load(store.begin(load_id), extract, lineage=FILE_LINEAGE) as load:
         concurrently(
             store.spark,
             load.write_all,
@@ -81,6 +118,18 @@ def read_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.drop("line")
 
 
+def stage_extract_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write delivered files to ``out_dir`` as an extract, so that any extract job can check them.
+
+    Rows and batches are numbered on from those of the extract in ``data_dir``.
+    """
+    tables = Tables(spark, data_dir)
+    path = table_path(out_dir or new_folder(spark, "staged"), EXTRACT)
+    return save(lines_as_extract(tables.read_raw(FILE_LINES), tables.extract), path)
+
+
 def migrate_extract_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str = "files"
 ) -> DataFrame:

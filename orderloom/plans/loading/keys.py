@@ -2,48 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import clean_amount
-from orderloom.model import SUPPLIERS, Table
+from orderloom.model import MODEL_TABLES, SUPPLIERS, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import POSITION, in_order
 from orderloom.operators.reuse import concurrently, materialize, stack
 from orderloom.plans.loading.normalize import unknown_names
 from orderloom.plans.quality.validation import HAS_INVOICE, valid_rows
+from orderloom.sources.store import Change, Store
 from orderloom.sources.tables import Tables
 
 ALL_KEYS = range(-(2**63), 2**63)
 _BLOCK_BITS = 52
 
+# Keys follow ``src_seq`` gap for gap, unless that would use up more than this many per row.
+MAX_KEYS_PER_ROW = 1_000
 
-def unused_keys(tables: Mapping[Table, DataFrame]) -> list[range]:
-    """Two ranges of unused keys: those above all used ones, and a wide gap to fall back on.
 
-    Keys that orphans point at count as used, or a new order could inherit a stray invoice. Used
-    keys are summed up in at most 4,096 blocks, and the gap is the widest one between those.
-    """
-    used = stack(
-        rows.selectExpr(
-            f"explode(array({', '.join(f.name for f in table.fields if f.type == 'bigint')})) AS id"
-        )
-        for table, rows in tables.items()
-    )
-    blocks = used.groupBy(F.expr(f"shiftright(id, {_BLOCK_BITS})")).agg(F.min("id"), F.max("id"))
-    spans = sorted((low, high) for block, low, high in blocks.collect() if block is not None)
-    lows, highs = zip(*spans or [(0, 0)])
-    starts = [ALL_KEYS.start, *(high + 1 for high in highs)]
-    *below, above = map(range, starts, [*lows, ALL_KEYS.stop])
-    return [above, max(below, key=lambda gap: gap.stop - gap.start)]
+class FreeKeys:
+    """Unused keys, as ``[start, stop]`` ranges in the order in which they are handed out."""
 
+    def __init__(self, ranges: Iterable[Sequence[int]]):
+        self._ranges = [list(keys) for keys in ranges]
 
-def room_for(count: int, ranges: list[range]) -> range | None:
-    """The first of the ranges that holds ``count`` keys."""
-    return next((keys for keys in ranges if keys.stop - keys.start >= count), None)
+    @classmethod
+    def of_tables(cls, tables: Mapping[Table, DataFrame]) -> FreeKeys:
+        """The keys above all used ones, and a wide gap in case those run out.
+
+        Keys that orphans point at count as used, or a new order could inherit a stray invoice.
+        Used keys are summed up in at most 4,096 blocks; the gap is the widest between those.
+        """
+        used = stack(
+            rows.selectExpr(f"explode(array({', '.join(table.id_columns)})) AS id")
+            for table, rows in tables.items()
+        )
+        blocks = used.groupBy(F.shiftright("id", _BLOCK_BITS)).agg(F.min("id"), F.max("id"))
+        spans = sorted((low, high) for block, low, high in blocks.collect() if block is not None)
+        lows, highs = zip(*spans or [(0, 0)])
+        *below, above = zip([ALL_KEYS.start, *(high + 1 for high in highs)], [*lows, ALL_KEYS.stop])
+        return cls([above, max(below, key=lambda gap: gap[1] - gap[0])])
+
+    @classmethod
+    def of_store(cls, store: Store) -> FreeKeys:
+        """What earlier loads have left; only a store's first load has to scan the stored keys."""
+        if "free_keys" in store.properties:
+            return cls(store.properties["free_keys"])
+        return cls.of_tables({table: store.read(table) for table in MODEL_TABLES})
+
+    def save(self, change: Change) -> None:
+        change.properties["free_keys"] = self._ranges
+
+    def take(self, count: int) -> int:
+        """Use up ``count`` consecutive keys and return the first."""
+        for keys in self._ranges:
+            start, stop = keys
+            if stop - start >= count:
+                keys[0] += count
+                return start
+        raise OverflowError(f"No range of {count} unused keys is left")
+
+    def assign(self, rows: DataFrame, count: int, first_seq: int, last_seq: int) -> DataFrame:
+        """Add ``row_key`` to at most ``count`` rows: ``src_seq`` shifted, which takes no shuffle.
+
+        Rows whose ``src_seq`` values lie too far apart for that are numbered instead.
+        """
+        span, (start, stop) = last_seq - first_seq + 1, self._ranges[0]
+        if span <= min(MAX_KEYS_PER_ROW * count, stop - start):
+            place, first_key = f"src_seq - {first_seq}L", self.take(span)
+        else:
+            rows = in_order(rows, ["src_seq"]).numbered("place")
+            place, first_key = "place - 1", self.take(count)
+        return rows.selectExpr("*", f"bigint({place} + {first_key}) AS row_key")
 
 
 def identity_keys(extract: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -6,24 +6,24 @@ reads only its own columns from there.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import exprs
-from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
+from orderloom.model import EXTRACT, INVOICES, ITEMS, ORDERS, SUPPLIERS, Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import concurrently, materialize_measured
 from orderloom.operators.sizes import spread
-from orderloom.plans.loading.keys import room_for, unused_keys
+from orderloom.plans.loading.keys import FreeKeys
 from orderloom.plans.loading.normalize import new_invoices, new_items, new_orders, new_suppliers
 from orderloom.plans.quality.conversions import CONVERSIONS, failed_conversions, with_conversions
 from orderloom.plans.quality.validation import BROKEN_RULES, judge_rows
 from orderloom.sources.folders import ScratchFolder
-from orderloom.sources.store import OPENING_CHANGE, Store
-from orderloom.sources.tables import Tables
+from orderloom.sources.store import Change, Store
 
 # The extract columns that loaded rows keep, to trace them back to their delivery.
 LINEAGE = {"src_seq": "bigint", "batch_id": "bigint"}
@@ -43,9 +43,6 @@ BATCHES = Table("batches").with_columns(
     first_invalid_seq="bigint",
 )
 
-# Keys follow ``src_seq`` gap for gap, unless that would waste more than this many per row.
-MAX_KEYS_PER_ROW = 1_000
-
 
 class OnInvalid(StrEnum):
     """What one invalid row keeps out of the tables."""
@@ -59,15 +56,37 @@ class InvalidExtractError(ValueError):
     """A load that tolerates no invalid row has found one."""
 
 
-def open_store(tables: Tables, root: str) -> Store:
-    """The store at ``root``. A new one starts as a copy of the model tables that shares their files."""
-    store = Store(tables.spark, root)
-    if not store.version:
-        change = store.begin(OPENING_CHANGE)
-        for table in MODEL_TABLES:
-            change.attach(table, tables.paths(table))
-        change.commit()
-    return store
+@dataclass(frozen=True)
+class Load:
+    """A checked extract, ready to be written. Nothing shows until ``change.commit``."""
+
+    change: Change
+    checked: DataFrame
+    accepted: DataFrame
+    lineage: Mapping[str, str]
+
+    def write_all(self) -> None:
+        concurrently(
+            self.change.store.spark,
+            self.write_suppliers_and_orders,
+            lambda: self._append(ITEMS, new_items(self.accepted, self.lineage)),
+            lambda: self._append(INVOICES, new_invoices(self.accepted, self.lineage)),
+            lambda: self._append(DIAGNOSTICS, failed_conversions(self.checked, *self.lineage)),
+            self.write_quarantine,
+        )
+
+    def write_suppliers_and_orders(self) -> None:
+        stored = self.change.store.read(SUPPLIERS)
+        self._append(SUPPLIERS, new_suppliers(self.accepted, stored, self.lineage))
+        suppliers = stored.union(self.change.appended(SUPPLIERS))
+        self._append(ORDERS, new_orders(self.accepted, suppliers, self.lineage))
+
+    def write_quarantine(self) -> None:
+        invalid = self.checked.where("NOT is_valid")
+        self._append(QUARANTINE, invalid.selectExpr("*", f"{BROKEN_RULES} AS reasons"))
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        self.change.append(table.with_columns(**self.lineage), rows)
 
 
 def load_extract(
@@ -76,123 +95,70 @@ def load_extract(
     """Load an extract unless ``load_id`` is committed already; tell whether it was loaded."""
     if store.has(load_id):
         return False
-    with Load(store, load_id) as load:
-        load.check(extract, on_invalid)
+    with checked_load(store.begin(load_id), extract, on_invalid) as load:
         load.write_all()
         load.change.commit()
     return True
 
 
-def _without_spent_text(rows: DataFrame) -> DataFrame:
-    """Keep converted texts only where the quarantine or the diagnostics will show them."""
-    return rows.selectExpr(
-        f"* EXCEPT ({', '.join(c.field for c in CONVERSIONS)})",
-        *(
-            f"if(is_valid AND {c.column} IS NOT NULL, NULL, {c.field}) AS {c.field}"
-            for c in CONVERSIONS
-        ),
-    )
-
-
-class Load:
-    """The steps of a load: ``check``, then the writes, then ``change.commit``."""
-
-    def __init__(self, store: Store, load_id: str, lineage: Mapping[str, str] = LINEAGE):
-        self.store = store
-        self.change = store.begin(load_id)
-        self._lineage = lineage
-        self._suppliers = store.read(SUPPLIERS)
-
-    def __enter__(self) -> Load:
-        self._scratch = ScratchFolder(self.store.spark)
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._scratch.__exit__(*error)
-
-    def check(self, extract: DataFrame, on_invalid: str = OnInvalid.QUARANTINE_ROW) -> None:
-        """Convert and validate every row, and settle which ones are loaded under which keys."""
-        policy = OnInvalid(on_invalid)
-        converted = with_conversions(judge_rows(spread(extract, "src_seq"), self._suppliers))
-        (self._checked, found), free = concurrently(
-            self.store.spark,
+@contextmanager
+def checked_load(
+    change: Change,
+    extract: DataFrame,
+    on_invalid: str = OnInvalid.QUARANTINE_ROW,
+    lineage: Mapping[str, str] = LINEAGE,
+) -> Iterator[Load]:
+    """Convert and validate every row, and settle which ones are loaded under which keys."""
+    store, policy = change.store, OnInvalid(on_invalid)
+    converted = with_conversions(judge_rows(spread(extract, "src_seq"), store.read(SUPPLIERS)))
+    with ScratchFolder(store.spark) as scratch:
+        (checked, found), free_keys = concurrently(
+            store.spark,
             lambda: materialize_measured(
                 _without_spent_text(converted.drop("recorded_at")),
-                self._scratch,
+                scratch,
                 rows="count(*)",
                 first_seq="coalesce(min(src_seq), 0)",
                 last_seq="coalesce(max(src_seq), -1)",
-                invalid_rows="count_if(NOT is_valid)",
-                first_invalid_seq="min(if(is_valid, NULL, src_seq))",
+                invalid="count_if(NOT is_valid)",
+                first_invalid="min(if(is_valid, NULL, src_seq))",
             ),
-            self._free_keys,
+            lambda: FreeKeys.of_store(store),
         )
-        if policy is OnInvalid.FAIL_LOAD and found["invalid_rows"]:
+        if policy is OnInvalid.FAIL_LOAD and found["invalid"]:
             raise InvalidExtractError(
-                "{invalid_rows} invalid rows, the first at src_seq {first_invalid_seq}".format(**found)
+                f"{found['invalid']} invalid rows, the first at src_seq {found['first_invalid']}"
             )
 
-        accepted = self._checked.where("is_valid")
+        accepted = checked.where("is_valid")
         if policy is OnInvalid.ABORT_BATCH:
-            accepted = lookup(accepted, self._aborted_batches(), "batch_id", "src_seq", "left_anti")
-        self._accepted = self._with_keys(accepted, found, free)
+            aborted = _record_batches(change, checked).where("invalid_rows > 0").select("batch_id")
+            accepted = lookup(accepted, aborted, "batch_id", "src_seq", "left_anti")
+        keyed = free_keys.assign(accepted, found["rows"], found["first_seq"], found["last_seq"])
+        free_keys.save(change)
+        yield Load(change, checked, keyed, lineage)
 
-    def write_all(self) -> None:
-        concurrently(
-            self.store.spark,
-            self.write_suppliers_and_orders,
-            lambda: self._append(ITEMS, new_items(self._accepted, self._lineage)),
-            lambda: self._append(INVOICES, new_invoices(self._accepted, self._lineage)),
-            lambda: self._append(DIAGNOSTICS, failed_conversions(self._checked, *self._lineage)),
-            self.write_quarantine,
-        )
 
-    def write_suppliers_and_orders(self) -> None:
-        self._append(SUPPLIERS, new_suppliers(self._accepted, self._suppliers, self._lineage))
-        suppliers = self._suppliers.union(self.change.appended(SUPPLIERS))
-        self._append(ORDERS, new_orders(self._accepted, suppliers, self._lineage))
+def _without_spent_text(rows: DataFrame) -> DataFrame:
+    """Keep converted texts only where the quarantine or the diagnostics will show them."""
+    return rows.selectExpr(
+        f"* EXCEPT ({', '.join(c.field for c in CONVERSIONS)})",
+        *(
+            f"if(is_valid AND {c.column} IS NOT NULL, NULL, {c.field}) AS {c.field}"
+            for c in CONVERSIONS
+        ),
+    )
 
-    def write_quarantine(self) -> None:
-        invalid = self._checked.where("NOT is_valid")
-        self._append(QUARANTINE, invalid.selectExpr("*", f"{BROKEN_RULES} AS reasons"))
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        self.change.append(table.with_columns(**self._lineage), rows)
-
-    def _aborted_batches(self) -> DataFrame:
-        """Record the outcome of every batch, and return the ids of those with an invalid row."""
-        outcomes = self._checked.groupBy("batch_id").agg(
-            *exprs(
-                "if(every(is_valid), 'committed', 'aborted') AS outcome",
-                "count(*) AS extract_rows",
-                "count_if(NOT is_valid) AS invalid_rows",
-                "min(src_seq) FILTER (WHERE NOT is_valid) AS first_invalid_seq",
-            )
+def _record_batches(change: Change, checked: DataFrame) -> DataFrame:
+    """Write the outcome of every batch, and return it."""
+    outcomes = checked.groupBy("batch_id").agg(
+        *exprs(
+            "if(every(is_valid), 'committed', 'aborted') AS outcome",
+            "count(*) AS extract_rows",
+            "count_if(NOT is_valid) AS invalid_rows",
+            "min(src_seq) FILTER (WHERE NOT is_valid) AS first_invalid_seq",
         )
-        self.change.append(BATCHES, outcomes)
-        return self.change.appended(BATCHES).where("invalid_rows > 0").select("batch_id")
-
-    def _free_keys(self) -> list[range]:
-        """What earlier loads have left; only a store's first load has to scan the stored keys."""
-        if "free_keys" in self.change.properties:
-            return [range(*keys) for keys in self.change.properties["free_keys"]]
-        return unused_keys({table: self.store.read(table) for table in MODEL_TABLES})
-
-    def _with_keys(self, rows: DataFrame, found: dict, free: list[range]) -> DataFrame:
-        """Add ``row_key``: ``src_seq`` shifted into a free range, which takes no shuffle.
-
-        Rows whose ``src_seq`` values lie too far apart for that are numbered instead.
-        """
-        needed = found["last_seq"] - found["first_seq"] + 1
-        place = f"src_seq - {found['first_seq']}L"
-        if needed > MAX_KEYS_PER_ROW * found["rows"] or room_for(needed, free[:1]) is None:
-            rows = in_order(rows, ["src_seq"]).numbered("row_number")
-            needed, place = found["rows"], "row_number - 1"
-
-        keys = room_for(needed, free)
-        if keys is None:
-            raise OverflowError(f"No range of {needed} unused keys is left")
-        self.change.properties["free_keys"] = [
-            (other.start + (needed if other is keys else 0), other.stop) for other in free
-        ]
-        return rows.selectExpr("*", f"bigint(({place}) + {keys.start}BD) AS row_key")
+    )
+    change.append(BATCHES, outcomes)
+    return change.appended(BATCHES)

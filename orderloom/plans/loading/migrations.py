@@ -15,9 +15,10 @@ from orderloom.model import INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Ta
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import concurrently, stack
-from orderloom.plans.loading.keys import room_for, unused_keys
-from orderloom.plans.loading.load import BATCHES, LINEAGE, OnInvalid, load_extract, open_store
+from orderloom.plans.loading.keys import FreeKeys
+from orderloom.plans.loading.load import BATCHES, LINEAGE, OnInvalid, load_extract
 from orderloom.plans.loading.normalize import new_suppliers
+from orderloom.plans.loading.setup import open_store
 from orderloom.plans.quality.validation import valid_rows
 from orderloom.sources.folders import new_folder
 from orderloom.sources.scans import save
@@ -81,16 +82,16 @@ def merged_suppliers(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     added, free = concurrently(
         extract.sparkSession,
         lambda: in_order(found, ["origin_id"]),
-        lambda: unused_keys({SUPPLIERS: suppliers}),
+        lambda: FreeKeys.of_tables({SUPPLIERS: suppliers}),
     )
-    first_key = room_for(added.rows.count(), free).start
+    first_key = free.take(added.rows.count())
     details = SUPPLIERS.columns[1:]
     stored = suppliers.selectExpr(
         "'stored' AS origin", "supplier_id AS origin_id", "supplier_id", *details
     )
     return stored.union(
         added.numbered("place").selectExpr(
-            "'extract'", "origin_id", f"bigint(place - 1 + {first_key}BD)", *details
+            "'extract'", "origin_id", f"bigint(place - 1 + {first_key})", *details
         )
     )
 
@@ -130,7 +131,7 @@ def migrate_orders_all_or_nothing(
 def merge_new_suppliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the supplier table with the extract's unknown names added; stored rows stay as they are."""
+    """Write the supplier table with the extract's unknown names added, and none updated."""
     tables = Tables(spark, data_dir)
     path = table_path(out_dir or new_folder(spark, "suppliers"), SUPPLIERS)
     return save(merged_suppliers(tables.extract, tables.suppliers), path)

@@ -10,7 +10,8 @@ from orderloom.functions.dates import utc_day
 from orderloom.functions.sql import exprs, quoted
 from orderloom.model import MODEL_TABLES, MONEY
 from orderloom.operators.reuse import stack
-from orderloom.plans.loading.load import Load, load_extract, open_store
+from orderloom.plans.loading.load import checked_load, load_extract
+from orderloom.plans.loading.setup import open_store
 from orderloom.sources.folders import new_folder
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables
@@ -19,10 +20,8 @@ from orderloom.sources.tables import Tables
 def table_totals(stages: dict[str, Store]) -> DataFrame:
     """The rows and money that each model table holds at each stage; empty tables are listed."""
     spark = next(iter(stages.values())).spark
-    listed = spark.sql(
-        f"""SELECT explode(array({", ".join(map(quoted, stages))})) AS stage,
-                   explode(array({", ".join(quoted(t.name) for t in MODEL_TABLES)})) AS table_name"""
-    )
+    pairs = (f"({quoted(stage)}, '{table.name}')" for stage in stages for table in MODEL_TABLES)
+    listed = spark.sql(f"VALUES {', '.join(pairs)} AS listed(stage, table_name)")
     rows = (
         store.read(table).selectExpr(
             f"{quoted(stage)} AS stage",
@@ -57,8 +56,7 @@ def migrate_orders_restart(
     load_extract(Store(spark, root), early, "early")
     seen["first"] = Store(spark, root)
 
-    with Load(Store(spark, root), "late") as abandoned:
-        abandoned.check(late)
+    with checked_load(Store(spark, root).begin("late"), late) as abandoned:
         abandoned.write_suppliers_and_orders()
     seen["stopped"] = Store(spark, root)
 

@@ -19,10 +19,18 @@ FILLING_CHANGE = "filling"
 def create_store(spark: SparkSession, root: str) -> Store:
     """The store at ``root``. In a new one, the model tables read as empty with their own types."""
     store = Store(spark, root)
-    if not store.version:
+    if not store.has(OPENING_CHANGE):
+        store.begin(OPENING_CHANGE).commit()
+    return store
+
+
+def open_store(tables: Tables, root: str) -> Store:
+    """The store at ``root``. A new one starts as a copy of ``tables`` that shares their files."""
+    store = Store(tables.spark, root)
+    if not store.has(OPENING_CHANGE):
         change = store.begin(OPENING_CHANGE)
         for table in MODEL_TABLES:
-            change.clear(table)
+            change.attach(table, tables.paths(table))
         change.commit()
     return store
 

@@ -14,7 +14,8 @@ from orderloom.model import INVOICES, ITEMS, ORDERS, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, share, stack
 from orderloom.operators.sizes import by_folder
-from orderloom.plans.loading.load import LINEAGE, open_store
+from orderloom.plans.loading.load import LINEAGE
+from orderloom.plans.loading.setup import open_store
 from orderloom.sources.folders import new_folder
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables
@@ -57,7 +58,8 @@ def archive_orders(store: Store, cutoff: date) -> None:
             "*", f"if(destination = '{_LIVE}', {table.key}, 0) AS lane"
         )
         written = table.with_columns(**LINEAGE, order_period="string")
-        folders = change.write_split(written, by_folder(laned, "destination", "lane"), "destination")
+        gathered = by_folder(laned, "destination", "lane")
+        folders = change.write_split(written, gathered, "destination")
         change.clear(table)
         for place, folder in folders.items():
             target = table if place == _LIVE else archive_of(table)

@@ -81,7 +81,7 @@ def refresh_totals(store: Store, extract: DataFrame, suppliers: DataFrame, refre
 
 def current_totals(store: Store) -> DataFrame:
     """The totals, with the rows that the last refresh brought as ``last_added``."""
-    last_change = quoted(store.state["properties"][SUPPLIER_MONTHS.name])
+    last_change = quoted(store.properties[SUPPLIER_MONTHS.name])
     return store.read(SUPPLIER_MONTHS).selectExpr(
         "* EXCEPT (added, changed_by)", f"if(changed_by = {last_change}, added, 0) AS last_added"
     )

@@ -59,8 +59,8 @@ def summarize_purchase_orders(
         "invoice_total",
         f"{action_status('pending', 'unverified IS NOT FALSE')} AS action_status",
     )
-    largest_first = in_order(summary, ["region", F.desc_nulls_first("order_total"), *PURCHASE_ORDER])
-    ranked = largest_first.ranked(["region"], "order_total", "DESC NULLS FIRST", "region_rank")
+    by_size = in_order(summary, ["region", F.desc_nulls_first("order_total"), *PURCHASE_ORDER])
+    ranked = by_size.ranked(["region"], "order_total", "DESC NULLS FIRST", "region_rank")
     return ranked.selectExpr(*summary.columns[:3], "region_rank", *summary.columns[3:])
 
 
@@ -90,7 +90,7 @@ def three_way_match(orders: DataFrame, items: DataFrame, invoices: DataFrame) ->
 
 
 def purchase_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each purchase order one row, with its invoices, its action and its rank in its region."""
+    """Give each purchase order one row, with its invoices, action and rank in its region."""
     tables = Tables(spark, data_dir)
     return summarize_purchase_orders(tables.orders, tables.suppliers, tables.invoices)
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.sql import exprs, quoted, rows_of, struct
+from orderloom.functions.sql import exprs, quoted, struct
 from orderloom.model import FOREIGN_KEYS, MODEL_TABLES, SUPPLIERS, Field, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import stack
@@ -46,6 +46,21 @@ def column_checks(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(checks)}) AS checks").selectExpr("inline(checks)")
 
 
+def column_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per stored row, column and rule that it breaks."""
+    rules = {
+        struct(column_name=quoted(field.name), rule=quoted(rule)): broken
+        for field in table.fields
+        for rule, broken in _column_rules(field).items()
+    }
+    found = ", ".join(f"if({broken}, {rule}, NULL)" for rule, broken in rules.items())
+    return rows.where(" OR ".join(rules.values())).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{table.key} AS row_id",
+        f"inline(array_compact(array({found})))",
+    )
+
+
 def faulty_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Each null or repeated value of ``UNIQUE_COLUMNS``, as text, with its ``key_rows``."""
     keys = stack(
@@ -110,6 +125,12 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return stack(missing(child, parent) for child, parent in FOREIGN_KEYS)
 
 
+def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored rows that lack a required value or exceed a declared length."""
+    tables = Tables(spark, data_dir).model
+    return stack(column_violations(rows, table) for table, rows in tables.items())
+
+
 def validate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check that primary keys and supplier names are filled and unique.
 

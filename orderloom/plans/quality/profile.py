@@ -16,12 +16,12 @@ from orderloom.sources.tables import Tables, table_path
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact figures for each of the text columns, from one scan; also for an empty table."""
-    counted = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
+    values = rows.unpivot([], list(columns), "column_name", "value")
     names = f"explode(array({', '.join(map(quoted, columns))})) AS column_name"
     every_column = rows.sparkSession.sql(f"SELECT {names}, 0L AS count")
     filled = "FILTER (WHERE value != '')"
     return (
-        stack([counted.count(), every_column])
+        stack([values.groupBy("column_name", "value").count(), every_column])
         .groupBy("column_name")
         .agg(
             *exprs(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from orderloom.functions.contacts import title_case
 from orderloom.functions.sql import exprs, group_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import stack
@@ -12,8 +13,9 @@ from orderloom.operators.reuse import stack
 PURCHASE_ORDER = ["supplier_id", "order_ref"]
 PURCHASE_ORDER_KEY = f"{group_key(PURCHASE_ORDER)} AS purchase_order"
 
-# Reports call a supplier's town its region.
+# Reports call a supplier's town its region, and show its name in title case.
 REGION = "town AS region"
+DISPLAY_NAME = f"{title_case('supplier_name')} AS display_name"
 
 
 def with_supplier(

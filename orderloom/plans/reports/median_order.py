@@ -11,22 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import title_case
 from orderloom.functions.dates import day_text
 from orderloom.functions.invoices import invoice_list
 from orderloom.functions.numbers import format_amount, order_number
 from orderloom.functions.sql import group_key
+from orderloom.model import HALF_MONEY
 from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import exact_median
 from orderloom.operators.reuse import materialize, share
-from orderloom.plans.relations import REGION, with_order, with_supplier
+from orderloom.plans.relations import DISPLAY_NAME, REGION, with_order, with_supplier
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
 COLUMNS = (
     ReportColumn("order_reference", "Order Reference", order_number("order_ref")),
     ReportColumn("order_date", "Order Date", day_text("order_date")),
-    ReportColumn("supplier_name", "Supplier Name", title_case("supplier_name")),
+    ReportColumn("supplier_name", "Supplier Name", "display_name"),
     ReportColumn("order_total_amount", "Order Total Amount", format_amount("order_total_amount")),
     ReportColumn("order_status", "Order Status"),
     ReportColumn("invoice_references", "Invoice References"),
@@ -35,7 +35,7 @@ COLUMNS = (
 
 def with_invoice_list(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``invoice_references``. Repeats are listed, but travel as one row with a count."""
-    counted = with_order(invoices, orders).groupBy("order_id", "invoice_reference").count()
+    counted = invoices.groupBy("order_id", "invoice_reference").count()
     repeated = "transform(seen, entry -> array_repeat(entry.invoice_reference, int(entry.count)))"
     listed = (
         counted.where("invoice_reference IS NOT NULL")
@@ -57,11 +57,28 @@ def median_total(orders: DataFrame) -> DataFrame:
         "lower_value",
         "upper_value",
         "median AS median_total",
-        "CAST(median - lower_value AS decimal(25,7)) AS min_distance",
+        f"CAST(median - lower_value AS {HALF_MONEY}) AS min_distance",
         "middle_rows AS nearest_orders",
     )
 
 
+def nearest_orders(orders: DataFrame) -> DataFrame:
+    """All orders at the least distance from the median, with it and their ``difference`` to it.
+
+    The middle values are fetched first, so that they filter the scan as constants.
+    """
+    middle = median_total(orders).first()
+    lower, upper, median = (
+        f"{middle[name]:f}" if middle else "NULL"
+        for name in ("lower_value", "upper_value", "median_total")
+    )
+    return orders.where(f"order_total_amount IN ({lower}, {upper})").selectExpr(
+        "*",
+        f"CAST({median} AS {HALF_MONEY}) AS median_total",
+        f"CAST(order_total_amount - median_total AS {HALF_MONEY}) AS difference",
+    )
+
+
 def median_order(
     orders: DataFrame,
     suppliers: DataFrame,
@@ -69,10 +86,9 @@ def median_order(
     precedence: Sequence[str] = ("order_id",),
 ) -> DataFrame:
     """The median order, unformatted; no row if no order with that total has a supplier."""
-    middle = median_total(orders).first()
-    is_nearest = f"order_total_amount = {middle.lower_value:f}" if middle else "false"
-    nearest = with_supplier(orders.where(is_nearest), suppliers, "supplier_name")
-    return with_invoice_list(nearest.orderBy(*precedence).limit(1), invoices)
+    lower = nearest_orders(orders).where("difference <= 0")
+    chosen = with_supplier(lower, suppliers, DISPLAY_NAME).orderBy(*precedence).limit(1)
+    return with_invoice_list(chosen, with_order(invoices, chosen))
 
 
 def median_orders_by_region(
@@ -91,7 +107,7 @@ def median_orders_by_region(
         .groupBy("place.region", "order_rows", "median_total")
         .agg(F.expr("min(order_id) AS order_id"))
     )
-    described = with_invoice_list(chosen, invoices).join(orders, "order_id")
+    described = with_invoice_list(chosen, with_order(invoices, chosen)).join(orders, "order_id")
     return described.join(suppliers, "supplier_id").selectExpr(
         *chosen.columns,
         "order_ref",
@@ -107,6 +123,18 @@ def order_total_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_total(Tables(spark, data_dir).orders)
 
 
+def orders_nearest_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every order that is as near the median total as the one that the report picks."""
+    return nearest_orders(Tables(spark, data_dir).orders).drop("order_description", "order_status")
+
+
+def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every order the way the median order report shows one, with its list of invoices."""
+    tables = Tables(spark, data_dir)
+    named = with_supplier(tables.orders, tables.suppliers, DISPLAY_NAME)
+    return with_invoice_list(named, tables.invoices).selectExpr("order_id", *shown(COLUMNS))
+
+
 def median_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the order nearest the median total, with its supplier and its invoices."""
     tables = Tables(spark, data_dir)

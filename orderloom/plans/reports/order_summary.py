@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import title_case
 from orderloom.functions.dates import period
 from orderloom.functions.invoices import (
     FOLLOW_UP,
@@ -18,7 +17,7 @@ from orderloom.functions.invoices import (
 from orderloom.functions.numbers import format_amount, order_number
 from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
-from orderloom.plans.relations import REGION, with_invoices, with_supplier
+from orderloom.plans.relations import DISPLAY_NAME, REGION, with_invoices, with_supplier
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
@@ -40,8 +39,7 @@ def invoice_groups(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame)
 
     An order without an invoice has a null status after the join, and so counts as unverified.
     """
-    display_name = f"{title_case('supplier_name')} AS display_name"
-    placed = with_supplier(orders, suppliers, REGION, "supplier_name", display_name)
+    placed = with_supplier(orders, suppliers, REGION, "supplier_name", DISPLAY_NAME)
     groups = with_invoices(placed, invoices).groupBy(
         "region",
         "order_ref",

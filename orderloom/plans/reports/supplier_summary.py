@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import LONG_NUMBER, SHORT_NUMBER, contact_number, title_case
+from orderloom.functions.contacts import LONG_NUMBER, SHORT_NUMBER, contact_number
 from orderloom.functions.dates import month_label, month_start
 from orderloom.functions.numbers import format_amount
 from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
+from orderloom.plans.relations import DISPLAY_NAME
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
@@ -88,9 +89,7 @@ def month_grid(
 
 
 def directory(suppliers: DataFrame) -> DataFrame:
-    return suppliers.selectExpr(
-        "supplier_id", f"{title_case('supplier_name')} AS display_name", *shown(CONTACT_NUMBERS)
-    )
+    return suppliers.selectExpr("supplier_id", DISPLAY_NAME, *shown(CONTACT_NUMBERS))
 
 
 def supplier_monthly_summary(

@@ -43,8 +43,8 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
 
     pairs = near_pairs(keys, "key").union(keys.where("n > 1").selectExpr("key", "key", "0"))
     for side in ("left", "right"):
-        tiles = keys.selectExpr(f"key AS {side}_text", f"explode(sequence(0, tiles - 1)) AS {side}_tile")
-        pairs = pairs.join(tiles, f"{side}_text")
+        each_tile = f"explode(sequence(0, tiles - 1)) AS {side}_tile"
+        pairs = pairs.join(keys.selectExpr(f"key AS {side}_text", each_tile), f"{side}_text")
     members = tiled.groupBy("key", "tile").agg(F.expr("collect_list(supplier)"))
     for side in ("left", "right"):
         on = [f"{side}_text", f"{side}_tile"]

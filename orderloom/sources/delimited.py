@@ -13,10 +13,11 @@ from orderloom.sources.scans import scan
 # A field is wholly quoted, with inner quotes doubled, or free of commas and quotes.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# Settings under which quotes, backslashes, line breaks and outer spaces survive a write and a read.
+# With these, quotes, backslashes, line breaks, NULs and outer spaces survive a write and a read.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "quoteAll": "true",

@@ -52,6 +52,10 @@ class Store:
         if self.version:
             self.state = json.loads(Location(spark, self.commit_path(self.version)).read_text())
 
+    @property
+    def properties(self) -> dict:
+        return self.state["properties"]
+
     def commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
 from orderloom.sources.scans import scan, scan_raw
-from orderloom.sources.store import Store
+from orderloom.sources.store import OPENING_CHANGE, Store
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -31,7 +31,7 @@ class Tables:
         return Store(self.spark, self.folder)
 
     def paths(self, table: Table) -> list[str]:
-        if table in MODEL_TABLES and self._store.version:
+        if table in MODEL_TABLES and self._store.has(OPENING_CHANGE):
             return self._store.paths(table)
         return [table_path(self.folder, table)]
 

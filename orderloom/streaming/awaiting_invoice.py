@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import order_number
+from orderloom.functions.sql import group_key
 from orderloom.model import Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import in_order
@@ -33,7 +34,9 @@ _EVENT = {"supplier_name": "string", "order_number": "bigint", "recorded_at": "t
 
 INVOICE_TIMES = RollingTable(Table("invoice_times").with_columns(**_EVENT), key=list(_EVENT))
 ORDER_ROWS = RollingTable(
-    Table("awaiting_invoice").with_columns(src_seq="bigint", **_EVENT, first_invoice_at="timestamp"),
+    Table("awaiting_invoice").with_columns(
+        src_seq="bigint", **_EVENT, first_invoice_at="timestamp"
+    ),
     key=["src_seq", *_EVENT],
     combine={"first_invoice_at": "min"},
 )
@@ -59,7 +62,7 @@ def _written_near(store: Store, kept: RollingTable, arrived: DataFrame, step: in
     near = f"explode(array({_STRETCH}, {_STRETCH} + {step})) AS stretch"
     wanted = arrived.selectExpr(*_ORDER_KEY, near).distinct()
     placed = written.selectExpr("*", f"{_STRETCH} AS stretch")
-    found = lookup(placed, wanted, wanted.columns, ", ".join(written.columns), "left_semi")
+    found = lookup(placed, wanted, wanted.columns, group_key(written.columns), "left_semi")
     return found.drop("stretch").distinct()
 
 
@@ -92,7 +95,7 @@ def matchable_rows(extract: DataFrame) -> DataFrame:
 
 def waiting_states(store: Store) -> DataFrame:
     """The order rows, judged against the latest time that the stream has seen."""
-    clock = store.state["properties"].get(_CLOCK, "NULL")
+    clock = store.properties.get(_CLOCK, "NULL")
     return ORDER_ROWS.read(store).selectExpr(
         "*",
         f"""CASE WHEN first_invoice_at IS NOT NULL THEN 'invoiced'

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED, action_status
-from orderloom.functions.sql import exprs
+from orderloom.functions.sql import exprs, group_key
 from orderloom.model import Table
 from orderloom.operators.joins import lookup
 from orderloom.plans.maintenance.upserts import INVOICE_KEY, NAMES_AN_INVOICE, RECENCY
@@ -70,7 +70,7 @@ def _update_actions(change: Change, touched_lines: DataFrame) -> None:
     if change.store.parts(INVOICE_LINES.table):
         touched = lines.select(*INVOICE_KEY).distinct()
         written = change.store.read(INVOICE_LINES.table)
-        siblings = lookup(written, touched, INVOICE_KEY, "order_ref, order_description", "left_semi")
+        siblings = lookup(written, touched, INVOICE_KEY, group_key(LINE_KEY), "left_semi")
         lines = INVOICE_LINES.merged(lines.unionByName(siblings))
     INVOICE_ACTIONS.add(change, invoice_actions(lines))
 
@@ -78,7 +78,7 @@ def _update_actions(change: Change, touched_lines: DataFrame) -> None:
 def stream_invoice_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each invoice's follow-up action current; a late, older status never undoes a newer one."""
+    """Keep each invoice's follow-up action current; a late old status never undoes a newer."""
     store = Store(spark, out_dir or new_folder(spark, INVOICE_ACTIONS.name))
     lines = newest_line_statuses(extract_stream(spark, data_dir))
     run(spark, committing(lines, store, INVOICE_ACTIONS.name, _update_actions), every)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, INVOICES, ITEMS, ORDERS, SUPPLIERS
-from orderloom.plans.loading.load import load_extract, open_store
+from orderloom.plans.loading.load import load_extract
+from orderloom.plans.loading.setup import open_store
 from orderloom.sources.folders import Location, new_folder
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables, table_path
@@ -55,10 +56,11 @@ def streamed_by_supplier(store: Store) -> DataFrame:
 
 
 def cut_instalments(extract: DataFrame, count: int, folder: str) -> list[str]:
-    """Write the extract as about ``count`` equal runs of ``src_seq``; return their folders in order."""
+    """Write the extract as up to ``count`` runs of ``src_seq``; return their folders."""
     cuts = extract.approxQuantile("src_seq", [n / count for n in range(1, count)], 0.001)
     number = " + ".join(["0", *(f"int(double(src_seq) > {cut!r}d)" for cut in cuts)])
-    extract.selectExpr("*", f"{number} AS instalment").write.partitionBy("instalment").parquet(folder)
+    numbered = extract.selectExpr("*", f"{number} AS instalment")
+    numbered.write.partitionBy("instalment").parquet(folder)
     candidates = (f"{folder}/instalment={n}" for n in range(count))
     return [path for path in candidates if Location(extract.sparkSession, path).exists()]
 

@@ -47,6 +47,8 @@ def committing(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if store.has(f"{name}/{batch_id}"):
+            # Its rows are written already, but the stream's state only advances if it is run.
+            batch.write.format("noop").mode("append").save()
             return
         change = store.begin(f"{name}/{batch_id}")
         write(change, batch)

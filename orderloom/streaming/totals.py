@@ -1,4 +1,4 @@
-"""Running figures about the arriving rows. Tasks combine their rows first, so hot keys are cheap."""
+"""Running figures about the arriving rows. Tasks combine rows first, so hot keys are cheap."""
 
 from __future__ import annotations
 
@@ -44,9 +44,9 @@ DAILY_CONVERSIONS = RollingTable(
 MEDIAN_ACCURACY = 1_000
 MONTHLY_MEDIANS = RollingTable(
     Table("monthly_medians").with_columns(
-        order_month="date", long_value=MONEY, value_count="bigint", estimates="array<double>"
+        order_month="date", huge_value=MONEY, value_count="bigint", estimates="array<double>"
     ),
-    key=["order_month", "long_value"],
+    key=["order_month", "huge_value"],
 )
 
 REGION_SPEND = RollingTable(
@@ -141,7 +141,9 @@ def region_spend(batch: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _keep(table: RollingTable, rows: DataFrame, out_dir: str | None, every: str | None) -> DataFrame:
+def _keep(
+    table: RollingTable, rows: DataFrame, out_dir: str | None, every: str | None
+) -> DataFrame:
     spark = rows.sparkSession
     store = Store(spark, out_dir or new_folder(spark, table.name))
     run(spark, committing(rows, store, table.name, table.add), every)
@@ -169,7 +171,8 @@ def stream_median_totals(
 ) -> DataFrame:
     """Keep an estimate of each month's median order total, from one small sketch per month."""
     sketches = monthly_median_sketches(extract_stream(spark, data_dir))
-    medians = sketched_values(_keep(MONTHLY_MEDIANS, sketches, out_dir, every), ["order_month"])
+    kept = _keep(MONTHLY_MEDIANS, sketches, out_dir, every)
+    medians = sketched_values(kept, ["order_month"], [0.5])
     return medians.selectExpr("order_month", "value_count", "estimate AS median_total")
 
 
@@ -183,5 +186,6 @@ def stream_region_spend(
     def add_spend(change: Change, batch: DataFrame) -> None:
         REGION_SPEND.add(change, region_spend(batch, regions))
 
-    run(spark, committing(extract_stream(spark, data_dir), store, REGION_SPEND.name, add_spend), every)
+    extract = extract_stream(spark, data_dir)
+    run(spark, committing(extract, store, REGION_SPEND.name, add_spend), every)
     return REGION_SPEND.read(store)

@@ -175,7 +175,9 @@ class _Maker:
         edges = [date(2024, 1, 1), date(2024, 8, 31), date(2024, 9, 1), date(2023, 12, 31)]
         return {
             "order_id": key,
-            "supplier_id": self.pick(suppliers[0], choice(suppliers), [*suppliers[:9], 2**63 - 9_999]),
+            "supplier_id": self.pick(
+                suppliers[0], choice(suppliers), [*suppliers[:9], 2**63 - 9_999]
+            ),
             "order_ref": self.pick("42", str(self.random.randrange(150)), ORDER_REFS[1:]),
             "order_date": self.pick(date(2024, 3, 9), self.day(), [*edges, date(987, 6, 5)]),
             "order_total_amount": self.amount(),
@@ -202,7 +204,9 @@ class _Maker:
             "invoice_id": key,
             "order_id": self.parent(orders),
             "invoice_reference": self.pick("TBA", f"I{self.random.randrange(200)}", TEXTS),
-            "invoice_date": self.pick(choice(near), self.day(), [None, None, *ages, *near[9:10] * 9]),
+            "invoice_date": self.pick(
+                choice(near), self.day(), [None, None, *ages, *near[9:10] * 9]
+            ),
             "invoice_status": choice(STATUSES),
             "invoice_hold_reason": choice(REASONS),
             "invoice_amount": self.amount(),
@@ -257,7 +261,7 @@ class _Maker:
             row = {"recorded_at": self.pick(monday, at, edges), **self.extract_text()}
             if rows and self.random.random() < 0.15:
                 row = self.random.choice([rows[0], self.random.choice(rows)])
-            batch = self.pick(1, self.random.randrange(count // 3), [-5, 2**63 - 1])
+            batch = self.pick(1, self.random.randrange(count // 3), [-5, 2**63 - 100])
             rows.append({**row, "src_seq": key, "batch_id": batch})
         return rows
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import crosscheck
 from orderloom.model import EXTRACT, FILE_LINES, INVOICES, ITEMS, MONEY, ORDERS, SUPPLIERS, Table
@@ -32,11 +34,38 @@ ARROW_TYPES = {
 }
 
 
-def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Write one Parquet file; columns that a row leaves out are null."""
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A DataFrame from its columns."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def arrow_rows(table: Table, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows in a table's schema; columns that a row leaves out are null."""
     schema = pa.schema({field.name: ARROW_TYPES[field.type] for field in table.fields})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(arrow_rows(table, rows), path)
 
 
 def data_folder(folder: Path, **rows: Iterable[Mapping]) -> str:
@@ -79,9 +108,7 @@ def assert_same_rows(actual, expected) -> None:
     """The same rows, each as often, in any order."""
     actual, expected = _comparable(actual), _comparable(expected)
     surplus, missing = list(actual - expected), list(expected - actual)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
-    )
+    assert not surplus and not missing, f"Surplus: {surplus[:2]}; missing: {missing[:2]}"
 
 
 def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
@@ -92,3 +119,10 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
+
+
+def assert_near_rank(estimate, values: Iterable, share: float, error: float) -> None:
+    """The estimate is one of the values, at a place within ``error * n + 1`` of ``share * n``."""
+    ordered = sorted(values)
+    places = (place for place, value in enumerate(ordered, 1) if value == estimate)
+    assert any(abs(place - share * len(ordered)) <= error * len(ordered) + 1 for place in places)
