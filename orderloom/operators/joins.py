@@ -22,13 +22,19 @@ SALTS_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, on, how)``, where ``table`` has few rows per key.
 
     A table within the session's broadcast threshold is broadcast. Otherwise both sides are
     shuffled; the rows of hot keys are then dealt out by ``row_id``, an expression that varies
-    within a key, and only those keys' table rows are copied.
+    within a key, and only those keys' table rows are copied. Finding the hot keys takes a pass over
+    the key columns of ``rows``, or of ``like`` if that has the same keys and is cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keeps_table = how in ("right", "full")
@@ -36,7 +42,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_keys = {} if is_small(rows) else _hot_keys(rows, key_hash)
+    hot_keys = _hot_keys(rows if like is None else like, key_hash)
     if not hot_keys:
         return rows.join(table, keys, how)
 
@@ -59,6 +65,8 @@ def lookup(
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, float]:
     """The estimated row counts of the hottest keys, by hash. Only speed depends on them."""
+    if is_small(rows):
+        return {}
     sampled = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLE_FRACTION, seed=1)
     counts = sampled.groupBy("key").count().where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
     hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

@@ -44,14 +44,17 @@ def exact_median(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = (
     )
     bands = _middle_bands(values, _FIRST_BAND, first_pass=True)
     while True:
-        bands, measured = materialize_measured(bands, widest="max(if(_low < _high, _rows, 0))")
+        bands, measured = materialize_measured(bands, mixed="max(if(_low < _high, _rows, 0))")
+        if not measured["mixed"]:
+            break
         inside = lookup(values, bands, "_group", "_id").where("_value BETWEEN _low AND _high")
-        if (measured["widest"] or 0) <= LISTABLE_ROWS:
+        if measured["mixed"] <= LISTABLE_ROWS:
+            bands = _middle_bands(inside, "_value")
             break
         share = "try_divide(double(_value - _low), double(_high - _low))"
         bands = _middle_bands(inside, f"struct(_low, floor({BANDS_PER_SPLIT} * {share}))")
 
-    middle = _middle_bands(inside, "_value").groupBy("_group")
+    middle = bands.groupBy("_group")
     return middle.agg(
         *exprs(
             "max(value_count) AS value_count",

@@ -54,13 +54,15 @@ def predicted_lags(
     history = rows.where("is_history AND actual_days IS NOT NULL")
 
     overall = _medians(history, "is_history", "overall").selectExpr("max(overall_days)").scalar()
-    recent = rows.where("NOT is_history").withColumn("overall_days", overall)
+    recent = rows.where("NOT is_history")
+    informed = recent.withColumn("overall_days", overall)
     for by, name in (("size_class", "size"), ("supplier_id", "supplier")):
-        recent = lookup(recent, _medians(history, by, name), by, "order_id", "left")
+        medians = share(_medians(history, by, name))
+        informed = lookup(informed, medians, by, "order_id", "left", like=recent)
 
     by_size = _drawn_towards("size", "coalesce(overall_days, 0)", SIZE_PRIOR_ORDERS)
     by_supplier = _drawn_towards("supplier", by_size, SUPPLIER_PRIOR_ORDERS)
-    return recent.selectExpr(
+    return informed.selectExpr(
         "order_id", "actual_days", f"greatest({by_supplier}, 0d) AS predicted_days"
     )
 

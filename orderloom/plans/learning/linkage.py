@@ -130,8 +130,9 @@ def candidates(unknown: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*exprs("subset", _SUBSET_KEY))
         .agg(*exprs("min(supplier_id) AS supplier_id", "count(*) AS sharers"))
     )
+    found = lookup(share(probes), materialize(index), ["subset", "key"], "supplier_name")
     others = (f"2 * getbit(subset, {n})" for n in range(1, len(FIELDS)))
-    return lookup(share(probes), index, ["subset", "key"], "supplier_name").selectExpr(
+    return found.selectExpr(
         "supplier_name",
         "supplier_id",
         "sharers",

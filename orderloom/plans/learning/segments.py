@@ -47,7 +47,7 @@ def supplier_segments(
         return profiles.selectExpr("*", "0 AS segment")
 
     points = profiles.withColumn("features", array_to_vector(F.array(*exprs(*standardised))))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=1).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(points)
     return model.transform(points).drop("features")
 
 

@@ -46,7 +46,7 @@ def lines_as_extract(lines: DataFrame, extract: DataFrame) -> DataFrame:
     ordered = in_order(lines.distinct(), list(FILE_LINEAGE))
     starts = ordered.rows.groupBy("file_name").agg(*exprs(f"min({POSITION}) AS {POSITION}"))
     files = ordered.reduced_to(starts).with_earlier(sums={"earlier_files": "1"}).drop(POSITION)
-    numbered = lookup(ordered.numbered("place"), files, "file_name", "line_no")
+    numbered = lookup(ordered.numbered("place"), files, "file_name", "line_no", like=lines)
     return (
         parse_lines(numbered, EXTRACT)
         .where("kind = 'data'")

@@ -109,7 +109,7 @@ def identity_keys(extract: DataFrame, tables: Mapping[Table, DataFrame]) -> Data
 
     counts = {"orders": "1", "items": "int(has_item)", "invoices": "int(has_invoice)"}
     counted = ordered.with_earlier(sums=counts)
-    return lookup(counted, supplier_keys, "supplier_name", "src_seq").selectExpr(
+    return lookup(counted, supplier_keys, "supplier_name", "src_seq", like=rows).selectExpr(
         "src_seq",
         "supplier_id",
         f"orders + 1 + {counter['order_id']} AS order_id",

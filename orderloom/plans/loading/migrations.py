@@ -110,7 +110,7 @@ def migrate_orders(
     load. Unreadable values are noted in ``diagnostics``. A ``load_id`` is applied only once.
     """
     tables = Tables(spark, data_dir)
-    store = open_store(tables, out_dir or new_folder(spark, "store"))
+    store = open_store(tables, out_dir)
     load_extract(store, tables.extract, load_id, on_invalid)
     return loaded_orders(store, load_id)
 
@@ -123,7 +123,7 @@ def migrate_orders_all_or_nothing(
     All deliveries are judged in the same pass, so their number does not matter.
     """
     tables = Tables(spark, data_dir)
-    store = open_store(tables, out_dir or new_folder(spark, "store"))
+    store = open_store(tables, out_dir)
     load_extract(store, tables.extract, load_id, OnInvalid.ABORT_BATCH)
     return batch_outcomes(store, load_id)
 

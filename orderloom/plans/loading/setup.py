@@ -16,25 +16,26 @@ from orderloom.sources.tables import Tables
 FILLING_CHANGE = "filling"
 
 
-def create_store(spark: SparkSession, root: str) -> Store:
-    """The store at ``root``. In a new one, the model tables read as empty with their own types."""
-    store = Store(spark, root)
-    if not store.has(OPENING_CHANGE):
-        store.begin(OPENING_CHANGE).commit()
-    return store
-
+def create_store(spark: SparkSession, root: str, copy_of: Tables | None = None) -> Store:
+    """The store at ``root``, in which the four model tables are first created if they are new.
 
-def open_store(tables: Tables, root: str) -> Store:
-    """The store at ``root``. A new one starts as a copy of ``tables`` that shares their files."""
-    store = Store(tables.spark, root)
+    They then read as empty with their declared types, or as ``copy_of``, whose files they share.
+    """
+    store = Store(spark, root)
     if not store.has(OPENING_CHANGE):
         change = store.begin(OPENING_CHANGE)
+        change.properties["schemas"] = {table.name: table.ddl for table in MODEL_TABLES}
         for table in MODEL_TABLES:
-            change.attach(table, tables.paths(table))
+            change.attach(table, copy_of.paths(table) if copy_of else [])
         change.commit()
     return store
 
 
+def open_store(tables: Tables, root: str | None) -> Store:
+    """The store that a job works on: the one at ``root``, or else a new copy of ``tables``."""
+    return create_store(tables.spark, root or new_folder(tables.spark, "store"), tables)
+
+
 def create_model_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

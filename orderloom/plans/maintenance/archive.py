@@ -16,7 +16,6 @@ from orderloom.operators.reuse import concurrently, share, stack
 from orderloom.operators.sizes import by_folder
 from orderloom.plans.loading.load import LINEAGE
 from orderloom.plans.loading.setup import open_store
-from orderloom.sources.folders import new_folder
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables
 
@@ -92,6 +91,6 @@ def archive_closed_orders(
 
     Works on the store at ``out_dir`` and returns what the archive and the live tables then hold.
     """
-    store = open_store(Tables(spark, data_dir), out_dir or new_folder(spark, "store"))
+    store = open_store(Tables(spark, data_dir), out_dir)
     archive_orders(store, cutoff)
     return holdings(store)

@@ -19,9 +19,7 @@ def monetary_unit_sample(
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval")
 
-    def points_up_to(total: str) -> str:
-        return f"({total} + {interval - first_point}) DIV {interval}"
-
+    since_last_point = f"(earlier_total + {interval - first_point}) % {interval}"
     shown = ["invoice_id", "invoice_reference", "invoice_amount"]
     ordered = in_order(invoices.where("invoice_amount > 0"), ["invoice_id"], shown)
     return (
@@ -29,7 +27,7 @@ def monetary_unit_sample(
         .selectExpr(
             *shown,
             f"CAST(earlier_total + invoice_amount AS {MONEY_SUM}) AS running_total",
-            f"{points_up_to('running_total')} - {points_up_to('earlier_total')} AS hits",
+            f"({since_last_point} + invoice_amount) DIV {interval} AS hits",
         )
         .where("hits > 0")
     )

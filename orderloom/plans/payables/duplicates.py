@@ -27,25 +27,19 @@ _ROW = struct(position=POSITION, id="invoice_id", reference="invoice_reference")
 _CELLS_PER_DAY = 1 << 32
 
 
-def _over(partition: list[str], frame: str = "") -> str:
+def _over(partition: list[str], frame: str) -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} {frame})"
 
 
-def suspected_duplicates(
-    invoices: DataFrame, orders: DataFrame, max_days_apart: int = MAX_DAYS_APART
-) -> DataFrame:
-    comparable = invoices.where(
-        "invoice_reference IS NOT NULL AND invoice_date IS NOT NULL AND invoice_amount > 0"
-    )
-    shown = ["invoice_id", "supplier_id", "invoice_reference", "invoice_date", "invoice_amount"]
-    ordered = in_order(
-        with_order(comparable, orders, "supplier_id"),
-        [*_SERIES, "invoice_date", "invoice_id"],
-        shown,
-    ).rows.selectExpr("*", f"unix_date(invoice_date) * {_CELLS_PER_DAY}L + {SLICE} AS cell")
+def _recent_cells(max_days_apart: int, until: str) -> str:
+    reach = max_days_apart * _CELLS_PER_DAY + _CELLS_PER_DAY // 2
+    return f"ORDER BY cell RANGE BETWEEN {reach} PRECEDING AND {until}"
+
 
+def _within_cells(rows: DataFrame) -> DataFrame:
+    """Add the cell's first row as ``leader``, and the row's matches in its cell as ``in_cell``."""
     in_turn = f"ORDER BY {POSITION}"
-    rows = ordered.selectExpr(
+    return rows.selectExpr(
         "*",
         f"first({_ROW}) {_over(_CELL, in_turn)} AS leader",
         f"row_number() {_over(_CELL, in_turn)} AS place",
@@ -53,34 +47,54 @@ def suspected_duplicates(
         "*", f"place - row_number() {_over([*_CELL, 'invoice_reference'], in_turn)} AS in_cell"
     )
 
-    reach = f"{max_days_apart * _CELLS_PER_DAY + _CELLS_PER_DAY // 2} PRECEDING"
-    recent = f"ORDER BY cell RANGE BETWEEN {reach} AND CURRENT ROW"
-    earlier = f"ORDER BY cell RANGE BETWEEN {reach} AND 1 PRECEDING"
+
+def _cell_summaries(rows: DataFrame, max_days_apart: int) -> DataFrame:
+    """For each cell with two recent references: the rows ``before`` it, and the first of each."""
+    recent, earlier = (_recent_cells(max_days_apart, end) for end in ("CURRENT ROW", "1 PRECEDING"))
     runner_up = f"min({_ROW}) FILTER (WHERE invoice_reference != leader.reference)"
-    cells = (
+    return (
         rows.groupBy(*_CELL)
         .agg(*exprs("count(*) AS n", f"array(min(leader), {runner_up}) AS firsts"))
         .selectExpr(
             *_CELL,
-            f"sum(n) {_over(_SERIES, earlier)} AS before",
+            f"coalesce(sum(n) {_over(_SERIES, earlier)}, 0) AS before",
             f"flatten(collect_list(firsts) {_over(_SERIES, recent)}) AS firsts",
         )
-        .where("before > 0 OR firsts[1] IS NOT NULL")
+        .selectExpr(
+            *_CELL,
+            "before",
+            "firsts[0] AS first",
+            "array_min(filter(firsts, other -> other.reference != firsts[0].reference)) AS second",
+        )
+        .where("second IS NOT NULL")
     )
-    same_reference = (
-        ordered.groupBy(*_CELL, "invoice_reference")
-        .count()
-        .selectExpr("*", f"sum(count) {_over([*_SERIES, 'invoice_reference'], earlier)} AS own")
-        .where("own > 0")
+
+
+def _own_rows_before(rows: DataFrame, max_days_apart: int) -> DataFrame:
+    """Per cell and reference, how many rows of the recent earlier cells have that reference."""
+    earlier = _over([*_SERIES, "invoice_reference"], _recent_cells(max_days_apart, "1 PRECEDING"))
+    counted = rows.groupBy(*_CELL, "invoice_reference").count()
+    return counted.selectExpr("*", f"sum(count) {earlier} AS own").where("own > 0")
+
+
+def suspected_duplicates(
+    invoices: DataFrame, orders: DataFrame, max_days_apart: int = MAX_DAYS_APART
+) -> DataFrame:
+    comparable = invoices.where(
+        "invoice_reference IS NOT NULL AND invoice_date IS NOT NULL AND invoice_amount > 0"
     )
+    shown = ["invoice_id", "supplier_id", "invoice_reference", "invoice_date", "invoice_amount"]
+    billed = with_order(comparable, orders, "supplier_id")
+    ordered = in_order(billed, [*_SERIES, "invoice_date", "invoice_id"], shown)
+    cell = f"unix_date(invoice_date) * {_CELLS_PER_DAY}L + {SLICE} AS cell"
+    rows = _within_cells(ordered.rows.selectExpr("*", cell))
     return (
-        rows.join(cells, _CELL)
-        .join(same_reference, [*_CELL, "invoice_reference"], "left")
+        rows.join(_cell_summaries(rows, max_days_apart), _CELL)
+        .join(_own_rows_before(rows, max_days_apart), [*_CELL, "invoice_reference"], "left")
         .selectExpr(
             *shown,
-            "in_cell + coalesce(before, 0) - coalesce(own, 0) AS earlier_matches",
-            """array_min(filter(firsts, first -> first.reference != invoice_reference)).id
-               AS first_match_id""",
+            "in_cell + before - coalesce(own, 0) AS earlier_matches",
+            "if(first.reference = invoice_reference, second.id, first.id) AS first_match_id",
         )
         .where("earlier_matches > 0")
     )

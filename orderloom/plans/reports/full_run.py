@@ -18,7 +18,7 @@ from orderloom.plans.reports.printing import (
     supplier_summary_text,
 )
 from orderloom.plans.reports.supplier_summary import PERIOD_END, PERIOD_START
-from orderloom.sources.folders import Location, new_folder
+from orderloom.sources.folders import Location
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def load_and_report(
     stay and a run that failed can simply be repeated.
     """
     tables = Tables(spark, data_dir)
-    store = open_store(tables, out_dir or new_folder(spark, "store"))
+    store = open_store(tables, out_dir)
     load_extract(store, tables.extract, load_id)
     earlier = filter(str.isdecimal, Location(spark, f"{store.root}/reports").names())
     number = max(map(int, earlier), default=0) + 1

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from orderloom.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or active
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="orderloom-")
     if active is None:

@@ -67,7 +67,7 @@ def cut_instalments(extract: DataFrame, count: int, folder: str) -> list[str]:
 
 def _feed(store: Store, inbox: str, instalments: Iterable[str]) -> None:
     """Start the load, hand it one whole instalment after another, and stop it."""
-    query = loading(extract_stream(store.spark, inbox), store).start()
+    query = loading(extract_stream(store.spark, inbox, max_bytes=None), store).start()
     try:
         for folder in instalments:
             name = folder.rpartition("/")[2]
@@ -81,7 +81,7 @@ def stream_load_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load extract files into the store at ``out_dir`` as they arrive, each row exactly once."""
-    store = open_store(Tables(spark, data_dir), out_dir or new_folder(spark, "store"))
+    store = open_store(Tables(spark, data_dir), out_dir)
     run(spark, loading(extract_stream(spark, data_dir), store), every)
     return streamed_by_supplier(store)
 

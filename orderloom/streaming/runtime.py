@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.model import EXTRACT
+from orderloom.session import is_single_machine
 from orderloom.sources.scans import empty_strings_to_null
 from orderloom.sources.store import Change, Store
 from orderloom.sources.tables import table_path
@@ -25,13 +26,16 @@ STATE_SETTINGS = {
 }
 
 
-def extract_stream(spark: SparkSession, folder: str) -> DataFrame:
+def extract_stream(
+    spark: SparkSession, folder: str, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """The extract in a folder, file by file as it arrives, with its declared schema."""
+    reader = spark.readStream.schema(EXTRACT.ddl)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # A stream must be given a folder or a pattern; as a pattern, the name also fits a single file.
     parent, _, name = table_path(str(folder), EXTRACT).rpartition("/")
-    reader = spark.readStream.schema(EXTRACT.ddl).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d"
-    )
     return empty_strings_to_null(reader.parquet(f"{parent}/{{{name}}}"), EXTRACT)
 
 
@@ -59,11 +63,15 @@ def committing(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query starts."""
-    open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition is a state store of its own, and they are never merged.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    open_settings = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -74,7 +82,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
     """Process all that has arrived and stop, or look for more at the interval ``every``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
