@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, master, path = (options.pop(name) for name in ("job", "master", "save"))
     result = all_jobs()[job](build_session(master), **options)

@@ -17,6 +17,7 @@ Job = Callable[..., DataFrame]
 
 @cache
 def all_jobs() -> dict[str, Job]:
+    """The batch jobs and the streams, in the order of their modules."""
     modules = (
         import_module(found.name)
         for package in (plans, streaming)

@@ -58,3 +58,8 @@ def fan_out(rows: DataFrame, *by: str) -> DataFrame:
 def by_folder(rows: DataFrame, *by: str) -> DataFrame:
     """Gather the rows of each output folder, to write few files; large folders are split again."""
     return fan_out(rows, *by) if is_small(rows) else rows.hint("rebalance", *by)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring together the few rows that a filter left, so as not to write a file per input split."""
+    return rows if is_small(rows) else rows.hint("rebalance")

@@ -13,6 +13,7 @@ from orderloom.functions.numbers import (
     order_number,
 )
 from orderloom.model import EXTRACT_AMOUNTS, EXTRACT_DATES
+from orderloom.operators.sizes import gathered
 from orderloom.sources.folders import new_folder
 from orderloom.sources.tables import Tables
 
@@ -20,18 +21,21 @@ INVALID_AMOUNT = "Invalid Amount"
 
 
 def order_numbers(extract: DataFrame) -> DataFrame:
+    """Each row's order reference beside its number; different references may share one."""
     return extract.selectExpr(
         "src_seq", "order_ref", f"{order_number('order_ref')} AS order_number"
     )
 
 
 def cleaned_amounts(extract: DataFrame) -> DataFrame:
+    """Each row's three amounts as money, null where unreadable."""
     return extract.selectExpr(
         "src_seq", *(f"{clean_amount(field)} AS {field}" for field in EXTRACT_AMOUNTS)
     )
 
 
 def formatted_amounts(extract: DataFrame, field: str) -> DataFrame:
+    """Each row's ``field`` as it would print, without cleaning it first."""
     return extract.selectExpr("src_seq", f"{format_amount_text(field)} AS formatted")
 
 
@@ -59,6 +63,7 @@ def converted_dates(
 
 
 def address_parts(extract: DataFrame) -> DataFrame:
+    """Each row's street ``address``, ``town`` and ``country``."""
     return extract.selectExpr(
         "src_seq", *(f"{cut('supp_address')} AS {part}" for part, cut in ADDRESS_PARTS.items())
     )
@@ -86,7 +91,7 @@ def format_amounts(
     """
     extract = Tables(spark, data_dir).extract
     out_dir = out_dir or new_folder(spark, "amounts")
-    unformattable_amounts(extract, field).write.parquet(f"{out_dir}/diagnostics")
+    gathered(unformattable_amounts(extract, field)).write.parquet(f"{out_dir}/diagnostics")
     return formatted_amounts(extract, field)
 
 

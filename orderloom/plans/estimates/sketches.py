@@ -29,6 +29,7 @@ MERGE_GROUPS = 256
 
 
 def total_quantiles(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``PERCENTILES`` of all totals, and of each region's; every estimate is a real total."""
     totals = orders.where("order_total_amount IS NOT NULL")
     scopes = [struct(scope="'all'", region="NULL"), struct(scope="own_scope", region="town")]
     scoped = (

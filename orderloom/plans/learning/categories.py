@@ -115,6 +115,7 @@ def with_category(spend: DataFrame, keywords: pa.Table) -> DataFrame:
 
 
 def spend_by_category(items: DataFrame, orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+    """Items and spend per category and supplier. Items without a keyword are ``uncategorized``."""
     spend = materialize(worded_spend(items, orders))
     return (
         with_category(spend, learn_keywords(spend, clusters))

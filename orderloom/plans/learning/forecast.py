@@ -42,6 +42,7 @@ def total_forecast(totals: Mapping[int, int], month: int) -> float:
 def region_forecast(
     orders: DataFrame, suppliers: DataFrame, first_month: date = FIRST_MONTH, horizon: int = HORIZON
 ) -> DataFrame:
+    """One row per coming month and region with earlier orders; later orders play no part."""
     origin = f"DATE '{first_month.replace(day=1)}'"
     counts, measured = materialize_measured(
         monthly_totals(orders)

@@ -26,6 +26,7 @@ SUPPLIER_PRIOR_ORDERS = 1
 
 
 def first_invoice_days(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each order row with its size class and the days to its first dated invoice, if any."""
     firsts = invoices.groupBy("order_id").agg(F.expr("min(invoice_date) AS first_invoice"))
     return orders.join(firsts, "order_id", "left").selectExpr(
         "order_id",
@@ -49,6 +50,7 @@ def _drawn_towards(name: str, broader: str, weight: int) -> str:
 def predicted_lags(
     orders: DataFrame, invoices: DataFrame, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
+    """Learn from the invoiced orders before ``train_before``, and predict all later ones."""
     rows = share(first_invoice_days(orders, invoices))
     rows = rows.selectExpr("*", f"order_date < DATE '{train_before}' AS is_history")
     history = rows.where("is_history AND actual_days IS NOT NULL")

@@ -61,6 +61,7 @@ def _place_key(street_text: str, town_text: str) -> str:
 
 
 def stored_records(suppliers: DataFrame) -> DataFrame:
+    """The stored suppliers with their ``FIELDS`` in comparable form."""
     return suppliers.selectExpr(
         "supplier_id",
         f"{name_key('supplier_name')} AS name",

@@ -43,6 +43,7 @@ SUPPLIER_VARIANCE = 1.0
 def invoice_features(
     invoices: DataFrame, orders: DataFrame, items: DataFrame, train_before: date
 ) -> DataFrame:
+    """Each invoice with ``FEATURES``. Older ones that are paid or pending form the history."""
     described = with_totals(orders, item=items)
     rows = with_order(
         invoices, described, "supplier_id", "order_date", "order_total_amount", "item_total"
@@ -78,6 +79,7 @@ def fit_log_odds(history: DataFrame) -> str:
 def pending_scores(
     invoices: DataFrame, orders: DataFrame, items: DataFrame, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
+    """Learn from the history, and give every other invoice its probability of being pending."""
     rows = materialize(invoice_features(invoices, orders, items, train_before))
     history = rows.where("is_history")
     log_odds = fit_log_odds(history)

@@ -23,6 +23,7 @@ FEATURES = {
 
 
 def invoicing_profiles(invoices: DataFrame, orders: DataFrame) -> DataFrame:
+    """``FEATURES`` per supplier, over its invoices with a positive amount."""
     billed = with_order(invoices.where("invoice_amount > 0"), orders, "supplier_id")
     features = exprs(*(f"{value} AS {name}" for name, value in FEATURES.items()))
     return billed.groupBy("supplier_id").agg(*features)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, FILE_LINES, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import POSITION, in_order
-from orderloom.operators.reuse import concurrently, materialize, stack
+from orderloom.operators.reuse import concurrently, share, stack
 from orderloom.plans.loading.load import QUARANTINE, checked_load
 from orderloom.plans.loading.migrations import ADDED_COUNTS, added_rows
 from orderloom.plans.loading.setup import create_store
@@ -18,6 +20,8 @@ from orderloom.sources.scans import empty_strings_to_null, save
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables, table_path
 
+logger = logging.getLogger(__name__)
+
 FILE_LINEAGE = {"file_name": "string", "line_no": "bigint"}
 
 # The lines that are not data: malformed ones with their raw text, headers and blank lines.
@@ -31,7 +35,8 @@ def as_extract(rows: DataFrame, batch_id: int = 1, first_seq: int = 1) -> DataFr
     The rows are numbered in the order in which they are read, and frozen so that this holds.
     """
     texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in EXTRACT.text_columns))
-    landed = in_order(texts, []).numbered("place").selectExpr(
+    numbered = in_order(texts, []).numbered("place")
+    landed = numbered.selectExpr(
         "*",
         f"place - 1 + {first_seq}L AS src_seq",
         f"{batch_id}L AS batch_id",
@@ -63,9 +68,10 @@ def lines_as_extract(lines: DataFrame, extract: DataFrame) -> DataFrame:
 def load_lines(store: Store, lines: DataFrame, load_id: str) -> bool:
     """Load delivered lines in file and line order unless ``load_id`` is committed already."""
     if store.has(load_id):
+        logger.warning("Load %r is already committed and is skipped", load_id)
         return False
     landed = in_order(lines.distinct(), list(FILE_LINEAGE)).numbered("src_seq")
-    parsed = materialize(parse_lines(landed.drop(POSITION), EXTRACT))
+    parsed = share(parse_lines(landed.drop(POSITION), EXTRACT))
     extract = parsed.where("kind = 'data'").drop("line", "kind")
     with checked_load(store.begin(load_id), extract, lineage=FILE_LINEAGE) as load:
         concurrently(
@@ -102,20 +108,14 @@ def file_accounts(store: Store, load_id: str) -> DataFrame:
 def read_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered lines into the extract's columns; a line delivered twice counts once.
 
-    Data lines are written to ``out_dir/staging`` and malformed ones, as they came, to
-    ``out_dir/malformed_lines``.
+    One pass writes them to ``out_dir/lines``, a folder per kind: ``kind=data`` is the staging
+    table, and ``kind=malformed`` the quarantine, where ``line`` keeps the text as it came.
     """
     lines = Tables(spark, data_dir).read_raw(FILE_LINES)
-    out_dir = out_dir or new_folder(spark, "landing")
-    parsed = materialize(parse_lines(lines.distinct(), EXTRACT))
-    data = parsed.where("kind = 'data'").drop("line", "kind")
-    malformed = parsed.where("kind = 'malformed'").select(*MALFORMED_LINES.columns)
-    concurrently(
-        spark,
-        lambda: data.write.parquet(f"{out_dir}/staging"),
-        lambda: malformed.write.parquet(f"{out_dir}/{MALFORMED_LINES.name}"),
-    )
-    return parsed.drop("line")
+    parsed = parse_lines(lines.distinct(), EXTRACT)
+    shown = parsed.drop("line").columns
+    kept = parsed.selectExpr(*shown, "if(kind = 'malformed', line, NULL) AS line")
+    return save(kept, f"{out_dir or new_folder(spark, 'landing')}/lines", "kind").selectExpr(*shown)
 
 
 def stage_extract_files(

@@ -6,6 +6,7 @@ reads only its own columns from there.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, INVOICES, ITEMS, ORDERS, SUPPLIERS, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, materialize_measured
-from orderloom.operators.sizes import spread
+from orderloom.operators.sizes import gathered, spread
 from orderloom.plans.loading.keys import FreeKeys
 from orderloom.plans.loading.normalize import new_invoices, new_items, new_orders, new_suppliers
 from orderloom.plans.quality.conversions import CONVERSIONS, failed_conversions, with_conversions
@@ -25,6 +26,8 @@ from orderloom.plans.quality.validation import BROKEN_RULES, judge_rows
 from orderloom.sources.folders import ScratchFolder
 from orderloom.sources.store import Change, Store
 
+logger = logging.getLogger(__name__)
+
 # The extract columns that loaded rows keep, to trace them back to their delivery.
 LINEAGE = {"src_seq": "bigint", "batch_id": "bigint"}
 
@@ -71,7 +74,7 @@ class Load:
             self.write_suppliers_and_orders,
             lambda: self._append(ITEMS, new_items(self.accepted, self.lineage)),
             lambda: self._append(INVOICES, new_invoices(self.accepted, self.lineage)),
-            lambda: self._append(DIAGNOSTICS, failed_conversions(self.checked, *self.lineage)),
+            self.write_diagnostics,
             self.write_quarantine,
         )
 
@@ -81,8 +84,11 @@ class Load:
         suppliers = stored.union(self.change.appended(SUPPLIERS))
         self._append(ORDERS, new_orders(self.accepted, suppliers, self.lineage))
 
+    def write_diagnostics(self) -> None:
+        self._append(DIAGNOSTICS, gathered(failed_conversions(self.checked, *self.lineage)))
+
     def write_quarantine(self) -> None:
-        invalid = self.checked.where("NOT is_valid")
+        invalid = gathered(self.checked.where("NOT is_valid"))
         self._append(QUARANTINE, invalid.selectExpr("*", f"{BROKEN_RULES} AS reasons"))
 
     def _append(self, table: Table, rows: DataFrame) -> None:
@@ -94,6 +100,7 @@ def load_extract(
 ) -> bool:
     """Load an extract unless ``load_id`` is committed already; tell whether it was loaded."""
     if store.has(load_id):
+        logger.warning("Load %r is already committed and is skipped", load_id)
         return False
     with checked_load(store.begin(load_id), extract, on_invalid) as load:
         load.write_all()
@@ -125,6 +132,7 @@ def checked_load(
             ),
             lambda: FreeKeys.of_store(store),
         )
+        logger.info("Load %r: %d of %d rows invalid", change.id, found["invalid"], found["rows"])
         if policy is OnInvalid.FAIL_LOAD and found["invalid"]:
             raise InvalidExtractError(
                 f"{found['invalid']} invalid rows, the first at src_seq {found['first_invalid']}"

@@ -68,11 +68,10 @@ def added_rows(store: Store, load_id: str, **lineage: str) -> Sequence[DataFrame
 
 def batch_outcomes(store: Store, load_id: str) -> DataFrame:
     """Each batch of an all-or-nothing load, with the rows of it that readers can see."""
-    rows = stack([store.read(BATCHES, [load_id]), *added_rows(store, load_id, batch_id="bigint")])
-    recorded = (f"max({column}) AS {column}" for column in BATCHES.columns[2:])
-    counted = rows.groupBy("batch_id").agg(*exprs(*recorded, *ADDED_COUNTS))
-    outcomes = store.read(BATCHES, [load_id]).select("batch_id", "outcome")
-    return outcomes.join(counted, "batch_id")
+    added = stack(added_rows(store, load_id, batch_id="bigint"))
+    counted = added.groupBy("batch_id").agg(*exprs(*ADDED_COUNTS))
+    outcomes = store.read(BATCHES, [load_id]).join(counted, "batch_id", "left")
+    return outcomes.fillna(0, counted.columns[1:])
 
 
 def merged_suppliers(extract: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ _LIVE = "live"
 
 
 def archive_of(table: Table) -> Table:
+    """The table that holds a model table's archived rows, one part per run and month."""
     return table.renamed(f"{table.name}_archive")
 
 
@@ -57,8 +58,8 @@ def archive_orders(store: Store, cutoff: date) -> None:
             "*", f"if(destination = '{_LIVE}', {table.key}, 0) AS lane"
         )
         written = table.with_columns(**LINEAGE, order_period="string")
-        gathered = by_folder(laned, "destination", "lane")
-        folders = change.write_split(written, gathered, "destination")
+        placed = by_folder(laned, "destination", "lane")
+        folders = change.write_split(written, placed, "destination")
         change.clear(table)
         for place, folder in folders.items():
             target = table if place == _LIVE else archive_of(table)

@@ -47,6 +47,7 @@ def _action(changed: str) -> str:
 
 
 def stored_contacts(suppliers: DataFrame) -> DataFrame:
+    """The contact table as it starts: one row per stored supplier."""
     return suppliers.selectExpr(
         "supplier_name", "supplier_id AS stored_id", "'unchanged' AS action", *CONTACT_FIELDS
     )

@@ -1,21 +1,37 @@
-"""Monetary unit sampling: every unit of money is equally likely to be audited."""
+"""Routine audit tests: a sample of invoices, split orders and unnatural amounts."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
 from orderloom.operators.ordering import in_order
+from orderloom.plans.relations import PURCHASE_ORDER, with_order
 from orderloom.sources.tables import Tables
 
 FIRST_POINT = 50_000
 INTERVAL = 100_000
 
+APPROVAL_LIMIT = 10_000
+SPLIT_DAYS = 3
+
+# How often naturally arising amounts start with each digit, by Benford's law.
+DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+# Chance exceeds this chi-square once in a thousand, provided that five of each digit are expected.
+UNUSUAL_CHI_SQUARE = 26.12
+TESTABLE_INVOICES = 110
+
 
 def monetary_unit_sample(
     invoices: DataFrame, first_point: int = FIRST_POINT, interval: int = INTERVAL
 ) -> DataFrame:
-    """The invoices in which the running total, by invoice id, passes a sampling point."""
+    """The invoices in which the running total, by invoice id, passes a sampling point.
+
+    Every unit of money is equally likely to be hit, and the same tables give the same sample.
+    """
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval")
 
@@ -33,6 +49,69 @@ def monetary_unit_sample(
     )
 
 
+def suspected_splits(
+    orders: DataFrame, limit: int = APPROVAL_LIMIT, days: int = SPLIT_DAYS
+) -> DataFrame:
+    """Spans of days in which one supplier got several orders between half the limit and the limit.
+
+    There is one row per last day of such a span. Orders are totalled by day first, so the window
+    of even the busiest supplier is no longer than the calendar.
+    """
+    daily = (
+        orders.groupBy(*PURCHASE_ORDER)
+        .agg(*exprs("min(order_date) AS day", "max(order_total_amount) AS total"))
+        .where(f"2 * total >= {limit} AND total < {limit}")
+        .groupBy("supplier_id", "day")
+        .agg(*exprs("count(*) AS n", "sum(total) AS total"))
+    )
+    span = f"OVER (PARTITION BY supplier_id ORDER BY day RANGE {days} PRECEDING)"
+    return daily.selectExpr(
+        "supplier_id",
+        f"min(day) {span} AS first_date",
+        "day AS last_date",
+        f"sum(n) {span} AS purchase_orders",
+        f"CAST(sum(total) {span} AS {MONEY_SUM}) AS combined_total",
+    ).where("purchase_orders > 1")
+
+
+def first_digit_test(invoices: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per supplier, how far the first digits of its amounts from 10 up are from ``DIGIT_SHARES``.
+
+    Fixed prices also fail this test, so ``is_unusual`` is a reason to look and not a finding.
+    """
+    led = with_order(invoices.where("invoice_amount >= 10"), orders, "supplier_id").selectExpr(
+        "supplier_id", "int(left(string(bigint(invoice_amount)), 1)) AS first_digit"
+    )
+    excesses = (
+        f"count_if(first_digit = {digit}) - {share}d * count(*)"
+        for digit, share in DIGIT_SHARES.items()
+    )
+    counted = led.groupBy("supplier_id").agg(
+        *exprs("count(*) AS invoice_rows", f"array({', '.join(excesses)}) AS excess")
+    )
+    terms = (f"pow(excess[{digit - 1}], 2) / {share}d" for digit, share in DIGIT_SHARES.items())
+    return counted.selectExpr(
+        "supplier_id",
+        "invoice_rows",
+        f"({' + '.join(terms)}) / invoice_rows AS chi_square",
+        "int(array_position(excess, array_max(excess))) AS favoured_digit",
+        f"invoice_rows >= {TESTABLE_INVOICES} AND chi_square > {UNUSUAL_CHI_SQUARE} AS is_unusual",
+    )
+
+
+def split_purchase_orders(
+    spark: SparkSession, data_dir: str, limit: int = APPROVAL_LIMIT, days: int = SPLIT_DAYS
+) -> DataFrame:
+    """Find purchases that may have been split into several orders to stay under a limit."""
+    return suspected_splits(Tables(spark, data_dir).orders, limit, days)
+
+
+def invoice_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each supplier's invoice amounts for first digits that suggest invented figures."""
+    tables = Tables(spark, data_dir)
+    return first_digit_test(tables.invoices, tables.orders)
+
+
 def sample_invoices_for_audit(
     spark: SparkSession, data_dir: str, first_point: int = FIRST_POINT, interval: int = INTERVAL
 ) -> DataFrame:

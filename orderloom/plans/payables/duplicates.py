@@ -80,6 +80,12 @@ def _own_rows_before(rows: DataFrame, max_days_apart: int) -> DataFrame:
 def suspected_duplicates(
     invoices: DataFrame, orders: DataFrame, max_days_apart: int = MAX_DAYS_APART
 ) -> DataFrame:
+    """Invoice rows that match an earlier one, with the number of matches and the first of them.
+
+    Rows match if supplier and positive amount are equal, the dates are close and the references
+    differ; under one reference they are lines of one invoice. On the same day the id decides which
+    is earlier.
+    """
     comparable = invoices.where(
         "invoice_reference IS NOT NULL AND invoice_date IS NOT NULL AND invoice_amount > 0"
     )

@@ -25,6 +25,7 @@ AGE_BAND = """
 
 
 def worklist(invoices: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One row per supplier to call, with its oldest pending date and commonest hold reason."""
     waiting = with_order(invoices.where(f"{IS_PENDING} OR {IS_UNVERIFIED}"), orders, "supplier_id")
     by_reason = waiting.groupBy("supplier_id", "invoice_status", "invoice_hold_reason").agg(
         *exprs("count(*) AS n", "sum(invoice_amount) AS amount", "min(invoice_date) AS oldest")

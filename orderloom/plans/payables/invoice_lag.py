@@ -12,6 +12,7 @@ from orderloom.sources.tables import Tables
 
 
 def lag_statistics(invoices: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exact figures per supplier id. Invoices dated before their order count, and as ``early``."""
     dated = invoices.where("invoice_date IS NOT NULL")
     lags = with_order(dated, orders, "supplier_id", "order_date").selectExpr(
         "supplier_id", "datediff(invoice_date, order_date) AS days"

@@ -26,6 +26,10 @@ from orderloom.sources.tables import Tables
 def summarize_purchase_orders(
     orders: DataFrame, suppliers: DataFrame, invoices: DataFrame
 ) -> DataFrame:
+    """The purchase orders of stored suppliers. One without any invoice is to be verified.
+
+    Ranks follow the order summary: within the region, missing totals and then the largest first.
+    """
     ordered = (
         with_supplier(orders, suppliers, REGION)
         .groupBy(*exprs(PURCHASE_ORDER_KEY, "region"))
@@ -65,6 +69,7 @@ def summarize_purchase_orders(
 
 
 def three_way_match(orders: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The gaps between each purchase order's total and its items and invoices, with a verdict."""
     totals = (
         with_totals(orders, item=items, invoice=invoices)
         .groupBy(*PURCHASE_ORDER)

@@ -22,6 +22,8 @@ HAS_INVOICE = "invoice_reference IS NOT NULL"
 
 
 class Rule(NamedTuple):
+    """A rule about one field, and the condition under which a judged row breaks it."""
+
     field: str
     name: str
     broken: str

@@ -94,6 +94,7 @@ def median_order(
 def median_orders_by_region(
     orders: DataFrame, suppliers: DataFrame, invoices: DataFrame
 ) -> DataFrame:
+    """One unformatted row per region with a total; suppliers without a town form one region."""
     totals = share(
         with_supplier(orders.where("order_total_amount IS NOT NULL"), suppliers, REGION).selectExpr(
             "order_id", f"{group_key(['region'])} AS place", "order_total_amount AS total"

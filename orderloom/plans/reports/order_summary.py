@@ -70,11 +70,13 @@ def report_order() -> list[Column]:
 
 
 def order_summary(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The formatted report, in report order. Orders without a stored supplier are left out."""
     groups = invoice_groups(orders, suppliers, invoices)
     return groups.orderBy(*report_order()).selectExpr(*shown(COLUMNS))
 
 
 def actions_by_region(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The report's rows and unrounded invoice totals, with a pair of columns for each action."""
     actions = {"follow_up": FOLLOW_UP, "verify": VERIFY, "no_action": NO_ACTION}
     only = {name: f"FILTER (WHERE action_status = '{action}')" for name, action in actions.items()}
     return (

@@ -48,6 +48,7 @@ def print_record(
 def order_summary_text(
     orders: DataFrame, suppliers: DataFrame, invoices: DataFrame, out_dir: str
 ) -> DataFrame:
+    """Print to ``out_dir/order_summary`` and return the numbered lines."""
     rows = order_summary.invoice_groups(orders, suppliers, invoices)
     order = order_summary.report_order()
     return print_rows(rows, order_summary.COLUMNS, order, f"{out_dir}/order_summary")
@@ -56,12 +57,14 @@ def order_summary_text(
 def supplier_summary_text(
     orders: DataFrame, suppliers: DataFrame, start: date, end: date, out_dir: str
 ) -> DataFrame:
+    """Print to ``out_dir/supplier_summary`` and return the numbered lines."""
     rows = supplier_summary.contact_months(orders, suppliers, start, end)
     order = supplier_summary.report_order()
     return print_rows(rows, supplier_summary.COLUMNS, order, f"{out_dir}/supplier_summary")
 
 
 def median_order_text(chosen: DataFrame, out_dir: str) -> DataFrame:
+    """Print to ``out_dir/median_order`` and return the numbered lines."""
     return print_record(chosen, median_order.COLUMNS, NO_MEDIAN_ORDER, f"{out_dir}/median_order")
 
 

@@ -66,6 +66,7 @@ def report_order() -> list[Column | str]:
 def supplier_summary(
     orders: DataFrame, suppliers: DataFrame, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
+    """The formatted report, busiest first. It counts order rows, not whole purchase orders."""
     months = contact_months(orders, suppliers, start, end)
     return months.orderBy(*report_order()).selectExpr(*shown(COLUMNS))
 
@@ -89,6 +90,7 @@ def month_grid(
 
 
 def directory(suppliers: DataFrame) -> DataFrame:
+    """One row per supplier; a phone number that is not found shows as ``N/A``."""
     return suppliers.selectExpr("supplier_id", DISPLAY_NAME, *shown(CONTACT_NUMBERS))
 
 

@@ -12,6 +12,7 @@ FACTOR = 10
 
 
 def outlying_totals(orders: DataFrame, factor: int = FACTOR) -> DataFrame:
+    """The order rows that are ``high`` or ``low``. Only positive totals count, also for medians."""
     totals = orders.where("order_total_amount > 0").select(
         "order_id", "supplier_id", "order_total_amount"
     )

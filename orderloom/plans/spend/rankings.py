@@ -55,6 +55,7 @@ def top_suppliers(
 
 
 def concentration(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Suppliers from the largest down, with the running total and share of all spend."""
     ordered = in_order(supplier_spend(orders, items), [F.desc("spend"), "supplier_id"])
     all_spend = ordered.rows.agg(*exprs(f"CAST(sum(spend) AS {MONEY_SUM})")).scalar()
     ranked = ordered.with_earlier(sums={"larger": "1", "larger_spend": "spend"})

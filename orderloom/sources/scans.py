@@ -38,7 +38,7 @@ def scan(
     return empty_strings_to_null(rows, table)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *folder_by: str) -> DataFrame:
     """Write rows as Parquet to a path that must be new, and return them as read back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(folder_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -100,9 +100,11 @@ class Change:
         """Make a written folder a part of the table, in place of any part of that name."""
         self._state["tables"].setdefault(table.name, {})[part] = folder
 
-    def clear(self, table: Table) -> None:
-        """Let the table start again without parts."""
-        self._state["tables"][table.name] = {}
+    def clear(self, table: Table, parts: Iterable[str] | None = None) -> None:
+        """Take the named parts, or all of them, out of the table."""
+        known = self._state["tables"].get(table.name, {})
+        for part in list(known if parts is None else parts):
+            known.pop(part, None)
 
     def attach(self, table: Table, paths: Iterable[str]) -> None:
         """Take over existing Parquet data where it lies, without copying; it is only ever read."""

@@ -85,6 +85,7 @@ def _match_batch(change: Change, batch: DataFrame) -> None:
 
 
 def matchable_rows(extract: DataFrame) -> DataFrame:
+    """The rows that name a purchase order and a time, each an order row or an invoice row."""
     timed = extract.where("recorded_at IS NOT NULL AND supplier_name IS NOT NULL")
     return (
         with_computed(timed, order_number=order_number("order_ref"))

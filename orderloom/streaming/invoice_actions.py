@@ -42,6 +42,7 @@ INVOICE_ACTIONS = RollingTable(
 
 
 def newest_line_statuses(extract: DataFrame) -> DataFrame:
+    """The status of each invoice line's newest row, even if that is null."""
     lines = extract.where(NAMES_AN_INVOICE).groupBy(*LINE_KEY)
     return lines.agg(
         *exprs(
@@ -52,6 +53,7 @@ def newest_line_statuses(extract: DataFrame) -> DataFrame:
 
 
 def invoice_actions(lines: DataFrame) -> DataFrame:
+    """Each invoice's action, from the current statuses of all its lines."""
     counted = lines.groupBy(*INVOICE_KEY).agg(
         *exprs(
             "count(*) AS line_count",

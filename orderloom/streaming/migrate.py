@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.functions.sql import exprs
-from orderloom.model import EXTRACT, INVOICES, ITEMS, ORDERS, SUPPLIERS
-from orderloom.plans.loading.load import load_extract
+from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS
+from orderloom.plans.loading.load import DIAGNOSTICS, LINEAGE, QUARANTINE, load_extract
 from orderloom.plans.loading.setup import open_store
 from orderloom.sources.folders import Location, new_folder
 from orderloom.sources.store import Store
@@ -17,6 +18,7 @@ from orderloom.sources.tables import Tables, table_path
 from orderloom.streaming.runtime import checkpointed, extract_stream, run
 
 STREAM_NAME = "stream-load"
+LOADS_PER_PART = 64
 
 
 def loading(extract: DataFrame, store: Store) -> DataStreamWriter:
@@ -24,10 +26,24 @@ def loading(extract: DataFrame, store: Store) -> DataStreamWriter:
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_extract(store, batch, f"{STREAM_NAME}/{batch_id}")
+        _merge_small_parts(store)
 
     return checkpointed(extract, store.root, STREAM_NAME).foreachBatch(load_batch)
 
 
+def _merge_small_parts(store: Store) -> None:
+    """Keep a long-running load from piling up small files. No row is rewritten twice."""
+    loads = [part for part in store.parts(ORDERS) if re.fullmatch(f"{STREAM_NAME}/[0-9]+", part)]
+    if len(loads) < LOADS_PER_PART:
+        return
+    change = store.begin(f"{loads[-1]}/merged")
+    for table in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS):
+        traced = table.with_columns(**LINEAGE)
+        change.clear(table, loads)
+        change.append(traced, store.read(traced, loads))
+    change.commit()
+
+
 def streamed_by_supplier(store: Store) -> DataFrame:
     """What the stream has added for each supplier, counted in the committed tables."""
     loads = [part for part in store.parts(ORDERS) if part.startswith(f"{STREAM_NAME}/")]

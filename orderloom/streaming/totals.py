@@ -66,6 +66,7 @@ _MONDAY = "4 days"
 
 
 def supplier_month_totals(extract: DataFrame) -> DataFrame:
+    """Totals of all rows with a name and a readable date, whether or not they could be loaded."""
     named = extract.where("supplier_name IS NOT NULL")
     return (
         with_computed(named, order_day=parse_date("order_date"))
@@ -100,6 +101,7 @@ def daily_conversions(extract: DataFrame) -> DataFrame:
 
 
 def monthly_median_sketches(extract: DataFrame) -> DataFrame:
+    """A sketch per order month, of the rows whose date and total are readable."""
     rows = with_computed(
         extract,
         order_month=month_start(parse_date("order_date")),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderloom import crosscheck
-from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS
+from orderloom.model import EXTRACT, FILE_LINES, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS
 from orderloom.plans.loading import files
 from orderloom.plans.loading.load import (
     DIAGNOSTICS,
@@ -158,12 +158,10 @@ def test_reading_files_stages_data_and_keeps_malformed_lines(spark, awkward, awk
     parsed = files.read_extract_files(spark, awkward_dir, out_dir)
     raw = {(row["file_name"], row["line_no"]): row["line"] for row in awkward["file_lines"]}
     malformed = tuples(parsed.where("kind = 'malformed'").select("file_name", "line_no"))
-    assert_same_rows(
-        spark.read.parquet(f"{out_dir}/malformed_lines"), [(*at, raw[at]) for at in malformed]
-    )
-    assert_same_rows(
-        spark.read.parquet(f"{out_dir}/staging"), parsed.where("kind = 'data'").drop("kind")
-    )
+    quarantine = spark.read.parquet(f"{out_dir}/lines/kind=malformed")
+    assert_same_rows(quarantine.select(FILE_LINES.columns), [(*at, raw[at]) for at in malformed])
+    staging = spark.read.parquet(f"{out_dir}/lines/kind=data")
+    assert_same_rows(staging.drop("line"), parsed.where("kind = 'data'").drop("kind"))
 
 
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])

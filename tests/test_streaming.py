@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom.jobs import all_jobs
 from orderloom.model import EXTRACT
 from orderloom.sources.store import Change, Store
-from orderloom.streaming import rolling
+from orderloom.streaming import migrate, rolling
 from orderloom.streaming.totals import (
     SUPPLIER_MONTH_TOTALS,
     stream_median_totals,
@@ -53,6 +53,7 @@ def deliveries(folder: Path, tables: dict, count: int) -> Iterator[str]:
 @pytest.fixture(autouse=True)
 def merge_parts_early(monkeypatch):
     monkeypatch.setattr(rolling, "MAX_PARTS", 2)
+    monkeypatch.setattr(migrate, "LOADS_PER_PART", 2)
 
 
 @pytest.mark.parametrize("job", EXACT_STREAMS)
