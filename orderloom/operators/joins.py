@@ -13,13 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizes import is_small, shuffle_partitions
+from orderloom.operators.sizes import is_small, shuffle_partitions, stored_bytes
 
-HOT_KEY_ROWS = 50_000
-SAMPLE_FRACTION = 0.002
+# A key is hot if it would fill half a shuffle partition on its own and has at least this many rows.
+HOT_KEY_ROWS = 500
 MAX_HOT_KEYS = 2_000
 SALTS_PER_PARTITION = 4
 
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
+MIN_SAMPLE_FRACTION = 0.001
+
 
 def lookup(
     rows: DataFrame,
@@ -42,11 +45,11 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_keys = _hot_keys(rows if like is None else like, key_hash)
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot_keys = _hot_keys(rows if like is None else like, key_hash, partitions)
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
     salts = SALTS_PER_PARTITION * min(partitions, math.ceil(max(hot_keys.values()) / HOT_KEY_ROWS))
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_keys))})"
     dealt = rows.selectExpr(
@@ -63,11 +66,17 @@ def lookup(
     return joined.drop("_salt", "_found", "_copy")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, float]:
-    """The estimated row counts of the hottest keys, by hash. Only speed depends on them."""
+def _hot_keys(rows: DataFrame, key_hash: str, partitions: int) -> dict[int, float]:
+    """The hottest keys by hash, with row counts estimated from a sample.
+
+    Only speed depends on them: a key that is missed is joined like any other.
+    """
     if is_small(rows):
         return {}
-    sampled = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLE_FRACTION, seed=1)
-    counts = sampled.groupBy("key").count().where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: count / SAMPLE_FRACTION for key, count in hottest}
+    wanted = SAMPLE_BYTES_PER_PARTITION * partitions / max(1, stored_bytes(rows))
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=1).rollup("key").count()
+    largest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    estimates = {key: count / fraction for key, count in largest}
+    least = max(HOT_KEY_ROWS, estimates.pop(None, 0) / (2 * partitions))
+    return {key: estimate for key, estimate in estimates.items() if estimate >= least}

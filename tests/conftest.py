@@ -30,7 +30,6 @@ def spark(tmp_path_factory) -> SparkSession:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths meant for large ones: no broadcasts, many small tasks."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(quantiles, "LISTABLE_ROWS", 3)
     monkeypatch.setattr(quantiles, "BANDS_PER_SPLIT", 8)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
