@@ -6,9 +6,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 from orderloom.functions.numbers import digits
 
-NO_NUMBER = "N/A"
+# The two shapes of phone number that reports pick out, and what they show if there is none.
 SHORT_NUMBER = "[0-9]{3}-[0-9]{4}"
 LONG_NUMBER = "[0-9]{4}-[0-9]{4}"
+NO_NUMBER = "N/A"
 
 
 def street(address: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 
+# The names by which callers ask for an output style.
 DAY_STYLE = "DD-MON-YYYY"
 PERIOD_STYLE = "YYYY-MM"
 

@@ -6,10 +6,12 @@ IS_PENDING = "invoice_status = 'Pending'"
 IS_PAID = "invoice_status = 'Paid'"
 IS_UNVERIFIED = "invoice_status IS NULL"
 
+# The follow-up actions as reports word them.
 FOLLOW_UP = "To follow up"
 VERIFY = "To verify"
 NO_ACTION = "No Action"
 
+# What an empty list of invoices shows, and what separates the entries of any other.
 NO_INVOICES = "No Invoices"
 LIST_SEPARATOR = "|"
 

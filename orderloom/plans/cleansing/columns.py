@@ -17,6 +17,7 @@ from orderloom.operators.sizes import gathered
 from orderloom.sources.folders import new_folder
 from orderloom.sources.tables import Tables
 
+# Starts the message about a text that cannot be printed as an amount.
 INVALID_AMOUNT = "Invalid Amount"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.dates import month_start, period
 from orderloom.functions.sql import exprs, rows_of, struct
 from orderloom.operators.quantiles import sketch_quantiles, sketched_values
-from orderloom.operators.reuse import share
+from orderloom.operators.reuse import materialize
 from orderloom.plans.relations import with_supplier
 from orderloom.sources.tables import Tables
 
@@ -38,8 +38,8 @@ def total_quantiles(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         .where("scope IS NOT NULL")
     )
     by, shares = ["scope", "region"], [percentile / 100 for percentile in PERCENTILES]
-    sketches = share(sketch_quantiles(scoped, by, "order_total_amount", shares, QUANTILE_ACCURACY))
-    return sketched_values(sketches, by, shares).selectExpr(
+    sketches = sketch_quantiles(scoped, by, "order_total_amount", shares, QUANTILE_ACCURACY)
+    return sketched_values(materialize(sketches), by, shares).selectExpr(
         *by, "int(round(100 * share)) AS percentile", "value_count", "estimate"
     )
 

@@ -43,21 +43,27 @@ def group_by_shared_invoices(orders: DataFrame, invoices: DataFrame) -> DataFram
             *exprs(
                 "max(supplier_id) AS supplier_id",
                 "max(order_ref) AS order_ref",
-                "coalesce(max(component), node) AS group_id",
+                "max(component) AS component",
                 "max(ordered) AS ordered",
                 "sum(invoiced) AS invoiced",
             )
         )
     )
-    groups = members.groupBy("group_id").agg(
-        *exprs(
-            "count(*) AS group_size",
-            "sum(ordered) AS group_order_total",
-            f"CAST(sum(invoiced) AS {MONEY_SUM}) AS group_invoice_total",
+    # Most purchase orders stand alone, and are their own totals.
+    groups = share(
+        members.where("component IS NOT NULL")
+        .groupBy("component")
+        .agg(
+            *exprs("count(*) AS n", "sum(ordered) AS all_ordered", "sum(invoiced) AS all_invoiced")
         )
     )
-    return lookup(members, groups, "group_id", "node").selectExpr(
-        "supplier_id", "order_ref", *groups.columns
+    return lookup(members, groups, "component", "node", "left").selectExpr(
+        "supplier_id",
+        "order_ref",
+        "coalesce(component, node) AS group_id",
+        "coalesce(n, 1) AS group_size",
+        "coalesce(all_ordered, ordered) AS group_order_total",
+        f"CAST(coalesce(all_invoiced, invoiced) AS {MONEY_SUM}) AS group_invoice_total",
     )
 
 

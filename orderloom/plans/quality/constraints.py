@@ -63,18 +63,19 @@ def column_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 def faulty_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Each null or repeated value of ``UNIQUE_COLUMNS``, as text, with its ``key_rows``."""
-    keys = stack(
-        tables[table].selectExpr(
+    return stack(
+        tables[table]
+        .groupBy(column)
+        .count()
+        .where(f"count > 1 OR {column} IS NULL")
+        .selectExpr(
             f"'{table.name}' AS table_name",
             f"'{column}' AS key_column",
-            f"{column} AS {'id' if column == table.key else 'name'}",
+            f"string({column}) AS key_value",
+            "count AS key_rows",
         )
         for table, column in UNIQUE_COLUMNS
     )
-    counted = keys.groupBy("table_name", "key_column", "id", "name").count()
-    return counted.selectExpr(
-        "table_name", "key_column", "coalesce(string(id), name) AS key_value", "count AS key_rows"
-    ).where("key_rows > 1 OR key_value IS NULL")
 
 
 def key_checks(tables: Mapping[Table, DataFrame], faulty: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def _amount(field: str, column: str, label: str) -> Conversion:
     return Conversion(field, column, clean_amount, label, f"{field} RLIKE '[0-9.]'")
 
 
+# The converted fields, each with the label that starts its failure message.
 CONVERSIONS = (
     Conversion(
         "order_ref",

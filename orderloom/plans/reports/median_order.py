@@ -23,6 +23,7 @@ from orderloom.plans.relations import DISPLAY_NAME, REGION, with_order, with_sup
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
+# The report's columns in their order, with the labels that they are printed under.
 COLUMNS = (
     ReportColumn("order_reference", "Order Reference", order_number("order_ref")),
     ReportColumn("order_date", "Order Date", day_text("order_date")),

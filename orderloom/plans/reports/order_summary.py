@@ -21,6 +21,7 @@ from orderloom.plans.relations import DISPLAY_NAME, REGION, with_invoices, with_
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
+# The report's columns in their order, with the labels that they are printed under.
 COLUMNS = (
     ReportColumn("region", "Region"),
     ReportColumn("order_reference", "Order Reference"),

@@ -20,6 +20,7 @@ from orderloom.plans.reports.supplier_summary import PERIOD_END, PERIOD_START
 from orderloom.sources.folders import new_folder
 from orderloom.sources.tables import Tables
 
+# Printed in place of the median order report when there is no such order.
 NO_MEDIAN_ORDER = "No order found near the median order total amount."
 
 

@@ -24,6 +24,7 @@ CONTACT_NUMBERS = (
     ReportColumn("contact_no_2", "Contact No. 2", contact_number("contact_number", LONG_NUMBER)),
 )
 
+# The report's columns in their order, with the labels that they are printed under.
 COLUMNS = (
     ReportColumn("order_month", "Month", month_label("order_month")),
     ReportColumn("supplier_name", "Supplier Name"),
