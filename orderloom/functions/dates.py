@@ -8,6 +8,8 @@ import warnings
 DAY_STYLE = "DD-MON-YYYY"
 PERIOD_STYLE = "YYYY-MM"
 
+_MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+
 _DAY = "([0-9]{1,2})"
 _MONTH = "([0-9]{1,2}|[A-Za-z]{3,9})"
 _YEAR = "((?!0000)[0-9]{4})"
@@ -41,11 +43,17 @@ def parse_date(text: str) -> str:
     have four digits, and any punctuation separates them; DDMMYYYY, DDMONYYYY and YYYYMMDD need
     none. The three usual spellings are read directly, which is more than twice as fast.
     """
-    year_first = f"concat(substr({text}, 7), substr({text}, 3, 4), substr({text}, 1, 2))"
+
+    def day_first(month: str) -> str:
+        parts = f"substr({text}, -4), string({month}), substr({text}, 1, 2)"
+        return f"try_cast(concat_ws('-', {parts}) AS date)"
+
+    by_number = day_first(f"substr({text}, 4, 2)")
+    by_name = day_first(f"find_in_set(substr({text}, 4, 3), '{_MONTH_NAMES}')")
     return f"""
         CASE WHEN {_is(text, _YEAR + "-[0-9]{2}-[0-9]{2}")} THEN try_cast({text} AS date)
-             WHEN {_is(text, "[0-9]{2}-[0-9]{2}-" + _YEAR)} THEN try_cast({year_first} AS date)
-             WHEN {_is(text, "[0-9]{2}-[A-Z]{3}-" + _YEAR)} THEN try_to_date({text}, 'd-MMM-yyyy')
+             WHEN {_is(text, "[0-9]{2}-[0-9]{2}-" + _YEAR)} THEN {by_number}
+             WHEN {_is(text, "[0-9]{2}-[A-Z]{3}-" + _YEAR)} THEN {by_name}
              ELSE {_parse_any_layout(text)}
         END"""
 

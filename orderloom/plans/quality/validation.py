@@ -30,13 +30,16 @@ class Rule(NamedTuple):
 
 
 def _too_long(field: str, target: Field, applies: str = "true") -> Rule:
-    return Rule(field, "too_long", f"{applies} AND length({field}) > {target.max_length}")
+    """The number of bytes is known without reading a text, and settles nearly every case."""
+    limit = target.max_length
+    broken = f"{applies} AND octet_length({field}) > {limit} AND length({field}) > {limit}"
+    return Rule(field, "too_long", broken)
 
 
 def _part_too_long(part: str) -> Rule:
     """No part is longer than the whole address, so most addresses need not be cut at all."""
-    limit = SUPPLIERS[part].max_length
-    value = f"if(length(supp_address) > {limit}, {ADDRESS_PARTS[part]('supp_address')}, NULL)"
+    limit, cut = SUPPLIERS[part].max_length, ADDRESS_PARTS[part]
+    value = f"if(octet_length(supp_address) > {limit}, {cut('supp_address')}, NULL)"
     return Rule(part, "too_long", f"length({value}) > {limit}")
 
 
