@@ -27,7 +27,7 @@ MAX_DISTANCE = 2
 # Lower-case letters and digits in classes of similar frequency. None stands for all the rest.
 CHARACTER_CLASSES = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67", None)
 
-# A block is compared directly while that is cheaper than the deletions of its shortest text.
+# A text is compared with its whole block while that is cheaper than its own deletions.
 SMALL_BLOCK_TEXTS = 32
 DELETIONS_PER_COMPARISON = 8
 
@@ -42,17 +42,16 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
         distinct.selectExpr("text", "monotonically_increasing_id() AS id", "length(text) AS length")
     )
     signed = materialize(_without_classes(fan_out(known, "id")))
-    sizes = signed.groupBy("signature").agg(*exprs("count(*) AS n", "min(length) AS length"))
-    limit = f"greatest({SMALL_BLOCK_TEXTS}, pow(length, 2) / {2 * DELETIONS_PER_COMPARISON})"
+    sizes = signed.groupBy("signature").agg(*exprs("count(*) AS n", "min(length) AS shortest"))
     blocks, measured = materialize_measured(
-        sizes.where("n > 1").selectExpr("signature", f"n > {limit} AS crowded"),
-        crowded="count_if(crowded)",
+        sizes.where("n > 1"), crowded=f"count_if({_is_crowded('shortest')})"
     )
 
+    # The two ways overlap by the greatest difference in length, so no pair falls between them.
     members = lookup(signed, blocks, "signature", "id")
-    pairs = _sharing_a_signature(members.where("NOT crowded"))
+    pairs = _sharing_a_signature(members.where(f"NOT {_is_crowded(f'length + {MAX_DISTANCE}')}"))
     if measured["crowded"]:
-        crowded = known.join(members.where("crowded"), "id", "left_semi")
+        crowded = known.join(members.where(_is_crowded("length")), "id", "left_semi")
         pairs = pairs.union(_sharing_a_signature(_without_characters(fan_out(crowded, "id"))))
 
     pairs = pairs.distinct()
@@ -63,6 +62,10 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
     return compared.where("distance >= 0").select("left_text", "right_text", "distance")
 
 
+def _is_crowded(length: str) -> str:
+    return f"n > greatest({SMALL_BLOCK_TEXTS}, pow({length}, 2) / {2 * DELETIONS_PER_COMPARISON})"
+
+
 def _characters_of(classes: tuple[str | None, ...]) -> str:
     if None in classes:
         return f"[^{''.join(kept for kept in CHARACTER_CLASSES if kept not in classes)}]"

@@ -26,17 +26,17 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SortKeys = Sequence[Column | str]
 
 
-def in_order(rows: DataFrame, order: SortKeys, keep: Sequence[str] = ("*",)) -> Ordered:
-    """Sort rows, mark each with an ascending ``POSITION`` and freeze them.
-
-    Rows that tie in ``order`` share a slice, so it should end in a unique column. Without any
-    sort key, the rows keep the order that they come in.
-    """
-    marked = f"monotonically_increasing_id() AS {POSITION}"
-    frozen = checkpoint((rows.orderBy(*order) if order else rows).selectExpr(*keep, marked))
+def as_ordered(rows: DataFrame) -> Ordered:
+    """Mark rows with an ascending ``POSITION`` in the order that they have, and freeze them."""
+    frozen = checkpoint(rows.selectExpr("*", f"monotonically_increasing_id() AS {POSITION}"))
     return Ordered(frozen, max(1, frozen.rdd.getNumPartitions()))
 
 
+def in_order(rows: DataFrame, order: SortKeys, keep: Sequence[str] = ("*",)) -> Ordered:
+    """Sort rows. Those that tie in ``order`` share a slice, so it should end in a unique column."""
+    return as_ordered(rows.orderBy(*order).selectExpr(*keep))
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows with a ``POSITION``. To be taken by group, their order must start with the group."""
@@ -103,6 +103,7 @@ class Ordered:
         if self.slices == 1:
             return rows.selectExpr("*", *(f"NULL AS _carry_{name}" for name in (*sums, *latest)))
 
+        # Without groups, all rows form one. Unlike a literal, this stays a key of the join below.
         group = group_key(by or [f"{POSITION} >= 0"])
         totals = self.rows.groupBy(*exprs(f"{SLICE} AS _of_slice", f"{group} AS _of_group")).agg(
             *exprs(

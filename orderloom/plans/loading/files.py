@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, FILE_LINES, Table
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import POSITION, in_order
+from orderloom.operators.ordering import POSITION, as_ordered, in_order
 from orderloom.operators.reuse import concurrently, share, stack
 from orderloom.plans.loading.load import QUARANTINE, checked_load
 from orderloom.plans.loading.migrations import ADDED_COUNTS, added_rows
@@ -35,7 +35,7 @@ def as_extract(rows: DataFrame, batch_id: int = 1, first_seq: int = 1) -> DataFr
     The rows are numbered in the order in which they are read, and frozen so that this holds.
     """
     texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in EXTRACT.text_columns))
-    numbered = in_order(texts, []).numbered("place")
+    numbered = as_ordered(texts).numbered("place")
     landed = numbered.selectExpr(
         "*",
         f"place - 1 + {first_seq}L AS src_seq",

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_text
 from orderloom.functions.invoices import invoice_list
 from orderloom.functions.numbers import format_amount, order_number
-from orderloom.functions.sql import group_key
+from orderloom.functions.sql import exprs, group_key
 from orderloom.model import HALF_MONEY
 from orderloom.operators.joins import lookup
+from orderloom.operators.ordering import in_order
 from orderloom.operators.quantiles import exact_median
 from orderloom.operators.reuse import materialize, share
 from orderloom.plans.relations import DISPLAY_NAME, REGION, with_order, with_supplier
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
+REFERENCES_PER_PAGE = 100
+
 # The report's columns in their order, with the labels that they are printed under.
 COLUMNS = (
     ReportColumn("order_reference", "Order Reference", order_number("order_ref")),
@@ -36,7 +39,7 @@ COLUMNS = (
 
 def with_invoice_list(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``invoice_references``. Repeats are listed, but travel as one row with a count."""
-    counted = invoices.groupBy("order_id", "invoice_reference").count()
+    counted = with_order(invoices, orders).groupBy("order_id", "invoice_reference").count()
     repeated = "transform(seen, entry -> array_repeat(entry.invoice_reference, int(entry.count)))"
     listed = (
         counted.where("invoice_reference IS NOT NULL")
@@ -48,6 +51,28 @@ def with_invoice_list(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def invoice_pages(invoices: DataFrame, per_page: int = REFERENCES_PER_PAGE) -> DataFrame:
+    """Each order's sorted invoice references, cut into numbered pages so that none grows long."""
+    referenced = invoices.where("invoice_reference IS NOT NULL")
+    listed = ["order_id", "invoice_reference"]
+    return (
+        in_order(referenced, [*listed, "invoice_id"], listed)
+        .with_earlier(["order_id"], sums={"earlier": "1"})
+        .groupBy(*exprs("order_id", f"earlier DIV {per_page} + 1 AS page"))
+        .agg(F.expr("collect_list(invoice_reference) AS references"))
+    )
+
+
+def detailed_orders(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The report's columns for every order; a long list of invoices goes on in further rows."""
+    named = with_supplier(orders, suppliers, DISPLAY_NAME)
+    return (
+        lookup(share(invoice_pages(invoices)), named, "order_id", "page", "right")
+        .selectExpr("*", f"{invoice_list('references')} AS invoice_references")
+        .selectExpr("order_id", "coalesce(page, 1) AS page", *shown(COLUMNS))
+    )
+
+
 def median_total(orders: DataFrame) -> DataFrame:
     """One row about the middle of all order totals, or none if there is no total.
 
@@ -89,7 +114,7 @@ def median_order(
     """The median order, unformatted; no row if no order with that total has a supplier."""
     lower = nearest_orders(orders).where("difference <= 0")
     chosen = with_supplier(lower, suppliers, DISPLAY_NAME).orderBy(*precedence).limit(1)
-    return with_invoice_list(chosen, with_order(invoices, chosen))
+    return with_invoice_list(chosen, invoices)
 
 
 def median_orders_by_region(
@@ -109,7 +134,7 @@ def median_orders_by_region(
         .groupBy("place.region", "order_rows", "median_total")
         .agg(F.expr("min(order_id) AS order_id"))
     )
-    described = with_invoice_list(chosen, with_order(invoices, chosen)).join(orders, "order_id")
+    described = with_invoice_list(chosen, invoices).join(orders, "order_id")
     return described.join(suppliers, "supplier_id").selectExpr(
         *chosen.columns,
         "order_ref",
@@ -133,8 +158,7 @@ def orders_nearest_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every order the way the median order report shows one, with its list of invoices."""
     tables = Tables(spark, data_dir)
-    named = with_supplier(tables.orders, tables.suppliers, DISPLAY_NAME)
-    return with_invoice_list(named, tables.invoices).selectExpr("order_id", *shown(COLUMNS))
+    return detailed_orders(tables.orders, tables.suppliers, tables.invoices)
 
 
 def median_order_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,6 @@ centred AS (
 )
 SELECT town AS region, order_rows, ((low + high) * 0.5)::DECIMAL(25, 7) AS median_total, order_id, order_ref,
        order_date, order_total_amount, supplier_name, invoice_references
-FROM centred JOIN (SELECT order_id, invoice_references FROM order_details) USING (order_id)
+FROM centred JOIN (SELECT order_id, invoice_references FROM listed_orders) USING (order_id)
 WHERE order_total_amount = low
 QUALIFY order_id = min(order_id) OVER (PARTITION BY town)

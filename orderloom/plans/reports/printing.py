@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quoted
-from orderloom.operators.ordering import SortKeys, in_order
+from orderloom.operators.ordering import SortKeys, as_ordered
 from orderloom.operators.reuse import checkpoint
 from orderloom.plans.reports import median_order, order_summary, supplier_summary
 from orderloom.plans.reports.layout import ReportColumn, text_line
@@ -27,9 +28,12 @@ NO_MEDIAN_ORDER = "No order found near the median order total amount."
 def print_rows(
     rows: DataFrame, columns: Sequence[ReportColumn], order: SortKeys, path: str
 ) -> DataFrame:
-    """Write one line per row to a new text folder; return ``line_no`` and ``line``."""
-    printed = rows.selectExpr("*", f"{text_line(columns)} AS line")
-    lines = in_order(printed, [*order, "line"], keep=["line"])
+    """Write one line per row to a new text folder; return ``line_no`` and ``line``.
+
+    The text is only built after the shuffle, where it also settles any ties that ``order`` leaves.
+    """
+    printed = rows.repartitionByRange(*order).selectExpr("*", f"{text_line(columns)} AS line")
+    lines = as_ordered(printed.sortWithinPartitions(*order, "line").select("line"))
     lines.rows.select("line").write.text(path)
     return lines.numbered("line_no").select("line_no", "line")
 
@@ -60,7 +64,8 @@ def supplier_summary_text(
 ) -> DataFrame:
     """Print to ``out_dir/supplier_summary`` and return the numbered lines."""
     rows = supplier_summary.contact_months(orders, suppliers, start, end)
-    order = supplier_summary.report_order()
+    # Many suppliers may share a name, so here the text is needed to split the rows between tasks.
+    order = [*supplier_summary.report_order(), F.expr(text_line(supplier_summary.COLUMNS))]
     return print_rows(rows, supplier_summary.COLUMNS, order, f"{out_dir}/supplier_summary")
 
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # A zone far from UTC, with daylight saving time, shows that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
