@@ -7,16 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.operators import components, joins, near_match, quantiles
-from orderloom.plans.suppliers import duplicates
 from orderloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import data_folder, session_settings
+from tests.support import data_folder, large_data_paths
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,19 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: no broadcasts, many small tasks."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
-    monkeypatch.setattr(quantiles, "LISTABLE_ROWS", 3)
-    monkeypatch.setattr(quantiles, "BANDS_PER_SPLIT", 8)
-    monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
-    monkeypatch.setattr(near_match, "SMALL_BLOCK_TEXTS", 3)
-    monkeypatch.setattr(duplicates, "SUPPLIERS_PER_TILE", 7)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_paths(spark):
         yield
 
 

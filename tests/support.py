@@ -11,10 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import crosscheck
 from orderloom.model import EXTRACT, FILE_LINES, INVOICES, ITEMS, MONEY, ORDERS, SUPPLIERS, Table
+from orderloom.operators import components, joins, near_match, quantiles
+from orderloom.plans.suppliers import duplicates
 
 TABLES = {
     "extract": EXTRACT,
@@ -46,6 +49,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths meant for large ones: no broadcasts, many small tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_ROWS", 40)
+        patch.setattr(quantiles, "LISTABLE_ROWS", 3)
+        patch.setattr(quantiles, "BANDS_PER_SPLIT", 8)
+        patch.setattr(components, "LINKS_PER_TASK", 50)
+        patch.setattr(near_match, "SMALL_BLOCK_TEXTS", 3)
+        patch.setattr(duplicates, "SUPPLIERS_PER_TILE", 7)
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

@@ -2,29 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from orderloom import crosscheck
 from orderloom.jobs import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_data_paths
 
 STATED = [name for name in all_jobs() if crosscheck.has_statement(name)]
 UNSTATED = [name for name in all_jobs() if name not in STATED]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, sample_dir), job, sample_dir)
+def comparisons(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the selected tests of a class. Small jobs mostly wait, so several run at a time."""
+
+    def compare(job: str) -> None:
+        assert_matches_sql(all_jobs()[job](spark, folder), job, folder)
+
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    jobs = [test.callspec.params["job"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+class ComparedWithSql:
+    @pytest.mark.parametrize("job", STATED)
+    def test_job(self, compared, job):
+        compared[job].result()
+
+
+class TestSampleTables(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, sample_dir):
+        yield from comparisons(request, spark, sample_dir)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_awkward_tables_on_the_paths_for_large_data(spark, as_if_large, awkward_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+class TestAwkwardTablesAsIfLarge(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, awkward_dir):
+        with large_data_paths(spark):
+            yield from comparisons(request, spark, awkward_dir)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, empty_dir), job, empty_dir)
+class TestEmptyTables(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, empty_dir):
+        yield from comparisons(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("job", UNSTATED)
