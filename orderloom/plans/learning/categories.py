@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
 from orderloom.operators.joins import lookup
-from orderloom.operators.reuse import materialize
+from orderloom.operators.reuse import materialize, materialize_measured
 from orderloom.sources.tables import Tables
 
 UNCATEGORIZED = "uncategorized"
@@ -49,17 +49,21 @@ def worded_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
 def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> pa.Table:
     """The model: at most ``VOCABULARY_WORDS`` words, each with its category and its strength."""
     # Every item has one vote, so a long note does not outweigh the short names of the goods.
-    uses = materialize(
+    uses, measured = materialize_measured(
         spend.selectExpr("*", "explode(words) AS word")
         .groupBy("supplier_id", "word")
-        .agg(F.expr("sum(ceil(100 * item_rows / size(words))) AS votes"))
+        .agg(F.expr("sum(ceil(100 * item_rows / size(words))) AS votes")),
+        suppliers="approx_count_distinct(supplier_id)",
     )
     widespread = uses.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = widespread.limit(VOCABULARY_WORDS).select("word").toArrow()
+    vocabulary = widespread.limit(VOCABULARY_WORDS).toArrow()
     if not vocabulary.num_rows:
         return KEYWORDS.empty_table()
 
+    # A word that nearly all suppliers use tells none of them apart, however often it occurs.
+    rarity = f"greatest(1, ceil(20 * ln({measured['suppliers']} / count)))"
     known = uses.join(F.broadcast(spend.sparkSession.createDataFrame(vocabulary)), "word")
+    known = known.withColumn("votes", F.expr(f"votes * {rarity}"))
     copies = f"int(ceil({PROFILE_WORDS} * votes / sum(votes) OVER (PARTITION BY supplier_id)))"
     profiles = (
         known.selectExpr("supplier_id", f"array_repeat(word, {copies}) AS words")

@@ -1,14 +1,16 @@
 """How many orders each region will place in the coming months.
 
 Most regions are too small to show a season, so the forecast runs top-down. All regions together
-repeat the same month of the year before, scaled by their growth since then. Each region gets its
-share of that, with recent months counting most.
+repeat the same month of the year before, scaled by their median growth over a year. Each region
+gets its average monthly share of that, with recent months counting most. One freak month
+therefore moves neither the growth nor the shares much.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +31,11 @@ MONTHLY_DECAY = 0.95
 
 def total_forecast(totals: Mapping[int, int], month: int) -> float:
     """All regions' orders in a coming month. With under a year of history, the recent level."""
-    start = min((past for past in HISTORY if totals[past]), default=-1)
-    comparable = range(start + 12, 0)
-    year_before = sum(totals[past - 12] for past in comparable)
-    if year_before:
-        growth = sum(totals[past] for past in comparable) / year_before
+    ratios = [totals[past] / totals[past - 12] for past in range(-12, 0) if totals[past - 12]]
+    if ratios:
+        growth = median(ratios)
         return totals[month % 12 - 12] * growth ** (month // 12 + 1)
+    start = min((past for past in HISTORY if totals[past]), default=-1)
     recent = range(max(start, -3), 0)
     return sum(totals[past] for past in recent) / len(recent)
 
@@ -54,7 +55,8 @@ def region_forecast(
     totals = {past: total or 0 for past, total in zip(HISTORY, measured["totals"])}
 
     # Whole-number weights keep the sums exact, whatever order the rows are added in.
-    weights = [round(1_000 * MONTHLY_DECAY**-past) for past in HISTORY]
+    unit = 1_000 * max(totals.values())
+    weights = [round(unit * MONTHLY_DECAY**-past / (totals[past] or 1)) for past in HISTORY]
     weight = f"get(array({', '.join(map(str, weights))}), month - {HISTORY.start})"
     all_weighted = sum(w * totals[past] for w, past in zip(weights, HISTORY)) or 1
     months = (

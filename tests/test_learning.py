@@ -119,6 +119,7 @@ def test_forecast_ignores_the_months_it_predicts(spark, awkward, awkward_dir, tm
 def test_total_forecast_follows_season_and_growth():
     doubling = {past: (past % 12 + 1) * (2 if past >= -12 else 1) for past in HISTORY}
     assert [total_forecast(doubling, month) for month in (0, 1, 12)] == [4, 8, 8]
+    assert total_forecast(doubling | {-15: 10**6}, 0) == 4
     short = dict.fromkeys(HISTORY, 0) | {-2: 10, -1: 20}
     assert total_forecast(short, 0) == 15
 
@@ -158,7 +159,8 @@ def test_fewer_kinds_of_supplier_than_segments(spark, tmp_path, amounts):
     assert segments[0] == segments[1] and len(set(segments)) == len(set(amounts))
 
 
-def test_categories_recover_the_kinds_of_goods(spark, tmp_path):
+@pytest.mark.parametrize("carriage_rows", [60, 900])
+def test_categories_recover_the_kinds_of_goods(spark, tmp_path, carriage_rows):
     goods = [
         (["Oak", "Pine"], ["planks", "beams", "doors"]),
         (["Brass", "Steel"], ["pipes", "taps", "valves"]),
@@ -171,13 +173,14 @@ def test_categories_recover_the_kinds_of_goods(spark, tmp_path):
         words = [*map(random.choice, goods[kind]), random.choice(["", "x12", "- keep dry"])]
         described = {"item_description": " ".join(words), "item_amount": 10_000**kind}
         items.append({"item_id": n, "order_id": n % 60, **described})
-    items += [{"item_id": -1 - n, "order_id": n, "item_description": "Carriage"} for n in range(60)]
+    for n in range(carriage_rows):
+        items.append({"item_id": -1 - n, "order_id": n % 60, "item_description": "Carriage"})
     orders = [{"order_id": n, "supplier_id": n} for n in range(60)]
 
     spend = categorize_spend(spark, data_folder(tmp_path, items=items, orders=orders))
     by_category = spend.groupBy("category").sum("item_rows", "spend")
     totals = {name: rest for name, *rest in tuples(by_category)}
-    assert totals.pop(UNCATEGORIZED) == [60, None]
+    assert totals.pop(UNCATEGORIZED) == [carriage_rows, None]
     assert sorted(amount / rows for rows, amount in totals.values()) == [1, 10**4, 10**8]
 
 
