@@ -10,8 +10,8 @@ from orderloom.functions.numbers import clean_amount, format_amount_text, order_
 from orderloom.model import MONEY
 
 
-def _styled_date(text: str, style: str) -> str:
-    cases = (f"WHEN '{name}' THEN {show(parse_date(text))}" for name, show in DATE_STYLES.items())
+def _styled(date: str, style: str) -> str:
+    cases = (f"WHEN '{name}' THEN {show(date)}" for name, show in DATE_STYLES.items())
     return f"CASE {style} {' '.join(cases)} END"
 
 
@@ -19,7 +19,9 @@ SQL_FUNCTIONS = {
     "to_order_number(text string) RETURNS bigint": order_number("text"),
     f"clean_amount(text string) RETURNS {MONEY}": clean_amount("text"),
     "format_amount(text string) RETURNS string": format_amount_text("text"),
-    "convert_date(text string, style string) RETURNS string": _styled_date("text", "style"),
+    "parse_date(text string) RETURNS date": parse_date("text"),
+    "style_date(day date, style string) RETURNS string": _styled("day", "style"),
+    "convert_date(text string, style string) RETURNS string": "style_date(parse_date(text), style)",
     "title_case(text string) RETURNS string": title_case("text"),
 }
 

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterable
+
+from orderloom.functions.sql import quoted
 
 # The names by which callers ask for an output style.
 DAY_STYLE = "DD-MON-YYYY"
 PERIOD_STYLE = "YYYY-MM"
 
-_MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [name[:3].upper() for name in MONTHS]
 
 _DAY = "([0-9]{1,2})"
 _MONTH = "([0-9]{1,2}|[A-Za-z]{3,9})"
@@ -49,7 +55,7 @@ def parse_date(text: str) -> str:
         return f"try_cast(concat_ws('-', {parts}) AS date)"
 
     by_number = day_first(f"substr({text}, 4, 2)")
-    by_name = day_first(f"find_in_set(substr({text}, 4, 3), '{_MONTH_NAMES}')")
+    by_name = day_first(f"find_in_set(substr({text}, 4, 3), '{','.join(_SHORT_MONTHS)}')")
     return f"""
         CASE WHEN {_is(text, _YEAR + "-[0-9]{2}-[0-9]{2}")} THEN try_cast({text} AS date)
              WHEN {_is(text, "[0-9]{2}-[0-9]{2}-" + _YEAR)} THEN {by_number}
@@ -58,19 +64,30 @@ def parse_date(text: str) -> str:
         END"""
 
 
+def _month_name(date: str, names: Iterable[str]) -> str:
+    return f"elt(month({date}), {', '.join(map(quoted, names))})"
+
+
+def _iso_fields(date: str, count: int) -> str:
+    """The first fields of ``2024-03-09``, or the last; ``date_format`` would go via a time zone."""
+    return f"substring_index(string({date}), '-', {count})"
+
+
 def day_text(date: str) -> str:
     """Like ``09-MAR-2024``."""
-    return f"upper(date_format({date}, 'dd-MMM-yyyy'))"
+    month = _month_name(date, _SHORT_MONTHS)
+    return f"concat({_iso_fields(date, -1)}, '-', {month}, '-', {_iso_fields(date, 1)})"
 
 
 def period(date: str) -> str:
     """Like ``2024-03``."""
-    return f"date_format({date}, 'yyyy-MM')"
+    return _iso_fields(date, 2)
 
 
 def month_label(date: str) -> str:
     """Like ``March     2024``: the month name is padded to the width of the longest."""
-    return f"concat(rpad(date_format({date}, 'MMMM'), 9, ' '), date_format({date}, ' yyyy'))"
+    month = _month_name(date, (name.ljust(9) for name in MONTHS))
+    return f"concat({month}, ' ', {_iso_fields(date, 1)})"
 
 
 DATE_STYLES = {DAY_STYLE: day_text, PERIOD_STYLE: period}

@@ -67,7 +67,11 @@ def exact_median(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = (
 
 
 def _middle_bands(values: DataFrame, band: str, first_pass: bool = False) -> DataFrame:
-    """The one or two neighbouring bands of each group that hold its middle places."""
+    """The one or two neighbouring bands of each group that hold its middle places.
+
+    A band has its ``_low`` and ``_high`` value, its ``_rows``, and the count of rows ``_below`` it.
+    After the first pass, each value comes with those of the band that it lay in.
+    """
     group = "PARTITION BY _group"
     inherited = () if first_pass else ("min(_below) AS _skipped", "max(value_count) AS _total")
     skipped = "0" if first_pass else f"min(_skipped) OVER ({group})"

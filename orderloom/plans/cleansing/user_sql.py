@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.catalog import register_functions
 from orderloom.model import EXTRACT, FILE_LINES, MODEL_TABLES
+from orderloom.plans.loading.files import FILE_LINEAGE
+from orderloom.plans.loading.load import DIAGNOSTICS, LINEAGE, QUARANTINE
 from orderloom.sources.tables import Tables
 
+SQL_TABLES = (
+    EXTRACT,
+    FILE_LINES,
+    *MODEL_TABLES,
+    *(table.with_columns(**LINEAGE, **FILE_LINEAGE) for table in (QUARANTINE, DIAGNOSTICS)),
+)
+
 ORDERS_AS_REPORTED = """
     SELECT to_order_number(order_ref) AS order_number,
            convert_date(order_date, 'DD-MON-YYYY') AS order_day,
@@ -34,9 +43,10 @@ def sql_cleansing(
 ) -> DataFrame:
     """Run your own SQL over the tables, with the conversions available as functions.
 
-    Only the tables that the statement mentions need to exist. The default counts the extract's
-    rows by order number, day and total as a report would print them.
+    In a store, that includes ``quarantine`` and ``diagnostics``. The default statement counts the
+    extract's rows by order number, day and total as a report would print them.
     """
     tables = Tables(spark, data_dir)
-    mentioned = (t for t in (EXTRACT, FILE_LINES, *MODEL_TABLES) if t.name in statement.lower())
-    return run_sql(spark, {table.name: tables.read(table) for table in mentioned}, statement)
+    wanted = (table for table in SQL_TABLES if table.name in statement.lower())
+    views = {table.name: tables.read(table) for table in wanted if tables.has(table)}
+    return run_sql(spark, views, statement)

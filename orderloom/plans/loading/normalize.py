@@ -8,7 +8,7 @@ are extract columns that are kept on every new row to show where it came from.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def unknown_names(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
     return rows.join(suppliers.select("supplier_name").distinct(), "supplier_name", "left_anti")
 
 
-def new_suppliers(rows: DataFrame, stored: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def new_suppliers(rows: DataFrame, stored: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """One supplier per name that is not stored, with all values from the name's first row."""
     first_row = f"min_by(struct({', '.join(['row_key', *SUPPLIER_DETAILS, *lineage])}), row_key)"
     firsts = rows.groupBy("supplier_name").agg(F.expr(f"{first_row} AS first"))
@@ -40,7 +40,7 @@ def new_suppliers(rows: DataFrame, stored: DataFrame, lineage: Sequence[str] = (
     )
 
 
-def new_orders(rows: DataFrame, suppliers: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def new_orders(rows: DataFrame, suppliers: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """One order per row. ``suppliers`` are the stored ones together with the new ones."""
     keys = suppliers.select("supplier_name", "supplier_id")
     return lookup(rows, keys, "supplier_name", "row_key").selectExpr(
@@ -55,7 +55,7 @@ def new_orders(rows: DataFrame, suppliers: DataFrame, lineage: Sequence[str] = (
     )
 
 
-def new_items(rows: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def new_items(rows: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """An item for each row whose line amount could be read."""
     return rows.where("item_amount IS NOT NULL").selectExpr(
         "row_key AS item_id",
@@ -66,7 +66,7 @@ def new_items(rows: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def new_invoices(rows: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def new_invoices(rows: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """An invoice for each row with an invoice reference, even without a date or an amount."""
     return rows.where(HAS_INVOICE).selectExpr(
         "row_key AS invoice_id",

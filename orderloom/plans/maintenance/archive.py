@@ -14,6 +14,7 @@ from orderloom.model import INVOICES, ITEMS, ORDERS, Table
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, share, stack
 from orderloom.operators.sizes import by_folder
+from orderloom.plans.loading.keys import FreeKeys
 from orderloom.plans.loading.load import LINEAGE
 from orderloom.plans.loading.setup import open_store
 from orderloom.sources.store import Store
@@ -65,7 +66,11 @@ def archive_orders(store: Store, cutoff: date) -> None:
             target = table if place == _LIVE else archive_of(table)
             change.add_part(target, f"{change.id}/{place}", folder)
 
-    concurrently(store.spark, *(partial(move, table) for table in ARCHIVED_TABLES))
+    def reserve_keys() -> None:
+        """Later loads must not hand out the keys of archived rows again."""
+        FreeKeys.of_store(store).save(change)
+
+    concurrently(store.spark, reserve_keys, *(partial(move, table) for table in ARCHIVED_TABLES))
     change.commit()
 
 

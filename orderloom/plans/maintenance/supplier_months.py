@@ -5,6 +5,7 @@ The table has one part per month. A refresh reads and rewrites only the months i
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from orderloom.sources.folders import new_folder
 from orderloom.sources.store import OPENING_CHANGE, Store
 from orderloom.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # ``added`` counts the rows that ``changed_by``, the last change to the month, brought.
 SUPPLIER_MONTHS = Table("supplier_months").with_columns(
     order_month="date",
@@ -62,6 +65,7 @@ def refresh_totals(store: Store, extract: DataFrame, suppliers: DataFrame, refre
     """Add the valid extract rows to their own months, once per ``refresh_id``."""
     change_id = f"{SUPPLIER_MONTHS.name}/refresh/{refresh_id}"
     if store.has(change_id):
+        logger.warning("Refresh %r is already applied and is skipped", refresh_id)
         return
     news = (
         valid_rows(extract, suppliers)

@@ -93,7 +93,7 @@ def first_digit_test(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     return counted.selectExpr(
         "supplier_id",
         "invoice_rows",
-        f"({' + '.join(terms)}) / invoice_rows AS chi_square",
+        f"round(({' + '.join(terms)}) / invoice_rows, 3) AS chi_square",
         "int(array_position(excess, array_max(excess))) AS favoured_digit",
         f"invoice_rows >= {TESTABLE_INVOICES} AND chi_square > {UNUSUAL_CHI_SQUARE} AS is_unusual",
     )

@@ -9,7 +9,7 @@ compared AS (
     FROM led, range(1, 10) digits(digit)
     GROUP BY supplier_id, digit
 )
-SELECT supplier_id, n AS invoice_rows, sum(excess * excess / expected) AS chi_square,
+SELECT supplier_id, n AS invoice_rows, round(sum(excess * excess / expected), 3) AS chi_square,
        arg_max(digit, excess) AS favoured_digit, n >= 110 AND chi_square > 26.12 AS is_unusual
 FROM compared
 GROUP BY supplier_id, n

@@ -106,7 +106,7 @@ def consolidation_report(masters: DataFrame, before: DataFrame, after: DataFrame
 
 
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of suppliers whose names differ by at most two letters or digits."""
+    """Find all pairs of suppliers whose names are within two edits, ignoring case and marks."""
     return similar_names(Tables(spark, data_dir).suppliers)
 
 

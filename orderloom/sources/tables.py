@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
+from orderloom.sources.folders import Location
 from orderloom.sources.scans import scan, scan_raw
 from orderloom.sources.store import OPENING_CHANGE, Store
 
@@ -19,7 +20,7 @@ class Tables:
     """The tables in a data folder, read with their declared schemas.
 
     The folder holds one ``<table>.parquet`` file or folder per table. It may also be the root
-    of a :class:`Store` that a load has written; the four model tables are then the committed ones.
+    of a :class:`Store` that a load has written; only committed rows are then read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,8 +31,16 @@ class Tables:
     def _store(self) -> Store:
         return Store(self.spark, self.folder)
 
+    def _is_committed(self, table: Table) -> bool:
+        created = table in MODEL_TABLES and self._store.has(OPENING_CHANGE)
+        return created or bool(self._store.parts(table))
+
+    def has(self, table: Table) -> bool:
+        path = table_path(self.folder, table)
+        return self._is_committed(table) or Location(self.spark, path).exists()
+
     def paths(self, table: Table) -> list[str]:
-        if table in MODEL_TABLES and self._store.has(OPENING_CHANGE):
+        if self._is_committed(table):
             return self._store.paths(table)
         return [table_path(self.folder, table)]
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over a growing extract.
 
-Each job watches the extract's files, keeps its result in a :class:`Store` at ``out_dir`` and its
-checkpoint beside it. Called again with the same ``out_dir``, it goes on where it stopped. By
-default it takes what has arrived and returns the result; with ``every="1 minute"`` it keeps going.
+Each job watches the extract's files, and keeps its result and its checkpoint in ``out_dir``.
+Called again with the same ``out_dir``, it goes on where it stopped. By default it takes what has
+arrived and returns the result; with ``every="1 minute"`` it keeps going.
 
 Extract rows can be any amount late and must still count, so no job sets a watermark.
 """

@@ -80,7 +80,7 @@ def _update_actions(change: Change, touched_lines: DataFrame) -> None:
 def stream_invoice_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each invoice's follow-up action current; a late old status never undoes a newer."""
+    """Keep each invoice's follow-up action current, in whatever order its statuses arrive."""
     store = Store(spark, out_dir or new_folder(spark, INVOICE_ACTIONS.name))
     lines = newest_line_statuses(extract_stream(spark, data_dir))
     run(spark, committing(lines, store, INVOICE_ACTIONS.name, _update_actions), every)

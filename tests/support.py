@@ -131,11 +131,17 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"Surplus: {surplus[:2]}; missing: {missing[:2]}"
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    """Instants as they read in UTC, which is how the SQL statements give them."""
+    plain = {ARROW_TYPES["timestamp"]: pa.timestamp("us")}
+    return table.cast(pa.schema({f.name: plain.get(f.type, f.type) for f in table.schema}))
+
+
 def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
     """The result has the columns, types and rows of the job's SQL statement."""
     expected = expected_result(job, folder)
     stated = [column for column in result.columns if column in expected.column_names]
-    actual = result.toArrow().select(stated)
+    actual = _in_utc(result.toArrow().select(stated))
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)

@@ -29,6 +29,9 @@ def test_load_then_report_by_name(spark, tmp_path, out_dir, capsys):
     cli.main(["sql_cleansing", out_dir, "--statement", statement])
     assert "10,310.50" in capsys.readouterr().out
 
+    cli.main(["sql_cleansing", out_dir, "--statement", "SELECT message FROM diagnostics"])
+    assert "Invalid Invoice Amount: 1.2.3" in capsys.readouterr().out
+
 
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):

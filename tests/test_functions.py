@@ -132,6 +132,11 @@ def test_date_styles(spark, function, shown):
     check(spark, lambda text: function(f"date({text})"), {"2024-05-06": shown, None: None})
 
 
+def test_a_day_that_the_time_zone_skipped_prints_as_itself(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        check(spark, lambda text: dates.day_text(f"date({text})"), {"2011-12-30": "30-DEC-2011"})
+
+
 def test_unknown_date_style_warns_and_gives_null(spark):
     with pytest.warns(UserWarning, match="Invalid Format Specifier: MM/DD"):
         check(spark, lambda text: dates.format_date(text, "MM/DD"), {"2024-05-06": None})

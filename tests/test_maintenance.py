@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from orderloom.model import ORDERS
 from orderloom.plans.cleansing.columns import format_amounts
+from orderloom.plans.loading.migrations import migrate_orders
 from orderloom.plans.maintenance.archive import archive_closed_orders, archive_of
 from orderloom.plans.maintenance.export import export_flat_orders
 from orderloom.plans.maintenance.supplier_months import (
@@ -76,6 +78,13 @@ def test_archiving_survives_a_stop_and_a_second_run(spark, sample_dir, out_dir,
     assert_same_rows(*(rows.where(rows.parent_table == ORDERS.name) for rows in orphans))
 
 
+def test_a_load_does_not_reuse_archived_keys(spark, tmp_path, out_dir):
+    closed = {"order_id": 3, "order_date": date(2020, 1, 1), "order_status": "Closed"}
+    folder = data_folder(tmp_path / "in", orders=[closed], extract=VALID_ROWS)
+    assert tuples(archive_closed_orders(spark, folder, out_dir).select("store")) == [("archive",)]
+    assert migrate_orders(spark, folder, out_dir).where("order_id <= 3").isEmpty()
+
+
 def test_export_has_a_folder_per_month_and_a_header_per_file(spark, sample_dir, out_dir):
     periods = tuples(export_flat_orders(spark, sample_dir, out_dir).select("order_period"))
     written = list(Path(out_dir).rglob("*.csv"))
