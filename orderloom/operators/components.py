@@ -33,33 +33,50 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every task contracts a bounded share of the links, in which a node's links lie side by side
     and those of a hub spill over several tasks. Nodes that several tasks have seen then tie those
-    tasks' roots together, and that much smaller graph is solved in the same way.
+    tasks' roots together, and that smaller graph is solved in the same way. The number of such
+    levels grows with the logarithm of the longest chain.
     """
     links, measured = materialize_measured(links, links="count(*)")
-    tasks = max(1, math.ceil(measured["links"] / LINKS_PER_TASK))
+    tasks = math.ceil(measured["links"] / LINKS_PER_TASK)
+    if tasks <= 1:
+        # What is left is no more than any one task's share.
+        return _contract_partitions(links.coalesce(1), "{}").withColumnRenamed("root", "component")
+
+    # Choosing roots by their ids would hardly shorten a chain along which the ids ascend.
+    priority = f"xxhash64({measured['links']}, {{}})"
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    roots = _contract_partitions(both_ways.repartitionByRange(tasks, "source", "target"))
-    if tasks == 1:
-        return roots.withColumnRenamed("root", "component")
+    shares = both_ways.repartitionByRange(tasks, "source", "target")
+    roots = materialize(_contract_partitions(shares, priority))
+    first_root = F.expr(f"min_by(root, {priority.format('root')}) AS target")
+    chosen = materialize(roots.groupBy("node").agg(first_root))
 
-    roots = materialize(roots)
-    lowest = materialize(roots.groupBy("node").agg(F.expr("min(root) AS target")))
-    ties = roots.join(lowest, "node").where("root != target").selectExpr("root AS source", "target")
+    ties = roots.join(chosen, "node").where("root != target").selectExpr("root AS source", "target")
     merged = connected_components(ties.distinct()).withColumnRenamed("node", "target")
-    return lookup(lowest, merged, "target", "node", "left").selectExpr(
-        "node", "coalesce(component, target) AS component"
+    members = materialize(
+        lookup(chosen, merged, "target", "node", "left").selectExpr(
+            "node", "coalesce(component, target) AS root"
+        )
     )
+    lowest = members.groupBy("root").agg(F.expr("min(node) AS component"))
+    return lookup(members, lowest, "root", "node").drop("root")
+
 
+def _contract_partitions(links: DataFrame, priority: str) -> DataFrame:
+    """Each partition's nodes, with the first node that its own links lead them to as ``root``.
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
-    """For each partition, its nodes with the lowest node that its own links lead them to."""
+    ``priority`` is a template for an expression that orders the nodes without ties.
+    """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
+        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        if not parts:
             return
-        nodes, places = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends = places.reshape(2, -1)
+        ids, priorities = np.hstack(parts).reshape(2, -1)
+        _, firsts, places = np.unique(priorities, return_index=True, return_inverse=True)
+        nodes, ends = ids[firsts], places.reshape(2, -1)
+
+        # Hook each root onto the first root next to it, flatten the trees, and go on with the
+        # links that still join two of them.
         root = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -69,4 +86,6 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    priorities = (f"{priority.format(end)} AS {end}_priority" for end in ("source", "target"))
+    ranked = links.selectExpr("source", "target", *priorities)
+    return ranked.mapInArrow(contract, "node bigint, root bigint")

@@ -19,7 +19,7 @@ from orderloom.operators.reuse import materialize_measured
 
 # The first pass counts values in bands that are about 1.6 percent wide, later ones split a band
 # evenly. A band with few enough rows is counted value by value.
-_FIRST_BAND = "signum(_value) * floor(64 * log1p(abs(_value)))"
+_FIRST_BAND = "signum(double(_value)) * floor(64 * log1p(abs(double(_value))))"
 BANDS_PER_SPLIT = 4_096
 LISTABLE_ROWS = 200_000
 

@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import components
 from orderloom.operators.components import connected_components, links_by_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.near_match import near_pairs
@@ -137,6 +138,19 @@ def test_components_of_chains_hubs_and_random_links(spark, as_if_large):
     assert_same_rows(found, [(node, min(group)) for node, group in members.items()])
 
 
+def test_interleaved_ascending_chains_shrink_at_every_level(spark, as_if_large, monkeypatch):
+    sizes, solve = [], components.connected_components
+
+    def counting(links):
+        sizes.append(links.count())
+        return solve(links)
+
+    monkeypatch.setattr(components, "connected_components", counting)
+    found = counting(spark.range(900).selectExpr("id AS source", "id + 60 AS target"))
+    assert_same_rows(found, [(node, node % 60) for node in range(960)])
+    assert sizes == sorted(sizes, reverse=True)
+
+
 def test_a_shared_key_gives_one_link_per_member(spark):
     members = frame(spark, node=range(101), key=["shared"] * 100 + ["own"])
     assert_same_rows(links_by_key(members, "node", ["key"]), [(n, 0) for n in range(1, 100)])
