@@ -11,6 +11,9 @@ SHORT_NUMBER = "[0-9]{3}-[0-9]{4}"
 LONG_NUMBER = "[0-9]{4}-[0-9]{4}"
 NO_NUMBER = "N/A"
 
+# All ASCII characters but letters and digits.
+_ASCII_MARKS = r"[\x00-/:-@\[-`{-\x7F]"
+
 
 def street(address: str) -> str:
     """The first three comma-separated fields, if none is empty, without hyphens and commas."""
@@ -58,7 +61,7 @@ def ascii_lower(text: str) -> str:
 
 def name_key(name: str) -> str:
     """A name without ASCII case, spacing and punctuation; null if nothing remains."""
-    bare = rf"regexp_replace({name}, r'[\p{{ASCII}}&&[^A-Za-z0-9]]+', '')"
+    bare = f"regexp_replace({name}, r'{_ASCII_MARKS}+', '')"
     return f"nullif({ascii_lower(bare)}, '')"
 
 

@@ -29,7 +29,7 @@ CHARACTER_CLASSES = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67", None
 
 # A text is compared with its whole block while that is cheaper than its own deletions.
 SMALL_BLOCK_TEXTS = 32
-DELETIONS_PER_COMPARISON = 8
+DELETIONS_PER_COMPARISON = 3
 
 
 def near_pairs(texts: DataFrame, column: str) -> DataFrame:
@@ -83,16 +83,23 @@ def _without_classes(texts: DataFrame) -> DataFrame:
 
 def _without_characters(texts: DataFrame) -> DataFrame:
     """Places count from 1; deleting the place just behind a text leaves it as it is."""
-    once = texts.selectExpr("*", "explode(sequence(1, length + 1)) AS place")
-    twice = once.selectExpr("*", "overlay(text, '', place, 1) AS shorter").selectExpr(
-        "*", "explode(sequence(place, greatest(place, length))) AS next_place"
-    )
-    signature = "xxhash64(overlay(shorter, '', next_place, 1)) AS signature"
-    return twice.selectExpr("id", "length", signature).distinct()
+
+    def delete_one(rows: DataFrame, first_place: str) -> DataFrame:
+        """Within a run of equal characters, deleting the first stands for deleting any."""
+        places = f"sequence({first_place}, length(text) + 1)"
+        return (
+            rows.selectExpr("id", "length", "text", f"explode({places}) AS place")
+            .where("place = 1 OR substr(text, place, 1) != substr(text, place - 1, 1)")
+            .selectExpr("id", "length", "overlay(text, '', place, 1) AS text", "place AS deleted")
+        )
+
+    shortened = delete_one(delete_one(texts, "1"), "deleted")
+    return shortened.selectExpr("id", "length", "xxhash64(text) AS signature")
 
 
 def _sharing_a_signature(signed: DataFrame) -> DataFrame:
     could_match = f"""l.signature = r.signature AND l.id < r.id
                       AND abs(l.length - r.length) <= {MAX_DISTANCE}"""
-    pairs = signed.alias("l").join(signed.alias("r"), F.expr(could_match))
+    # Spark sizes exploded rows like the texts they come from, and would broadcast them.
+    pairs = signed.alias("l").hint("merge").join(signed.alias("r"), F.expr(could_match))
     return pairs.selectExpr("l.id AS left_id", "r.id AS right_id")

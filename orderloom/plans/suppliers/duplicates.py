@@ -11,7 +11,7 @@ from orderloom.model import ORDERS
 from orderloom.operators.components import connected_components, links_by_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.near_match import near_pairs
-from orderloom.operators.reuse import share, stack
+from orderloom.operators.reuse import materialize, share, stack
 from orderloom.operators.sizes import fan_out
 from orderloom.sources.folders import new_folder
 from orderloom.sources.scans import save
@@ -27,8 +27,10 @@ def similar_names(suppliers: DataFrame) -> DataFrame:
     all of which belong to the result. That is done in tiles of bounded size, so a name that is
     stored very often is shared out between tasks.
     """
-    keyed = suppliers.selectExpr(
-        f"{name_key('supplier_name')} AS key", "struct(supplier_id, supplier_name) AS supplier"
+    keyed = materialize(
+        suppliers.selectExpr(
+            f"{name_key('supplier_name')} AS key", "struct(supplier_id, supplier_name) AS supplier"
+        )
     ).where("key IS NOT NULL")
     keys = share(
         keyed.groupBy("key").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -182,3 +183,10 @@ def test_no_near_pair_is_missed(spark, request, crowded):
         [(*sorted(pair), distance) for *pair, distance in found],
         [pair for pair in distances if pair[2] <= 2],
     )
+
+
+def test_exploded_signatures_are_never_broadcast(spark):
+    crowd = frame(spark, text=(f"северный{letter}" for letter in map(chr, range(0x410, 0x450))))
+    pairs = near_pairs(crowd, "text")
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan_of(pairs), re.MULTILINE)) >= 2
+    assert pairs.count() == 64 * 63 // 2
