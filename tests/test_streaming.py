@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,7 +48,9 @@ def deliveries(folder: Path, tables: dict, count: int) -> Iterator[str]:
     rows = sorted(tables["extract"], key=lambda row: row["src_seq"])
     for number in range(count):
         part = rows[number * len(rows) // count : (number + 1) * len(rows) // count]
-        write_rows(folder / f"{EXTRACT.name}.parquet" / f"{number}.parquet", EXTRACT, part)
+        hidden = folder / f"{EXTRACT.name}.parquet" / ".arriving"
+        write_rows(hidden, EXTRACT, part)
+        hidden.rename(hidden.with_name(f"{number}.parquet"))
         yield str(folder)
 
 
@@ -62,6 +66,30 @@ def test_result_is_current_after_every_restart(spark, awkward, tmp_path, out_dir
         assert_matches_sql(all_jobs()[job](spark, folder, out_dir), job, folder)
 
 
+@pytest.mark.parametrize("job", ["stream_invoice_actions", "stream_orders_awaiting_invoice"])
+def test_kept_rows_are_found_without_broadcasts(spark, as_if_large, awkward, tmp_path, job):
+    for folder in deliveries(tmp_path / "in", awkward, 2):
+        assert_matches_sql(all_jobs()[job](spark, folder, str(tmp_path / "out")), job, folder)
+
+
+def test_a_running_stream_shows_each_delivery_to_readers(spark, awkward, tmp_path, out_dir):
+    job, inbox = "stream_supplier_month_totals", tmp_path / "in"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(all_jobs()[job], spark, str(inbox), out_dir, every="1 second")
+        try:
+            for version, folder in enumerate(deliveries(inbox, awkward, 2), 1):
+                deadline = time.monotonic() + 120
+                while Store(spark, out_dir).version < version:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+                assert_matches_sql(SUPPLIER_MONTH_TOTALS.read(Store(spark, out_dir)), job, folder)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), job, folder)
+
+
 @pytest.mark.parametrize(
     ("job", "committed"),
     [
