@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import MODEL_TABLES
+from orderloom.model import EXTRACT, MODEL_TABLES
 from orderloom.operators.reuse import concurrently, stack
 from orderloom.plans.quality.constraints import column_checks
 from orderloom.sources.folders import new_folder
@@ -25,15 +25,22 @@ def create_store(spark: SparkSession, root: str, copy_of: Tables | None = None)
     if not store.has(OPENING_CHANGE):
         change = store.begin(OPENING_CHANGE)
         change.properties["schemas"] = {table.name: table.ddl for table in MODEL_TABLES}
-        for table in MODEL_TABLES:
-            change.attach(table, copy_of.paths(table) if copy_of else [])
+        for table in MODEL_TABLES if copy_of else ():
+            if not copy_of.has(table):
+                raise FileNotFoundError(f"{copy_of.folder} has no table {table.name}")
+            change.attach(table, copy_of.paths(table))
         change.commit()
     return store
 
 
 def open_store(tables: Tables, root: str | None) -> Store:
-    """The store that a job works on: the one at ``root``, or else a new copy of ``tables``."""
-    return create_store(tables.spark, root or new_folder(tables.spark, "store"), tables)
+    """The store that a job works on: the one at ``root``, or else a new copy of ``tables``.
+
+    An extract without any stored table beside it is a first load, which starts from nothing.
+    """
+    is_first_load = tables.has(EXTRACT) and not any(map(tables.has, MODEL_TABLES))
+    root = root or new_folder(tables.spark, "store")
+    return create_store(tables.spark, root, None if is_first_load else tables)
 
 
 def create_model_tables(

@@ -31,6 +31,7 @@ from tests.support import (
     duckdb_over,
     expected_result,
     tuples,
+    write_rows,
 )
 
 
@@ -83,6 +84,14 @@ def test_a_load_fills_all_tables(spark, example_dir, out_dir):
     )
 
 
+def test_a_first_load_needs_only_the_extract(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError):
+        migrate_orders(spark, str(tmp_path / "mistyped"), out_dir)
+    write_rows(tmp_path / "in" / f"{EXTRACT.name}.parquet", EXTRACT, VALID_ROWS)
+    migrate_orders(spark, str(tmp_path / "in"), out_dir)
+    assert row_counts(spark, out_dir) == [3, 7, 5, 5]
+
+
 def test_a_strict_load_writes_nothing_if_a_row_is_invalid(spark, example_dir, out_dir):
     with pytest.raises(InvalidExtractError, match="4 invalid rows, the first at src_seq 8"):
         migrate_orders(spark, example_dir, out_dir, on_invalid="fail")
