@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import in_fold, read_table
 from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.language import fit_language_classifier, identify_languages
+from orderloom.llm.language_model import fit_language_model, score_documents
+from orderloom.llm.near_duplicates import near_duplicate_classes
 from orderloom.llm.packing import pack_documents
+from orderloom.llm.pii import find_pii, fit_pii_tagger, label_examples
+from orderloom.llm.pii_rules import KINDS
+from orderloom.llm.search import top_k
+from orderloom.llm.site_templates import extract_main_text
+from orderloom.llm.substrings import remove_repeated_passages
 from orderloom.llm.token_files import write_token_files
 from orderloom.sources.folders import new_folder
 
 SEQUENCE_TOKENS = 4096
 PACKED_END_ID = 1
 STORED_END_ID = 2
+NEIGHBOURS = 20
+QUERY_SPACING = 20
+QUANTIZATION_STEPS = 64
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +39,55 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the rules' finds."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_pii(docs, fit_pii_tagger(label_examples(docs)))
+    by_rule = "filter(spans, s -> s.by_rule)"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({by_rule}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed.format(by_rule)}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the passages that came before, and say what was removed."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(removed)) AS n_removed_spans",
+        "aggregate(removed, 0L, (total, s) -> total + s.end - s.start) AS n_removed_chars",
+        "array_join(transform(removed, s -> concat_ws(':', s.start, s.end)), ',') AS removed_spans",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, rank the 20 others with the highest quantised inner product."""
+    # Unlike floor, this keeps a double, so that what is not finite stays so.
+    scaled = f"{QUANTIZATION_STEPS} * double(x)"
+    floored = f"rint({scaled}) - if(rint({scaled}) > {scaled}, 1, 0)"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, x -> {floored}) AS embedding"
+    )
+    found = top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS)
+    return found.withColumn("score", F.col("score").try_cast("bigint"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the lowest id among its exact and near copies."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.selectExpr("*", "doc_id != class_id AS is_duplicate")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all documents in training sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -42,6 +102,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model, holding a tenth of them out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(0, folds=10)
+    scored = score_documents(docs, fit_language_model(docs.where(~held_out)))
+    perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:], perplexity)
+
+
 def token_file_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and list what the files hold."""
     docs = read_table(spark, data_dir, "documents")

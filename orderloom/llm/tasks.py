@@ -60,11 +60,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = MEGABYTE
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = MEGABYTE, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """Whole rows with about ``slice_bytes`` of text at a time; a longer text comes alone."""
+    """Whole rows with about ``slice_bytes`` of ``text`` at a time; a longer text comes alone.
+
+    Each row counts as ``row_bytes`` more than its text has.
+    """
     for batch in batches:
-        for share in shares(pc.binary_length(batch[column]).to_numpy(), slice_bytes):
+        for share in shares(pc.binary_length(batch["text"]).to_numpy() + row_bytes, slice_bytes):
             yield batch[share]
 
 
@@ -86,12 +89,12 @@ def map_slices(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    column: str = "text",
     slice_bytes: int = MEGABYTE,
+    row_bytes: int = 0,
 ) -> DataFrame:
     """Turn each slice of the rows into any number of new rows."""
     return map_partitions(
-        rows, lambda batches: map(work, slices(batches, column, slice_bytes)), schema
+        rows, lambda batches: map(work, slices(batches, slice_bytes, row_bytes)), schema
     )
 
 
