@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import bin_search
 from orderloom.llm.arrays import as_lists, offsets_of, owners_of, ranges
 from orderloom.llm.tasks import Columns, id_and_text, map_partitions, map_slices, on_all_cores
-from orderloom.llm.tokens import TOKEN_SLICE_BYTES, checksums, shared_encoder
+from orderloom.llm.tokens import checksums, shared_encoder
 from orderloom.operators.reuse import materialize_measured
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -83,7 +83,7 @@ def _cut(
         }
 
     schema = f"{PIECE_SCHEMA}, ids array<int>" if keep_ids else PIECE_SCHEMA
-    return map_slices(id_and_text(on_all_cores(docs)), cut, schema, slice_bytes=TOKEN_SLICE_BYTES)
+    return map_slices(id_and_text(on_all_cores(docs)), cut, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import owners_of, ranges
 from orderloom.llm.segment_bounds import best_matches
-from orderloom.llm.tasks import ship_library
+from orderloom.llm.tasks import prepare_tasks
 
 METRICS = ("inner_product", "squared_distance")
 # The numbers in one block of vectors, which bounds a task's memory.
@@ -42,7 +42,7 @@ def top_k(
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and metric one of {METRICS}")
     spark, euclidean = queries.sparkSession, metric == "squared_distance"
-    ship_library(spark)
+    prepare_tasks(spark)
     queries, candidates = _usable(queries), _usable(candidates)
     (query_count, query_width), (candidate_count, candidate_width) = (
         side.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()

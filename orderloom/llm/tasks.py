@@ -21,10 +21,20 @@ from orderloom.sources.folders import Location, ScratchFolder
 
 Columns = Mapping[str, Sequence]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * MEGABYTE
+
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, hand Python small batches."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it, by way of the shared folder."""
     context = spark.sparkContext
     if context in _SUPPLIED_CONTEXTS:
@@ -75,7 +85,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for work that yields its columns by name, as arrays or lists."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +116,7 @@ def text_function(
     The first argument is the text, which must not be null. Other columns of the rows stay in the
     JVM.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:

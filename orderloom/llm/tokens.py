@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import cached_property
 from itertools import chain, pairwise
@@ -16,13 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import as_lists, offsets_of, split_words
+from orderloom.llm.arrays import as_lists, offsets_of, ranges
 from orderloom.llm.tasks import Columns, id_and_text, map_slices
-from orderloom.operators.sizes import MEGABYTE
+from orderloom.llm.word_memory import NO_ID, WordMemory
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-TOKEN_SLICE_BYTES = 12 * MEGABYTE
-REMEMBERED_WORDS = 1_000_000
+WORDS_PER_LINE = 100
 
 # How word-level tokenizers prepare a text: they lower its case, cut it by this pattern and drop
 # the white space. No token then depends on a neighbouring word.
@@ -46,24 +46,26 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self.definition = definition
         self.end_id = end_id
-        parts = json.loads(definition)
-        self.word_level = _WORD_LEVEL_STEPS == [
-            *(parts["normalizer"] or {}).get("normalizers", []),
-            *(parts["pre_tokenizer"] or {}).get("pretokenizers", []),
-        ] and all(
-            token["content"].startswith("<|")
-            and token["content"].strip("<|>").isalpha()
-            and not token["single_word"]
-            for token in parts["added_tokens"]
-        )
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self.word_level = _is_word_level(json.loads(definition))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        ends, suffix = np.zeros(NO_ID, bool), self._tokenizer.model.end_of_word_suffix
+        ends[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        return ends
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
@@ -71,59 +73,59 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _directly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.empty(0, np.int32)], []
-        for start in range(0, len(texts), 256):
-            some = texts[start : start + 256].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            sizes += map(len, lists)
-        return np.concatenate(ids), offsets_of(sizes)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([*map(len, lists)])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = split_words(texts)
-        words = words.dictionary_encode()
-        spellings = words.dictionary
         # Special tokens are matched before the case is lowered.
-        plain = pc.if_else(
-            pc.match_substring(spellings, "<|"), spellings, pc.ascii_lower(spellings)
-        )
-        parts, part_offsets = split_words(_punctuation_apart(plain))
-        spelling_ids = as_lists(*_joined(self._recall(parts), part_offsets))
-        return _joined(spelling_ids.take(words.indices), offsets)
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._words = self._words[: REMEMBERED_WORDS // 2]
-            self._word_ids = self._word_ids[: REMEMBERED_WORDS // 2]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new).dictionary_encode()
-        places[is_new] = len(self._words) + new.indices.to_numpy()
-        new_ids = as_lists(*self._directly(new.dictionary))
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return self._word_ids.take(places)
-
-
-def _punctuation_apart(words: pa.StringArray) -> pa.StringArray:
-    """Put a space between a letter and a comma or full stop, where the tokenizer cuts anyway."""
-    if not len(words):
-        return words
-    offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)
-    data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
-    is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_mark = (data == ord(",")) | (data == ord("."))
-    cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
-    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
-    spaced = np.insert(data, cuts, ord(" "))
-    return pa.StringArray.from_buffers(len(words), pa.py_buffer(moved), pa.py_buffer(spaced))
-
-
-def _joined(lists: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the lists between each offset and the next into one."""
-    return lists.values.to_numpy(), lists.offsets.to_numpy()[offsets]
+        plain = [t if b"<|" in t else t.lower() for t in texts.cast(pa.binary()).to_pylist()]
+        data = np.frombuffer(b" ".join([b"", *plain, b""]), np.uint8)
+        starts, ends = _word_bounds(data)
+        ids, offsets = self._memory.ids(data, starts, ends - starts, self._encode_words)
+        return ids, offsets[np.searchsorted(starts, offsets_of([len(text) + 1 for text in plain]))]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_directly``. Words of letters are encoded in lines, and parted at their ends."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        lines = as_lists(plain, np.append(np.arange(0, len(plain), WORDS_PER_LINE), len(plain)))
+        ids, _ = self._directly(pc.binary_join(lines, " "))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            # A few letters turn into a letter and a mark, which makes two words of one.
+            return self._directly(words)
+        other_ids, other_offsets = self._directly(words.filter(~is_plain))
+        offsets = np.concatenate([[0], ends, len(ids) + other_offsets[1:]])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        counts = np.diff(offsets)[places]
+        return np.append(ids, other_ids)[ranges(offsets[places], counts)], offsets_of(counts)
+
+
+def _is_word_level(definition: dict) -> bool:
+    steps = [
+        *(definition["normalizer"] or {}).get("normalizers", []),
+        *(definition["pre_tokenizer"] or {}).get("pretokenizers", []),
+    ]
+    model, special = definition["model"], definition["added_tokens"]
+    return (
+        steps == _WORD_LEVEL_STEPS
+        and bool(model.get("end_of_word_suffix"))
+        and not model.get("dropout")
+        and len(model["vocab"]) + len(special) < NO_ID
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in special)
+        and not any(token["single_word"] for token in special)
+    )
+
+
+def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut at ASCII white space and between a letter and ASCII punctuation, as the tokenizer does."""
+    is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    is_letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    is_mark = (data > ord(" ")) & (data < ord("A"))
+    parted = is_letter[:-1] & is_mark[1:]
+    starts = np.flatnonzero(parted | (is_blank[:-1] & ~is_blank[1:])) + 1
+    return starts, np.flatnonzero(parted | (~is_blank[:-1] & is_blank[1:])) + 1
 
 
 def shared_encoder(spark: SparkSession, end_id: int, tokenizer_file: str | None) -> Broadcast:
@@ -154,4 +156,4 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) ->
         return {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": lists}
 
     schema = "doc_id bigint, n_tokens bigint, ids array<int>"
-    return map_slices(id_and_text(docs), encode, schema, slice_bytes=TOKEN_SLICE_BYTES)
+    return map_slices(id_and_text(docs), encode, schema)
