@@ -47,7 +47,7 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     # by that much throughout, as it does in most text, it is the best path.
     gains = np.maximum(transitions - transitions[0, 0], 0)
     rivals = scores[:, 1:] + (gains.max(axis=0) + gains[:, 0])[1:, None]
-    contested = np.flatnonzero((rivals.max(axis=1) > scores[:, 0]).any(axis=0))
+    contested = np.flatnonzero((rivals.max(axis=1, initial=-np.inf) > scores[:, 0]).any(axis=0))
     tags = np.zeros((len(scores), scores.shape[2]), np.int8)
     if len(contested):
         tags[:, contested] = _viterbi(scores.take(contested, axis=2), transitions)

@@ -168,7 +168,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]
     placed = materialize(in_order(items, ["item_id", "text"]).with_earlier(sums={"start": size}))
     for start in range(0, total, BLOCK_CHARS):
         block = placed.where(F.col("start").between(start, start + BLOCK_CHARS - 1))
-        yield block.drop("start").collect()
+        yield block.select(items.columns).collect()
 
 
 def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterator[Column]:

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import folded, gram_hashes
 from orderloom.llm.tasks import (
+    DRAWS,
     Columns,
     map_partitions,
     map_slices,
     on_all_cores,
     slices,
+    text_draw,
     text_function,
     whole_text,
 )
@@ -186,13 +188,15 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """The n-gram counts of a repeatable sample of documents, and of excerpts from them."""
-    sizes = labelled.groupBy("lang").count().take(max_examples + 1)
+    drawn = labelled.withColumn("draw", text_draw())
+    texts = F.approx_count_distinct("draw").alias("texts")
+    sizes = drawn.groupBy("lang").agg(texts, F.min("draw").alias("lowest"))
+    sizes = sizes.limit(max_examples + 1).toArrow()
     if len(sizes) > max_examples:
         raise ValueError("There are more languages than max_examples")
-    # A document's expected place among those of its language, were they sorted by their draws.
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 48)))
-    drawn = drawn.withColumn("place", F.col("draw") / (1 << 48) * size.cast("double"))
+    # A text's expected place among those of its language, were they sorted by their draws.
+    drawn = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    drawn = drawn.selectExpr("lang", "text", "draw", f"(draw - lowest) / {DRAWS} * texts AS place")
     drawn = drawn.where(F.col("place") < max_examples / max(1, len(sizes)))
 
     def describe(batch: pa.RecordBatch) -> Columns:

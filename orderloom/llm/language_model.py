@@ -30,6 +30,7 @@ from orderloom.llm.tasks import (
     map_slices,
     on_all_cores,
     slices,
+    text_draw,
     whole_text,
 )
 from orderloom.operators.joins import lookup
@@ -112,7 +113,7 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), min_count:
     rows, known = docs.count(), common_counts[:modelled]
     model = LogBilinear(np.concatenate([[words - known.sum(), rows], known]) + SMOOTHING, network)
     vocabulary = Lexicon(lexicon.words.take(np.arange(modelled)), known, modelled)
-    percentile = F.pmod(F.xxhash64("text"), F.lit(100))
+    percentile = text_draw() % 100
     for start, stop in pairwise(AVERAGING_POINTS):
         model.state = _trained_state(texts.where(percentile.between(start, stop - 1)), model, vocabulary)
     return LanguageModel(model, lexicon, counts.where(~is_common), rows, words, distinct_words)

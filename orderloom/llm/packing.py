@@ -34,8 +34,8 @@ def pack_documents(
     ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids_crc32`` and, with
     ``keep_ids``, the ``ids``. Every input row is packed, also if its id is null or repeated.
 
-    Pieces are dealt out in turn, so each task gets the same mix of lengths whatever the ids or
-    sources. Packing them apart costs less than one sequence per task.
+    Pieces are dealt out in turn, whatever their ids or sources, and each task packs its share. A
+    share of thousands has about the mix of lengths of the whole, so little is lost by that.
     """
     pieces, measured = materialize_measured(
         _cut(docs, capacity, end_id, tokenizer_file, keep_ids), pieces="count(*)"

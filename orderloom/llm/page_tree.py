@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -21,11 +22,12 @@ TEXT_BLOCKS = HEADINGS | frozenset(
     """address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary
     table tbody td tfoot th thead tr ul""".split()
 )
-FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
 _UNSHOWN = frozenset("audio canvas object svg template video".split())
 _CONTAINERS = frozenset("article center div fieldset main section".split())
-_BLOCKS = TEXT_BLOCKS | FURNITURE | _UNSHOWN | _CONTAINERS
-_INTERRUPTIONS = _UNSHOWN | {"button", "select"}
+_BLOCKS = TEXT_BLOCKS | _FURNITURE | _UNSHOWN | _CONTAINERS
+_MARKED_INLINE = frozenset("ins small span".split())
+_INTERRUPTIONS = _UNSHOWN | _MARKED_INLINE | {"button", "select"}
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
@@ -42,6 +44,15 @@ _SIBLINGS = {
     for tag in kinds
 }
 
+# Words in a class, id or role by which pages mark what is not their article.
+_FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply search share
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"?|'[^']*+'?)? )*+) >?
            | !--.*? (?:-->|\Z)
@@ -52,16 +63,23 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Marks(NamedTuple):
+    """What an element's tag and attributes say about it."""
+
+    hidden: bool = False
+    furniture: bool = False
+    main: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block element. Its ``content`` is blocks of plain text and elements, in page order.
 
-    ``names`` are its class, id and role. The counts and the ``digest`` cover its whole subtree.
+    The counts and the ``digest`` cover its whole subtree.
     """
 
     tag: str
-    names: str = ""
-    shown: bool = True
+    marks: Marks = Marks()
     content: list[Element | str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -80,10 +98,16 @@ class Element:
 
 
 @lru_cache(maxsize=4096)
-def _names_and_visibility(attributes: str) -> tuple[str, bool]:
+def _marks(tag: str, attributes: str) -> Marks:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-    return " ".join(filter(None, map(values.get, ("class", "id", "role")))), not hidden
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    is_invisible = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    is_named = any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(names))
+    return Marks(
+        hidden=is_invisible or tag in _UNSHOWN,
+        furniture=is_named or tag in _FURNITURE,
+        main="main" in (tag, values.get("role")),
+    )
 
 
 class _Builder:
@@ -92,6 +116,7 @@ class _Builder:
         self.depths = defaultdict(lambda: [0])
         self.text = []
         self.interrupted = []
+        self.plain_inline = Counter()
         self.in_link = False
 
     def add_text(self, text: str) -> None:
@@ -121,9 +146,18 @@ class _Builder:
                 sibling, scope = map(self.depth_of, _SIBLINGS[tag])
                 self.close_from(sibling if sibling > scope else 0)
             self.end_block()
-        names, shown = _names_and_visibility(attributes) if attributes else ("", True)
         self.depths[tag].append(len(self.open))
-        self.open.append(Element(tag, names, shown and tag not in _UNSHOWN))
+        self.open.append(Element(tag, _marks(tag, attributes)))
+
+    def inline(self, tag: str, attributes: str, closing: bool) -> None:
+        """An inline element joins the tree only if it is marked. Others are counted to match ends."""
+        within = tag, self.open[self.depths[tag][-1]]
+        if closing and not self.plain_inline[within]:
+            self.close_from(self.depths[tag][-1])
+        elif not closing and any(_marks(tag, attributes)):
+            self.start(tag, attributes)
+        else:
+            self.plain_inline[within] += -1 if closing else 1
 
     def close_from(self, depth: int) -> None:
         while 0 < depth < len(self.open):
@@ -132,7 +166,7 @@ class _Builder:
             self.depths[element.tag].pop()
             if element.tag in _INTERRUPTIONS:
                 self.text = self.interrupted.pop()
-            if element.shown and element.content:
+            if element.content and not element.marks.hidden:
                 parts = (p if isinstance(p, str) else f"\t{p.digest}" for p in element.content)
                 described = "\n".join([element.tag, *parts]).encode()
                 element.digest = xxh3_64_intdigest(described) >> 1
@@ -146,12 +180,12 @@ def _decoded(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         # A number with thousands of digits, which is no character.
-        return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
 def parse(page: str) -> Element:
     """The page's body. Scripts, styles, comments, hidden parts and empty elements are left out."""
-    builder, place = _Builder(), int(page.startswith("﻿"))
+    builder, place = _Builder(), int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, place):
         if markup.start() > place:
             builder.add_text(page[place : markup.start()])
@@ -166,6 +200,8 @@ def parse(page: str) -> Element:
                     builder.end_block()
             elif not (tag in _UNSHOWN and attributes.endswith("/")):
                 builder.start(tag, attributes)
+        elif tag in _MARKED_INLINE:
+            builder.inline(tag, attributes, bool(closing))
         elif tag == "a":
             builder.in_link = not closing and "href" in attributes.lower()
         elif tag == "br":

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from orderloom.llm.pii_examples import EXAMPLE_CHARS, examples_from
 from orderloom.llm.pii_rules import Span, digits_of, is_card, is_ipv4, rule_spans
 from orderloom.llm.span_tagger import SpanTagger, Training
-from orderloom.llm.tasks import Columns, map_slices, on_all_cores, text_function, whole_text
+from orderloom.llm.tasks import (
+    DRAWS,
+    Columns,
+    map_slices,
+    on_all_cores,
+    text_draw,
+    text_function,
+    whole_text,
+)
 
 LABELS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
@@ -30,9 +38,9 @@ def label_examples(docs: DataFrame, documents: int = 1_000, examples: int = 16_0
 
     Their context comes from about ``documents`` texts, which are chosen by their hashes.
     """
-    texts = docs.select(whole_text()).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 48)))
-    total = max(1, docs.count())
-    chosen = texts.where(F.col("draw") < (1 << 48) * documents / total).distinct()
+    texts = docs.select(whole_text()).withColumn("draw", text_draw())
+    total = max(1, texts.select(F.approx_count_distinct("draw")).first()[0])
+    chosen = texts.where(F.col("draw") < DRAWS * documents / total).distinct()
     each = max(1, examples // min(total, documents))
 
     def label(batch: pa.RecordBatch) -> Columns:

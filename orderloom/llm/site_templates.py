@@ -8,28 +8,18 @@ changing adverts; it goes by its markup afterwards.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.page_tree import FURNITURE, HEADINGS, TEXT_BLOCKS, Element, parse
+from orderloom.llm.page_tree import HEADINGS, TEXT_BLOCKS, Element, parse
 from orderloom.llm.tasks import on_all_cores, text_function, whole_text
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize
 
-# Words in a class, id or role by which pages mark what is not their article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply search
-    share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LINK_LIST_SHARE = 0.8
 
 # No subtree has this key, so its count is that of a host's pages.
@@ -49,11 +39,6 @@ class Recurrence:
     prose_share: float = 0.9
 
 
-@lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
-    return any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(names))
-
-
 class Page:
     """A parsed page, with a first guess from its markup at where the article is."""
 
@@ -66,14 +51,10 @@ class Page:
             for child in parent.content
             if isinstance(child, Element)
         }
-        self.furniture = {
-            element
-            for element in self.elements
-            if element.tag in FURNITURE or element.names and _names_furniture(element.names)
-        }
+        self.furniture = {element for element in self.elements if element.marks.furniture}
+        self._unwrap()
         self.article = self._marked_article()
         if self.article:
-            # A page may be wrapped in a form, or in a layout named after its sidebar.
             self.furniture -= self._lineage(self.article)
             self._keep_title()
 
@@ -83,14 +64,22 @@ class Page:
             lineage.add(element)
         return lineage
 
+    def _unwrap(self) -> None:
+        """A whole page may be wrapped in a form, or in a layout that is named after its sidebar."""
+        if any(element.tag == "p" for element in self.elements):
+            wrappers = (e for e in self.furniture if e.chars == self.body.chars)
+            self.furniture -= {element for element in wrappers if element.tag in ("div", "form")}
+
     def _marked_article(self) -> Element | None:
-        plain = _elements(self.body, self.furniture.__contains__)
-        articles = [element for element in plain if element.tag == "article"]
-        mains = [e for e in self.elements if e.tag == "main" or "main" in e.names.split()]
-        wrapped = [e for e in self.elements if e.tag == "article" and 2 * e.chars > self.body.chars]
-        unmarked_text = any(element.tag == "p" for element in plain)
-        candidates = articles or mains or ([] if unmarked_text else wrapped)
-        return max(candidates, key=lambda element: element.chars, default=None)
+        """The largest ``<article>`` outside the furniture, or else the part marked as main."""
+        outside = {self.body, *_elements(self.body, self.furniture.__contains__)}
+        articles = [e for e in self.elements if e.tag == "article" and self.parents[e] in outside]
+        # An article's classes often tell its topics, so they count only if it has no title.
+        stories = [a for a in articles if a in outside or any(e.tag == "h1" for e in _elements(a))]
+        mains = [element for element in self.elements if element.marks.main]
+        if not (stories or mains or any(element.tag == "p" for element in outside)):
+            stories = [element for element in self.elements if element.tag == "article"]
+        return max(stories or mains, key=lambda element: element.chars, default=None)
 
     def _keep_title(self) -> None:
         """Of the article's own header, the headings belong to its text."""

@@ -23,6 +23,7 @@ Columns = Mapping[str, Sequence]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * MEGABYTE
+DRAWS = 1 << 48
 
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
 
@@ -56,6 +57,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def text_draw() -> Column:
+    """A random number below ``DRAWS`` that depends only on ``text``, for repeatable choices."""
+    return F.pmod(F.xxhash64("text"), F.lit(DRAWS))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text())
 

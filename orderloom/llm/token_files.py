@@ -2,11 +2,11 @@
 
 A data set is a folder with two tables:
 
-* ``tokens`` (``doc_id``, ``n_tokens``, ``ids``): files in ascending ``doc_id`` order, with small
-  row groups and pages. Parquet's page index records the id range of each page, so a filter on
-  ``doc_id`` decodes only the pages that hold those documents.
-* ``index`` (``doc_id``, ``start``, ``n_tokens``): where each document lies in the one long stream
-  of all tokens. It is made without reading a token, and written last, so it marks a whole set.
+* ``tokens`` has each document's ``ids``, in ascending ``doc_id`` order and in small row groups and
+  pages. Parquet's page index records the id range of each page, so a filter on ``doc_id`` decodes
+  only the pages that hold those documents.
+* ``index`` has each document's ``start`` in the one long stream of all tokens. It is made without
+  reading a token, and written last, so it also marks the set as whole.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ class Layout:
     """How the files are cut and encoded.
 
     ``dictionary`` stores each id in as few bits as the ids in its row group need. ``delta`` packs
-    differences and has no dictionary to load before the first page.
+    differences and has no dictionary to load before the first page; Parquet also falls back on it
+    where a dictionary does not pay.
     """
 
     encoding: str = "dictionary"
