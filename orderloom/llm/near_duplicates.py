@@ -47,8 +47,11 @@ from orderloom.operators.sizes import MEGABYTE
 # more than it has, so that the number of documents in a block is bounded too.
 BLOCK_SHINGLES = 500_000
 DOCUMENT_OVERHEAD = 100
-# Up to so many ids are broadcast to pick documents, which saves shuffling the texts.
-BROADCAST_IDS = 4_000_000
+# A table of a few numbers per row is broadcast up to so many rows, which saves shuffling the texts
+# and signatures that it is joined to.
+BROADCAST_ROWS = 2_000_000
+
+_OWN_CLASS = "coalesce(class_id, doc_id) AS class_id"
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     linked = _linked_classes(docs, similarity)
     classed = docs.select("doc_id").join(linked, "doc_id", "left")
-    return classed.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id")
+    return classed.selectExpr("doc_id", _OWN_CLASS)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,10 +93,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.unionByName(chosen.select("row.*"))
 
 
+def _join_narrow(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table without texts or lists, whose count of rows therefore bounds its size."""
+    narrow, measured = materialize_measured(narrow, rows="count(*)")
+    if measured["rows"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(narrow), on, how)
+    return lookup(rows, narrow, on, "doc_id", how)
+
+
 def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids, measured = materialize_measured(ids.select("doc_id").distinct(), ids="count(*)")
-    ids = F.broadcast(ids) if measured["ids"] <= BROADCAST_IDS else ids
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+    # The columns of the documents are packed away, as they may have any names.
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    return _join_narrow(packed, ids.select("doc_id").distinct(), "doc_id", how).select("row.*")
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -105,8 +116,7 @@ def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = id_and_text(on_all_cores(docs)).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, similarity))
     bags = sketches.groupBy("digest").agg(*exprs("min(doc_id) AS target", "max(doc_id) AS last"))
-    copied = materialize(bags.where("target < last").drop("last"))
-    marked = lookup(sketches, copied, "digest", "doc_id", "left")
+    marked = _join_narrow(sketches, bags.where("target < last").drop("last"), "digest", "left")
     copies = marked.where("doc_id != target").selectExpr("doc_id AS source", "target")
 
     circles, measured = materialize_measured(
@@ -124,7 +134,7 @@ def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if measured["large"]:
         members = circles.where("blocks > 1 AND doc_id != hub").select("hub", "doc_id", "weight")
         tiles = _remaining_tiles(_undecided(members, _classes(links), texts, similarity))
-        links = links.union(_verified(tiles, _pick(texts, tiles, "left_semi"), similarity))
+        links = links.union(_verified(tiles, texts, similarity))
     return _classes(links.union(copies))
 
 
@@ -151,18 +161,18 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _circles(sketches: DataFrame) -> DataFrame:
     """Each ``hub`` with its members' ``doc_id`` and ``weight``, and the ``blocks`` that they fill."""
-    entries = materialize(sketches.select("doc_id", "weight", "buckets")).selectExpr(
-        "doc_id", "weight", "explode(buckets) AS bucket"
-    )
+    entries = sketches.selectExpr("doc_id", "weight", "explode(buckets) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    entries = materialize(lookup(entries, materialize(sizes.where("size > 1")), "bucket", "doc_id"))
-    mates = entries.groupBy("doc_id").agg(F.sum("size").alias("mates"))
-    hubs = entries.join(mates, "doc_id").groupBy("bucket").agg(
-        F.expr("min(struct(-mates, doc_id)).doc_id AS hub")
+    entries = materialize(_join_narrow(entries, sizes.where("size > 1"), "bucket"))
+    hubs = (
+        entries.distinct()
+        .selectExpr("bucket", "doc_id", "sum(size) OVER (PARTITION BY doc_id) AS mates")
+        .groupBy("bucket")
+        .agg(F.expr("min(struct(-mates, doc_id)).doc_id AS hub"))
     )
-    members = lookup(entries, hubs, "bucket", "doc_id").groupBy("hub", "doc_id")
+    members = _join_narrow(entries, hubs, "bucket").groupBy("hub", "doc_id")
     members = materialize(members.agg(F.min("weight").alias("weight")))
-    return lookup(members, members.groupBy("hub").agg(_blocks("true", "blocks")), "hub", "doc_id")
+    return _join_narrow(members, members.groupBy("hub").agg(_blocks("true", "blocks")), "hub")
 
 
 def _blocks(condition: str, name: str) -> Column:
@@ -189,7 +199,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         yield links
 
     # The hub goes first, as it is the likeliest to connect the others.
-    gathered = tiles.join(texts, "doc_id").repartition("hub", "tile")
+    gathered = _join_narrow(texts, tiles, "doc_id").repartition("hub", "tile")
     ordered = gathered.sortWithinPartitions("hub", "tile", F.expr("doc_id != hub"))
     return map_partitions(ordered, verify, "source bigint, target bigint")
 
@@ -198,8 +208,8 @@ def _undecided(
     members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The members, with their ``class_id`` so far, that could still be linked to another class."""
-    classed = _pick(texts, members, "left_semi").join(classes, "doc_id", "left")
-    classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    ids = members.select("doc_id").distinct().join(classes, "doc_id", "left")
+    classed = _join_narrow(texts, ids.selectExpr("doc_id", _OWN_CLASS), "doc_id")
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         bags = shingle_bags(batch["text"], similarity.shingle_words)
@@ -214,7 +224,7 @@ def _undecided(
     schema = "doc_id bigint, class_id bigint, shingle bigint, times bigint"
     shingles = materialize(map_slices(classed, list_shingles, schema))
     spread = shingles.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS crosses"))
-    crossing = lookup(shingles, materialize(spread.where("crosses")), "shingle", "doc_id")
+    crossing = _join_narrow(shingles, spread.where("crosses"), "shingle", "left_semi")
     shared = crossing.groupBy("doc_id", "class_id").agg(F.sum("times").alias("shared"))
 
     def can_match(partner_weight: str) -> str:
@@ -238,4 +248,4 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     )
     met = blocks.selectExpr("*", "explode(sequence(0, open + if(is_open, settled, 0) - 1)) AS other")
     tile = "least(block, other) * (open + settled) + greatest(block, other) AS tile"
-    return materialize(met.selectExpr("hub", "doc_id", "class_id", "block <= other AS is_probe", tile))
+    return met.selectExpr("hub", "doc_id", "class_id", "block <= other AS is_probe", tile)

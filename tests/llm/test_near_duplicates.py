@@ -84,7 +84,7 @@ def test_the_threshold_is_exact_and_counts_repeats(spark):
 @pytest.mark.parametrize("block_shingles", [500_000, 3_000])
 def test_large_groups_equal_all_pairs(spark, as_if_large, monkeypatch, block_shingles):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
-    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", 10)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", 10)
     random, chain = Random(3), [prose(100, 1)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1, random))
