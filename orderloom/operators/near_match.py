@@ -3,8 +3,9 @@
 Texts meet only if they share a signature, and both kinds of signature are certain to be shared
 by any two texts within two edits:
 
-* The alphabet is divided into classes. Two edits touch at most four characters, so deleting some
-  four classes from both texts makes them equal. This takes few signatures at any text length.
+* All characters are divided into seven classes. Two edits touch at most four characters, so
+  deleting some four classes from both texts makes them equal. This takes few signatures at any
+  text length.
 * Where too many texts share one of those, they are told apart by all the ways of deleting up to
   two single characters. There are more of these, but texts that share one are always close, so
   the work follows the size of the result.
@@ -19,66 +20,97 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs
 from orderloom.operators.joins import lookup
-from orderloom.operators.reuse import materialize, materialize_measured, with_computed
+from orderloom.operators.reuse import materialize, materialize_measured, stack, with_computed
 from orderloom.operators.sizes import fan_out
 
 MAX_DISTANCE = 2
 
-# Lower-case letters and digits in classes of similar frequency. None stands for all the rest.
-CHARACTER_CLASSES = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67", None)
+# Lower-case letters and digits in classes of similar frequency. A hash deals out all the rest.
+CHARACTER_CLASSES = ("ejq0", "abvz1", "fgox2", "ikpu3", "cmny45", "dhrw67", "lst89")
 
 # A text is compared with its whole block while that is cheaper than its own deletions.
 SMALL_BLOCK_TEXTS = 32
 DELETIONS_PER_COMPARISON = 3
+# The texts of a larger block are paired in several tasks, about so many against all in each.
+TEXTS_PER_TILE = 200
 
 
-def near_pairs(texts: DataFrame, column: str) -> DataFrame:
+def near_pairs(texts: DataFrame, column: str, others: DataFrame | None = None) -> DataFrame:
     """Each pair of different values of a column that at most two edits turn into each other.
 
-    Returns ``left_text``, ``right_text`` and their Levenshtein ``distance``, once per pair.
+    Returns ``left_text``, ``right_text`` and their Levenshtein ``distance``, once per pair. Given
+    ``others``, the left text is one of ``texts`` and the right text one of those.
     """
-    distinct = texts.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS text").distinct()
+    pairs = candidate_pairs(texts, column, others)
+    compared = with_computed(pairs, distance=f"levenshtein(left_text, right_text, {MAX_DISTANCE})")
+    return compared.where("distance >= 0")
+
+
+def candidate_pairs(texts: DataFrame, column: str, others: DataFrame | None = None) -> DataFrame:
+    """The pairs that ``near_pairs`` compares: those that share a signature."""
+    sides = [texts.selectExpr(f"{column} AS text", "true AS left", f"{others is None} AS right")]
+    if others is not None:
+        sides.append(others.selectExpr(f"{column} AS text", "false AS left", "true AS right"))
+    distinct = stack(sides).where("text IS NOT NULL").groupBy("text")
     known = materialize(
-        distinct.selectExpr("text", "monotonically_increasing_id() AS id", "length(text) AS length")
-    )
-    signed = materialize(_without_classes(fan_out(known, "id")))
-    sizes = signed.groupBy("signature").agg(*exprs("count(*) AS n", "min(length) AS shortest"))
-    blocks, measured = materialize_measured(
-        sizes.where("n > 1"), crowded=f"count_if({_is_crowded('shortest')})"
+        distinct.agg(*exprs("any(left) AS is_left", "any(right) AS is_right")).selectExpr(
+            "*", "monotonically_increasing_id() AS id", "length(text) AS length"
+        )
     )
+    ordered = "l.id < r.id" if others is None else "l.id != r.id"
 
     # The two ways overlap by the greatest difference in length, so no pair falls between them.
-    members = lookup(signed, blocks, "signature", "id")
-    pairs = _sharing_a_signature(members.where(f"NOT {_is_crowded(f'length + {MAX_DISTANCE}')}"))
-    if measured["crowded"]:
-        crowded = known.join(members.where(_is_crowded("length")), "id", "left_semi")
-        pairs = pairs.union(_sharing_a_signature(_without_characters(fan_out(crowded, "id"))))
+    members, any_crowded = _in_blocks(_without_classes(fan_out(known, "id")))
+    paired = members.where(f"NOT {_is_crowded(f'length + {MAX_DISTANCE}')}")
+    if any_crowded:
+        crowded = known.join(members.where(_is_crowded("length")).select("id"), "id", "left_semi")
+        paired = paired.unionByName(_in_blocks(_without_characters(fan_out(crowded, "id")))[0])
 
-    pairs = pairs.distinct()
+    pairs = _sharing_a_signature(paired, ordered).distinct()
     for side in ("left", "right"):
         named = known.selectExpr(f"id AS {side}_id", f"text AS {side}_text")
         pairs = pairs.join(named, f"{side}_id")
-    compared = with_computed(pairs, distance=f"levenshtein(left_text, right_text, {MAX_DISTANCE})")
-    return compared.where("distance >= 0").select("left_text", "right_text", "distance")
+    return pairs.select("left_text", "right_text")
 
 
-def _is_crowded(length: str) -> str:
-    return f"n > greatest({SMALL_BLOCK_TEXTS}, pow({length}, 2) / {2 * DELETIONS_PER_COMPARISON})"
+def _in_blocks(signed: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows whose signature both sides have, with ``n``, its number of left texts.
 
+    Also tells whether any such block is crowded.
+    """
+    signed = materialize(signed.select("id", "length", "is_left", "is_right", "signature"))
+    sizes = signed.groupBy("signature").agg(
+        *exprs(
+            "count_if(is_left) AS n",
+            "min(length) AS shortest",
+            "any(is_left) AND any(is_right) AND min(id) < max(id) AS pairs",
+        )
+    )
+    blocks, measured = materialize_measured(
+        sizes.where("pairs"), crowded=f"count_if({_is_crowded('shortest')})"
+    )
+    return lookup(signed, blocks, "signature", "id"), measured["crowded"] > 0
 
-def _characters_of(classes: tuple[str | None, ...]) -> str:
-    if None in classes:
-        return f"[^{''.join(kept for kept in CHARACTER_CLASSES if kept not in classes)}]"
-    return f"[{''.join(classes)}]"
+
+def _is_crowded(length: str) -> str:
+    return f"n > greatest({SMALL_BLOCK_TEXTS}, pow({length}, 2) / {2 * DELETIONS_PER_COMPARISON})"
 
 
 def _without_classes(texts: DataFrame) -> DataFrame:
-    remains = (
-        f"regexp_replace(text, '{_characters_of(classes)}+', '')"
-        for classes in combinations(CHARACTER_CLASSES, 2 * MAX_DISTANCE)
-    )
+    """Both ways of deleting give the same text; the pattern is quicker, but knows only a to z."""
+    listed = (f"WHEN contains('{own}', c) THEN {n}" for n, own in enumerate(CHARACTER_CLASSES))
+    class_of = f"CASE {' '.join(listed)} ELSE pmod(hash(c), {len(CHARACTER_CLASSES)}) END"
+    classed = f"transform(split(text, ''), c -> struct(c AS value, {class_of} AS class))"
+    texts = with_computed(texts, letters=f"if(text RLIKE '[^a-z0-9]', {classed}, NULL)")
+
+    def without(classes: tuple[int, ...]) -> str:
+        deleted = "".join(CHARACTER_CLASSES[n] for n in classes)
+        return f"""if(letters IS NULL, regexp_replace(text, '[{deleted}]+', ''),
+                      array_join(filter(letters, c -> c.class NOT IN {classes}).value, ''))"""
+
+    remains = map(without, combinations(range(len(CHARACTER_CLASSES)), 2 * MAX_DISTANCE))
     signatures = f"transform(array({', '.join(remains)}), (rest, choice) -> xxhash64(choice, rest))"
-    return texts.selectExpr("id", "length", f"explode({signatures}) AS signature")
+    return texts.selectExpr("*", f"explode({signatures}) AS signature")
 
 
 def _without_characters(texts: DataFrame) -> DataFrame:
@@ -86,20 +118,23 @@ def _without_characters(texts: DataFrame) -> DataFrame:
 
     def delete_one(rows: DataFrame, first_place: str) -> DataFrame:
         """Within a run of equal characters, deleting the first stands for deleting any."""
-        places = f"sequence({first_place}, length(text) + 1)"
         return (
-            rows.selectExpr("id", "length", "text", f"explode({places}) AS place")
+            rows.selectExpr("*", f"explode(sequence({first_place}, length(text) + 1)) AS place")
             .where("place = 1 OR substr(text, place, 1) != substr(text, place - 1, 1)")
-            .selectExpr("id", "length", "overlay(text, '', place, 1) AS text", "place AS deleted")
+            .withColumns({"text": F.expr("overlay(text, '', place, 1)"), "deleted": F.col("place")})
+            .drop("place")
         )
 
     shortened = delete_one(delete_one(texts, "1"), "deleted")
-    return shortened.selectExpr("id", "length", "xxhash64(text) AS signature")
+    return shortened.selectExpr("*", "xxhash64(text) AS signature")
 
 
-def _sharing_a_signature(signed: DataFrame) -> DataFrame:
-    could_match = f"""l.signature = r.signature AND l.id < r.id
+def _sharing_a_signature(members: DataFrame, ordered: str) -> DataFrame:
+    tiles = f"ceil(n / {TEXTS_PER_TILE})"
+    left = members.where("is_left").selectExpr("*", f"pmod(xxhash64(id), {tiles}) AS tile")
+    right = members.where("is_right").selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    could_match = f"""l.signature = r.signature AND l.tile = r.tile AND {ordered}
                       AND abs(l.length - r.length) <= {MAX_DISTANCE}"""
-    # Spark sizes exploded rows like the texts they come from, and would broadcast them.
-    pairs = signed.alias("l").hint("merge").join(signed.alias("r"), F.expr(could_match))
+    # Spark sizes exploded rows like those they come from, and would broadcast them.
+    pairs = left.alias("l").hint("merge").join(right.alias("r"), F.expr(could_match))
     return pairs.selectExpr("l.id AS left_id", "r.id AS right_id")
