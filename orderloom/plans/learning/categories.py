@@ -5,38 +5,36 @@ are clustered by the words of all their items, into more clusters than needed, a
 much the same words are joined. A word that is mainly used in one cluster becomes a keyword of
 that category; delivery notes and other words that everyone uses do not. Finally each item goes
 to the category that its own keywords point to, whoever sold it.
+
+Clustering works on hashed words, and the keywords are a table, so any number of words take part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.functions.sql import exprs
+from orderloom.functions.sql import exprs, struct
 from orderloom.model import MONEY_SUM
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize, materialize_measured
+from orderloom.sources.folders import ScratchFolder
 from orderloom.sources.tables import Tables
 
 UNCATEGORIZED = "uncategorized"
 
-# These two bound the size of the model.
+# These two fix the size of the cluster centres, which is all that leaves the executors.
 CLUSTERS = 40
-VOCABULARY_WORDS = 20_000
+HASHED_FEATURES = 1 << 14
 
-PROFILE_WORDS = 200
 SAME_CATEGORY_COSINE = 0.3
 KEYWORD_SHARE = 0.6
 WORDS_IN_NAME = 3
 
-KEYWORDS = pa.schema({"word": pa.string(), "category": pa.string(), "strength": pa.int64()})
-
 
 def worded_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items and their spend per supplier and set of words; quantities and case are dropped."""
@@ -46,76 +44,102 @@ def worded_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
     return alike.agg(*exprs("count(*) AS item_rows", "sum(item_amount) AS spend"))
 
 
-def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> pa.Table:
-    """The model: at most ``VOCABULARY_WORDS`` words, each with its category and its strength."""
+def word_weights(spend: DataFrame) -> DataFrame:
+    """The ``weight`` of each word for each supplier; a supplier's squared weights add up to 1."""
     # Every item has one vote, so a long note does not outweigh the short names of the goods.
     uses, measured = materialize_measured(
-        spend.selectExpr("*", "explode(words) AS word")
+        spend.selectExpr("supplier_id", "item_rows / size(words) AS votes", "explode(words) AS word")
         .groupBy("supplier_id", "word")
-        .agg(F.expr("sum(ceil(100 * item_rows / size(words))) AS votes")),
+        .agg(F.expr("sum(votes) AS votes")),
         suppliers="approx_count_distinct(supplier_id)",
     )
-    widespread = uses.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = widespread.limit(VOCABULARY_WORDS).toArrow()
-    if not vocabulary.num_rows:
-        return KEYWORDS.empty_table()
-
     # A word that nearly all suppliers use tells none of them apart, however often it occurs.
-    rarity = f"greatest(1, ceil(20 * ln({measured['suppliers']} / count)))"
-    known = uses.join(F.broadcast(spend.sparkSession.createDataFrame(vocabulary)), "word")
-    known = known.withColumn("votes", F.expr(f"votes * {rarity}"))
-    copies = f"int(ceil({PROFILE_WORDS} * votes / sum(votes) OVER (PARTITION BY supplier_id)))"
-    profiles = (
-        known.selectExpr("supplier_id", f"array_repeat(word, {copies}) AS words")
+    rarity = f"greatest(0.05d, ln({measured['suppliers']} / count))"
+    weighted = materialize(
+        lookup(uses, uses.groupBy("word").count(), "word", "supplier_id").selectExpr(
+            "supplier_id", "word", f"votes * {rarity} AS weight"
+        )
+    )
+    lengths = weighted.groupBy("supplier_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    return lookup(weighted, lengths, "supplier_id", "word").selectExpr(
+        "supplier_id", "word", "weight / length AS weight"
+    )
+
+
+def _profiles(weights: DataFrame) -> DataFrame:
+    """Each supplier's hashed weights as a sparse vector, built in the layout that Spark stores."""
+    vector = struct(type="0Y", size=str(HASHED_FEATURES), indices="own.feature", values="own.weight")
+    path = f"{ScratchFolder(weights.sparkSession).path}/profiles"
+    (
+        weights.groupBy(*exprs("supplier_id", f"pmod(hash(word), {HASHED_FEATURES}) AS feature"))
+        .agg(F.expr("sum(weight) AS weight"))
         .groupBy("supplier_id")
-        .agg(F.expr("flatten(collect_list(words)) AS words"))
+        .agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS own"))
+        .selectExpr("supplier_id", f"{vector} AS features")
         .sortWithinPartitions("supplier_id")
+        .write.parquet(path)
     )
-    words = vocabulary["word"].to_pylist()
-    counter = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
-    points = materialize(counter.transform(profiles).select("features"))
-    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=5, seed=1).fit(points)
-    sizes = np.array(model.summary.clusterSizes)
-    return _keywords(words, _joined_clusters(np.array(model.clusterCenters()), sizes))
+    schema = StructType().add("supplier_id", "long").add("features", VectorUDT())
+    return weights.sparkSession.read.schema(schema).parquet(path)
 
 
-def _joined_clusters(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Word weights per category. From the largest down, a cluster joins a similar one if it can."""
+def _joined_clusters(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
+    """Each cluster's category. From the largest down, a cluster joins a similar one if it can."""
     categories: list[np.ndarray] = []
-    for size, centre in sorted(zip(sizes, centres), key=lambda cluster: -cluster[0]):
+    chosen = [0] * len(centres)
+    for cluster in sorted(range(len(centres)), key=lambda cluster: -sizes[cluster]):
+        centre, size = centres[cluster], sizes[cluster]
         cosines = [centre @ weights / np.linalg.norm(weights) for weights in categories]
         if cosines and max(cosines) >= SAME_CATEGORY_COSINE:
-            categories[int(np.argmax(cosines))] += size * centre
+            chosen[cluster] = int(np.argmax(cosines))
+            categories[chosen[cluster]] += size * centre
         elif size:
+            chosen[cluster] = len(categories)
             categories.append(size * centre)
-    return np.array(categories)
-
-
-def _keywords(words: Sequence[str], categories: np.ndarray) -> pa.Table:
-    """The words that one category has most of. It is named after the heaviest of them."""
-    shares = categories / np.maximum(categories.sum(axis=0), np.finfo(float).tiny)
-    rows = []
-    for weights, share in zip(categories, shares):
-        own = [n for n in np.argsort(-weights, kind="stable") if share[n] >= KEYWORD_SHARE]
-        name = "/".join(words[n] for n in own[:WORDS_IN_NAME])
-        rows += [{"word": words[n], "category": name, "strength": int(100 * share[n])} for n in own]
-    return pa.Table.from_pylist(rows, KEYWORDS)
+    return chosen
+
+
+def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+    """The model: each ``word`` that one ``category`` has most of, with that share as ``strength``."""
+    weights, measured = materialize_measured(word_weights(spend), rows="count(*)")
+    if not measured["rows"]:
+        return weights.selectExpr("word", "word AS category", "0L AS strength")
+    profiles = _profiles(weights)
+    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=5, seed=1).fit(profiles)
+    joined = _joined_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes)
+    kinds = model.transform(profiles).select("supplier_id", F.lit(joined)[F.col("prediction")].alias("kind"))
+
+    keywords = materialize(
+        lookup(weights, kinds, "supplier_id", "word")
+        .groupBy("word", "kind")
+        .agg(F.expr("sum(weight) AS weight"))
+        .selectExpr("*", "weight / sum(weight) OVER (PARTITION BY word) AS share")
+        .where(f"share >= {KEYWORD_SHARE}")
+    )
+    # A category is named after its heaviest keywords, of which each task passes on only a few.
+    names = (
+        keywords.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY weight DESC, word) AS n")
+        .where(f"n <= {WORDS_IN_NAME}")
+        .groupBy("kind")
+        .agg(F.expr("listagg(word, '/') WITHIN GROUP (ORDER BY n) AS category"))
+    )
+    named = lookup(keywords, materialize(names), "kind", "word")
+    return named.selectExpr("word", "category", "bigint(100 * share) AS strength")
 
 
-def with_category(spend: DataFrame, keywords: pa.Table) -> DataFrame:
+def with_category(spend: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add the category with the greatest summed strength among each row's ``words``."""
-    model = F.broadcast(spend.sparkSession.createDataFrame(keywords))
+    described = spend.selectExpr("*", "unhex(md5(array_join(words, ' '))) AS description")
+    mentions = described.dropDuplicates(["description"]).selectExpr("description", "explode(words) AS word")
     chosen = (
-        spend.select("words")
-        .distinct()
-        .selectExpr("words", "explode(words) AS word")
-        .join(model, "word")
-        .groupBy("words", "category")
+        lookup(materialize(mentions), keywords, "word", "description")
+        .groupBy("description", "category")
         .agg(F.expr("sum(strength) AS strength"))
-        .groupBy("words")
+        .groupBy("description")
         .agg(F.expr("min_by(category, struct(-strength, category)) AS category"))
     )
-    return lookup(spend, chosen, "words", "supplier_id", "left").fillna(UNCATEGORIZED, "category")
+    categorized = lookup(described, chosen, "description", "supplier_id", "left")
+    return categorized.drop("description").fillna(UNCATEGORIZED, "category")
 
 
 def spend_by_category(items: DataFrame, orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

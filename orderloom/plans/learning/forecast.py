@@ -2,42 +2,55 @@
 
 Most regions are too small to show a season, so the forecast runs top-down. All regions together
 repeat the same month of the year before, scaled by their median growth over a year. Each region
-gets its average monthly share of that, with recent months counting most. One freak month
-therefore moves neither the growth nor the shares much.
+gets its average monthly share of that. Both look at the whole history, with recent months counting
+most, and one freak month moves neither of them much.
+
+Months are counted from the first forecast month, so the history is -1, -2 and so on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from statistics import median
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import months_since
 from orderloom.functions.sql import exprs, rows_of, struct
-from orderloom.operators.reuse import materialize_measured
+from orderloom.operators.reuse import materialize
 from orderloom.plans.relations import REGION
 from orderloom.plans.reports.supplier_summary import monthly_totals
 from orderloom.sources.tables import Tables
 
 FIRST_MONTH = date(2024, 10, 1)
 HORIZON = 3
-
-# Months are counted from the first forecast month, so the history is -1, -2 and so on.
-HISTORY = range(-24, 0)
 MONTHLY_DECAY = 0.95
 
 
 def total_forecast(totals: Mapping[int, int], month: int) -> float:
-    """All regions' orders in a coming month. With under a year of history, the recent level."""
-    ratios = [totals[past] / totals[past - 12] for past in range(-12, 0) if totals[past - 12]]
-    if ratios:
-        growth = median(ratios)
-        return totals[month % 12 - 12] * growth ** (month // 12 + 1)
-    start = min((past for past in HISTORY if totals[past]), default=-1)
-    recent = range(max(start, -3), 0)
-    return sum(totals[past] for past in recent) / len(recent)
+    """All regions' orders in a coming month, from those of the past months.
+
+    Where the year before gives nothing to go by, it is the weighted level since the first order.
+    """
+    busy = [past for past in totals if totals[past]]
+    if not busy:
+        return 0.0
+    history = range(min(busy), 0)
+    if compared := [past for past in history if totals.get(past - 12)]:
+        ratios = [totals.get(past, 0) / totals[past - 12] for past in compared]
+        growth = np.quantile(ratios, 0.5, weights=_decayed(compared), method="inverted_cdf")
+        if growth:
+            return float(totals.get(month % 12 - 12, 0) * growth ** (month // 12 + 1))
+    return float(_decayed(history) @ [totals.get(past, 0) for past in history])
+
+
+def _decayed(months: Sequence[int]) -> np.ndarray:
+    """Weights for past months that add up to 1."""
+    weights = MONTHLY_DECAY ** (max(months, default=0) - np.array(months, float))
+    return weights / weights.sum()
 
 
 def region_forecast(
@@ -45,30 +58,29 @@ def region_forecast(
 ) -> DataFrame:
     """One row per coming month and region with earlier orders; later orders play no part."""
     origin = f"DATE '{first_month.replace(day=1)}'"
-    counts, measured = materialize_measured(
+    counts = materialize(
         monthly_totals(orders)
         .join(suppliers, "supplier_id")
         .groupBy(*exprs(REGION, f"{months_since('order_month', origin)} AS month"))
-        .agg(*exprs("sum(total_orders) AS orders")),
-        totals=f"array({', '.join(f'sum(if(month = {past}, orders, 0))' for past in HISTORY)})",
+        .agg(*exprs("sum(total_orders) AS orders"))
     )
-    totals = {past: total or 0 for past, total in zip(HISTORY, measured["totals"])}
+    # The calendar bounds the number of months, and so what is fetched and broadcast here.
+    totals = dict(sorted(counts.where("month < 0").groupBy("month").sum("orders").collect()))
+    per_order = _decayed(list(totals)) / list(totals.values())
+    weights = pa.table({"month": pa.array(list(totals), pa.int32()), "weight": per_order})
+    weighted = counts.join(F.broadcast(orders.sparkSession.createDataFrame(weights)), "month", "left")
 
-    # Whole-number weights keep the sums exact, whatever order the rows are added in.
-    unit = 1_000 * max(totals.values())
-    weights = [round(unit * MONTHLY_DECAY**-past / (totals[past] or 1)) for past in HISTORY]
-    weight = f"get(array({', '.join(map(str, weights))}), month - {HISTORY.start})"
-    all_weighted = sum(w * totals[past] for w, past in zip(weights, HISTORY)) or 1
+    # Decimals keep the sum exact, whatever order the rows are added in.
+    share = "double(sum(CAST(weight * orders AS decimal(28,27))))"
     months = (
         struct(
             order_month=f"add_months({origin}, {month})",
-            forecast_orders=f"""coalesce(sum({weight} * orders), 0)
-                                * {total_forecast(totals, month) / all_weighted}d""",
+            forecast_orders=f"{share} * {total_forecast(totals, month)}d",
             actual_orders=f"sum(if(month = {month}, orders, 0))",
         )
         for month in range(horizon)
     )
-    forecast = counts.groupBy("region").agg(*exprs("min(month) AS since", rows_of(months)))
+    forecast = weighted.groupBy("region").agg(*exprs("min(month) AS since", rows_of(months)))
     return forecast.where("since < 0").drop("since")
 
 

@@ -72,7 +72,11 @@ def stored_records(suppliers: DataFrame) -> DataFrame:
 
 
 def unknown_records(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each extract name that is not stored, with its most frequent usable value of each field."""
+    """Each extract name that is not stored, once for every set of details that it comes with.
+
+    ``extract_rows`` counts the rows with that set. As rows often fill in only some fields, each
+    name also has a record of the commonest usable value of each, which counts no rows.
+    """
     spellings = (
         extract.where("supplier_name IS NOT NULL")
         .groupBy("supplier_name", "supp_address", "supp_contact_number", "supp_email")
@@ -86,45 +90,42 @@ def unknown_records(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
         "phone": phone_key("supp_contact_number"),
         "email": email_key("supp_email"),
     }
-    each_value = f"posexplode(array({', '.join(values.values())})) AS (field, value)"
-    usual = (
-        f"min_by(value, struct(value IS NULL, -n, value)) FILTER (WHERE field = {n}) AS {field}"
-        for n, field in enumerate(values)
+    comparable = exprs("supplier_name", *(f"{value} AS {field}" for field, value in values.items()))
+    seen = materialize(unknown.groupBy(*comparable).agg(F.expr("sum(count) AS extract_rows")))
+
+    commonest = (
+        f"min_by(value, struct(-n, value)) FILTER (WHERE field = '{field}') AS {field}"
+        for field in values
     )
-    return (
-        unknown.selectExpr("supplier_name", "count", each_value)
+    usual = (
+        seen.unpivot(["supplier_name", "extract_rows"], list(values), "field", "value")
+        .where("value IS NOT NULL")
         .groupBy("supplier_name", "field", "value")
-        .agg(F.expr("sum(count) AS n"))
+        .agg(F.expr("sum(extract_rows) AS n"))
         .groupBy("supplier_name")
-        .agg(
-            *exprs(
-                "sum(n) FILTER (WHERE field = 0) AS extract_rows",
-                f"{name_key('supplier_name')} AS name",
-                *usual,
-            )
-        )
+        .agg(*exprs(*commonest))
     )
+    return stack([seen, usual]).selectExpr("*", f"{name_key('supplier_name')} AS name")
 
 
 def candidates(unknown: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per unknown name and subset of fields, the oldest stored supplier that agrees on all of them.
+    """Per unknown record and subset of fields, the oldest stored supplier that agrees on them all.
 
     Names agree if they are at most two edits apart; ``name_distance`` says how many.
     """
-    close = near_pairs(unknown.select("name").union(stored.select("name")), "name")
-    respelt = close.selectExpr(
-        "stack(2, left_text, right_text, right_text, left_text) AS (name, spelling)", "distance"
-    )
+    respelt = near_pairs(unknown, "name", stored).toDF("name", "spelling", "distance")
+    renamed = lookup(unknown, materialize(respelt), "name", "supplier_name, address, phone, email")
     spellings = stack(
         [
             unknown.selectExpr("*", "0 AS distance"),
-            unknown.join(respelt, "name").drop("name").withColumnRenamed("spelling", "name"),
+            renamed.drop("name").withColumnRenamed("spelling", "name"),
         ]
     )
     probes = (
         spellings.selectExpr("*", _SUBSETS)
         .selectExpr("supplier_name", "distance", "subset", _SUBSET_KEY)
         .where("key IS NOT NULL AND (distance = 0 OR getbit(subset, 0) = 1)")
+        .distinct()
     )
     index = (
         stored.selectExpr("*", _SUBSETS)
@@ -178,7 +179,7 @@ def likely_matches(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     option = f"struct(supplier_id, name_distance, levels, {model.log_odds} AS log_odds)"
     best = by_name.agg(
         *exprs(
-            "max(extract_rows) AS extract_rows",
+            "sum(extract_rows) AS extract_rows",
             f"min_by({option}, struct(-{model.log_odds}, name_distance, supplier_id)) AS best",
         )
     ).selectExpr("supplier_name", "extract_rows", "best.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from orderloom.plans.learning.categories import UNCATEGORIZED, categorize_spend
-from orderloom.plans.learning.forecast import HISTORY, forecast_region_orders, total_forecast
+from orderloom.plans.learning.forecast import forecast_region_orders, total_forecast
 from orderloom.plans.learning.lag import predict_invoice_lag
 from orderloom.plans.learning.linkage import link_suppliers_learned
 from orderloom.plans.learning.pending import predict_pending_invoices
@@ -117,11 +118,24 @@ def test_forecast_ignores_the_months_it_predicts(spark, awkward, awkward_dir, tm
 
 
 def test_total_forecast_follows_season_and_growth():
-    doubling = {past: (past % 12 + 1) * (2 if past >= -12 else 1) for past in HISTORY}
+    doubling = {past: (past % 12 + 1) * (2 if past >= -12 else 1) for past in range(-24, 0)}
     assert [total_forecast(doubling, month) for month in (0, 1, 12)] == [4, 8, 8]
     assert total_forecast(doubling | {-15: 10**6}, 0) == 4
-    short = dict.fromkeys(HISTORY, 0) | {-2: 10, -1: 20}
-    assert total_forecast(short, 0) == 15
+    assert total_forecast({-3: 0, -2: 10, -1: 20}, 0) == pytest.approx((9.5 + 20) / 1.95)
+
+
+def test_orders_of_any_age_change_the_forecast(spark, tmp_path):
+    suppliers = [{"supplier_id": 1, "town": "Old"}, {"supplier_id": 2, "town": "New"}]
+    old = [{"supplier_id": 1, "order_date": date(2022, 1 + n % 9, 1)} for n in range(900)]
+    new = [{"supplier_id": 2, "order_date": date(2024, 1 + n % 9, 1)} for n in range(900)]
+
+    def forecasts(name: str, orders: list[dict]) -> dict[str, float]:
+        rows = forecast_region_orders(spark, data_folder(tmp_path / name, suppliers=suppliers, orders=orders))
+        return dict(tuples(rows.select("region", "forecast_orders")))
+
+    both = forecasts("both", old + new)
+    assert 0 < both["Old"] < both["New"] < forecasts("new", new)["New"] == pytest.approx(100)
+    assert 0 < forecasts("old", old)["Old"] < 100
 
 
 def test_segments_are_compact(spark, large_sample_dir):
@@ -184,6 +198,21 @@ def test_categories_recover_the_kinds_of_goods(spark, tmp_path, carriage_rows):
     assert sorted(amount / rows for rows, amount in totals.values()) == [1, 10**4, 10**8]
 
 
+def test_categories_use_every_word_of_a_large_vocabulary(spark, tmp_path):
+    # Each supplier has 900 articles that only a made-up word of their own describes.
+    codes, items = map("".join, product(ascii_lowercase, repeat=4)), []
+    for supplier, kind in enumerate(["timber", "plumbing", "groceries"] * 10):
+        descriptions = [kind] * 300 + [next(codes) for _ in range(900)]
+        items += [{"order_id": supplier, "item_description": text} for text in descriptions]
+    orders = [{"order_id": n, "supplier_id": n} for n in range(30)]
+
+    spend = categorize_spend(spark, data_folder(tmp_path, items=items, orders=orders))
+    assert_same_rows(
+        spend.selectExpr("supplier_id", "split_part(category, '/', 1)", "item_rows"),
+        [(n, kind, 1_200) for n, kind in enumerate(["timber", "plumbing", "groceries"] * 10)],
+    )
+
+
 def test_categories_keep_all_spend(spark, as_if_large, awkward_dir):
     expected = duckdb_over(awkward_dir).sql(
         """SELECT supplier_id, count(*), sum(item_amount)
@@ -232,6 +261,19 @@ def test_linkage_finds_respelt_and_renamed_firms(spark, tmp_path):
     assert_same_rows(linked, truth.items())
 
 
+def test_linkage_finds_a_firm_by_details_on_a_minority_of_its_rows(spark, tmp_path):
+    # The numbers and addresses are made up.
+    stored = {"supplier_id": 7, "supplier_name": "Ash", "contact_number": "555-0101", "email": "a@ash.example"}
+    details = [("555-0101", "a@ash.example")] * 2 + [("555-0199", "info@rowan.example")] * 3
+    extract = [
+        {"src_seq": n, "supplier_name": "Rowan Group", "supp_contact_number": phone, "supp_email": email}
+        for n, (phone, email) in enumerate(details)
+    ]
+    match = link_suppliers_learned(spark, data_folder(tmp_path, suppliers=[stored], extract=extract)).first()
+    assert (match.supplier_id, match.extract_rows) == (7, 5)
+    assert match.phone_agrees and match.email_agrees and match.match_probability > 0.5
+
+
 def test_linkage_scores_every_unknown_name(spark, as_if_large, awkward, awkward_dir):
     stored = {row["supplier_name"] for row in awkward["suppliers"]}
     names = Counter(row["supplier_name"] for row in awkward["extract"])
