@@ -16,15 +16,25 @@ INTENDED = "012345678900115"
 
 # Digits with thousands commas in the right places need no second look.
 _WELL_WRITTEN = r"^(?:[0-9]++|[0-9]{1,3}(?:,[0-9]{3})++)(?:\.[0-9]++)?\z"
-_DECORATION = r"^ *[A-Za-z]{2,3}\.? |/-\z|[ \xA0()+]"
+# Currency codes and signs, spaces, brackets and plus signs. Letters that touch the number are a
+# code only if one of them looks like no digit.
+_CODE = rf"(?:[A-Za-z]{{2,3}}\.? |(?![{LOOKALIKES}]+(?![A-Za-z]))[A-Za-z]{{2,3}}\.?)"
+_DECORATION = rf"(?<=^[ (+-]{{0,3}}){_CODE}| [A-Za-z]{{2,3}}\z|/-\z|[ \xA0()+\p{{Sc}}]"
+_REAL_DIGIT = r"[0-9０-９]"
 _DECIMAL_COMMA = r"^[^,]*\.[^,]*,[0-9]+\z|^[^,]*,[0-9]{1,2}\z"
-_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9])?\z"
+_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?0*[0-9]{1,2})?\z"
 
 
 def _with_suggestion(texts: DataFrame) -> DataFrame:
-    """Read past currency marks, signs, letters for digits, decimal commas and exponents."""
+    """Read past currency marks, signs, letters for digits, decimal commas and exponents.
+
+    A text without any real digit is a word, and is left out.
+    """
     undecorated = f"regexp_replace(raw_value, r'{_DECORATION}', '')"
-    digits = with_computed(texts, digits=f"translate({undecorated}, '{LOOKALIKES}', '{INTENDED}')")
+    digits = with_computed(
+        texts.where(f"raw_value RLIKE '{_REAL_DIGIT}'"),
+        digits=f"translate({undecorated}, '{LOOKALIKES}', '{INTENDED}')",
+    )
     pointed = with_computed(
         digits,
         number=f"""if(startswith(ltrim(raw_value), '('), '-', '')

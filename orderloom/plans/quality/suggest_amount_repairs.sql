@@ -9,13 +9,15 @@ WITH texts AS (
 ),
 reread AS (
     SELECT *,
-           translate(regexp_replace(text, '^ *[A-Za-z]{2,3}\.? |/-$|[ \x{A0}()+]', '', 'g'),
+           if(regexp_matches(text, '^[ (+-]*[OoIlS]+([^A-Za-z .]|\.[^ ])'), text,
+              regexp_replace(text, '^([ (+-]{0,3})[A-Za-z]{2,3}\.?', '\1')) AS uncoded,
+           translate(regexp_replace(uncoded, ' [A-Za-z]{2,3}$|/-$|[ \x{A0}()+\p{Sc}]', '', 'g'),
                      '０１２３４５６７８９OoIlS', '012345678900115') AS digits,
            if(ltrim(text, ' ') LIKE '(%', '-', '')
            || if(regexp_full_match(digits, '[^,]*(\.[^,]*,\d+|,\d\d?)'),
                  replace(replace(digits, '.', ''), ',', '.'), replace(digits, ',', '')) AS number
     FROM texts
-    WHERE NOT is_sound
+    WHERE NOT is_sound AND regexp_matches(text, '[0-9０-９]')
 )
 SELECT src_seq, field, text AS raw_value, amount AS loaded_amount,
        try_cast(number AS DECIMAL(24, 6)) AS suggested_amount,
@@ -25,5 +27,5 @@ SELECT src_seq, field, text AS raw_value, amount AS loaded_amount,
              AND t.amount = abs(try_cast(number AS DECIMAL(24, 6)))
        ) AS confirmed
 FROM reread
-WHERE regexp_full_match(number, '-?\d+(\.\d+)?([eE]-?\d)?')
+WHERE regexp_full_match(number, '-?\d+(\.\d+)?([eE]-?0*\d\d?)?')
   AND suggested_amount IS NOT NULL AND suggested_amount IS DISTINCT FROM amount
