@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-IS_PENDING = "invoice_status = 'Pending'"
+PENDING = "Pending"
+IS_PENDING = f"invoice_status = '{PENDING}'"
 IS_PAID = "invoice_status = 'Paid'"
 IS_UNVERIFIED = "invoice_status IS NULL"
 

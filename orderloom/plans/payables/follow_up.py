@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED, action_status
+from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED, PENDING, action_status
 from orderloom.functions.sql import exprs
-from orderloom.model import MONEY_SUM
+from orderloom.model import INVOICES, MONEY_SUM
 from orderloom.plans.relations import REGION, with_order
 from orderloom.sources.tables import Tables
 
@@ -77,10 +77,12 @@ def aging(
 def follow_up_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the suppliers with pending or unverified invoices, with the amounts at stake."""
     tables = Tables(spark, data_dir)
-    return worklist(tables.invoices, tables.orders, tables.suppliers)
+    waiting = tables.read(INVOICES, invoice_status=[PENDING, None])
+    return worklist(waiting, tables.orders, tables.suppliers)
 
 
 def pending_invoice_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Total the pending invoices by region, hold reason and their age on the day ``as_of``."""
     tables = Tables(spark, data_dir)
-    return aging(tables.invoices, tables.orders, tables.suppliers, as_of)
+    pending = tables.read(INVOICES, invoice_status=[PENDING])
+    return aging(pending, tables.orders, tables.suppliers, as_of)

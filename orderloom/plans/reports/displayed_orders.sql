@@ -1,6 +1,2 @@
 -- The orders that have a supplier, with their values as reports show them.
-SELECT *,
-       try_cast(regexp_replace(order_ref, '[^0-9]', '', 'g') AS BIGINT) AS order_reference,
-       if(abs(round(order_total_amount, 2)) >= 1e9, repeat('#', 15),
-          lpad(format('{:,.2f}', round(order_total_amount, 2)), 15, ' ')) AS total_text
-FROM stored_orders JOIN stored_suppliers USING (supplier_id) JOIN supplier_directory USING (supplier_id)
+SELECT * FROM formatted_orders JOIN stored_suppliers USING (supplier_id) JOIN supplier_directory USING (supplier_id)

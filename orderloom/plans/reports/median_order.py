@@ -36,19 +36,21 @@ COLUMNS = (
     ReportColumn("invoice_references", "Invoice References"),
 )
 
+# Repeated references are listed, but travel as one row with a count.
+_SEEN = "collect_list(struct(invoice_reference, count)) AS seen"
+_REPEATED = "transform(seen, entry -> array_repeat(entry.invoice_reference, int(entry.count)))"
+_INVOICE_LIST = f"{invoice_list(f'flatten({_REPEATED})')} AS invoice_references"
+
+
+def _counted_references(invoices: DataFrame) -> DataFrame:
+    referenced = invoices.where("invoice_reference IS NOT NULL")
+    return referenced.groupBy("order_id", "invoice_reference").count()
+
 
 def with_invoice_list(orders: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Add ``invoice_references``. Repeats are listed, but travel as one row with a count."""
-    counted = with_order(invoices, orders).groupBy("order_id", "invoice_reference").count()
-    repeated = "transform(seen, entry -> array_repeat(entry.invoice_reference, int(entry.count)))"
-    listed = (
-        counted.where("invoice_reference IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.expr("collect_list(struct(invoice_reference, count)) AS seen"))
-    )
-    return orders.join(listed, "order_id", "left").selectExpr(
-        *orders.columns, f"{invoice_list(f'flatten({repeated})')} AS invoice_references"
-    )
+    """Add each order's ``invoice_references``."""
+    listed = _counted_references(with_order(invoices, orders)).groupBy("order_id").agg(F.expr(_SEEN))
+    return orders.join(listed, "order_id", "left").selectExpr(*orders.columns, _INVOICE_LIST)
 
 
 def invoice_pages(invoices: DataFrame, per_page: int = REFERENCES_PER_PAGE) -> DataFrame:
@@ -65,7 +67,7 @@ def invoice_pages(invoices: DataFrame, per_page: int = REFERENCES_PER_PAGE) -> D
 
 def detailed_orders(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame) -> DataFrame:
     """The report's columns for every order; a long list of invoices goes on in further rows."""
-    named = with_supplier(orders, suppliers, DISPLAY_NAME)
+    named = with_supplier(orders, suppliers, DISPLAY_NAME, how="left")
     return (
         lookup(share(invoice_pages(invoices)), named, "order_id", "page", "right")
         .selectExpr("*", f"{invoice_list('references')} AS invoice_references")
@@ -111,10 +113,16 @@ def median_order(
     invoices: DataFrame,
     precedence: Sequence[str] = ("order_id",),
 ) -> DataFrame:
-    """The median order, unformatted; no row if no order with that total has a supplier."""
+    """The median order, unformatted; no row if no order with that total has a supplier.
+
+    The one order is fetched first, so that its id filters the scan of the invoices as a constant.
+    """
     lower = nearest_orders(orders).where("difference <= 0")
-    chosen = with_supplier(lower, suppliers, DISPLAY_NAME).orderBy(*precedence).limit(1)
-    return with_invoice_list(chosen, invoices)
+    chosen = with_supplier(lower, suppliers, DISPLAY_NAME).orderBy(*precedence).limit(1).toArrow()
+    own = invoices.where(F.col("order_id").isin(chosen["order_id"].to_pylist()))
+    seen = _counted_references(own).agg(F.expr(_SEEN)).scalar()
+    order = orders.sparkSession.createDataFrame(chosen).withColumn("seen", seen)
+    return order.selectExpr(*chosen.column_names, _INVOICE_LIST)
 
 
 def median_orders_by_region(

@@ -17,7 +17,8 @@ from orderloom.functions.invoices import (
 from orderloom.functions.numbers import format_amount, order_number
 from orderloom.functions.sql import exprs
 from orderloom.model import MONEY_SUM
-from orderloom.plans.relations import DISPLAY_NAME, REGION, with_invoices, with_supplier
+from orderloom.operators.joins import lookup
+from orderloom.plans.relations import DISPLAY_NAME, REGION, with_invoices
 from orderloom.plans.reports.layout import ReportColumn, shown
 from orderloom.sources.tables import Tables
 
@@ -38,10 +39,12 @@ COLUMNS = (
 def invoice_groups(orders: DataFrame, suppliers: DataFrame, invoices: DataFrame) -> DataFrame:
     """The report's rows, unformatted: order rows that look alike, per invoice reference.
 
-    An order without an invoice has a null status after the join, and so counts as unverified.
+    An order without an invoice has a null status after the join, and so counts as unverified. The
+    supplier's texts are attached after that join, so that it shuffles only narrow rows.
     """
-    placed = with_supplier(orders, suppliers, REGION, "supplier_name", DISPLAY_NAME)
-    groups = with_invoices(placed, invoices).groupBy(
+    names = suppliers.selectExpr("supplier_id", REGION, "supplier_name", DISPLAY_NAME)
+    billed = with_invoices(orders, invoices)
+    groups = lookup(billed, names, "supplier_id", "order_id, invoice_id", like=orders).groupBy(
         "region",
         "order_ref",
         "order_date",

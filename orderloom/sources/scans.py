@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.model import Table
 
 
-def empty_strings_to_null(rows: DataFrame, table: Table) -> DataFrame:
+def null_if_empty(table: Table) -> list[str]:
     """The table's columns with ``''`` as null; a lone space stays."""
     text = table.text_columns
-    return rows.selectExpr(
-        *(f"if({name} = '', NULL, {name}) AS {name}" if name in text else name
-          for name in table.columns)
-    )
+    return [f"if({c} = '', NULL, {c}) AS {c}" if c in text else c for c in table.columns]
+
+
+def empty_strings_to_null(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.selectExpr(*null_if_empty(table))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

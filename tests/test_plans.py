@@ -53,3 +53,19 @@ def test_validation_shuffles_no_extract_row_when_suppliers_are_many(spark, large
 def test_top_suppliers_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = plan_of(all_jobs()["top_suppliers_by_region"](spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
+
+
+def test_the_median_order_is_chosen_once_and_filters_its_invoices(spark, sample_dir):
+    plan = plan_of(all_jobs()["median_order_details"](spark, sample_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(order_id,", plan) and "po_orders" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        ("pending_invoice_aging", "EqualTo(invoice_status,Pending)"),
+        ("follow_up_worklist", "Or(In(invoice_status, [,Pending]),IsNull(invoice_status))"),
+    ],
+)
+def test_status_filters_reach_the_scan(spark, sample_dir, job, pushed):
+    assert pushed in plan_of(all_jobs()[job](spark, sample_dir))
