@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import warnings
 from collections.abc import Iterable
 
@@ -91,12 +92,13 @@ def month_label(date: str) -> str:
 
 
 DATE_STYLES = {DAY_STYLE: day_text, PERIOD_STYLE: period}
+UNKNOWN_STYLE_MESSAGE = "Invalid Format Specifier: "
 
 
 def format_date(date: str, style: str) -> str:
     """A date in one of ``DATE_STYLES``. An unknown style gives null and a warning."""
     if style not in DATE_STYLES:
-        warnings.warn(f"Invalid Format Specifier: {style}", stacklevel=2)
+        warnings.warn(f"{UNKNOWN_STYLE_MESSAGE}{style}", stacklevel=2)
         return "CAST(NULL AS string)"
     return DATE_STYLES[style](date)
 
@@ -114,3 +116,8 @@ def months_since(date: str, origin: str) -> str:
 def utc_day(timestamp: str) -> str:
     """The UTC date of an instant, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
+def is_before(timestamp: str, day: datetime.date) -> str:
+    """Whether an instant lies before a UTC day begins."""
+    return f"({timestamp} < TIMESTAMP '{day} 00:00:00Z')"

@@ -156,3 +156,15 @@ EXTRACT_DATES = ("order_date", "invoice_date")
 FILE_LINES = Table("po_file_lines").with_columns(
     file_name="string", line_no="bigint", line="string"
 )
+
+# What clerks enter after a load. Of two entries, the one with the higher id is the later word.
+CORRECTIONS = Table("po_corrections").with_columns(
+    correction_id="bigint",
+    src_seq="bigint",
+    field="string",
+    new_value="string",
+    corrected_at="timestamp",
+)
+RENAMES = Table("po_supplier_renames").with_columns(
+    rename_id="bigint", supplier_id="bigint", new_name="string", corrected_at="timestamp"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.sql import exprs, group_key
 from orderloom.model import HALF_MONEY, MONEY
 from orderloom.operators.joins import lookup
+from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import materialize_measured
 
 # The first pass counts values in bands that are about 1.6 percent wide, later ones split a band
@@ -25,6 +26,8 @@ LISTABLE_ROWS = 200_000
 
 # Below this, an amount with six decimals survives the way into a double and back.
 _HUGE = 10**9
+# The largest amounts become doubles that are just beyond the money type.
+_WIDE_MONEY = "decimal(25,6)"
 
 _LOWER_PLACE = "(value_count + 1) DIV 2"
 _UPPER_PLACE = "value_count DIV 2 + 1"
@@ -111,70 +114,73 @@ def day_quantiles(
     return placed.groupBy(*by).agg(*exprs(*more, *wanted))
 
 
-def sketch_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, shares: Sequence[float], accuracy: int
+def approx_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, row_id: str, shares: Sequence[float], accuracy: int
 ) -> DataFrame:
-    """Sketch a non-null money column, in a batch or a stream, to a rank error of 1 / accuracy.
+    """Per group and ``share``, ``value_count`` and an ``estimate`` that is one of the values.
 
-    The sketch holds doubles, which cannot tell huge amounts apart. Each of those is therefore
-    also counted in a row of its own, as ``huge_value``, for ``sketched_values`` to restore it.
+    The values are money and not null, and the rank error is 1 / accuracy. Sketches hold doubles,
+    which cannot tell huge amounts apart. Where an estimate is that large, a second pass sketches
+    the exact differences from it, with the amounts of any other double counted as far off.
     """
-    tagged = rows.selectExpr(
-        *by,
-        f"double({value}) AS _value",
-        f"explode(if(abs({value}) < {_HUGE}, array(NULL), array(NULL, {value}))) AS huge_value",
-    )
-    return tagged.groupBy(*by, "huge_value").agg(
-        *exprs(
-            "count(*) AS value_count",
-            f"percentile_approx(_value, {_array_of(shares)}, {accuracy}) AS estimates",
-        )
-    )
+    values = rows.selectExpr(f"{group_key(by)} AS _group", f"{value} AS _value", f"{row_id} AS _id")
 
+    def sketch(of: str) -> str:
+        return f"percentile_approx({of}, {_array_of(shares)}, {accuracy})"
 
-def sketched_values(sketches: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """One row per group and ``share``, with ``value_count`` and an ``estimate`` that occurs."""
-    group = f"{group_key(by)} AS _group"
-    estimates = sketches.where("huge_value IS NULL").selectExpr(
-        group,
-        "value_count",
-        f"inline(arrays_zip({_array_of(shares)}, estimates)) AS (share, _estimate)",
-    )
-    huge = sketches.where("huge_value IS NOT NULL").selectExpr(
-        group, "huge_value", "value_count AS _rows"
+    rough, measured = materialize_measured(
+        values.groupBy("_group")
+        .agg(*exprs("count(*) AS value_count", f"{sketch('double(_value)')} AS doubles"))
+        .selectExpr("_group", "value_count", "posexplode(doubles) AS (_place, _double)"),
+        huge=f"count_if(abs(_double) >= {_HUGE})",
     )
-    return estimates.join(_restored(estimates, huge), ["_group", "share"], "left").selectExpr(
+    estimate = f"CAST(_double AS {_WIDE_MONEY})"
+    if measured["huge"]:
+        huge = rough.where(f"abs(_double) >= {_HUGE}").select("_group", "_double").distinct()
+        tied = "double(_value) = _double"
+        offset = f"if({tied}, double(_value - {estimate}), signum(_value - _double) * {_HUGE})"
+        ties = (
+            lookup(values, huge, "_group", "_id")
+            .groupBy("_group", "_double")
+            .agg(
+                *exprs(
+                    f"{sketch(offset)} AS offsets",
+                    f"min(_value) FILTER (WHERE {tied}) AS lowest",
+                    f"max(_value) FILTER (WHERE {tied}) AS highest",
+                )
+            )
+        )
+        rough = rough.join(ties, ["_group", "_double"], "left")
+        exact = f"{estimate} + CAST(coalesce(offsets[_place], 0) AS {MONEY})"
+        estimate = f"least(greatest({exact}, lowest), highest)"
+    return rough.selectExpr(
         "_group.*",
-        "share",
+        f"{_array_of(shares)}[_place] AS share",
         "value_count",
-        f"coalesce(_value, try_cast(_estimate AS {MONEY})) AS estimate",
+        f"CAST({estimate} AS {MONEY}) AS estimate",
     )
 
 
-def _restored(estimates: DataFrame, huge: DataFrame) -> DataFrame:
-    """Of the huge values behind an estimate, the one nearest the wanted rank.
+def summarize(counted: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Thin each group's ``value`` and ``weight`` rows down to at most ``size``, keeping decimals.
 
-    All values further from zero are huge too, so their counts give ranks from the outer end.
+    A kept value takes over the weight of the values just below it, which moves no rank by more
+    than 1 / size of the group. Summaries can be stacked and thinned again, and the errors add up.
     """
-    outer_first = "PARTITION BY _group, share ORDER BY abs(_value) DESC NULLS FIRST"
-    return (
-        estimates.where(f"abs(_estimate) >= {_HUGE}")
-        .join(huge, "_group")
-        .where("signum(_estimate) * double(huge_value) >= abs(_estimate)")
-        .groupBy(
-            *exprs(
-                "_group",
-                "share",
-                "if(_estimate > 0, 1 - share, share) * value_count AS _rank",
-                "if(double(huge_value) = _estimate, huge_value, NULL) AS _value",
-            )
-        )
-        .agg(F.expr("sum(_rows) AS _rows"))
-        .selectExpr("*", f"sum(_rows) OVER ({outer_first}) - _rank AS _overshoot")
-        .where("_value IS NOT NULL")
-        .groupBy("_group", "share")
-        .agg(F.expr("min_by(_value, greatest(_overshoot - _rows, -_overshoot)) AS _value"))
-    )
+    distinct = counted.groupBy(*by, "value").agg(F.expr("sum(weight) AS weight"))
+    ordered = in_order(distinct, [*by, "value"])
+    totals = ordered.rows.groupBy(*by).agg(F.expr("sum(weight) AS _total"))
+    placed = lookup(ordered.with_earlier(by, {"_below": "weight"}), totals, by, "value", like=counted)
+    steps = placed.groupBy(*by, F.expr(f"_below * {size} DIV _total AS _step"))
+    return steps.agg(*exprs("max(value) AS value", "sum(weight) AS weight")).drop("_step")
+
+
+def summarized_medians(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ``value_count`` and ``median`` from its summary."""
+    group = f"PARTITION BY {', '.join(by)}"
+    is_upper = f"2 * sum(weight) OVER ({group} ORDER BY value) >= sum(weight) OVER ({group})"
+    halves = summary.selectExpr("*", f"{is_upper} AS is_upper").groupBy(*by)
+    return halves.agg(*exprs("sum(weight) AS value_count", "min(if(is_upper, value, NULL)) AS median"))
 
 
 def _array_of(shares: Sequence[float]) -> str:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import month_start, period
 from orderloom.functions.sql import exprs, rows_of, struct
-from orderloom.operators.quantiles import sketch_quantiles, sketched_values
-from orderloom.operators.reuse import materialize
+from orderloom.operators.quantiles import approx_quantiles
 from orderloom.plans.relations import with_supplier
 from orderloom.sources.tables import Tables
 
@@ -34,12 +33,12 @@ def total_quantiles(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     scopes = [struct(scope="'all'", region="NULL"), struct(scope="own_scope", region="town")]
     scoped = (
         with_supplier(totals, suppliers, "town", "'region' AS own_scope", how="left")
-        .selectExpr("order_total_amount", rows_of(scopes))
+        .selectExpr("order_id", "order_total_amount", rows_of(scopes))
         .where("scope IS NOT NULL")
     )
     by, shares = ["scope", "region"], [percentile / 100 for percentile in PERCENTILES]
-    sketches = sketch_quantiles(scoped, by, "order_total_amount", shares, QUANTILE_ACCURACY)
-    return sketched_values(materialize(sketches), by, shares).selectExpr(
+    found = approx_quantiles(scoped, by, "order_total_amount", "order_id", shares, QUANTILE_ACCURACY)
+    return found.selectExpr(
         *by, "int(round(100 * share)) AS percentile", "value_count", "estimate"
     )
 

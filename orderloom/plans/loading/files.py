@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, FILE_LINES, Table
+from orderloom.operators.digests import digest_of
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import POSITION, as_ordered, in_order
 from orderloom.operators.reuse import concurrently, share, stack
-from orderloom.plans.loading.load import QUARANTINE, checked_load
+from orderloom.plans.loading.load import QUARANTINE, LoadResult, checked_load, skipped
 from orderloom.plans.loading.migrations import ADDED_COUNTS, added_rows
 from orderloom.plans.loading.setup import create_store
 from orderloom.sources.delimited import parse_lines
 from orderloom.sources.folders import new_folder
-from orderloom.sources.scans import empty_strings_to_null, save
+from orderloom.sources.scans import empty_strings_to_null, empty_table, save
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables, table_path
 
-logger = logging.getLogger(__name__)
-
 FILE_LINEAGE = {"file_name": "string", "line_no": "bigint"}
 
 # The lines that are not data: malformed ones with their raw text, headers and blank lines.
@@ -65,23 +62,24 @@ def lines_as_extract(lines: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
-def load_lines(store: Store, lines: DataFrame, load_id: str) -> bool:
-    """Load delivered lines in file and line order unless ``load_id`` is committed already."""
-    if store.has(load_id):
-        logger.warning("Load %r is already committed and is skipped", load_id)
-        return False
-    landed = in_order(lines.distinct(), list(FILE_LINEAGE)).numbered("src_seq")
+def load_lines(store: Store, lines: DataFrame, load_id: str | None = None) -> LoadResult:
+    """Load delivered lines in file and line order. Repeats are skipped as by ``load_extract``."""
+    ordered = in_order(lines.distinct(), list(FILE_LINEAGE))
+    digest = digest_of(ordered.rows.drop(POSITION))
+    if earlier := store.applied_by(digest, load_id):
+        return skipped(earlier)
+    change, landed = store.begin(load_id or store.new_id("load")), ordered.numbered("src_seq")
     parsed = share(parse_lines(landed.drop(POSITION), EXTRACT))
     extract = parsed.where("kind = 'data'").drop("line", "kind")
-    with checked_load(store.begin(load_id), extract, lineage=FILE_LINEAGE) as load:
+    with checked_load(change, extract, lineage=FILE_LINEAGE) as load:
         concurrently(
             store.spark,
             load.write_all,
-            lambda: load.change.append(MALFORMED_LINES, parsed.where("kind = 'malformed'")),
-            lambda: load.change.append(SKIPPED_LINES, parsed.where("kind IN ('header', 'blank')")),
+            lambda: change.append(MALFORMED_LINES, parsed.where("kind = 'malformed'")),
+            lambda: change.append(SKIPPED_LINES, parsed.where("kind IN ('header', 'blank')")),
         )
-        load.change.commit()
-    return True
+        change.commit(digest=digest)
+    return LoadResult(change.id, is_new=True)
 
 
 def file_accounts(store: Store, load_id: str) -> DataFrame:
@@ -123,17 +121,18 @@ def stage_extract_files(
 ) -> DataFrame:
     """Write delivered files to ``out_dir`` as an extract, so that any extract job can check them.
 
-    Rows and batches are numbered on from those of the extract in ``data_dir``.
+    Rows and batches are numbered on from those of the extract in ``data_dir``, if there is one.
     """
     tables = Tables(spark, data_dir)
     path = table_path(out_dir or new_folder(spark, "staged"), EXTRACT)
-    return save(lines_as_extract(tables.read_raw(FILE_LINES), tables.extract), path)
+    earlier = tables.extract if tables.has(EXTRACT) else empty_table(spark, EXTRACT)
+    return save(lines_as_extract(tables.read_raw(FILE_LINES), earlier), path)
 
 
 def migrate_extract_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str = "files"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Load delivered files into new, empty tables and return what became of each file's lines."""
+    """Load delivered files into tables that start empty, and account for every line."""
     store = create_store(spark, out_dir or new_folder(spark, "store"))
-    load_lines(store, Tables(spark, data_dir).read_raw(FILE_LINES), load_id)
-    return file_accounts(store, load_id)
+    result = load_lines(store, Tables(spark, data_dir).read_raw(FILE_LINES), load_id)
+    return file_accounts(store, result.load_id)

@@ -73,12 +73,14 @@ class FreeKeys:
         Rows whose ``src_seq`` values lie too far apart for that are numbered instead.
         """
         span, (start, stop) = last_seq - first_seq + 1, self._ranges[0]
-        if span <= min(MAX_KEYS_PER_ROW * count, stop - start):
-            place, first_key = f"src_seq - {first_seq}L", self.take(span)
-        else:
-            rows = in_order(rows, ["src_seq"]).numbered("place")
-            place, first_key = "place - 1", self.take(count)
-        return rows.selectExpr("*", f"bigint({place} + {first_key}) AS row_key")
+        if span > min(MAX_KEYS_PER_ROW * count, stop - start):
+            return self.number(rows, count)
+        return rows.selectExpr("*", f"bigint(src_seq - {first_seq}L + {self.take(span)}) AS row_key")
+
+    def number(self, rows: DataFrame, count: int) -> DataFrame:
+        """Add a consecutive ``row_key`` to at most ``count`` rows, in which ``src_seq`` may repeat."""
+        numbered = in_order(rows, ["src_seq"]).numbered("place")
+        return numbered.selectExpr("*", f"bigint(place - 1 + {self.take(count)}) AS row_key")
 
 
 def identity_keys(extract: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame:

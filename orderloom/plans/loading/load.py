@@ -11,18 +11,21 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, INVOICES, ITEMS, ORDERS, SUPPLIERS, Table
+from orderloom.operators.digests import digest, digest_of, row_hash
 from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, materialize_measured
-from orderloom.operators.sizes import gathered, spread
+from orderloom.operators.sizes import gathered, is_small, spread
 from orderloom.plans.loading.keys import FreeKeys
 from orderloom.plans.loading.normalize import new_invoices, new_items, new_orders, new_suppliers
 from orderloom.plans.quality.conversions import CONVERSIONS, failed_conversions, with_conversions
-from orderloom.plans.quality.validation import BROKEN_RULES, judge_rows
+from orderloom.plans.quality.validation import BROKEN_RULES, ambiguous_names, judge_rows
 from orderloom.sources.folders import ScratchFolder
 from orderloom.sources.store import Change, Store
 
@@ -59,6 +62,13 @@ class InvalidExtractError(ValueError):
     """A load that tolerates no invalid row has found one."""
 
 
+class LoadResult(NamedTuple):
+    """The load that holds an input's rows, and whether it was made just now."""
+
+    load_id: str
+    is_new: bool
+
+
 @dataclass(frozen=True)
 class Load:
     """A checked extract, ready to be written. Nothing shows until ``change.commit``."""
@@ -67,45 +77,69 @@ class Load:
     checked: DataFrame
     accepted: DataFrame
     lineage: Mapping[str, str]
+    digest: str
 
     def write_all(self) -> None:
         concurrently(
-            self.change.store.spark,
+            self.change.spark,
+            self.write_model_tables,
+            lambda: self.append(DIAGNOSTICS, gathered(self.diagnostics())),
+            lambda: self.append(QUARANTINE, gathered(self.rejected())),
+        )
+
+    def write_model_tables(self) -> None:
+        concurrently(
+            self.change.spark,
             self.write_suppliers_and_orders,
-            lambda: self._append(ITEMS, new_items(self.accepted, self.lineage)),
-            lambda: self._append(INVOICES, new_invoices(self.accepted, self.lineage)),
-            self.write_diagnostics,
-            self.write_quarantine,
+            lambda: self.append(ITEMS, new_items(self.accepted, self.lineage)),
+            lambda: self.append(INVOICES, new_invoices(self.accepted, self.lineage)),
         )
 
     def write_suppliers_and_orders(self) -> None:
-        stored = self.change.store.read(SUPPLIERS)
-        self._append(SUPPLIERS, new_suppliers(self.accepted, stored, self.lineage))
-        suppliers = stored.union(self.change.appended(SUPPLIERS))
-        self._append(ORDERS, new_orders(self.accepted, suppliers, self.lineage))
-
-    def write_diagnostics(self) -> None:
-        self._append(DIAGNOSTICS, gathered(failed_conversions(self.checked, *self.lineage)))
-
-    def write_quarantine(self) -> None:
-        invalid = gathered(self.checked.where("NOT is_valid"))
-        self._append(QUARANTINE, invalid.selectExpr("*", f"{BROKEN_RULES} AS reasons"))
-
-    def _append(self, table: Table, rows: DataFrame) -> None:
+        stored = self.change.read(SUPPLIERS)
+        if not is_small(stored) and is_small(names := self.checked.select("supplier_name")):
+            # A small delivery is no reason to shuffle all suppliers.
+            stored = stored.join(F.broadcast(names), "supplier_name", "left_semi")
+        self.append(SUPPLIERS, new_suppliers(self.accepted, stored, self.lineage))
+        suppliers = stored.unionByName(self.change.appended(SUPPLIERS))
+        self.append(ORDERS, new_orders(self.accepted, suppliers, self.lineage))
+
+    def diagnostics(self) -> DataFrame:
+        return failed_conversions(self.checked, *self.lineage)
+
+    def rejected(self) -> DataFrame:
+        """The invalid rows with their ``reasons``."""
+        return self.checked.where("NOT is_valid").selectExpr("*", f"{BROKEN_RULES} AS reasons")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
         self.change.append(table.with_columns(**self.lineage), rows)
 
 
 def load_extract(
-    store: Store, extract: DataFrame, load_id: str, on_invalid: str = OnInvalid.QUARANTINE_ROW
-) -> bool:
-    """Load an extract unless ``load_id`` is committed already; tell whether it was loaded."""
+    store: Store,
+    extract: DataFrame,
+    load_id: str | None = None,
+    on_invalid: str = OnInvalid.QUARANTINE_ROW,
+) -> LoadResult:
+    """Append an extract to the store, unless that has been done.
+
+    Without ``load_id`` an extract is recognised by its content, so a run can be repeated safely and
+    any other extract is appended. A new id loads even the same rows again. A committed id is
+    skipped if it comes with the same rows, and raises ``ReusedIdError`` if it comes with others.
+    """
     if store.has(load_id):
-        logger.warning("Load %r is already committed and is skipped", load_id)
-        return False
-    with checked_load(store.begin(load_id), extract, on_invalid) as load:
+        return skipped(store.applied_by(digest_of(extract), load_id))
+    with checked_load(store.begin(load_id or store.new_id("load")), extract, on_invalid) as load:
+        if earlier := store.applied_by(load.digest, load_id):
+            return skipped(earlier)
         load.write_all()
-        load.change.commit()
-    return True
+        load.change.commit(digest=load.digest)
+    return LoadResult(load.change.id, is_new=True)
+
+
+def skipped(load_id: str) -> LoadResult:
+    logger.warning("This input is already committed as %r and is skipped", load_id)
+    return LoadResult(load_id, is_new=False)
 
 
 @contextmanager
@@ -114,10 +148,17 @@ def checked_load(
     extract: DataFrame,
     on_invalid: str = OnInvalid.QUARANTINE_ROW,
     lineage: Mapping[str, str] = LINEAGE,
+    ambiguous: DataFrame | None = None,
+    seq_is_unique: bool = True,
 ) -> Iterator[Load]:
-    """Convert and validate every row, and settle which ones are loaded under which keys."""
+    """Convert and validate every row, and settle which ones are loaded under which keys.
+
+    A series of loads can pass in the store's ``ambiguous`` names rather than find them each time.
+    """
     store, policy = change.store, OnInvalid(on_invalid)
-    converted = with_conversions(judge_rows(spread(extract, "src_seq"), store.read(SUPPLIERS)))
+    ambiguous = ambiguous_names(change.read(SUPPLIERS)) if ambiguous is None else ambiguous
+    hashed = spread(extract, "src_seq").selectExpr("*", f"{row_hash(extract)} AS row_hash")
+    converted = with_conversions(judge_rows(hashed, ambiguous))
     with ScratchFolder(store.spark) as scratch:
         (checked, found), free_keys = concurrently(
             store.spark,
@@ -125,6 +166,7 @@ def checked_load(
                 _without_spent_text(converted.drop("recorded_at")),
                 scratch,
                 rows="count(*)",
+                digest=digest("row_hash"),
                 first_seq="coalesce(min(src_seq), 0)",
                 last_seq="coalesce(max(src_seq), -1)",
                 invalid="count_if(NOT is_valid)",
@@ -142,9 +184,12 @@ def checked_load(
         if policy is OnInvalid.ABORT_BATCH:
             aborted = _record_batches(change, checked).where("invalid_rows > 0").select("batch_id")
             accepted = lookup(accepted, aborted, "batch_id", "src_seq", "left_anti")
-        keyed = free_keys.assign(accepted, found["rows"], found["first_seq"], found["last_seq"])
+        if seq_is_unique:
+            keyed = free_keys.assign(accepted, found["rows"], found["first_seq"], found["last_seq"])
+        else:
+            keyed = free_keys.number(accepted, found["rows"] - found["invalid"])
         free_keys.save(change)
-        yield Load(change, checked, keyed, lineage)
+        yield Load(change, checked, keyed, lineage, found["digest"])
 
 
 def _without_spent_text(rows: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ from orderloom.sources.scans import save
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables, table_path
 
-DEFAULT_LOAD_ID = "extract"
-
 
 def loaded_orders(store: Store, load_id: str) -> DataFrame:
     """Each order of one load with its supplier, item and invoice, joined by their keys."""
@@ -99,23 +97,23 @@ def migrate_orders(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    load_id: str = DEFAULT_LOAD_ID,
+    load_id: str | None = None,
     on_invalid: str = OnInvalid.QUARANTINE_ROW,
 ) -> DataFrame:
     """Load the extract into the four tables and return the new orders as they were stored.
 
     Every valid row becomes an order, perhaps with an item, an invoice and a new supplier. Invalid
     rows go to the ``quarantine`` table with their reasons, or with ``on_invalid="fail"`` stop the
-    load. Unreadable values are noted in ``diagnostics``. A ``load_id`` is applied only once.
+    load. Unreadable values are noted in ``diagnostics``. An extract that the store already has is
+    skipped, unless it is given a new ``load_id``.
     """
     tables = Tables(spark, data_dir)
     store = open_store(tables, out_dir)
-    load_extract(store, tables.extract, load_id, on_invalid)
-    return loaded_orders(store, load_id)
+    return loaded_orders(store, load_extract(store, tables.extract, load_id, on_invalid).load_id)
 
 
 def migrate_orders_all_or_nothing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str = DEFAULT_LOAD_ID
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Load only the deliveries that have no invalid row, and return the outcome of each.
 
@@ -123,8 +121,8 @@ def migrate_orders_all_or_nothing(
     """
     tables = Tables(spark, data_dir)
     store = open_store(tables, out_dir)
-    load_extract(store, tables.extract, load_id, OnInvalid.ABORT_BATCH)
-    return batch_outcomes(store, load_id)
+    result = load_extract(store, tables.extract, load_id, OnInvalid.ABORT_BATCH)
+    return batch_outcomes(store, result.load_id)
 
 
 def merge_new_suppliers(

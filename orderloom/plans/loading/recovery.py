@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.dates import utc_day
+from orderloom.functions.dates import is_before
 from orderloom.functions.sql import exprs, quoted
 from orderloom.model import MODEL_TABLES, MONEY
 from orderloom.operators.reuse import stack
@@ -48,7 +48,7 @@ def migrate_orders_restart(
     """
     tables = Tables(spark, data_dir)
     root = open_store(tables, new_folder(spark, "drill")).root
-    is_early = f"({utc_day('recorded_at')} < DATE '{split_day}')"
+    is_early = is_before("recorded_at", split_day)
     early = tables.extract.where(is_early)
     late = tables.extract.where(f"{is_early} IS NOT TRUE")
     seen = {}

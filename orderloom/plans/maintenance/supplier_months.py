@@ -14,6 +14,7 @@ from orderloom.functions.dates import month_start, utc_day
 from orderloom.functions.numbers import clean_amount
 from orderloom.functions.sql import exprs, quoted
 from orderloom.model import MONEY_SUM, Table
+from orderloom.operators.digests import digest_of
 from orderloom.operators.reuse import materialize_measured, stack
 from orderloom.operators.sizes import by_folder
 from orderloom.plans.quality.validation import valid_rows
@@ -35,7 +36,9 @@ SUPPLIER_MONTHS = Table("supplier_months").with_columns(
 )
 
 
-def _write_months(store: Store, change_id: str, subtotals: DataFrame) -> None:
+def _write_months(
+    store: Store, change_id: str, subtotals: DataFrame, digest: str | None = None
+) -> None:
     """Add subtotals up and commit them in place of the months that they cover."""
     totals = subtotals.groupBy("order_month", "supplier_name").agg(
         *exprs(
@@ -50,7 +53,7 @@ def _write_months(store: Store, change_id: str, subtotals: DataFrame) -> None:
     for month, folder in months.items():
         change.add_part(SUPPLIER_MONTHS, month, folder)
     change.properties[SUPPLIER_MONTHS.name] = change_id
-    change.commit()
+    change.commit(digest=digest)
 
 
 def build_totals(store: Store, orders: DataFrame, suppliers: DataFrame) -> None:
@@ -61,12 +64,19 @@ def build_totals(store: Store, orders: DataFrame, suppliers: DataFrame) -> None:
         _write_months(store, change_id, named.selectExpr("*", "0L AS added"))
 
 
-def refresh_totals(store: Store, extract: DataFrame, suppliers: DataFrame, refresh_id: str) -> None:
-    """Add the valid extract rows to their own months, once per ``refresh_id``."""
-    change_id = f"{SUPPLIER_MONTHS.name}/refresh/{refresh_id}"
-    if store.has(change_id):
-        logger.warning("Refresh %r is already applied and is skipped", refresh_id)
+def refresh_totals(
+    store: Store, extract: DataFrame, suppliers: DataFrame, refresh_id: str | None = None
+) -> None:
+    """Add the valid extract rows to their own months, once.
+
+    Rows that were added before are recognised by their content, or by ``refresh_id`` if it is given.
+    """
+    change_id = refresh_id and f"{SUPPLIER_MONTHS.name}/refresh/{refresh_id}"
+    digest = f"{SUPPLIER_MONTHS.name}:{digest_of(extract)}"
+    if applied := store.applied_by(digest, change_id):
+        logger.warning("These rows were already added by %r and are skipped", applied)
         return
+    change_id = change_id or store.new_id(f"{SUPPLIER_MONTHS.name}/refresh")
     news = (
         valid_rows(extract, suppliers)
         .groupBy(*exprs(f"{month_start('order_day')} AS order_month", "supplier_name"))
@@ -80,7 +90,7 @@ def refresh_totals(store: Store, extract: DataFrame, suppliers: DataFrame, refre
     )
     news, touched = materialize_measured(news, months="collect_set(string(order_month))")
     earlier = store.read(SUPPLIER_MONTHS, touched["months"]).drop("added")
-    _write_months(store, change_id, stack([earlier, news]))
+    _write_months(store, change_id, stack([earlier, news]), digest)
 
 
 def current_totals(store: Store) -> DataFrame:
@@ -95,7 +105,7 @@ def refresh_supplier_months(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    refresh_id: str = "extract",
+    refresh_id: str | None = None,
     recent_from: date = date(2024, 12, 1),
 ) -> DataFrame:
     """Keep monthly supplier totals at ``out_dir``, adding the extract without a rebuild.
@@ -109,5 +119,5 @@ def refresh_supplier_months(
     is_recent = f"({utc_day('recorded_at')} >= DATE '{recent_from}')"
     for part, chosen in {"backlog": f"{is_recent} IS NOT TRUE", "recent": is_recent}.items():
         rows = tables.extract.where(chosen)
-        refresh_totals(store, rows, tables.suppliers, f"{refresh_id}/{part}")
+        refresh_totals(store, rows, tables.suppliers, refresh_id and f"{refresh_id}/{part}")
     return current_totals(store)

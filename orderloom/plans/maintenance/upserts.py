@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.functions.sql import exprs
+from orderloom.functions.sql import exprs, struct
 from orderloom.model import Table
 from orderloom.operators.joins import lookup
 from orderloom.plans.relations import with_order, with_supplier
@@ -17,6 +16,9 @@ from orderloom.sources.tables import Tables
 
 # Orders extract rows from oldest to newest; one without a time counts as the oldest.
 RECENCY = "struct(recorded_at, src_seq)"
+# A register keeps each value's recency, so that a late old row cannot undo a newer one. It is null
+# for values from the stored tables, which any extract row replaces.
+_AS_OF = "struct<recorded_at:timestamp,src_seq:bigint>"
 
 CONTACT_FIELDS = ("contact_name", "contact_number", "email")
 CONTACTS = Table("supplier_contacts").with_columns(
@@ -24,6 +26,7 @@ CONTACTS = Table("supplier_contacts").with_columns(
     stored_id="bigint",
     action="string",
     **dict.fromkeys(CONTACT_FIELDS, "string"),
+    **{f"{field}_as_of": _AS_OF for field in CONTACT_FIELDS},
 )
 
 INVOICE_KEY = ["supplier_name", "invoice_reference"]
@@ -36,6 +39,7 @@ INVOICE_REGISTER = Table("invoice_register").with_columns(
     invoice_hold_reason="string",
     previous_status="string",
     action="string",
+    status_as_of=_AS_OF,
 )
 
 
@@ -46,31 +50,46 @@ def _action(changed: str) -> str:
         AS action"""
 
 
+def _newest(kept: str, kept_as_of: str, news: str, news_as_of: str) -> str:
+    """The value from the news if there is any and it is the more recent; else the one kept."""
+    is_newer = f"{news_as_of} IS NOT NULL AND ({kept_as_of} > {news_as_of}) IS NOT TRUE"
+    return f"if({is_newer}, {news}, {kept})"
+
+
 def stored_contacts(suppliers: DataFrame) -> DataFrame:
     """The contact table as it starts: one row per stored supplier."""
     return suppliers.selectExpr(
-        "supplier_name", "supplier_id AS stored_id", "'unchanged' AS action", *CONTACT_FIELDS
+        "supplier_name",
+        "supplier_id AS stored_id",
+        "'unchanged' AS action",
+        *CONTACT_FIELDS,
+        *(f"CAST(NULL AS {_AS_OF}) AS {field}_as_of" for field in CONTACT_FIELDS),
     )
 
 
 def merge_contacts(contacts: DataFrame, extract: DataFrame) -> DataFrame:
     """The contacts with each field at its newest non-null value, and unknown names added."""
+
+    def newest_value(field: str) -> str:
+        dated = struct(as_of=RECENCY, value=f"supp_{field}")
+        return f"max({dated}) FILTER (WHERE supp_{field} IS NOT NULL) AS new_{field}"
+
     news = (
         extract.where("supplier_name IS NOT NULL")
         .groupBy("supplier_name")
-        .agg(
-            *(
-                F.expr(f"max_by(supp_{f}, if(supp_{f} IS NULL, NULL, {RECENCY})) AS new_{f}")
-                for f in CONTACT_FIELDS
-            )
-        )
+        .agg(*exprs(*map(newest_value, CONTACT_FIELDS)))
     )
-    merged = {field: f"coalesce(new_{field}, {field})" for field in CONTACT_FIELDS}
+
+    def merged(field: str, kept: str, member: str) -> str:
+        return _newest(kept, f"{field}_as_of", f"new_{field}.{member}", f"new_{field}.as_of")
+
+    values = {field: merged(field, field, "value") for field in CONTACT_FIELDS}
     return lookup(contacts, news, "supplier_name", "stored_id", "full").selectExpr(
         "supplier_name",
         "stored_id",
-        _action(" OR ".join(f"{value} IS DISTINCT FROM {f}" for f, value in merged.items())),
-        *(f"{value} AS {field}" for field, value in merged.items()),
+        _action(" OR ".join(f"{value} IS DISTINCT FROM {f}" for f, value in values.items())),
+        *(f"{value} AS {field}" for field, value in values.items()),
+        *(f"{merged(f, f'{f}_as_of', 'as_of')} AS {f}_as_of" for f in CONTACT_FIELDS),
     )
 
 
@@ -82,7 +101,11 @@ def stored_statuses(invoices: DataFrame, orders: DataFrame, suppliers: DataFrame
         .groupBy(*INVOICE_KEY)
         .agg(*exprs(f"max_by({_STANDING}, invoice_id) AS last"))
         .selectExpr(
-            *INVOICE_KEY, "last.*", "string(NULL) AS previous_status", "'unchanged' AS action"
+            *INVOICE_KEY,
+            "last.*",
+            "string(NULL) AS previous_status",
+            "'unchanged' AS action",
+            f"CAST(NULL AS {_AS_OF}) AS status_as_of",
         )
     )
 
@@ -92,14 +115,16 @@ def merge_statuses(register: DataFrame, extract: DataFrame) -> DataFrame:
     news = (
         extract.where(f"{NAMES_AN_INVOICE} AND invoice_status IS NOT NULL")
         .groupBy(*INVOICE_KEY)
-        .agg(F.expr(f"max_by({_STANDING}, {RECENCY}) AS news"))
+        .agg(*exprs(f"max_by({_STANDING}, {RECENCY}) AS news", f"max({RECENCY}) AS news_as_of"))
     )
+    standing = _newest(_STANDING, "status_as_of", "news", "news_as_of")
     return register.join(news, INVOICE_KEY, "full").selectExpr(
         *INVOICE_KEY,
-        "coalesce(news.invoice_status, invoice_status) AS invoice_status",
-        "if(news IS NULL, invoice_hold_reason, news.invoice_hold_reason) AS invoice_hold_reason",
+        f"{standing}.invoice_status AS invoice_status",
+        f"{standing}.invoice_hold_reason AS invoice_hold_reason",
         "invoice_status AS previous_status",
-        _action(f"news != {_STANDING}"),
+        _action(f"{standing} != {_STANDING}"),
+        "greatest(status_as_of, news_as_of) AS status_as_of",
     )
 
 
@@ -111,7 +136,7 @@ def upsert(
 ) -> DataFrame:
     """Replace a register by its merged rows in one commit, first writing it if it is new.
 
-    Merging the same news twice changes nothing, so a failed run can simply be repeated.
+    News may be merged in any order, and twice, so a failed run can simply be repeated.
     """
     if not store.parts(table):
         opening = store.begin(f"{table.name}/{OPENING_CHANGE}")
@@ -120,7 +145,7 @@ def upsert(
     change = store.begin(f"{table.name}/merge-{store.version}")
     change.replace(table, merge(store.read(table)))
     change.commit()
-    return store.read(table)
+    return store.read(table).drop(*(name for name in table.columns if name.endswith("_as_of")))
 
 
 def upsert_supplier_contacts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.numbers import clean_amount
 from orderloom.functions.sql import exprs, struct
 from orderloom.operators.reuse import stack, with_computed
-from orderloom.plans.quality.validation import HAS_INVOICE, judge_rows, valid_rows
+from orderloom.plans.quality.validation import HAS_INVOICE, ambiguous_names, judge_rows, valid_rows
 from orderloom.plans.relations import with_supplier
 from orderloom.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def control_totals(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
         return f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)"
 
     rows = with_computed(
-        judge_rows(extract, suppliers),
+        judge_rows(extract, ambiguous_names(suppliers)),
         ordered=clean_amount("order_total_amount"),
         itemised=clean_amount("order_line_amount"),
         invoiced=clean_amount("invoice_amount"),

@@ -67,14 +67,18 @@ BROKEN_RULES = "array_compact(array({}))".format(
 )
 
 
-def judge_rows(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
+def ambiguous_names(suppliers: DataFrame) -> DataFrame:
+    """The names that are stored more than once. A load never adds to them."""
+    repeated = suppliers.groupBy("supplier_name").count().where("count > 1")
+    return share(repeated.selectExpr("supplier_name", "true AS is_ambiguous"))
+
+
+def judge_rows(extract: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """The extract with ``is_valid``, and with ``order_number`` and ``order_day`` as converted.
 
-    Only the few names that are stored twice are joined on, so the wide extract is not shuffled
-    even if the supplier table is far too large to broadcast.
+    Only the few ``ambiguous_names`` are joined on, so the wide extract is not shuffled even if the
+    supplier table is far too large to broadcast.
     """
-    repeated = suppliers.groupBy("supplier_name").count().where("count > 1")
-    ambiguous = share(repeated.selectExpr("supplier_name", "true AS is_ambiguous"))
     converted = with_computed(
         lookup(extract, ambiguous, "supplier_name", "src_seq", "left"),
         order_number=order_number("order_ref"),
@@ -86,12 +90,12 @@ def judge_rows(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def valid_rows(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The rows of ``judge_rows`` that a load would store."""
-    return judge_rows(extract, suppliers).where("is_valid")
+    return judge_rows(extract, ambiguous_names(suppliers)).where("is_valid")
 
 
 def broken_rules(extract: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per extract row, field and rule that it breaks."""
-    invalid = judge_rows(extract, suppliers).where("NOT is_valid")
+    invalid = judge_rows(extract, ambiguous_names(suppliers)).where("NOT is_valid")
     return invalid.selectExpr("src_seq", f"inline({BROKEN_RULES})")
 
 

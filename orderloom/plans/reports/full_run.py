@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.model import INVOICES, ORDERS, SUPPLIERS
 from orderloom.operators.reuse import concurrently, stack
 from orderloom.plans.loading.load import LINEAGE, load_extract
-from orderloom.plans.loading.migrations import DEFAULT_LOAD_ID
 from orderloom.plans.loading.setup import open_store
 from orderloom.plans.reports.median_order import median_order
 from orderloom.plans.reports.printing import (
@@ -44,7 +43,7 @@ def load_and_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    load_id: str = DEFAULT_LOAD_ID,
+    load_id: str | None = None,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark commits one write at a time, but a load spans many tables. So every change writes into a
 folder of its own, and then publishes one small numbered file that lists the folders each table
 now consists of. Readers follow the newest such file. An unfinished change is therefore
-invisible, a retried one is recognised by its id, and no data is ever overwritten or deleted.
+invisible, a retried one is recognised by its id or its input, and no data is ever overwritten or
+deleted.
 
 Publishing is a rename that refuses to replace a file, so of two changes that start from the
 same version only one commits. Where the file system cannot refuse atomically, as on local disks
@@ -13,9 +14,9 @@ and most object stores, run one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Collection, Iterable
 from copy import deepcopy
 from urllib.parse import unquote
 
@@ -28,7 +29,6 @@ from orderloom.sources.scans import scan
 # The id of the change that gives a store or a table its first content.
 OPENING_CHANGE = "opening"
 
-_COMMIT_NAME = re.compile(r"[0-9]+\.json")
 _DATA = "data/"
 _SPLIT = "_split"
 
@@ -37,90 +37,132 @@ class ConcurrentChangeError(RuntimeError):
     """Another change was committed after this one had read the tables."""
 
 
-class Store:
-    """The committed tables under ``root``, as of opening or of this object's last commit.
+class ReusedIdError(ValueError):
+    """An id that is committed already has come again with other input."""
 
-    A table is made of named parts; one without parts reads as empty.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
+class Version:
+    """The tables in one state. A table is made of named parts; one without parts reads as empty."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int, state: dict):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        commits = filter(_COMMIT_NAME.fullmatch, Location(spark, f"{self.root}/commits").names())
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
-        self.state = {"changes": [], "tables": {}, "properties": {}}
-        if self.version:
-            self.state = json.loads(Location(spark, self.commit_path(self.version)).read_text())
+        self.root = root
+        self.version = version
+        self.state = state
 
     @property
     def properties(self) -> dict:
+        """Small JSON values that are committed together with the tables."""
         return self.state["properties"]
 
-    def commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:010d}.json"
-
-    def has(self, change_id: str) -> bool:
-        """Whether a change with this id has been committed."""
-        return change_id in self.state["changes"]
+    def folders(self, table: Table) -> dict[str, str]:
+        """The folder of each part, as ``Change.add_part`` takes it."""
+        return self.state["tables"].get(table.name, {})
 
     def parts(self, table: Table) -> list[str]:
-        return list(self.state["tables"].get(table.name, {}))
+        return list(self.folders(table))
 
     def paths(self, table: Table, parts: Iterable[str] | None = None) -> list[str]:
         """Where a whole table lies, or those of the named parts that it has."""
-        known = self.state["tables"].get(table.name, {})
+        known = self.folders(table)
         folders = (known[part] for part in (known if parts is None else parts) if part in known)
         return [f"{self.root}/{name}" if name.startswith(_DATA) else name for name in folders]
 
+    def has_written(self, path: str) -> bool:
+        """Whether one of the ``paths`` is the store's own folder, rather than attached data."""
+        return path.startswith(f"{self.root}/{_DATA}")
+
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         return scan(self.spark, table, *self.paths(table, parts))
 
+
+class Store(Version):
+    """The committed tables under ``root``, as of opening or of this object's last commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        empty = {"changes": [], "inputs": {}, "tables": {}, "properties": {}}
+        super().__init__(spark, str(root).rstrip("/"), 0, empty)
+        self.version = self._newest_version()
+        if self.version:
+            self.state |= json.loads(Location(spark, self.commit_path(self.version)).read_text())
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not Location(self.spark, self.commit_path(version)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:010d}.json"
+
+    def has(self, change_id: str | None) -> bool:
+        """Whether a change with this id has been committed."""
+        return change_id in self.state["changes"]
+
+    def applied_by(self, digest: str, change_id: str | None) -> str | None:
+        """The committed change that has applied the input with this digest, if any.
+
+        If the caller names a change, only that one counts, so a new id applies an input again.
+        """
+        inputs = self.state["inputs"]
+        if change_id is None:
+            return next((earlier for earlier in inputs if inputs[earlier] == digest), None)
+        if inputs.get(change_id, digest) != digest:
+            raise ReusedIdError(f"{change_id!r} is already committed, with other input")
+        return change_id if self.has(change_id) else None
+
+    def new_id(self, kind: str) -> str:
+        """An id for the next change, like ``load-000002``."""
+        return f"{kind}-{self.version + 1:06d}"
+
     def begin(self, change_id: str) -> Change:
         if self.has(change_id):
             raise ValueError(f"Change {change_id!r} is already committed")
         return Change(self, change_id)
 
 
-class Change:
-    """Writes that no reader sees until ``commit``."""
+class Change(Version):
+    """Writes that only the change itself sees until ``commit``."""
 
     def __init__(self, store: Store, change_id: str):
+        super().__init__(store.spark, store.root, store.version + 1, deepcopy(store.state))
         self.store = store
         self.id = change_id
-        self.version = store.version + 1
-        self._state = deepcopy(store.state)
         self._folder = f"{_DATA}{self.version:010d}-{uuid.uuid4().hex}"
 
-    @property
-    def properties(self) -> dict:
-        """Small JSON values that are committed together with the tables."""
-        return self._state["properties"]
+    def _new_folder(self, table: Table) -> str:
+        return f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}"
 
     def add_part(self, table: Table, part: str, folder: str) -> None:
         """Make a written folder a part of the table, in place of any part of that name."""
-        self._state["tables"].setdefault(table.name, {})[part] = folder
+        self.state["tables"].setdefault(table.name, {})[part] = folder
 
     def clear(self, table: Table, parts: Iterable[str] | None = None) -> None:
         """Take the named parts, or all of them, out of the table."""
-        known = self._state["tables"].get(table.name, {})
+        known = self.folders(table)
         for part in list(known if parts is None else parts):
             known.pop(part, None)
 
     def attach(self, table: Table, paths: Iterable[str]) -> None:
         """Take over existing Parquet data where it lies, without copying; it is only ever read."""
         for path in paths:
-            absolute = Location(self.store.spark, path).absolute()
+            absolute = Location(self.spark, path).absolute()
             self.add_part(table, absolute, absolute)
 
     def append(self, table: Table, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows as a part, by default one that is named after this change."""
-        folder = f"{self._folder}/{table.name}" + (f"-{part}" if part else "")
-        rows.selectExpr(*table.columns).write.parquet(f"{self.store.root}/{folder}")
+        """Write rows as a part, by default one that is named after this change."""
+        folder = self._new_folder(table)
+        rows.selectExpr(*table.columns).write.parquet(f"{self.root}/{folder}")
         self.add_part(table, part or self.id, folder)
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that this change has appended to a table under its own name."""
-        return scan(self.store.spark, table, f"{self.store.root}/{self._folder}/{table.name}")
+        return self.read(table, [self.id])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.clear(table)
@@ -131,21 +173,29 @@ class Change:
 
         Returns the folders by value, ready for ``add_part``.
         """
-        folder = f"{self._folder}/{table.name}"
-        path = f"{self.store.root}/{folder}"
+        folder = self._new_folder(table)
+        path = f"{self.root}/{folder}"
         labelled = rows.selectExpr(*table.columns, f"string({by}) AS {_SPLIT}")
         labelled.write.partitionBy(_SPLIT).parquet(path)
         return {
             unquote(name.removeprefix(f"{_SPLIT}=")): f"{folder}/{name}"
-            for name in Location(self.store.spark, path).names()
+            for name in Location(self.spark, path).names()
             if name.startswith(f"{_SPLIT}=")
         }
 
-    def commit(self, forget: str | None = None) -> None:
-        """Make everything written visible at once. ``forget`` is an id that cannot come again."""
-        earlier = [change_id for change_id in self._state["changes"] if change_id != forget]
-        state = {**self._state, "changes": [*earlier, self.id]}
-        draft = Location(self.store.spark, f"{self.store.root}/{self._folder}/commit.json")
+    def forget_input(self, change_id: str) -> None:
+        """Let the input of an earlier change be applied again, under another id."""
+        self.state["inputs"].pop(change_id, None)
+
+    def commit(self, digest: str | None = None, forget: Collection[str] = ()) -> None:
+        """Make everything written visible at once.
+
+        ``digest`` identifies the input that was applied. ``forget`` are ids that cannot come again.
+        """
+        earlier = [change_id for change_id in self.state["changes"] if change_id not in forget]
+        inputs = self.state["inputs"] | ({self.id: digest} if digest else {})
+        state = {**self.state, "changes": [*earlier, self.id], "inputs": inputs}
+        draft = Location(self.spark, f"{self.root}/{self._folder}/commit.json")
         draft.write_text(json.dumps(state, indent=1))
         try:
             draft.move_to(self.store.commit_path(self.version))

@@ -2,8 +2,8 @@
 
 A stream-stream join would pair every order row of a purchase order with every invoice row, and
 without a watermark could never report the unmatched ones. Both kinds of rows are kept in tables
-instead. A micro-batch fetches the rows near its own in time and finds each order row's next
-invoice by sorting.
+instead, by stretch of time. A micro-batch reads only the stretches next to its own rows, and finds
+each order row's next invoice by sorting.
 """
 
 from __future__ import annotations
@@ -20,25 +20,28 @@ from orderloom.operators.reuse import materialize_measured, stack, with_computed
 from orderloom.plans.quality.validation import HAS_INVOICE
 from orderloom.sources.folders import ScratchFolder, new_folder
 from orderloom.sources.store import Change, Store
-from orderloom.streaming.rolling import RollingTable
+from orderloom.streaming.rolling import RollingTable, stretch_of
 from orderloom.streaming.runtime import committing, extract_stream, run
 
 GRACE_HOURS = 720
 
 # In microseconds, because adding an interval would follow the session's daylight saving time.
 _DEADLINE = f"unix_micros(recorded_at) + {GRACE_HOURS * 3_600_000_000}L"
-_STRETCH = f"floor(unix_seconds(recorded_at) / {GRACE_HOURS * 3600})"
+_STRETCH = stretch_of("recorded_at", GRACE_HOURS)
 _CLOCK = "awaiting_invoice/clock_micros"
 _ORDER_KEY = ["supplier_name", "order_number"]
 _EVENT = {"supplier_name": "string", "order_number": "bigint", "recorded_at": "timestamp"}
 
-INVOICE_TIMES = RollingTable(Table("invoice_times").with_columns(**_EVENT), key=list(_EVENT))
+INVOICE_TIMES = RollingTable(
+    Table("invoice_times").with_columns(**_EVENT), key=list(_EVENT), section=_STRETCH
+)
 ORDER_ROWS = RollingTable(
     Table("awaiting_invoice").with_columns(
         src_seq="bigint", **_EVENT, first_invoice_at="timestamp"
     ),
     key=["src_seq", *_EVENT],
     combine={"first_invoice_at": "min"},
+    section=_STRETCH,
 )
 
 
@@ -54,10 +57,13 @@ def with_first_invoice(order_rows: DataFrame, invoice_times: DataFrame) -> DataF
     )
 
 
-def _written_near(store: Store, kept: RollingTable, arrived: DataFrame, step: int) -> DataFrame:
+def _written_near(
+    store: Store, kept: RollingTable, arrived: DataFrame, stretches: list[int], step: int
+) -> DataFrame:
     """Kept rows of the arrived rows' orders, from the same stretch of time or one ``step`` off."""
-    written = store.read(kept.table).drop("version", "first_invoice_at")
-    if not store.parts(kept.table):
+    written = kept.written_in(store, [*stretches, *(stretch + step for stretch in stretches)])
+    written = written.drop("version", "first_invoice_at")
+    if not written.inputFiles():
         return written
     near = f"explode(array({_STRETCH}, {_STRETCH} + {step})) AS stretch"
     wanted = arrived.selectExpr(*_ORDER_KEY, near).distinct()
@@ -69,17 +75,22 @@ def _written_near(store: Store, kept: RollingTable, arrived: DataFrame, step: in
 def _match_batch(change: Change, batch: DataFrame) -> None:
     store = change.store
     with ScratchFolder(store.spark) as scratch:
-        rows, seen = materialize_measured(batch, scratch, clock="max(unix_micros(recorded_at))")
+        rows, seen = materialize_measured(
+            batch,
+            scratch,
+            clock="max(unix_micros(recorded_at))",
+            ordered_in=f"collect_set(if(is_invoice, NULL, {_STRETCH}))",
+            invoiced_in=f"collect_set(if(is_invoice, {_STRETCH}, NULL))",
+        )
         if seen["clock"] is None:
             return
         change.properties[_CLOCK] = max(seen["clock"], change.properties.get(_CLOCK, seen["clock"]))
         orders = rows.where("NOT is_invoice").selectExpr("src_seq", *_EVENT, "true AS is_new")
         times = rows.where("is_invoice").select(*_EVENT).distinct()
         INVOICE_TIMES.add(change, times)
-        times = change.appended(INVOICE_TIMES.table)
         matched = with_first_invoice(
-            stack([orders, _written_near(store, ORDER_ROWS, times, step=-1)]),
-            stack([times, _written_near(store, INVOICE_TIMES, orders, step=1)]),
+            stack([orders, _written_near(store, ORDER_ROWS, times, seen["invoiced_in"], -1)]),
+            stack([times, _written_near(store, INVOICE_TIMES, orders, seen["ordered_in"], 1)]),
         )
         ORDER_ROWS.add(change, matched.where("is_new OR first_invoice_at IS NOT NULL"))
 

@@ -1,7 +1,9 @@
 """Each invoice's follow-up action, kept current as statuses arrive in any order.
 
-The stream's state holds the newest status of every invoice line. A micro-batch writes the lines
-that it touched and then sums up just their invoices again, both in one commit.
+The stream's state holds the newest status of every invoice line. A micro-batch looks up what was
+last written for the lines that it touched, and adds the difference to their invoices' counts, all
+in one commit. Lines are written by stretch of time, and the state knows in which stretches a line
+has had rows, so no other part of the history is read, and no other line of the invoice.
 """
 
 from __future__ import annotations
@@ -11,33 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED, action_status
 from orderloom.functions.sql import exprs, group_key
 from orderloom.model import Table
-from orderloom.operators.joins import lookup
+from orderloom.operators.reuse import materialize, stack
 from orderloom.plans.maintenance.upserts import INVOICE_KEY, NAMES_AN_INVOICE, RECENCY
-from orderloom.sources.folders import new_folder
+from orderloom.sources.folders import ScratchFolder, new_folder
 from orderloom.sources.store import Change, Store
-from orderloom.streaming.rolling import RollingTable
+from orderloom.streaming.rolling import RollingTable, stretch_of
 from orderloom.streaming.runtime import committing, extract_stream, run
 
 LINE_KEY = [*INVOICE_KEY, "order_ref", "order_description"]
+_LINE = f"{group_key(LINE_KEY)} AS line"
+_STRETCH = stretch_of("recorded_at", hours=720)
 
 INVOICE_LINES = RollingTable(
     Table("invoice_lines").with_columns(
         **dict.fromkeys(LINE_KEY, "string"), invoice_status="string", recorded_at="timestamp"
     ),
     key=LINE_KEY,
+    section=_STRETCH,
 )
 
+_COUNTS = {"line_count": "true", "pending_lines": IS_PENDING, "unknown_lines": IS_UNVERIFIED}
 INVOICE_ACTIONS = RollingTable(
     Table("invoice_actions").with_columns(
-        supplier_name="string",
-        invoice_reference="string",
-        line_count="bigint",
-        pending_lines="bigint",
-        unknown_lines="bigint",
-        action_status="string",
+        **dict.fromkeys(INVOICE_KEY, "string"),
+        **dict.fromkeys(_COUNTS, "bigint"),
         last_recorded_at="timestamp",
     ),
     key=INVOICE_KEY,
+    combine={**dict.fromkeys(_COUNTS, "sum"), "last_recorded_at": "max"},
 )
 
 
@@ -48,33 +51,34 @@ def newest_line_statuses(extract: DataFrame) -> DataFrame:
         *exprs(
             f"max_by(invoice_status, {RECENCY}) AS invoice_status",
             "max(recorded_at) AS recorded_at",
+            f"collect_set({_STRETCH}) AS stretches",
         )
     )
 
 
-def invoice_actions(lines: DataFrame) -> DataFrame:
-    """Each invoice's action, from the current statuses of all its lines."""
-    counted = lines.groupBy(*INVOICE_KEY).agg(
-        *exprs(
-            "count(*) AS line_count",
-            f"count_if({IS_PENDING}) AS pending_lines",
-            f"count_if({IS_UNVERIFIED}) AS unknown_lines",
-            "max(recorded_at) AS last_recorded_at",
-        )
-    )
-    action = action_status("pending_lines > 0", "unknown_lines > 0")
-    return counted.selectExpr("*", f"{action} AS action_status")
+def count_changes(lines: DataFrame, replaced: DataFrame) -> DataFrame:
+    """What each invoice's counts gain when these lines take the place of those."""
+    signed = stack([lines.selectExpr("*", "1 AS sign"), replaced.selectExpr("*", "-1 AS sign")])
+    gains = (f"sum(if({counted}, sign, 0)) AS {name}" for name, counted in _COUNTS.items())
+    return signed.groupBy(*INVOICE_KEY).agg(*exprs(*gains, "max(recorded_at) AS last_recorded_at"))
 
 
 def _update_actions(change: Change, touched_lines: DataFrame) -> None:
-    INVOICE_LINES.add(change, touched_lines)
-    lines = change.appended(INVOICE_LINES.table)
-    if change.store.parts(INVOICE_LINES.table):
-        touched = lines.select(*INVOICE_KEY).distinct()
-        written = change.store.read(INVOICE_LINES.table)
-        siblings = lookup(written, touched, INVOICE_KEY, group_key(LINE_KEY), "left_semi")
-        lines = INVOICE_LINES.merged(lines.unionByName(siblings))
-    INVOICE_ACTIONS.add(change, invoice_actions(lines))
+    with ScratchFolder(change.spark) as scratch:
+        lines = materialize(touched_lines, scratch)
+        stretches = [row[0] for row in lines.selectExpr("explode(stretches)").distinct().collect()]
+        written = INVOICE_LINES.written_in(change.store, stretches).selectExpr("*", _LINE)
+        replaced = INVOICE_LINES.merged(written.join(lines.selectExpr(_LINE), "line", "left_semi"))
+        INVOICE_ACTIONS.add(change, count_changes(lines, replaced))
+        INVOICE_LINES.add(change, lines)
+
+
+def current_actions(store: Store) -> DataFrame:
+    """Each invoice's counts and action, as of the stream's last commit."""
+    action = action_status("pending_lines > 0", "unknown_lines > 0")
+    return INVOICE_ACTIONS.read(store).selectExpr(
+        *INVOICE_KEY, *_COUNTS, f"{action} AS action_status", "last_recorded_at"
+    )
 
 
 def stream_invoice_actions(
@@ -84,4 +88,4 @@ def stream_invoice_actions(
     store = Store(spark, out_dir or new_folder(spark, INVOICE_ACTIONS.name))
     lines = newest_line_statuses(extract_stream(spark, data_dir))
     run(spark, committing(lines, store, INVOICE_ACTIONS.name, _update_actions), every)
-    return INVOICE_ACTIONS.read(store)
+    return current_actions(store)

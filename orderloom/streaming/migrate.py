@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,43 +9,54 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.functions.sql import exprs
 from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS
-from orderloom.plans.loading.load import DIAGNOSTICS, LINEAGE, QUARANTINE, load_extract
+from orderloom.plans.loading.load import DIAGNOSTICS, LINEAGE, QUARANTINE, checked_load
 from orderloom.plans.loading.setup import open_store
+from orderloom.plans.quality.validation import ambiguous_names
 from orderloom.sources.folders import Location, new_folder
-from orderloom.sources.store import Store
+from orderloom.sources.store import Change, Store, Version
 from orderloom.sources.tables import Tables, table_path
+from orderloom.streaming.rolling import full_tiers
 from orderloom.streaming.runtime import checkpointed, extract_stream, run
 
 STREAM_NAME = "stream-load"
-LOADS_PER_PART = 64
+LOADS_PER_PART = 16
 
 
 def loading(extract: DataFrame, store: Store) -> DataStreamWriter:
     """A writer that loads the stream into the store; a repeated micro-batch is skipped."""
+    ambiguous = ambiguous_names(store.read(SUPPLIERS))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_extract(store, batch, f"{STREAM_NAME}/{batch_id}")
-        _merge_small_parts(store)
+        load_id, earlier_id = (f"{STREAM_NAME}/0/{number}" for number in (batch_id, batch_id - 1))
+        if store.has(load_id):
+            return
+        change = store.begin(load_id)
+        with checked_load(change, batch, ambiguous=ambiguous) as load:
+            load.write_all()
+        _merge_small_parts(change, batch_id)
+        # Spark only ever repeats the last micro-batch, so older ids need not be remembered.
+        change.commit(forget=[earlier_id])
 
     return checkpointed(extract, store.root, STREAM_NAME).foreachBatch(load_batch)
 
 
-def _merge_small_parts(store: Store) -> None:
-    """Keep a long-running load from piling up small files. No row is rewritten twice."""
-    loads = [part for part in store.parts(ORDERS) if re.fullmatch(f"{STREAM_NAME}/[0-9]+", part)]
-    if len(loads) < LOADS_PER_PART:
-        return
-    change = store.begin(f"{loads[-1]}/merged")
-    for table in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS):
-        traced = table.with_columns(**LINEAGE)
-        change.clear(table, loads)
-        change.append(traced, store.read(traced, loads))
-    change.commit()
+def _streamed_parts(tables: Version) -> list[str]:
+    return [part for part in tables.parts(ORDERS) if part.startswith(f"{STREAM_NAME}/")]
+
+
+def _merge_small_parts(change: Change, batch_id: int) -> None:
+    """Keep a long-running load from piling up small files."""
+    while due := full_tiers(_streamed_parts(change), LOADS_PER_PART):
+        tier, parts = due.popitem()
+        for table in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS):
+            traced = table.with_columns(**LINEAGE)
+            change.append(traced, change.read(traced, parts), f"{STREAM_NAME}/{tier + 1}/{batch_id}")
+            change.clear(table, parts)
 
 
 def streamed_by_supplier(store: Store) -> DataFrame:
     """What the stream has added for each supplier, counted in the committed tables."""
-    loads = [part for part in store.parts(ORDERS) if part.startswith(f"{STREAM_NAME}/")]
+    loads = _streamed_parts(store)
     added = (
         store.read(ORDERS, loads)
         .join(store.read(ITEMS, loads), "order_id", "left")

@@ -2,42 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import exprs
 from orderloom.model import Table
-from orderloom.sources.store import Change, Store
+from orderloom.operators.sizes import by_folder
+from orderloom.sources.store import Change, Version
 
-MAX_PARTS = 16
+PARTS_PER_TIER = 16
+
+
+def full_tiers(parts: Iterable[str], size: int) -> dict[int, list[str]]:
+    """Of parts named ``<section>/<tier>/<number>``, those that are due to be merged, by tier.
+
+    A section's tier is full at ``size`` parts, and becomes one part of the next tier. The number of
+    parts, and of times that a row is rewritten, thus grows with the logarithm of the micro-batches.
+    """
+    by_tier, due = defaultdict(list), defaultdict(list)
+    for part in parts:
+        section, tier, _ = part.rsplit("/", 2)
+        by_tier[section, int(tier)].append(part)
+    for (_, tier), alike in by_tier.items():
+        if len(alike) >= size:
+            due[tier] += alike
+    return due
 
 
 class RollingTable:
     """Each micro-batch appends at most one row per key, and readers merge a key's rows.
 
-    A column takes its latest value, unless ``combine`` names an aggregate such as ``sum`` for it.
-    Once there are ``MAX_PARTS`` parts, they are merged into one.
+    A column takes its latest value, unless ``combine`` names an aggregate such as ``sum`` for it;
+    ``merge`` replaces that rule altogether. ``section`` is an expression by which rows are stored
+    apart, so that a micro-batch can read just the sections that concern it.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], combine: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        table: Table,
+        key: Sequence[str] = (),
+        combine: Mapping[str, str] | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        section: str | None = None,
+    ):
         self.name = table.name
         self.table = table.with_columns(version="bigint")
+        self.merged = merge or self._merged_by_key
         self._key = list(key)
         self._combine = combine or {}
+        self._section = section
 
     def add(self, change: Change, rows: DataFrame) -> None:
-        if len(change.store.parts(self.table)) >= MAX_PARTS:
-            change.clear(self.table)
-            change.append(self.table, self.merged(change.store.read(self.table)), part="merged")
-        change.append(self.table, rows.selectExpr("*", f"{change.version}L AS version"))
+        self._write(change, rows, tier=0)
+        while due := full_tiers(change.parts(self.table), PARTS_PER_TIER):
+            tier, parts = due.popitem()
+            merged = self.merged(change.read(self.table, parts))
+            change.clear(self.table, parts)
+            self._write(change, merged, tier + 1)
 
-    def read(self, store: Store) -> DataFrame:
+    def _write(self, change: Change, rows: DataFrame, tier: int) -> None:
+        if "version" not in rows.columns:
+            rows = rows.selectExpr("*", f"{change.version}L AS version")
+        if not self._section:
+            change.append(self.table, rows, f"all/{tier}/{change.version}")
+            return
+        placed = by_folder(rows.selectExpr("*", f"{self._section} AS section"), "section")
+        for section, folder in change.write_split(self.table, placed, "section").items():
+            change.add_part(self.table, f"{section}/{tier}/{change.version}", folder)
+
+    def read(self, store: Version) -> DataFrame:
         rows = store.read(self.table)
-        return (self.merged(rows) if len(store.parts(self.table)) > 1 else rows).drop("version")
+        writes = {part.partition("/")[2] for part in store.parts(self.table)}
+        return (self.merged(rows) if len(writes) > 1 else rows).drop("version")
+
+    def written_in(self, store: Version, sections: Collection) -> DataFrame:
+        """The rows of some sections as they were written, unmerged."""
+        wanted = set(map(str, sections))
+        parts = (part for part in store.parts(self.table) if part.partition("/")[0] in wanted)
+        return store.read(self.table, parts)
 
-    def merged(self, rows: DataFrame) -> DataFrame:
-        """One row per key, from any of the table's written rows."""
+    def _merged_by_key(self, rows: DataFrame) -> DataFrame:
         values = (
             f"CAST({self._combine[f.name]}({f.name}) AS {f.type}) AS {f.name}"
             if f.name in self._combine
@@ -46,3 +92,8 @@ class RollingTable:
             if f.name not in self._key
         )
         return rows.groupBy(*self._key).agg(*exprs(*values)).selectExpr(*self.table.columns)
+
+
+def stretch_of(time: str, hours: int) -> str:
+    """The number of the stretch of so many hours that a time lies in; a null time is in the first."""
+    return f"floor(coalesce(unix_seconds({time}), 0) / {hours * 3600})"

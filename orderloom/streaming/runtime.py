@@ -57,7 +57,7 @@ def committing(
         change = store.begin(f"{name}/{batch_id}")
         write(change, batch)
         # Spark only ever repeats the last micro-batch, so older ids need not be remembered.
-        change.commit(forget=f"{name}/{batch_id - 1}")
+        change.commit(forget=[f"{name}/{batch_id - 1}"])
 
     return checkpointed(rows, store.root, name).outputMode("update").foreachBatch(commit_batch)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from orderloom.functions.dates import month_start, parse_date, utc_day
 from orderloom.functions.numbers import clean_amount
 from orderloom.functions.sql import exprs, quoted, rows_of, struct
 from orderloom.model import MONEY, MONEY_SUM, Table
-from orderloom.operators.quantiles import sketch_quantiles, sketched_values
-from orderloom.operators.reuse import share, with_computed
+from orderloom.operators.quantiles import summarize, summarized_medians
+from orderloom.operators.reuse import materialize, share, with_computed
 from orderloom.plans.quality.conversions import CONVERSIONS, with_conversions
-from orderloom.sources.folders import new_folder
+from orderloom.sources.folders import ScratchFolder, new_folder
 from orderloom.sources.store import Change, Store
 from orderloom.sources.tables import Tables
 from orderloom.streaming.rolling import RollingTable
@@ -41,12 +43,11 @@ DAILY_CONVERSIONS = RollingTable(
     key=["recorded_day", "field"],
 )
 
-MEDIAN_ACCURACY = 1_000
-MONTHLY_MEDIANS = RollingTable(
-    Table("monthly_medians").with_columns(
-        order_month="date", huge_value=MONEY, value_count="bigint", estimates="array<double>"
-    ),
-    key=["order_month", "huge_value"],
+# Each tier of merging adds a rank error of 0.1 percent; a billion micro-batches make eight tiers.
+SUMMARY_VALUES = 1_000
+MONTHLY_SUMMARIES = RollingTable(
+    Table("monthly_summaries").with_columns(order_month="date", value=MONEY, weight="bigint"),
+    merge=partial(summarize, by=["order_month"], size=SUMMARY_VALUES),
 )
 
 REGION_SPEND = RollingTable(
@@ -100,14 +101,16 @@ def daily_conversions(extract: DataFrame) -> DataFrame:
     )
 
 
-def monthly_median_sketches(extract: DataFrame) -> DataFrame:
-    """A sketch per order month, of the rows whose date and total are readable."""
+def _add_summaries(change: Change, batch: DataFrame) -> None:
+    """Summarise, per order month, the rows whose date and total are readable."""
     rows = with_computed(
-        extract,
+        batch,
         order_month=month_start(parse_date("order_date")),
-        total=clean_amount("order_total_amount"),
-    ).where("order_month IS NOT NULL AND total IS NOT NULL")
-    return sketch_quantiles(rows, ["order_month"], "total", [0.5], MEDIAN_ACCURACY)
+        value=clean_amount("order_total_amount"),
+    ).where("order_month IS NOT NULL AND value IS NOT NULL")
+    with ScratchFolder(change.spark) as scratch:
+        totals = materialize(rows.selectExpr("order_month", "value", "1L AS weight"), scratch)
+        MONTHLY_SUMMARIES.add(change, MONTHLY_SUMMARIES.merged(totals))
 
 
 def supplier_regions(suppliers: DataFrame) -> DataFrame:
@@ -171,11 +174,12 @@ def stream_conversion_failures(
 def stream_median_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep an estimate of each month's median order total, from one small sketch per month."""
-    sketches = monthly_median_sketches(extract_stream(spark, data_dir))
-    kept = _keep(MONTHLY_MEDIANS, sketches, out_dir, every)
-    medians = sketched_values(kept, ["order_month"], [0.5])
-    return medians.selectExpr("order_month", "value_count", "estimate AS median_total")
+    """Keep an estimate of each month's median order total, from a small summary of real totals."""
+    store = Store(spark, out_dir or new_folder(spark, MONTHLY_SUMMARIES.name))
+    extract = extract_stream(spark, data_dir)
+    run(spark, committing(extract, store, MONTHLY_SUMMARIES.name, _add_summaries), every)
+    medians = summarized_medians(store.read(MONTHLY_SUMMARIES.table), ["order_month"])
+    return medians.withColumnRenamed("median", "median_total")
 
 
 def stream_region_spend(

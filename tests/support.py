@@ -15,7 +15,18 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import crosscheck
-from orderloom.model import EXTRACT, FILE_LINES, INVOICES, ITEMS, MONEY, ORDERS, SUPPLIERS, Table
+from orderloom.model import (
+    CORRECTIONS,
+    EXTRACT,
+    FILE_LINES,
+    INVOICES,
+    ITEMS,
+    MONEY,
+    ORDERS,
+    RENAMES,
+    SUPPLIERS,
+    Table,
+)
 from orderloom.operators import components, joins, near_match, quantiles
 from orderloom.plans.suppliers import duplicates
 
@@ -26,6 +37,8 @@ TABLES = {
     "orders": ORDERS,
     "items": ITEMS,
     "invoices": INVOICES,
+    "corrections": CORRECTIONS,
+    "renames": RENAMES,
 }
 
 ARROW_TYPES = {
@@ -62,6 +75,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(quantiles, "BANDS_PER_SPLIT", 8)
         patch.setattr(components, "LINKS_PER_TASK", 50)
         patch.setattr(near_match, "SMALL_BLOCK_TEXTS", 3)
+        patch.setattr(near_match, "TEXTS_PER_TILE", 4)
         patch.setattr(duplicates, "SUPPLIERS_PER_TILE", 7)
         yield
 
@@ -77,6 +91,11 @@ def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows by column name, from names with white space between them and tuples of values."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_rows(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a table's schema; columns that a row leaves out are null."""
     schema = pa.schema({field.name: ARROW_TYPES[field.type] for field in table.fields})
@@ -89,7 +108,7 @@ def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
 
 
 def data_folder(folder: Path, **rows: Iterable[Mapping]) -> str:
-    """Write all six tables, such as ``orders=[...]``; those not given are empty."""
+    """Write all tables, such as ``orders=[...]``; those not given are empty."""
     for name, table in TABLES.items():
         write_rows(folder / f"{table.name}.parquet", table, rows.get(name, ()))
     return str(folder)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderloom import crosscheck
+from orderloom.jobs import all_jobs
 from orderloom.model import EXTRACT, FILE_LINES, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS
 from orderloom.plans.loading import files
 from orderloom.plans.loading.load import (
@@ -21,7 +22,7 @@ from orderloom.plans.loading.load import (
 from orderloom.plans.loading.migrations import merge_new_suppliers, migrate_orders
 from orderloom.plans.loading.setup import create_model_tables, create_store
 from orderloom.plans.quality.constraints import faulty_keys, validate_foreign_keys
-from orderloom.sources.store import Store
+from orderloom.sources.store import ReusedIdError, Store
 from orderloom.sources.tables import Tables
 from tests.example import INVALID_ROWS, VALID_ROWS
 from tests.support import (
@@ -101,7 +102,7 @@ def test_a_strict_load_writes_nothing_if_a_row_is_invalid(spark, example_dir, ou
 def test_a_load_id_applies_once_and_a_new_one_appends(spark, example_dir, out_dir):
     extract, store = Tables(spark, example_dir).extract, create_store(spark, out_dir)
     assert row_counts(spark, out_dir) == [0, 0, 0, 0]
-    assert [load_extract(store, extract, load_id) for load_id in "aab"] == [True, False, True]
+    assert [load_extract(store, extract, name).is_new for name in "aab"] == [True, False, True]
     assert row_counts(spark, out_dir) == [3, 14, 10, 10]
     assert faulty_keys(Tables(spark, out_dir).model).isEmpty()
 
@@ -111,7 +112,7 @@ def test_a_failed_write_stays_hidden_and_can_be_retried(spark, example_dir, out_
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(Load, "write_quarantine", fail)
+        patch.setattr(Load, "rejected", fail)
         migrate_orders(spark, example_dir, out_dir)
     assert row_counts(spark, out_dir) == [0, 0, 0, 0]
     migrate_orders(spark, example_dir, out_dir)
@@ -194,6 +195,47 @@ def test_a_file_load_accounts_for_every_line(spark, request, tmp_path, out_dir,
         ) judged USING (src_seq)
         GROUP BY file_name"""
     )
-    assert_same_rows(files.migrate_extract_files(spark, folder, out_dir), expected.fetchall())
+    assert_same_rows(
+        files.migrate_extract_files(spark, folder, out_dir, "files"), expected.fetchall()
+    )
     assert validate_foreign_keys(spark, out_dir).isEmpty()
     assert [Store(spark, out_dir).parts(table) for table in MODEL_TABLES] == [["files"]] * 4
+
+
+def delivery(folder: Path, rows: list[dict]) -> str:
+    """A data folder that has the rows both as an extract and as the lines of a file."""
+    lines = (",".join(f'"{row.get(name) or ""}"' for name in EXTRACT.text_columns) for row in rows)
+    numbered = [{"file_name": "f", "line_no": r["src_seq"], "line": line} for r, line in zip(rows, lines)]
+    return data_folder(folder, extract=rows, file_lines=numbered)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "load_and_report",
+        "migrate_extract_files",
+        "migrate_orders",
+        "migrate_orders_all_or_nothing",
+        "refresh_supplier_months",
+    ],
+)
+def test_another_extract_is_appended_and_the_same_one_is_skipped(spark, tmp_path, out_dir, job):
+    def orders_after(name: str, rows: list[dict], *load_id: str) -> int:
+        result = all_jobs()[job](spark, delivery(tmp_path / name, rows), out_dir, *load_id)
+        if job == "refresh_supplier_months":
+            return sum(row.total_orders for row in result.collect())
+        return Tables(spark, out_dir).orders.count()
+
+    assert orders_after("first", VALID_ROWS[:3], "monday") == 3
+    assert orders_after("second", VALID_ROWS[3:5]) == 5
+    assert orders_after("third", VALID_ROWS[5:]) == 7
+    assert orders_after("copy in another order", VALID_ROWS[2::-1]) == 7
+    with pytest.raises(ReusedIdError):
+        orders_after("other rows", VALID_ROWS[:2], "monday")
+
+
+def test_a_first_delivery_is_staged_without_an_extract(spark, tmp_path):
+    lines = [{"file_name": "f", "line_no": 1, "line": "PO1" + "," * 16}]
+    write_rows(tmp_path / f"{FILE_LINES.name}.parquet", FILE_LINES, lines)
+    staged = files.stage_extract_files(spark, str(tmp_path))
+    assert tuples(staged.select("src_seq", "batch_id", "order_ref")) == [(1, 1, "PO1")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -25,7 +25,7 @@ from orderloom.plans.suppliers.duplicates import consolidate_suppliers
 from orderloom.sources.store import Change, Store
 from orderloom.sources.tables import Tables
 from tests.example import VALID_ROWS
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, tuples
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, records, tuples
 
 
 @pytest.mark.parametrize("job", [upsert_supplier_contacts, upsert_invoice_statuses])
@@ -35,6 +35,24 @@ def test_upserting_the_same_extract_again_changes_nothing(spark, awkward_dir, ou
     assert_same_rows(*(rows.drop("action", "previous_status") for rows in (first, second)))
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_late_old_row_does_not_undo_a_newer_one(spark, tmp_path, out_dir, order):
+    # The contact details are made up.
+    news = records(
+        "src_seq recorded_at invoice_status invoice_hold_reason supp_email supp_contact_name",
+        (1, datetime(2024, 6, 1, tzinfo=UTC), "Paid", None, "new@ash.example", None),
+        (2, datetime(2024, 1, 1, tzinfo=UTC), "Pending", "Query", "old@ash.example", "Kim"),
+        (3, None, "Void", None, "older@ash.example", "Lee"),
+    )
+    for row in news[::order]:
+        extract = [row | {"supplier_name": "Ash", "invoice_reference": "I"}]
+        folder = data_folder(tmp_path / str(row["src_seq"]), extract=extract)
+        statuses = upsert_invoice_statuses(spark, folder, out_dir)
+        contacts = upsert_supplier_contacts(spark, folder, out_dir)
+    assert tuples(statuses.drop("previous_status", "action")) == [("Ash", "I", "Paid", None)]
+    assert tuples(contacts.select("contact_name", "email")) == [("Kim", "new@ash.example")]
+
+
 def test_a_refresh_applies_once_and_rewrites_only_its_months(spark, sample_dir, tmp_path, out_dir):
     stored, store = Tables(spark, sample_dir), Store(spark, out_dir)
     july = Tables(spark, data_folder(tmp_path / "in", extract=VALID_ROWS[:3])).extract

@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from orderloom.operators import components
 from orderloom.operators.components import connected_components, links_by_key
 from orderloom.operators.joins import lookup
-from orderloom.operators.near_match import near_pairs
+from orderloom.operators.near_match import candidate_pairs, near_pairs
 from orderloom.operators.ordering import SLICE, in_order
-from orderloom.operators.quantiles import exact_median, sketch_quantiles, sketched_values
-from tests.support import assert_same_rows, frame, plan_of, session_settings, tuples
+from orderloom.operators.quantiles import approx_quantiles, exact_median
+from tests.support import (
+    assert_near_rank,
+    assert_same_rows,
+    frame,
+    plan_of,
+    session_settings,
+    tuples,
+)
 
 
 def skewed_keys(count: int) -> list[int | None]:
@@ -117,11 +124,19 @@ def test_sketches_tell_values_apart_that_a_double_cannot(spark):
     values = sorted(map(Decimal, [*huge, *(f"-{value}" for value in huge), "0.000001", "7"]))
     shares = [(place + 0.5) / len(values) for place in range(len(values))]
     rows = money_groups(spark, {"a": values * 10})
-    sketches = sketch_quantiles(rows, ["name"], "value", shares, 1_000)
-    estimates = sketched_values(sketches, ["name"], shares)
+    estimates = approx_quantiles(rows, ["name"], "value", "value", shares, 1_000)
     assert_same_rows(estimates.select("share", "estimate"), zip(shares, values))
 
 
+@pytest.mark.parametrize(("first", "step"), [(10**9, "0.37"), (10**17, "0.001"), (-(10**17), "1")])
+def test_sketches_of_many_huge_values_stay_small_and_near_their_rank(spark, first, step):
+    values, shares = [first + number * Decimal(step) for number in range(100_000)], [0.25, 0.5, 0.99]
+    estimates = approx_quantiles(money_groups(spark, {"a": values}), ["name"], "value", "value", shares, 2_500)
+    assert spark.read.parquet(*estimates.inputFiles()).count() == len(shares)
+    for share, estimate in tuples(estimates.select("share", "estimate")):
+        assert_near_rank(estimate, values, share, 0.001)
+
+
 def test_components_of_chains_hubs_and_random_links(spark, as_if_large):
     random = Random(4)
     chain = random.sample(range(-(2**62), 2**62 - 1), 300)
@@ -188,5 +203,19 @@ def test_no_near_pair_is_missed(spark, request, crowded):
 def test_exploded_signatures_are_never_broadcast(spark):
     crowd = frame(spark, text=(f"северный{letter}" for letter in map(chr, range(0x410, 0x450))))
     pairs = near_pairs(crowd, "text")
-    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan_of(pairs), re.MULTILINE)) >= 2
+    on_tiles = r"^\(\d+\) (\w+Join).*\nLeft keys.*signature.*tile"
+    assert re.findall(on_tiles, plan_of(pairs), re.MULTILINE) == ["SortMergeJoin"]
     assert pairs.count() == 64 * 63 // 2
+
+
+def test_names_in_other_scripts_make_few_candidates(spark):
+    random, letters = Random(6), list(map(chr, range(0x430, 0x450)))
+    names = ["".join(random.choices(letters, k=100)) for _ in range(1_500)]
+    texts = frame(spark, text=[*names, *(name[1:] + "я" for name in names[:50])])
+    assert candidate_pairs(texts, "text").count() == near_pairs(texts, "text").count() == 50
+
+
+def test_two_tables_are_matched_only_with_each_other(spark, as_if_large):
+    ours, theirs = frame(spark, text=["oak", "oaks", "birch"]), frame(spark, text=["oak", "oat", "elm"])
+    expected = [("oak", "oat", 1), ("oaks", "oak", 1), ("oaks", "oat", 2)]
+    assert_same_rows(near_pairs(ours, "text", theirs), expected)

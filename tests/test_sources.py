@@ -11,7 +11,7 @@ import pytest
 
 from orderloom.model import Table
 from orderloom.sources.delimited import parse_lines, read_csv, write_csv
-from orderloom.sources.folders import ScratchFolder, shared_folder
+from orderloom.sources.folders import Location, ScratchFolder, shared_folder
 from orderloom.sources.scans import scan
 from orderloom.sources.store import ConcurrentChangeError, Store
 from tests.awkward import TEXTS
@@ -125,3 +125,15 @@ def test_csv_files_give_every_text_back(spark, out_dir):
     with_key = NOTES.with_columns(key="bigint")
     write_csv(rows.selectExpr("*", "1L AS key"), out_dir, folder_by="id")
     assert_same_rows(read_csv(spark, with_key, out_dir).drop("key"), rows)
+
+
+def test_a_store_is_opened_with_few_probes_however_many_commits_it_has(spark, out_dir, monkeypatch):
+    store = Store(spark, out_dir)
+    for version in range(1, 71):
+        store.begin(str(version)).commit()
+        assert Store(spark, out_dir).version == version
+
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    monkeypatch.delattr(Location, "names")
+    assert Store(spark, out_dir).has("70") and len(probes) <= 14

@@ -6,16 +6,21 @@ import time
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.jobs import all_jobs
-from orderloom.model import EXTRACT
-from orderloom.sources.store import Change, Store
+from orderloom.model import EXTRACT, ORDERS
+from orderloom.sources.folders import Location, shared_folder
+from orderloom.sources.store import Change, Store, Version
 from orderloom.streaming import migrate, rolling
 from orderloom.streaming.totals import (
+    MONTHLY_SUMMARIES,
+    SUMMARY_VALUES,
     SUPPLIER_MONTH_TOTALS,
     stream_median_totals,
     stream_supplier_month_totals,
@@ -44,7 +49,7 @@ def deliveries(folder: Path, tables: dict, count: int) -> Iterator[str]:
     """Yield the data folder after each delivery. These follow ``src_seq``, and times do not."""
     for name, table in TABLES.items():
         if table is not EXTRACT:
-            write_rows(folder / f"{table.name}.parquet", table, tables[name])
+            write_rows(folder / f"{table.name}.parquet", table, tables.get(name, ()))
     rows = sorted(tables["extract"], key=lambda row: row["src_seq"])
     for number in range(count):
         part = rows[number * len(rows) // count : (number + 1) * len(rows) // count]
@@ -56,7 +61,7 @@ def deliveries(folder: Path, tables: dict, count: int) -> Iterator[str]:
 
 @pytest.fixture(autouse=True)
 def merge_parts_early(monkeypatch):
-    monkeypatch.setattr(rolling, "MAX_PARTS", 2)
+    monkeypatch.setattr(rolling, "PARTS_PER_TIER", 2)
     monkeypatch.setattr(migrate, "LOADS_PER_PART", 2)
 
 
@@ -138,5 +143,54 @@ def test_a_long_stream_keeps_few_parts_and_ids(spark, awkward, tmp_path, out_dir
     for folder in deliveries(tmp_path / "in", awkward, 4):
         stream_supplier_month_totals(spark, folder, out_dir)
     store = Store(spark, out_dir)
-    assert len(store.parts(SUPPLIER_MONTH_TOTALS.table)) <= rolling.MAX_PARTS
+    assert len(store.parts(SUPPLIER_MONTH_TOTALS.table)) <= rolling.PARTS_PER_TIER
     assert store.state["changes"] == ["supplier_month_totals/3"]
+
+
+def test_a_long_load_keeps_few_parts_ids_and_scratch_folders(spark, as_if_large, awkward_dir):
+    def folders(purpose: str) -> set[str]:
+        return {name for name in Location(spark, shared).names() if name.startswith(purpose)}
+
+    shared = f"{shared_folder(spark)}/orderloom"
+    scratch, replays = folders("scratch"), folders("replay")
+    migrate.stream_migrate_orders(spark, awkward_dir, instalments=4)
+    store = Store(spark, f"{shared}/{(folders('replay') - replays).pop()}")
+    assert store.state["changes"] == ["opening", "stream-load/0/3"]
+    assert store.parts(ORDERS)[1:] == ["stream-load/2/3"]
+    # The replay starts the stream twice.
+    assert len(folders("scratch") - scratch) == 2
+
+
+@pytest.mark.parametrize("job", ["stream_invoice_actions", "stream_orders_awaiting_invoice"])
+def test_a_late_row_reads_only_its_own_stretch_of_the_history(spark, tmp_path, out_dir, monkeypatch, job):
+    def row(number: int, month: int, status: str | None) -> dict:
+        recorded_at = datetime(2023, 1, 10, tzinfo=UTC) + timedelta(30 * month, number)
+        invoice = {"invoice_reference": status and "TBA", "invoice_status": status}
+        return {"src_seq": number, "recorded_at": recorded_at, "supplier_name": "Ash", "order_ref": f"PO{month}", **invoice}
+
+    monkeypatch.setattr(rolling, "PARTS_PER_TIER", 16)
+    history = [row(number, number // 2, "Pending" if number % 2 else None) for number in range(48)]
+    (folder,) = deliveries(tmp_path / "in", {"extract": history}, 1)
+    all_jobs()[job](spark, folder, out_dir)
+
+    asked, paths = [], Version.paths
+
+    def spy(version, table, parts=None) -> list[str]:
+        found = paths(version, table, parts)
+        asked.extend(found if spark.streams.active else [])
+        return found
+
+    monkeypatch.setattr(Version, "paths", spy)
+    write_rows(Path(folder, f"{EXTRACT.name}.parquet", "late.parquet"), EXTRACT, [row(99, 3, "Paid")])
+    assert_matches_sql(all_jobs()[job](spark, folder, out_dir), job, folder)
+    assert 1 <= len(asked) <= 2
+
+
+def test_the_summary_of_many_huge_totals_stays_small(spark, tmp_path, out_dir):
+    totals = [10**17 + Decimal(number * 7_919 % 100_000) / 1_000 for number in range(100_000)]
+    extract = [{"src_seq": n, "order_date": "1-3-2024", "order_total_amount": str(t)} for n, t in enumerate(totals)]
+    for folder in deliveries(tmp_path / "in", {"extract": extract}, 2):
+        ((_, count, median),) = tuples(stream_median_totals(spark, folder, out_dir))
+        assert_near_rank(median, totals[:count], 0.5, 0.002)
+    assert count == len(totals)
+    assert Store(spark, out_dir).read(MONTHLY_SUMMARIES.table).count() <= SUMMARY_VALUES
