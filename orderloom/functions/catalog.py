@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import warnings
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import title_case
-from orderloom.functions.dates import DATE_STYLES, parse_date
+from orderloom.functions.dates import DATE_STYLES, UNKNOWN_STYLE_MESSAGE, parse_date
 from orderloom.functions.numbers import clean_amount, format_amount_text, order_number
 from orderloom.model import MONEY
 
 
 def _styled(date: str, style: str) -> str:
+    """With a known style written in the statement, Spark drops the other cases when it plans."""
     cases = (f"WHEN '{name}' THEN {show(date)}" for name, show in DATE_STYLES.items())
-    return f"CASE {style} {' '.join(cases)} END"
+    return f"CASE {style} {' '.join(cases)} ELSE unknown_date_style({style}) END"
 
 
 SQL_FUNCTIONS = {
@@ -22,11 +27,26 @@ SQL_FUNCTIONS = {
     "parse_date(text string) RETURNS date": parse_date("text"),
     "style_date(day date, style string) RETURNS string": _styled("day", "style"),
     "convert_date(text string, style string) RETURNS string": "style_date(parse_date(text), style)",
+    "date_style_message(style string) RETURNS string": (
+        f"if(style IN {tuple(DATE_STYLES)}, NULL, concat_ws('', '{UNKNOWN_STYLE_MESSAGE}', style))"
+    ),
     "title_case(text string) RETURNS string": title_case("text"),
 }
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Make ``SQL_FUNCTIONS`` callable from this session's SQL."""
+    """Make ``SQL_FUNCTIONS`` callable from this session's SQL.
+
+    An unknown date style gives null, and a warning in the log of the executors. The same text is
+    what ``date_style_message`` returns for it.
+    """
+
+    def unknown_date_style(styles: pa.Array) -> pa.Array:
+        for style in styles.unique().to_pylist():
+            warnings.warn(f"{UNKNOWN_STYLE_MESSAGE}{style or ''}", stacklevel=1)
+        return pa.nulls(len(styles), pa.string())
+
+    if not spark.catalog.functionExists("unknown_date_style"):
+        spark.udf.register("unknown_date_style", F.arrow_udf(unknown_date_style, "string"))
     for signature, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
