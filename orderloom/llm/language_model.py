@@ -12,7 +12,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from orderloom.functions.sql import exprs
 from orderloom.llm.arrays import as_lists, row_lists, split_words
 from orderloom.llm.log_bilinear import LogBilinear, Network, contexts_of
 from orderloom.llm.tasks import (
+    BATCH_BYTES,
     Columns,
     id_and_text,
     map_partitions,
@@ -34,7 +35,7 @@ from orderloom.llm.tasks import (
     whole_text,
 )
 from orderloom.operators.joins import lookup
-from orderloom.operators.reuse import materialize
+from orderloom.operators.reuse import materialize, materialize_measured
 from orderloom.operators.sizes import MEGABYTE
 
 SMOOTHING = 0.1
@@ -46,7 +47,8 @@ COMMON_WORD_BYTES = 32
 # tasks the same bearings, so that what they learn afterwards adds up.
 AVERAGING_POINTS = (0, 15, 100)
 AVERAGED_BLOCK_VALUES = 1_024
-SLICE_BYTES = 8 * MEGABYTE
+SLICE_BYTES = BATCH_BYTES + MEGABYTE
+SLICES_COUNTED_TOGETHER = 4
 
 # The network's first two outcomes; its words follow.
 RARE, END, FIRST_WORD = 0, 1, 2
@@ -94,14 +96,14 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), min_count:
     gets only words seen ``min_count`` times. An empty table gives a model that knows no word.
     """
     texts = on_all_cores(docs).select(whole_text())
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        counted = pc.value_counts(_words(batch["text"])[0])
-        return {"word": counted.field("values"), "count": counted.field("counts")}
-
-    counted = map_slices(texts, count, "word string, count bigint", slice_bytes=2 * SLICE_BYTES)
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    words, distinct_words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    # Tasks have combined their words already, so Spark need not do so before the shuffle.
+    counted = map_partitions(texts, _count_words, "word string, count bigint").repartition("word")
+    counts, measured = materialize_measured(
+        counted.groupBy("word").agg(F.sum("count").alias("count")),
+        words="coalesce(sum(count), 0)",
+        distinct_words="count(*)",
+    )
+    words, distinct_words = measured["words"], measured["distinct_words"]
 
     is_short = F.octet_length("word") <= COMMON_WORD_BYTES
     is_common = is_short & (F.col("count") >= _least_common_count(counts.where(is_short)))
@@ -119,6 +121,18 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), min_count:
     return LanguageModel(model, lexicon, counts.where(~is_common), rows, words, distinct_words)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def counted(batch: pa.RecordBatch) -> pa.Table:
+        return pa.Table.from_struct_array(pc.value_counts(_words(batch["text"])[0]))
+
+    filled = (table for table in map(counted, slices(batches, SLICE_BYTES)) if len(table))
+    for tables in batched(filled, SLICES_COUNTED_TOGETHER):
+        totals = pa.concat_tables(tables).group_by("values", use_threads=False)
+        totals = totals.aggregate([("counts", "sum")])
+        for batch in totals.to_batches():
+            yield {"word": batch["values"], "count": batch["counts_sum"]}
+
+
 def _least_common_count(counts: DataFrame) -> float:
     """The lowest count that at most ``COMMON_WORDS`` words reach."""
     histogram = counts.groupBy(F.col("count").alias("times")).count()

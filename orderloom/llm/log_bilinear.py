@@ -74,66 +74,57 @@ class LogBilinear:
 
     def _predictions(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The prediction for each context, ending in a 1 for the bias, and the vectors behind it."""
-        vectors = self.state[:-2].take(contexts + self.first_context, axis=1)
+        vectors = self.state[:-2].take(contexts + self.first_context, axis=1, mode="wrap")
         predictions = np.ones((self.network.width + 1, contexts.shape[1]), np.float32)
-        (vectors * self.state[:-2, self.first_position :, None]).sum(axis=1, out=predictions[:-1])
+        np.matmul(self.state[:-2, None, self.first_position :], vectors, out=predictions[:-1, None])
         return predictions, vectors
 
     def learn(self, contexts: np.ndarray, words: np.ndarray, seen: int) -> None:
         """One pass over examples in random order. Batches grow with the examples ``seen`` before."""
-        order, done = np.random.default_rng(seen).permutation(len(words)), 0
+        random = np.random.default_rng(seen)
+        examples = np.column_stack([words, *contexts]).take(random.permutation(len(words)), axis=0)
+        done = 0
         while done < len(words):
-            batch = order[done : done + np.clip((seen + done) // 64, SMALLEST_BATCH, LARGEST_BATCH)]
-            self._step(contexts.take(batch, axis=1), words.take(batch))
-            done += len(batch)
+            batch = examples[done : done + np.clip((seen + done) // 64, SMALLEST_BATCH, LARGEST_BATCH)]
+            by_class = np.argsort(self.class_of.take(batch[:, 0]).astype(np.uint16), kind="stable")
+            batch = batch.take(by_class, axis=0).T.astype(np.intp, order="C")
+            self._step(batch[1:], batch[0], random)
+            done += len(by_class)
 
-    def _step(self, contexts: np.ndarray, words: np.ndarray) -> None:
-        predictions, vectors = self._predictions(contexts)
-        classes = self.class_of.take(words)
-        gradient, d_predictions = np.zeros_like(self.state[:-1]), np.zeros_like(predictions)
-        for outputs, groups in ((classes + self.first_class, np.zeros_like(classes)), (words, classes)):
-            d_outputs = self._contrast(predictions, outputs, groups, d_predictions)
-            _add_to_columns(gradient, outputs, d_outputs)
+    def _step(self, contexts: np.ndarray, words: np.ndarray, random: np.random.Generator) -> None:
+        """Learn from examples that are sorted by class, and in random order within a class.
 
-        d_predictions = d_predictions[:-1, None]
-        d_vectors = d_predictions * self.state[:-2, self.first_position :, None]
+        For noise, examples swap their outcomes in pairs. A random partner's class is a draw from the
+        unigram distribution of classes, and a neighbour's word from that within their class.
+        """
+        samples, classes = self.network.noise_samples, self.class_of.take(words)
+        predictions, vectors = self._predictions(contexts)
+        gradient = np.zeros(self.state[:-1].shape, np.float32)
+
+        starts = np.flatnonzero(np.diff(classes, prepend=-1))
+        columns = self.first_class + classes[starts]
+        outputs = np.repeat(self.state[:-1].take(columns, axis=1), np.diff([*starts, len(words)]), axis=1)
+        noise = [(_pairs(random.permutation(len(words)), 1), True) for _ in range(samples)]
+        d_predictions, d_outputs = _contrast(predictions, outputs, noise)
+        gradient[:, columns] = np.add.reduceat(d_outputs, starts, axis=1)
+
+        # The commonest words have classes of their own, which leaves nothing to learn within them.
+        first = np.searchsorted(classes, np.argmax(np.diff(self.class_starts) > 1))
+        words, classes = words[first:], classes[first:]
+        outputs = self.state[:-1].take(words, axis=1, mode="wrap")
+        neighbours = (_pairs(np.arange(len(words)), way) for way in range(1, samples + 1))
+        noise = [(partners, classes == classes[partners]) for partners in neighbours]
+        d_within, d_outputs = _contrast(predictions[:, first:].copy(), outputs, noise)
+        d_predictions[:, first:] += d_within
+        _add_to_columns(gradient, words, d_outputs)
+
+        d_vectors = d_predictions[:-1, None] * self.state[:-2, self.first_position :, None]
         _add_to_columns(gradient, contexts + self.first_context, d_vectors)
-        gradient[:-1, self.first_position :] = (d_predictions * vectors).mean(axis=2)
+        d_positions = (vectors @ d_predictions[:-1, :, None])[:, :, 0]
+        gradient[:-1, self.first_position :] = d_positions / contexts.shape[1]
         self.state[-1] += np.einsum("ij,ij->j", gradient, gradient)
-        self.state[:-1] += gradient * (self.network.rate / np.sqrt(self.state[-1]))
-
-    def _contrast(
-        self, predictions: np.ndarray, outputs: np.ndarray, groups: np.ndarray, d_predictions: np.ndarray
-    ) -> np.ndarray:
-        """The NCE objective's gradient for each example's output; adds to that of its prediction.
-
-        The batch is in random order, so the outcomes of the next examples in the same group are
-        draws from the group's unigram distribution. They serve as the noise.
-        """
-        samples = self.network.noise_samples
-        vectors = self.state[:-1].take(outputs, axis=1)
-
-        def chance_of_real(paired: np.ndarray) -> np.ndarray:
-            scores = np.einsum("ij,ij->j", paired, vectors)
-            return 1 / (1 + samples * np.exp(-scores.clip(-30, 30)))
-
-        pull = 1 - chance_of_real(predictions)
-        d_predictions += pull * vectors
-        d_vectors = pull * predictions
-
-        in_groups = np.argsort(groups.astype(np.uint16), kind="stable")
-        bounds = np.unique(offsets_of(np.bincount(groups)))
-        onward = np.arange(1, len(groups) + 1)
-        onward[bounds[1:] - 1] = bounds[:-1]
-        partners, shifted = np.empty((2, len(groups)), np.intp), in_groups
-        for _ in range(samples):
-            shifted = shifted[onward]
-            partners[0, shifted], partners[1, in_groups] = in_groups, shifted
-            paired = predictions.take(partners[0], axis=1)
-            push = chance_of_real(paired)
-            d_vectors -= push * paired
-            d_predictions -= (push * vectors).take(partners[1], axis=1)
-        return d_vectors
+        gradient *= self.network.rate / np.sqrt(self.state[-1])
+        self.state[:-1] += gradient
 
     def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The normalised natural logarithm of each word's probability after its context."""
@@ -142,6 +133,7 @@ class LogBilinear:
         classes = self.class_of.take(words)
         in_classes = np.argsort(classes.astype(np.uint16), kind="stable")
         bounds = offsets_of(np.bincount(classes))
+        examples = np.column_stack([words, *contexts])
         result = np.empty(len(words))
         for own_class in range(len(bounds) - 1):
             first, last = self.class_starts[own_class : own_class + 2]
@@ -149,13 +141,44 @@ class LogBilinear:
             step = 1 + SCORES_AT_A_TIME // max(last - first, len(self.class_starts))
             for start in range(0, len(members), step):
                 some = members[start : start + step]
-                predictions, _ = self._predictions(contexts.take(some, axis=1))
+                batch = examples.take(some, axis=0).T.astype(np.intp, order="C")
+                predictions, _ = self._predictions(batch[1:])
                 of_class = _log_softmax(outputs[self.first_class :] @ predictions, own_class)
-                in_class = _log_softmax(outputs[first:last] @ predictions, words[some] - first)
+                in_class = _log_softmax(outputs[first:last] @ predictions, batch[0] - first)
                 result[some] = of_class + in_class
         return result
 
 
+def _pairs(order: np.ndarray, way: int) -> np.ndarray:
+    """Each example's partner, one of those near it in ``order``. The last may be their own."""
+    partners, places = np.arange(len(order)), np.arange(len(order)) ^ way
+    paired = places < len(order)
+    partners[order[paired]] = order[places[paired]]
+    return partners
+
+
+def _contrast(
+    predictions: np.ndarray, outputs: np.ndarray, noise: list[tuple[np.ndarray, np.ndarray | bool]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of the NCE objective for the predictions and their real outcomes' vectors.
+
+    Each ``noise`` sample has the partners that swap their outcomes, and where that counts.
+    """
+
+    def chance_of_real(paired: np.ndarray) -> np.ndarray:
+        scores = np.einsum("ij,ij->j", paired, outputs)
+        return 1 / (1 + len(noise) * np.exp(-scores.clip(-30, 30)))
+
+    pull = 1 - chance_of_real(predictions)
+    d_predictions, d_outputs = pull * outputs, pull * predictions
+    for partners, counts in noise:
+        paired = predictions.take(partners, axis=1, mode="wrap")
+        push = chance_of_real(paired) * counts
+        d_outputs -= np.multiply(push, paired, out=paired)
+        d_predictions -= np.multiply(push, outputs, out=paired).take(partners, axis=1, mode="wrap")
+    return d_predictions, d_outputs
+
+
 def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     scores -= scores.max(axis=0)
     own = scores[chosen, np.arange(scores.shape[1])]
@@ -163,6 +186,6 @@ def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
 
 
 def _add_to_columns(table: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
-    columns = columns.ravel().astype(np.intp, copy=False)
-    for row, added in zip(table, values):
-        np.add.at(row, columns, added.ravel())
+    # Unpickled arrays have a dtype object of their own, with which add.at is ten times slower.
+    for row, added in zip(table, values.view(np.float32)):
+        np.add.at(row, columns.ravel(), added.ravel())
