@@ -56,7 +56,9 @@ def _first_points(bags: Bags, members: np.ndarray, deadline: np.ndarray) -> tupl
         seed, single = _seeds(bags.elements[member], below, width), width == 1
         levels.append((member[single], seed[single], time[single]))
 
-        member, below, width, time, seed = (p[~single] for p in (member, below, width // 2, time, seed))
+        member, below, width, time, seed = (
+            p[~single] for p in (member, below, width // 2, time, seed)
+        )
         in_upper_half = (seed & np.uint64(1)).view(np.int64)
         heir, other = below + width * in_upper_half, below + width * (1 - in_upper_half)
         later = time + _waits(_seeds(bags.elements[member], other, width)) / width
@@ -79,7 +81,9 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
         while len(bag):
             # Each level draws as many points again as it has had, until it passes the deadline.
             count = max(1, drawn)
-            bits = scramble(seed + scramble(np.arange(drawn, drawn + count, dtype=np.uint64))[:, None])
+            bits = scramble(
+                seed + scramble(np.arange(drawn, drawn + count, dtype=np.uint64))[:, None]
+            )
             times = np.vstack([time, _waits(bits)])
             for row in range(count):
                 times[row + 1] += times[row]

@@ -28,7 +28,9 @@ def loss_and_gradients(
         after[time - 1] = moves @ onward[time]
 
     chosen = tags[:, None] == np.arange(kinds)[:, None]
-    made = np.bincount((tags[:-1] * kinds + tags[1:]).ravel(), minlength=kinds**2).reshape(kinds, -1)
+    made = np.bincount(
+        (tags[:-1] * kinds + tags[1:]).ravel(), minlength=kinds**2
+    ).reshape(kinds, -1)
     loss = np.log(scale).sum() - scores[chosen].sum() - (made * transitions).sum()
     expected = moves * (before[:-1] @ onward[1:].mT).sum(axis=0)
     return float(loss), (before * after - chosen).astype(scores.dtype), expected - made

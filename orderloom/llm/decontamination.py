@@ -11,12 +11,10 @@ Texts are compared in lower case, with one space for each run of punctuation and
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +65,9 @@ class ItemIndex:
         self.piece_item = item
         self.piece_start = number * self.lengths[item] // counts[item]
         piece_end = (number + 1) * self.lengths[item] // counts[item]
-        self._index_pieces(codes, item_starts[item] + self.piece_start, piece_end - self.piece_start)
+        self._index_pieces(
+            codes, item_starts[item] + self.piece_start, piece_end - self.piece_start
+        )
 
         sections = np.clip(self.lengths // SECTION_CHARS, 1, counts)
         self.piece_section = offsets_of(sections)[item] + number * sections[item] // counts[item]
@@ -116,7 +116,9 @@ class ItemIndex:
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places and the pieces that start there, a bounded number at a time."""
-        for length, hashes in enumerate(gram_hashes(codes, max(self.pieces_by_length, default=0)), 1):
+        for length, hashes in enumerate(
+            gram_hashes(codes, max(self.pieces_by_length, default=0)), 1
+        ):
             if length not in self.pieces_by_length:
                 continue
             keys, pieces = self.pieces_by_length[length]
@@ -142,7 +144,9 @@ class ItemIndex:
                 for step in range((length + 2 * budget).max())
             )
             close = least_distances(length, columns) <= budget
-            alignments.update(zip(self.piece_item[pieces[close]].tolist(), item_start[close].tolist()))
+            alignments.update(
+                zip(self.piece_item[pieces[close]].tolist(), item_start[close].tolist())
+            )
 
         stretch = None
         for item, item_start in sorted(alignments):
@@ -179,7 +183,9 @@ def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterat
 
     def search_for(items: list[tuple[int | None, str]]) -> Column:
         index = spark.sparkContext.broadcast(ItemIndex(items, error_rate, min_chars))
-        search = text_function(spark, lambda texts: index.value.search(texts.to_pylist()), MATCHES_TYPE)
+        search = text_function(
+            spark, lambda texts: index.value.search(texts.to_pylist()), MATCHES_TYPE
+        )
         return search(whole_text())
 
     return map(search_for, _item_blocks(benchmark))
@@ -188,7 +194,7 @@ def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterat
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20
 ) -> DataFrame:
-    """Every row's ``doc_id`` and ``matches`` among the items (``item_id``, ``text``) of a benchmark.
+    """Every row's ``doc_id`` and ``matches`` among a benchmark's ``item_id`` and ``text``.
 
     An item matches where a passage differs from it by at most ``error_rate`` edits per character
     of the item. A match holds ``item_id``, ``distance``, and ``start`` and ``end`` in code points
@@ -198,7 +204,9 @@ def find_contamination(
 
     Documents are not shuffled. A benchmark too large to broadcast takes one pass per block.
     """
-    rows = on_all_cores(docs).select("doc_id", "text", F.array().cast(MATCHES_TYPE).alias("matches"))
+    rows = on_all_cores(docs).select(
+        "doc_id", "text", F.array().cast(MATCHES_TYPE).alias("matches")
+    )
     for block, matches in enumerate(_searches(benchmark, error_rate, min_chars)):
         rows = materialize(rows) if block else rows
         rows = rows.withColumn("matches", F.concat("matches", matches))

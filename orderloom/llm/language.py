@@ -93,7 +93,9 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 2
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndarray:
+    def fit(
+        self, examples: Sequence[tuple[np.ndarray, np.ndarray, int]], classes: int
+    ) -> np.ndarray:
         """Weights by feature and class, from examples of (features, values, class)."""
         pull, squares = np.zeros((2, FEATURES, classes), np.float32)
         shuffler = np.random.default_rng(0)
@@ -216,7 +218,9 @@ def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
         "features array<int>, counts array<int>"
     )
     examples = map_slices(drawn.distinct(), describe, schema)
-    return examples.orderBy("place", "lang", "excerpt").limit(max_examples * (1 + len(EXCERPT_CHARS)))
+    return examples.orderBy("place", "lang", "excerpt").limit(
+        max_examples * (1 + len(EXCERPT_CHARS))
+    )
 
 
 def _prediction(docs: DataFrame, classifier: LanguageClassifier) -> Column:

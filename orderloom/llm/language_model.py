@@ -56,7 +56,7 @@ RARE, END, FIRST_WORD = 0, 1, 2
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest ``words`` by descending ``counts``; the network knows the first ``modelled``."""
+    """The commonest words by descending count. The network knows the first ``modelled``."""
 
     words: pa.Array
     counts: np.ndarray
@@ -88,7 +88,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts))
 
 
-def fit_language_model(docs: DataFrame, network: Network = Network(), min_count: int = 3) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, network: Network = Network(), min_count: int = 3
+) -> LanguageModel:
     """Count every token of every row's ``text``, and train on each once.
 
     Each task trains a copy of the network on its part of the corpus, and the copies are averaged.
@@ -107,7 +109,9 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), min_count:
 
     is_short = F.octet_length("word") <= COMMON_WORD_BYTES
     is_common = is_short & (F.col("count") >= _least_common_count(counts.where(is_short)))
-    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = counts.where(is_common).toArrow().sort_by(
+        [("count", "descending"), ("word", "ascending")]
+    )
     common_counts = common["count"].to_numpy()
     modelled = min(network.words, int((common_counts >= min_count).sum()))
     lexicon = Lexicon(common["word"].combine_chunks(), common_counts, modelled)
@@ -117,7 +121,9 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), min_count:
     vocabulary = Lexicon(lexicon.words.take(np.arange(modelled)), known, modelled)
     percentile = text_draw() % 100
     for start, stop in pairwise(AVERAGING_POINTS):
-        model.state = _trained_state(texts.where(percentile.between(start, stop - 1)), model, vocabulary)
+        model.state = _trained_state(
+            texts.where(percentile.between(start, stop - 1)), model, vocabulary
+        )
     return LanguageModel(model, lexicon, counts.where(~is_common), rows, words, distinct_words)
 
 
@@ -138,7 +144,9 @@ def _least_common_count(counts: DataFrame) -> float:
     histogram = counts.groupBy(F.col("count").alias("times")).count()
     levels = histogram.orderBy(F.desc("times")).take(COMMON_WORDS)
     reaching = zip(levels, accumulate(words for _, words in levels))
-    return min((level.times for level, words in reaching if words <= COMMON_WORDS), default=math.inf)
+    return min(
+        (level.times for level, words in reaching if words <= COMMON_WORDS), default=math.inf
+    )
 
 
 def _trained_state(texts: DataFrame, model: LogBilinear, lexicon: Lexicon) -> np.ndarray:
@@ -194,7 +202,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tokens = model.words + model.texts
     modelled = model.lexicon.counts[: model.lexicon.modelled]
     unseen = _unseen_score(tokens, model.distinct_words + (model.texts > 0))
-    unseen_if_rare = _unseen_score(model.words - modelled.sum(), model.distinct_words - len(modelled))
+    unseen_if_rare = _unseen_score(
+        model.words - modelled.sum(), model.distinct_words - len(modelled)
+    )
     joined_gain = F.coalesce("joined_gain", F.lit(0.0))
     return partial.join(joined, "row", "left").select(
         "doc_id",
@@ -202,7 +212,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.expr("n_known + coalesce(joined, 0) AS n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("n_tokens") * unseen + F.col("gain") + joined_gain).alias("base_score"),
-        (F.col("network") + F.col("n_rare") * unseen_if_rare + F.col("rare_gain") + joined_gain).alias("score"),
+        (
+            F.col("network") + F.col("n_rare") * unseen_if_rare + F.col("rare_gain") + joined_gain
+        ).alias("score"),
     )
 
 

@@ -65,7 +65,9 @@ class LogBilinear:
 
         self.first_class, self.first_context = len(counts), len(priors)
         self.first_position = self.first_context + len(counts)
-        self.state = np.zeros((network.width + 2, self.first_position + network.context), np.float32)
+        self.state = np.zeros(
+            (network.width + 2, self.first_position + network.context), np.float32
+        )
         self.state[:-2, self.first_position :] = 1
         self.state[:-2, self.first_context : self.first_position] = np.random.default_rng(0).normal(
             0, 0.05, (network.width, len(counts))
@@ -73,19 +75,19 @@ class LogBilinear:
         self.state[-1] = 1
 
     def _predictions(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The prediction for each context, ending in a 1 for the bias, and the vectors behind it."""
+        """Each context's prediction, ending in a 1 for the bias, and the vectors behind it."""
         vectors = self.state[:-2].take(contexts + self.first_context, axis=1, mode="wrap")
         predictions = np.ones((self.network.width + 1, contexts.shape[1]), np.float32)
         np.matmul(self.state[:-2, None, self.first_position :], vectors, out=predictions[:-1, None])
         return predictions, vectors
 
     def learn(self, contexts: np.ndarray, words: np.ndarray, seen: int) -> None:
-        """One pass over examples in random order. Batches grow with the examples ``seen`` before."""
+        """One pass in random order. Batches grow with the examples ``seen`` before."""
         random = np.random.default_rng(seen)
         examples = np.column_stack([words, *contexts]).take(random.permutation(len(words)), axis=0)
         done = 0
         while done < len(words):
-            batch = examples[done : done + np.clip((seen + done) // 64, SMALLEST_BATCH, LARGEST_BATCH)]
+            batch = examples[done:][: np.clip((seen + done) // 64, SMALLEST_BATCH, LARGEST_BATCH)]
             by_class = np.argsort(self.class_of.take(batch[:, 0]).astype(np.uint16), kind="stable")
             batch = batch.take(by_class, axis=0).T.astype(np.intp, order="C")
             self._step(batch[1:], batch[0], random)
@@ -94,8 +96,8 @@ class LogBilinear:
     def _step(self, contexts: np.ndarray, words: np.ndarray, random: np.random.Generator) -> None:
         """Learn from examples that are sorted by class, and in random order within a class.
 
-        For noise, examples swap their outcomes in pairs. A random partner's class is a draw from the
-        unigram distribution of classes, and a neighbour's word from that within their class.
+        For noise, examples swap their outcomes in pairs. A random partner's class is a draw from
+        the unigram distribution of classes, and a neighbour's word from that within their class.
         """
         samples, classes = self.network.noise_samples, self.class_of.take(words)
         predictions, vectors = self._predictions(contexts)
@@ -103,7 +105,9 @@ class LogBilinear:
 
         starts = np.flatnonzero(np.diff(classes, prepend=-1))
         columns = self.first_class + classes[starts]
-        outputs = np.repeat(self.state[:-1].take(columns, axis=1), np.diff([*starts, len(words)]), axis=1)
+        outputs = np.repeat(
+            self.state[:-1].take(columns, axis=1), np.diff([*starts, len(words)]), axis=1
+        )
         noise = [(_pairs(random.permutation(len(words)), 1), True) for _ in range(samples)]
         d_predictions, d_outputs = _contrast(predictions, outputs, noise)
         gradient[:, columns] = np.add.reduceat(d_outputs, starts, axis=1)

@@ -23,7 +23,9 @@ class _Step(NamedTuple):
 
 
 class BiLstm:
-    def __init__(self, symbols: int, width: int, units: int, tags: int, random: np.random.Generator):
+    def __init__(
+        self, symbols: int, width: int, units: int, tags: int, random: np.random.Generator
+    ):
         def drawn(scale: float, *shape: int) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
 
@@ -69,7 +71,9 @@ class BiLstm:
                 record.append(_Step(*(array.copy() for array in step)))
         return scores
 
-    def gradients(self, symbols: np.ndarray, record: list[_Step], d_scores: np.ndarray) -> list[np.ndarray]:
+    def gradients(
+        self, symbols: np.ndarray, record: list[_Step], d_scores: np.ndarray
+    ) -> list[np.ndarray]:
         """Backpropagate through time. The result is in the order of :meth:`parameters`."""
         units = self.units
         inputs, gates, cells, outputs = map(np.stack, zip(*record))
@@ -99,5 +103,7 @@ class BiLstm:
             np.bincount(read, d_inputs[:, :, row].ravel(), len(self.embedding))
             for row in range(units, inputs.shape[2] - 1)
         ]
-        d_weights, d_readout = (d_gates @ inputs.mT).sum(axis=0), (d_scores @ outputs.mT).sum(axis=0)
+        d_weights, d_readout = (d_gates @ inputs.mT).sum(axis=0), (
+            d_scores @ outputs.mT
+        ).sum(axis=0)
         return [np.transpose(d_embedding), d_weights, d_readout]

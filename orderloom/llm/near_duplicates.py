@@ -108,7 +108,9 @@ def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).selectExpr("node AS doc_id", "component AS class_id"))
+    return materialize(
+        connected_components(links).selectExpr("node AS doc_id", "component AS class_id")
+    )
 
 
 def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +130,8 @@ def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id",
         "doc_id AS class_id",
         "blocks = 1 OR doc_id = hub AS is_probe",
-        "explode(if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))) AS tile",
+        """explode(if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks))))
+           AS tile""",
     )
     links = materialize(_verified(tiles, texts, similarity))
     if measured["large"]:
@@ -139,7 +142,7 @@ def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's number of shingles as ``weight``, the ``digest`` of its bag, and its ``buckets``."""
+    """Each text's ``weight`` in shingles, the ``digest`` of its bag, and its ``buckets``."""
     components = similarity.bands * similarity.rows
 
     def sketch(batch: pa.RecordBatch) -> Columns:
@@ -160,7 +163,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _circles(sketches: DataFrame) -> DataFrame:
-    """Each ``hub`` with its members' ``doc_id`` and ``weight``, and the ``blocks`` that they fill."""
+    """Each ``hub`` with its members' ``doc_id`` and ``weight``, and the ``blocks`` they fill."""
     entries = sketches.selectExpr("doc_id", "weight", "explode(buckets) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     entries = materialize(_join_narrow(entries, sizes.where("size > 1"), "bucket"))
@@ -193,7 +196,9 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             )
             bags = shingle_bags(pa.array(own_texts), similarity.shingle_words)
             probes = np.flatnonzero(is_probe)
-            for probe, other in spanning_links(bags, np.array(classes), probes, similarity.threshold):
+            for probe, other in spanning_links(
+                bags, np.array(classes), probes, similarity.threshold
+            ):
                 links["source"].append(ids[other])
                 links["target"].append(ids[probe])
         yield links
@@ -238,14 +243,20 @@ def _undecided(
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which all members of a circle meet, except those within its largest class."""
     classes = members.groupBy("hub", "class_id").count()
-    largest = classes.groupBy("hub").agg(F.expr("min(struct(-count, class_id)).class_id AS largest"))
+    largest = classes.groupBy("hub").agg(
+        F.expr("min(struct(-count, class_id)).class_id AS largest")
+    )
     members = lookup(members, largest, "hub", "doc_id")
     members = materialize(members.withColumn("is_open", F.expr("class_id != largest")))
-    counts = members.groupBy("hub").agg(_blocks("is_open", "open"), _blocks("NOT is_open", "settled"))
+    counts = members.groupBy("hub").agg(
+        _blocks("is_open", "open"), _blocks("NOT is_open", "settled")
+    )
     blocks = lookup(members, counts.where("open > 0"), "hub", "doc_id").withColumn(
         "block",
         F.expr("if(is_open, pmod(xxhash64(doc_id), open), open + pmod(xxhash64(doc_id), settled))"),
     )
-    met = blocks.selectExpr("*", "explode(sequence(0, open + if(is_open, settled, 0) - 1)) AS other")
+    met = blocks.selectExpr(
+        "*", "explode(sequence(0, open + if(is_open, settled, 0) - 1)) AS other"
+    )
     tile = "least(block, other) * (open + settled) + greatest(block, other) AS tile"
     return met.selectExpr("hub", "doc_id", "class_id", "block <= other AS is_probe", tile)

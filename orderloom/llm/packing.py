@@ -87,7 +87,7 @@ def _cut(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for attention masks."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     return (
         pieces.groupBy("sequence_id")

@@ -32,7 +32,7 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
-# An element of the first kinds ends an open one of those kinds, unless one of the second is between.
+# Elements that end an open one of their own kind, and the elements that shield one from that.
 _SIBLINGS = {
     tag: (kinds, scopes)
     for kinds, scopes in [
@@ -150,7 +150,7 @@ class _Builder:
         self.open.append(Element(tag, _marks(tag, attributes)))
 
     def inline(self, tag: str, attributes: str, closing: bool) -> None:
-        """An inline element joins the tree only if it is marked. Others are counted to match ends."""
+        """Only marked inline elements join the tree. Others are counted, to match their ends."""
         within = tag, self.open[self.depths[tag][-1]]
         if closing and not self.plain_inline[within]:
             self.close_from(self.depths[tag][-1])

@@ -44,7 +44,11 @@ def label_examples(docs: DataFrame, documents: int = 1_000, examples: int = 16_0
     each = max(1, examples // min(total, documents))
 
     def label(batch: pa.RecordBatch) -> Columns:
-        rows = [row for doc in batch.to_pylist() for row in examples_from(doc["text"], each, doc["draw"])]
+        rows = [
+            row
+            for doc in batch.to_pylist()
+            for row in examples_from(doc["text"], each, doc["draw"])
+        ]
         return {"text": [text for text, _ in rows], "spans": [spans for _, spans in rows]}
 
     return map_slices(chosen, label, f"text string, spans {LABELS_TYPE}")
@@ -80,7 +84,9 @@ def fit_pii_tagger(
 def _is_plausible(kind: str, value: str) -> bool:
     """What a network cannot check from the look of a value: counts, ranges and check digits."""
     if kind == "email":
-        return bool(re.search(r"\w ?(?:@|[\[(]at[\])]) ?\w.*(?:\.|[\[(]dot[\])] ?)\w", value.lower()))
+        return bool(
+            re.search(r"\w ?(?:@|[\[(]at[\])]) ?\w.*(?:\.|[\[(]dot[\])] ?)\w", value.lower())
+        )
     if kind == "ip" and ":" in value:
         try:
             return bool(int(ipaddress.IPv6Address(value)) and digits_of(value))
@@ -96,7 +102,7 @@ def _is_plausible(kind: str, value: str) -> bool:
 
 
 def findings(texts: Sequence[str], tagger: SpanTagger) -> list[list[tuple[str, int, int, bool]]]:
-    """For each text the rules' spans, and the tagger's that touch none of those, by their starts."""
+    """Each text's spans in order: those of the rules, and the tagger's that touch none of them."""
     results = []
     for text, tagged in zip(texts, tagger.tag(texts)):
         by_rule = rule_spans(text)
@@ -107,7 +113,9 @@ def findings(texts: Sequence[str], tagger: SpanTagger) -> list[list[tuple[str, i
             for kind, start, end in tagged
             if reach[bisect_left(starts, end)] <= start and _is_plausible(kind, text[start:end])
         ]
-        results.append(sorted([*((*span, True) for span in by_rule), *added], key=lambda one: one[1]))
+        results.append(
+            sorted([*((*span, True) for span in by_rule), *added], key=lambda one: one[1])
+        )
     return results
 
 
@@ -115,8 +123,8 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Every row's ``doc_id`` and ``spans`` (``kind``, ``start``, ``end``, ``by_rule``).
 
     Places are code points, and ``end`` is exclusive. Spans are ordered by start and then by kind
-    (email, ip, card, phone). A null or empty text has none. Each row is read on its own, whatever its id,
-    and nothing is shuffled.
+    (email, ip, card, phone). A null or empty text has none. Each row is read on its own, whatever
+    its id, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     find = text_function(

@@ -57,7 +57,9 @@ def invented(kind: str, random: Random) -> str:
         return random.choices([address, address.capitalize(), address.upper()], [8, 1, 1])[0]
     if kind == "ip":
         if random.random() < 0.6:
-            return random.choice([".", ".", "[.]"]).join(str(random.randrange(256)) for _ in range(4))
+            return random.choice([".", ".", "[.]"]).join(
+                str(random.randrange(256)) for _ in range(4)
+            )
         groups = [f"{random.getrandbits(random.choice([8, 16, 16])):x}" for _ in range(8)]
         return ":".join(random.choice([groups, [*groups[:2], "", *groups[random.randint(5, 7) :]]]))
     if kind == "card":
@@ -72,7 +74,9 @@ def _harmless(random: Random) -> str:
     if random.random() < 0.05:
         return f"{random.getrandbits(random.choice([32, 64, 160])):x}"
     if random.random() < 0.15:
-        return random.choice(["www.{}.com", "https://{}.org/", "@{}", "({})", "{}:"]).format(_name(random))
+        return random.choice(
+            ["www.{}.com", "https://{}.org/", "@{}", "({})", "{}:"]
+        ).format(_name(random))
     return _filled(random.choice(_HARMLESS_FORMS), random)
 
 
@@ -96,7 +100,15 @@ def examples_from(text: str, count: int, seed: int) -> Iterator[tuple[str, list[
                     kind, value = real[number].kind, text[real[number].start : real[number].end]
                 if len(line) + len(value) + 1 < EXAMPLE_CHARS:
                     before, after = random.choices(
-                        [("", " "), ("", ", "), ("", ". "), ("", "\n"), ("", "!! "), ("<", "> "), ('"', '" ')],
+                        [
+                            ("", " "),
+                            ("", ", "),
+                            ("", ". "),
+                            ("", "\n"),
+                            ("", "!! "),
+                            ("<", "> "),
+                            ('"', '" '),
+                        ],
                         [12, 2, 2, 1, 1, 1, 1],
                     )[0]
                     spans.append(Span(kind, len(line + before), len(line + before + value)))

@@ -12,7 +12,7 @@ from orderloom.llm.language_model import fit_language_model, score_documents
 from orderloom.llm.near_duplicates import near_duplicate_classes
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.pii import find_pii, fit_pii_tagger, label_examples
-from orderloom.llm.pii_rules import KINDS
+from orderloom.llm.pii_rules import KINDS, Span
 from orderloom.llm.search import top_k
 from orderloom.llm.site_templates import extract_main_text
 from orderloom.llm.substrings import remove_repeated_passages
@@ -27,6 +27,12 @@ QUERY_SPACING = 20
 QUANTIZATION_STEPS = 64
 
 
+def _listed(spans: str, *fields: str) -> str:
+    """An array of structs as one text, like ``email:3:18,ip:40:49``."""
+    values = ", ".join(f"span.{field}" for field in fields)
+    return f"array_join(transform({spans}, span -> concat_ws(':', {values})), ',')"
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, and which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -35,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(matches) > 0 AS contaminated",
         "bigint(size(matches)) AS n_matches",
         "array_min(matches.distance) AS min_distance",
-        "array_join(transform(matches, m -> concat_ws(':', m.item_id, m.start, m.end)), ',') AS spans",
+        f"{_listed('matches', 'item_id', 'start', 'end')} AS spans",
     )
 
 
@@ -44,12 +50,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = find_pii(docs, fit_pii_tagger(label_examples(docs)))
     by_rule = "filter(spans, s -> s.by_rule)"
-    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.selectExpr(
         "doc_id",
         *(f"bigint(size(filter({by_rule}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
-        f"sha2({listed.format(by_rule)}, 256) AS base_sha256",
-        f"{listed.format('spans')} AS spans",
+        f"sha2({_listed(by_rule, *Span._fields)}, 256) AS base_sha256",
+        f"{_listed('spans', *Span._fields)} AS spans",
     )
 
 
@@ -60,7 +65,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         "bigint(size(removed)) AS n_removed_spans",
         "aggregate(removed, 0L, (total, s) -> total + s.end - s.start) AS n_removed_chars",
-        "array_join(transform(removed, s -> concat_ws(':', s.start, s.end)), ',') AS removed_spans",
+        f"{_listed('removed', 'start', 'end')} AS removed_spans",
     )
 
 
@@ -111,7 +116,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:], perplexity)
 
 
-def token_file_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_file_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list what the files hold."""
     docs = read_table(spark, data_dir, "documents")
     return write_token_files(docs, out_dir or new_folder(spark, "tokens"), STORED_END_ID).manifest()

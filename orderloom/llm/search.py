@@ -86,13 +86,17 @@ def top_k(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    typed = vectors.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
+    )
     # Spark sorts NaN above infinity, so one comparison rules out both.
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return typed.where(f"vec_id IS NOT NULL AND {finite}")
 
 
-def _tiled(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+def _tiled(
+    vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int
+) -> DataFrame:
     """Each distinct row in its own block, once for every block of the other side."""
     return vectors.distinct().selectExpr(
         "vec_id",

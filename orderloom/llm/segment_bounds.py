@@ -47,7 +47,9 @@ def _levels(vectors: np.ndarray, is_query: bool, euclidean: bool) -> list[np.nda
         return np.column_stack([rows, term, ones] if is_query else [rows, ones, term])
 
     bounds = (summarize(vectors, length) for length in segment_lengths(vectors.shape[1]))
-    return [*(extended(b, own_term + ROUNDING * norms) for b in bounds), extended(vectors, own_term)]
+    return [
+        *(extended(b, own_term + ROUNDING * norms) for b in bounds), extended(vectors, own_term)
+    ]
 
 
 def survivors(

@@ -151,8 +151,12 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
 
     keys = text_function(pages.sparkSession, subtree_keys, "array<bigint>")(whole_text("html"))
     hosted = on_all_cores(pages).select(host_of("url").alias("host"), "html").where("host != ''")
-    counts = hosted.select("host", F.explode_outer(keys).alias("key")).groupBy("host", "key").count()
-    counts = materialize(counts.where(F.col("count") >= min(recurrence.pages, recurrence.prose_pages)))
+    counts = hosted.select(
+        "host", F.explode_outer(keys).alias("key")
+    ).groupBy("host", "key").count()
+    counts = materialize(
+        counts.where(F.col("count") >= min(recurrence.pages, recurrence.prose_pages))
+    )
 
     sizes = counts.where(F.col("key") == _PAGE).select("host", F.col("count").alias("pages"))
     needed = F.when(
@@ -176,7 +180,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     def extract(htmls: pa.Array, keys: pa.Array) -> list[str]:
         return [
-            Page(html).main_text(set(template.values.to_numpy().tolist()) if template.is_valid else ())
+            Page(html).main_text(
+                set(template.values.to_numpy().tolist()) if template.is_valid else ()
+            )
             for html, template in zip(htmls.to_pylist(), keys)
         ]
 

@@ -1,4 +1,4 @@
-"""A BiLSTM-CRF that learns kinds of spans from labelled texts and finds them in texts of any length.
+"""A BiLSTM-CRF that learns from labelled spans and finds their like in texts of any length.
 
 A text is read in overlapping windows, and each window is decoded on its own. The windows are then
 reconciled: every character takes its scores from the window in which it is furthest from an
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from orderloom.llm import crf
-from orderloom.llm.arrays import SPACE, code_points, offsets_of, ranges
+from orderloom.llm.arrays import code_points, offsets_of, ranges
 from orderloom.llm.lstm import BiLstm
 from orderloom.llm.optimizers import Adam
 from orderloom.llm.pii_rules import Span
@@ -76,8 +76,10 @@ class SpanTagger:
             places = random.choice(starts, training.batch) + np.arange(training.chars)[:, None]
             record = []
             scores = self.network.scores(symbols[places], record)
-            _, d_scores, d_transitions = crf.loss_and_gradients(scores, self.transitions, tags[places])
-            # The network also learns to be right on its own, which makes plain text cheap to decode.
+            _, d_scores, d_transitions = crf.loss_and_gradients(
+                scores, self.transitions, tags[places]
+            )
+            # A network that is also right on its own makes plain text cheap to decode.
             d_scores += crf.local_gradient(scores, tags[places])
             gradients = self.network.gradients(symbols[places], record, d_scores)
             rate = training.rate * min(1, 2 * (1 - step / training.steps))
@@ -142,7 +144,9 @@ class SpanTagger:
             stretch.append(cores[window])
         return stretches
 
-    def _reconciled(self, stretches: dict[int, list[np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    def _reconciled(
+        self, stretches: dict[int, list[np.ndarray]]
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """The best tags of each whole stretch. Those of one length are decoded together."""
         for length in {len(cores) for cores in stretches.values()}:
             alike = {window: cores for window, cores in stretches.items() if len(cores) == length}

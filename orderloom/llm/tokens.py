@@ -59,9 +59,8 @@ class Encoder:
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
-        ends, suffix = np.zeros(NO_ID, bool), self._tokenizer.model.end_of_word_suffix
-        ends[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        return ends
+        ids, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        return np.isin(np.arange(NO_ID), [ids[token] for token in ids if token.endswith(suffix)])
 
     @cached_property
     def _memory(self) -> WordMemory:
@@ -119,7 +118,7 @@ def _is_word_level(definition: dict) -> bool:
 
 
 def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut at ASCII white space and between a letter and ASCII punctuation, as the tokenizer does."""
+    """Cut where the tokenizer is sure to: at white space, and between a letter and a mark."""
     is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     is_letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
     is_mark = (data > ord(" ")) & (data < ord("A"))

@@ -34,7 +34,7 @@ class WordMemory:
     def ids(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, encode: Encode
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words at these places of UTF-8 ``data``, and the offsets of each word's."""
+        """The ids of the words at these places of UTF-8 ``data``, and their offsets by word."""
         keys = _keys(data, starts, sizes)
         mixed = scramble(keys[0] + scramble(keys[1] + keys[2] * np.uint64(0x9E3779B97F4A7C15)))
         places = (mixed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
@@ -49,7 +49,9 @@ class WordMemory:
         new_ids = new_ids[ranges(new_offsets[numbers], new_counts)]
         fits = (sizes[unknown] <= WORD_BYTES) & (new_counts <= WORD_IDS)
         kept = unknown[fits]
-        self._remember(places[kept], keys[:, kept], new_ids[np.repeat(fits, new_counts)], new_counts[fits])
+        self._remember(
+            places[kept], keys[:, kept], new_ids[np.repeat(fits, new_counts)], new_counts[fits]
+        )
 
         held = slots[:, KEY_NUMBERS:].copy().view(np.uint16)
         held[unknown] = NO_ID
@@ -63,7 +65,9 @@ class WordMemory:
         ids[was_held] = np.compress(is_id.ravel(), held)
         return ids, offsets
 
-    def _remember(self, places: np.ndarray, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+    def _remember(
+        self, places: np.ndarray, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> None:
         held = np.full((len(places), WORD_IDS), NO_ID, np.uint16)
         held[owners_of(counts), ranges(0, counts)] = ids
         places, chosen = np.unique(places, return_index=True)

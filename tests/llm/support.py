@@ -20,8 +20,10 @@ from tokenizers import Tokenizer
 from orderloom import crosscheck
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = """best block class_id count digest draw host hub key matches n_tokens offset place
-    query_id rank row row_id score sequence_id spans start target template text_key weight word""".split()
+CLASHING_COLUMNS = """
+    best block class_id count digest draw host hub key matches n_tokens offset place query_id rank
+    row row_id score sequence_id spans start target template text_key weight word
+""".split()
 
 
 def prose(words: int, seed: int) -> str:
@@ -52,10 +54,15 @@ ODD_DOCUMENTS = [
 ]
 
 
-def table(spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[Sequence]) -> DataFrame:
+def table(
+    spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[Sequence]
+) -> DataFrame:
     """A DataFrame in three partitions, with the clashing columns after its own."""
     rows = list(rows)
-    own = {name: pa.array([row[n] for row in rows], kind) for n, (name, kind) in enumerate(schema.items())}
+    own = {
+        name: pa.array([row[n] for row in rows], kind)
+        for n, (name, kind) in enumerate(schema.items())
+    }
     extra = {name: pa.array(["extra"] * len(rows), pa.string()) for name in CLASHING_COLUMNS}
     return spark.createDataFrame(pa.table(own | extra)).coalesce(3)
 
@@ -95,7 +102,9 @@ def _tokenizer(file: str) -> Tokenizer:
 def plain_ids(texts: Iterable[str | None], end_id: int, file: str | None = None) -> list[list[int]]:
     """Each text's ids, straight from the tokenizer."""
     tokenizer = _tokenizer(file or tokenizer_file())
-    encodings = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    encodings = tokenizer.encode_batch_fast(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

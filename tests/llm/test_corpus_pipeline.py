@@ -20,14 +20,21 @@ def run_on(spark, folder, docs: list[tuple], items: list[str]):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item, story = prose(30, 50), prose(200, 51)
     # The address is made up.
-    planted = [(20, story), (21, f"{story} the end"), (22, f"{prose(50, 52)} {item}"), (23, "ask kim@example.com")]
+    planted = [
+        (20, story),
+        (21, f"{story} the end"),
+        (22, f"{prose(50, 52)} {item}"),
+        (23, "ask kim@example.com"),
+    ]
     pieces = run_on(spark, tmp_path, [*ODD_DOCUMENTS, *planted], [item]).collect()
 
     source = pq.read_table(tmp_path / "documents.parquet")
     stages = [pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == source.column_names for stage in stages)
     ids = [set(stage["doc_id"].to_pylist()) for stage in (source, *stages)]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{1, 2, 3, -(2**63)}, {21}, {22}, set()]
+    assert [
+        before - after for before, after in zip(ids, ids[1:])
+    ] == [{1, 2, 3, -(2**63)}, {21}, {22}, set()]
 
     (masked,) = (row for row in stages[-1].to_pylist() if row["doc_id"] == 23)
     assert (masked["text"], masked["n_chars"]) == ("ask [EMAIL]", 11)

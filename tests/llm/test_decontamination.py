@@ -94,7 +94,9 @@ def test_odd_rows_and_items(spark):
 
 
 def test_empty_tables(spark):
-    assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)])).collect() == []
+    assert find_contamination(
+        documents(spark, []), benchmark(spark, [(1, QUESTION)])
+    ).collect() == []
     assert decontaminate(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1
 
 

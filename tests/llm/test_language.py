@@ -31,7 +31,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def classifier(spark):
     rows = [("la", prose(80, n)) for n in range(100)] + [("el", greek(80, n)) for n in range(100)]
-    return fit_language_classifier(labelled(spark, [*rows, (None, "unlabelled"), ("xx", None), ("yy", "42")]))
+    return fit_language_classifier(
+        labelled(spark, [*rows, (None, "unlabelled"), ("xx", None), ("yy", "42")])
+    )
 
 
 def test_grams_are_counted_without_case_or_punctuation():
@@ -89,6 +91,8 @@ def test_held_out_documents_are_identified_and_never_learnt_from(spark, sample_d
     assert accuracy > 0.98 and abs(accuracy - np.mean([row.score for row in held_out])) < 0.02
 
     relabelled = "if(crc32(string(doc_id)) % 3 = 1, 'zz', lang) AS lang"
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").selectExpr("doc_id", "text", relabelled)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").selectExpr(
+        "doc_id", "text", relabelled
+    )
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(document_languages(spark, str(tmp_path)), map(tuple, rows))

@@ -33,20 +33,30 @@ def test_the_network_learns_a_chain_and_its_probabilities_add_up():
         assert np.exp(every_word).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_counts_beyond_the_lexicon_are_joined_and_share_the_rare_outcome(spark, as_if_large, monkeypatch):
+def test_counts_beyond_the_lexicon_are_joined_and_share_the_rare_outcome(
+    spark, as_if_large, monkeypatch
+):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 10)
     random, vocabulary = Random(1), [f"w{number}" for number in range(30)]
     texts = [" ".join(random.choices(vocabulary, range(1, 31), k=50)) for _ in range(100)]
     model = fit_language_model(documents(spark, enumerate(texts)), Network(words=4))
-    assert len(model.lexicon.words) + model.uncommon.count() == 30 and len(model.lexicon.words) <= 10
+    assert len(model.lexicon.words) + model.uncommon.count() == 30 and len(
+        model.lexicon.words
+    ) <= 10
 
-    rare = [word for word in [*vocabulary, "unseen"] if word not in model.lexicon.words[:4].to_pylist()]
+    rare = [
+        word for word in [*vocabulary, "unseen"] if word not in model.lexicon.words[:4].to_pylist()
+    ]
     rows = sorted(score_documents(documents(spark, enumerate(rare)), model).collect())
     for word, row in zip(rare, rows):
         count = " ".join(texts).split().count(word)
-        assert row.base_score == pytest.approx(math.log10((count + 0.1) * 100.1 / (5_100 + 3.2) ** 2))
+        assert row.base_score == pytest.approx(
+            math.log10((count + 0.1) * 100.1 / (5_100 + 3.2) ** 2)
+        )
     tokens = np.array([language_model.RARE, END])
-    any_rare = model.network.log_probabilities(contexts_of(tokens, np.array([0, 2]), 3, END), tokens)
+    any_rare = model.network.log_probabilities(
+        contexts_of(tokens, np.array([0, 2]), 3, END), tokens
+    )
     assert sum(10**row.score for row in rows) == pytest.approx(math.exp(any_rare.sum()), rel=1e-4)
 
 
@@ -71,7 +81,11 @@ def test_the_job_matches_the_unigram_sql_and_beats_it_on_held_out_text(spark, sa
     rows = sorted(language_model_scores(spark, sample_dir).collect())
     expected = sorted(stated_rows("unigram_scores", sample_dir))
     assert [row[:5] for row in rows] == [row[:5] for row in expected]
-    assert [row.base_score for row in rows] == pytest.approx([row[5] for row in expected], rel=1e-10)
+    assert [row.base_score for row in rows] == pytest.approx(
+        [row[5] for row in expected], rel=1e-10
+    )
     held_out = [row for row in rows if row.held_out]
-    gain = sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out)
+    gain = sum(
+        row.score - row.base_score for row in held_out
+    ) / sum(row.n_tokens for row in held_out)
     assert gain > 0.15

@@ -93,7 +93,9 @@ def test_large_groups_equal_all_pairs(spark, as_if_large, monkeypatch, block_shi
     quoting = [f"{prose(80, 3)} {prose(random.randint(5, 60), 100 + n)}" for n in range(100)]
     texts = [*chain, *variants, *quoting, *[prose(50, 4)] * 150]
     docs = list(zip(random.sample(range(10_000), len(texts)), texts))
-    assert dict(near_duplicate_classes(documents(spark, docs)).collect()) == classes_by_all_pairs(docs)
+    assert dict(
+        near_duplicate_classes(documents(spark, docs)).collect()
+    ) == classes_by_all_pairs(docs)
 
 
 def test_odd_rows_and_an_empty_table(spark):
@@ -103,7 +105,9 @@ def test_odd_rows_and_an_empty_table(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
-    assert_same_rows(kept.select("doc_id"), zip([1, 4, 5, 6, 7, 8, None, None, -(2**63), 2**63 - 1]))
+    assert_same_rows(
+        kept.select("doc_id"), zip([1, 4, 5, 6, 7, 8, None, None, -(2**63), 2**63 - 1])
+    )
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 

@@ -18,7 +18,13 @@ from tests.support import assert_same_rows
 def assert_packed(pieces: list, docs: list[tuple], capacity: int) -> int:
     """The pieces are those of the documents and fill their sequences without gaps."""
     expected = (
-        (doc_id, start // capacity, start, len(part := ids[start : start + capacity]), crc32_of(part))
+        (
+            doc_id,
+            start // capacity,
+            start,
+            len(part := ids[start : start + capacity]),
+            crc32_of(part),
+        )
         for (doc_id, _), ids in zip(docs, plain_ids((text for _, text in docs), 1))
         for start in range(0, len(ids), capacity)
     )
@@ -67,15 +73,21 @@ def test_only_long_documents_are_cut_and_sequences_hold_their_ids(spark):
     assert assert_packed(pieces, docs, 64) <= sum(len(best_fit(share, 64)) for share in shares)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for piece in pieces:
-        assert crc32_of(sequences[piece.sequence_id][piece.offset :][: piece.length]) == piece.ids_crc32
+        assert crc32_of(
+            sequences[piece.sequence_id][piece.offset :][: piece.length]
+        ) == piece.ids_crc32
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    assert_packed(pack_documents(documents(spark, ODD_DOCUMENTS), 4_096, 1).collect(), ODD_DOCUMENTS, 4_096)
+    assert_packed(
+        pack_documents(documents(spark, ODD_DOCUMENTS), 4_096, 1).collect(), ODD_DOCUMENTS, 4_096
+    )
     assert pack_documents(documents(spark, []), 4_096, 1).collect() == []
 
 
 def test_the_job_packs_the_sample_as_tightly_as_possible(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir, "documents")]
     pieces = packed_sequences(spark, sample_dir).collect()
-    assert assert_packed(pieces, docs, 4_096) <= math.ceil(sum(p.length for p in pieces) / 4_096) + 1
+    assert assert_packed(pieces, docs, 4_096) <= math.ceil(
+        sum(p.length for p in pieces) / 4_096
+    ) + 1

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from orderloom.llm import crf, span_tagger
 from orderloom.llm.lstm import BiLstm
-from orderloom.llm.pii import LABELS_TYPE, find_pii, findings, fit_pii_tagger, label_examples, redact_pii
+from orderloom.llm.pii import (
+    LABELS_TYPE,
+    find_pii,
+    findings,
+    fit_pii_tagger,
+    label_examples,
+    redact_pii,
+)
 from orderloom.llm.pii_examples import examples_from
 from orderloom.llm.pii_rules import KINDS, rule_spans
 from orderloom.llm.queries import personal_data_spans
@@ -56,7 +63,11 @@ def tagger(spark, sample_dir):
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.+- (é_0", "b.c", "x@y.z", "25", "1.2.3", "999", "0000000", "+1"])))
+@given(
+    st.lists(
+        st.sampled_from([*"a@.+- (é_0", "b.c", "x@y.z", "25", "1.2.3", "999", "0000000", "+1"])
+    )
+)
 def test_the_rules_equal_the_plain_patterns(parts):
     assert rule_spans("".join(parts)) == plainly_matched("".join(parts))
 
@@ -68,11 +79,15 @@ def test_the_rules_read_long_runs_once():
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     network = BiLstm(symbols=5, width=3, units=4, tags=3, random=random)
-    network.embedding, network.weights, network.readout = (p.astype(float) for p in network.parameters())
+    network.embedding, network.weights, network.readout = (
+        p.astype(float) for p in network.parameters()
+    )
     transitions = random.normal(size=(3, 3))
     symbols, tags = random.integers(5, size=(9, 2)), random.integers(3, size=(9, 2))
     record = []
-    _, d_scores, d_transitions = crf.loss_and_gradients(network.scores(symbols, record), transitions, tags)
+    _, d_scores, d_transitions = crf.loss_and_gradients(
+        network.scores(symbols, record), transitions, tags
+    )
     gradients = [*network.gradients(symbols, record, d_scores), d_transitions]
     for parameter, gradient in zip([*network.parameters(), transitions], gradients):
         nudge, losses = random.normal(0, 1e-6, parameter.shape), []
@@ -94,7 +109,9 @@ def test_decoding_finds_the_best_of_all_paths():
 
 def test_held_out_spans_are_found_exactly(tagger, sample_dir):
     unseen = [doc for doc in sample_rows(sample_dir, "documents") if doc["doc_id"] >= 800]
-    texts, labels = zip(*(one for doc in unseen for one in examples_from(doc["text"], 6, doc["doc_id"])))
+    texts, labels = zip(
+        *(one for doc in unseen for one in examples_from(doc["text"], 6, doc["doc_id"]))
+    )
     found = tagger.tag(texts)
     right = sum(len(set(own) & set(wanted)) for own, wanted in zip(found, labels))
     assert right >= 0.9 * sum(map(len, labels)) and right >= 0.9 * sum(map(len, found))
@@ -111,7 +128,9 @@ def test_held_out_spans_are_found_exactly(tagger, sample_dir):
     ],
 )
 def test_the_tagger_adds_forms_that_the_rules_miss(tagger, kind, value):
-    assert findings([f"that is {value} for the rest"], tagger) == [[(kind, 8, 8 + len(value), False)]]
+    assert findings([f"that is {value} for the rest"], tagger) == [
+        [(kind, 8, 8 + len(value), False)]
+    ]
 
 
 def test_a_span_is_found_once_wherever_the_windows_are_cut(tagger, monkeypatch):
@@ -125,7 +144,9 @@ def test_a_span_is_found_once_wherever_the_windows_are_cut(tagger, monkeypatch):
 def test_new_kinds_are_learnt_from_labelled_spans(spark):
     def labelled(number: int) -> tuple[str, list[tuple]]:
         before, value = prose(3, number), f"PX#{number * 7919 % 10_000:04d}"
-        return f"{before} {value} {prose(4, -number)}", [("passport", len(before) + 1, len(before) + 8)]
+        return f"{before} {value} {prose(4, -number)}", [
+            ("passport", len(before) + 1, len(before) + 8)
+        ]
 
     rows = [*map(labelled, range(300)), (None, None), ("no spans", None)]
     examples = spark.createDataFrame(rows, f"text string, spans {LABELS_TYPE}")
@@ -156,6 +177,8 @@ def test_the_job_reports_all_standard_forms_and_nothing_in_plain_prose(spark, sa
         row, spans = found[doc["doc_id"]], plainly_matched(doc["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [
+            sum(s[0] == k for s in spans) for k in KINDS
+        ]
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9@]", doc["text"])

@@ -20,8 +20,12 @@ def ranked_plainly(matrix: np.ndarray, queries: range, k: int, metric: str) -> l
     rows = []
     for query in queries:
         by_product = metric == "inner_product"
-        scores = matrix @ matrix[query] if by_product else ((matrix - matrix[query]) ** 2).sum(axis=1)
-        order = [n for n in np.argsort(-scores if by_product else scores, kind="stable") if n != query]
+        scores = matrix @ matrix[query] if by_product else (
+            (matrix - matrix[query]) ** 2
+        ).sum(axis=1)
+        order = [
+            n for n in np.argsort(-scores if by_product else scores, kind="stable") if n != query
+        ]
         rows += [(query, rank, n, scores[n] + 0.0) for rank, n in enumerate(order[:k], 1)]
     return rows
 
@@ -39,7 +43,9 @@ def test_pruning_loses_nothing_where_it_prunes_most(metric):
     walks = np.random.default_rng(1).integers(-3, 4, (6_000, 64)).cumsum(axis=1).astype(float)
     ids = np.arange(len(walks))
     found, _ = best_matches(ids[:150], walks[:150], ids, walks, 5, metric != "inner_product", True)
-    assert found.ravel().tolist() == [row[2] for row in ranked_plainly(walks, range(150), 5, metric)]
+    assert found.ravel().tolist() == [
+        row[2] for row in ranked_plainly(walks, range(150), 5, metric)
+    ]
 
 
 @pytest.mark.parametrize("metric", METRICS)
@@ -57,7 +63,14 @@ def test_odd_rows_and_empty_tables(spark):
     rows = vectors(spark, [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), *unusable])
     assert_same_rows(
         top_k(rows, rows, 20),
-        [(1, 1, 2, 3.0), (1, 2, 3, 0.0), (2, 1, 1, 3.0), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)],
+        [
+            (1, 1, 2, 3.0),
+            (1, 2, 3, 0.0),
+            (2, 1, 1, 3.0),
+            (2, 2, 3, 0.0),
+            (3, 1, 1, 0.0),
+            (3, 2, 2, 0.0),
+        ],
     )
     empty = vectors(spark, [])
     assert top_k(rows, empty, 3).collect() == top_k(empty, rows, 3).collect() == []

@@ -36,12 +36,18 @@ def extracted(spark, rows) -> list[str]:
         ("<div>a<p>b</p>c<hr>d</div>", list("abcd")),
         ('<p hidden>a</p><p style="display: none">b</p><p>c</p>', ["c"]),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>z", ["a"]),
-        ('<div><a href="/">Home</a> <a href="/x">News</a></div><p>See <a href="/y">it</a>.', ["See it."]),
+        (
+            '<div><a href="/">Home</a> <a href="/x">News</a></div><p>See <a href="/y">it</a>.',
+            ["See it."],
+        ),
         ('<div class="cookie-notice">ok?</div><div class="headline shadow">a</div>', ["a"]),
         ("<p>teaser</p><article><header><h1>T</h1>by X</header><p>a</article>", ["T", "a"]),
         ('<article><p>a</p></article><div id="comments"><article>a much longer one', ["a"]),
         ('<form><div class="with-sidebar"><main><p>a</p><div class="ad">b</div></main>', ["a"]),
-        ('<form><div class="has-sidebar"><p>the story</p><div class="sidebar">b</div>', ["the story"]),
+        (
+            '<form><div class="has-sidebar"><p>the story</p><div class="sidebar">b</div>',
+            ["the story"],
+        ),
         ('<article class="post has-comments"><h1>T</h1><p>a</article><p>b', ["T", "a"]),
         ('<article><p>a <span class="ad">buy <span>it</span></span>b</p></article>', ["a b"]),
         ("<nav>only a menu</nav><article></article>", []),
@@ -52,7 +58,13 @@ def test_a_single_page_is_cleaned_by_its_markup(page, blocks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> > <li> <svg> </svg> <header> <h1> <article> <!-- =' x".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "<p> </p> <div </div> > <li> <svg> </svg> <header> <h1> <article> <!-- =' x".split()
+        )
+    )
+)
 def test_any_markup_can_be_read(parts):
     page = Page("".join(parts))
     assert page.main_text(set(page.keys().values())) is not None
@@ -75,7 +87,10 @@ def test_articles_that_are_quoted_or_copied_stay(spark):
     quoting = [f"{prose(20, n)}\n\n{prose(20, n % 2 + 100)}" for n in range(20)]
     copies = [prose(40, 1)] * 20
     rows = [
-        (f"http://{host}.example/", "<div>Top</div><div><p>{}</div>".format(text.replace("\n\n", "<p>")))
+        (
+            f"http://{host}.example/",
+            "<div>Top</div><div><p>{}</div>".format(text.replace("\n\n", "<p>")),
+        )
         for host, texts in (("quotes", quoting), ("copies", copies))
         for text in texts
     ]
@@ -92,7 +107,9 @@ def test_odd_rows_and_an_empty_table(spark):
         (5, "http://b.example/", "<p>twice", "twice"),
         (5, "http://b.example/", "<p>twice", "twice"),
     ]
-    assert_same_rows(extract_main_text(pages(spark, rows)), [(n, url, text) for n, url, _, text in rows])
+    assert_same_rows(
+        extract_main_text(pages(spark, rows)), [(n, url, text) for n, url, _, text in rows]
+    )
     assert extract_main_text(pages(spark, [])).collect() == []
 
 

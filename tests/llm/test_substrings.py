@@ -40,7 +40,11 @@ def test_hashes_equal_those_rolled_byte_by_byte():
 
 
 @settings(deadline=None)
-@given(st.lists(st.builds(str.__mul__, st.text("ab é字🙂\n"), st.integers(0, 40)), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.builds(str.__mul__, st.text("ab é字🙂\n"), st.integers(0, 40)), min_size=1, max_size=4
+    )
+)
 def test_chunks_tile_each_text_whatever_its_neighbours(texts):
     data = [text.encode() for text in texts]
     together = [data[row][start:end] for row, start, end in zip(*chunk(data, 4))]
@@ -57,8 +61,13 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_the_first_occurrence_of_a_passage_stays_and_the_others_go(spark, as_if_large):
     passage, phrase = prose(51, 0), prose(8, 1)
-    texts = [f"é{prose(1 + number % 40, -number)} {passage} {prose(30, number)}" for number in range(2, 300)]
-    clean = [f"{prose(40, 2_000 + number)} {phrase} {prose(40, 3_000 + number)}" for number in range(20)]
+    texts = [
+        f"é{prose(1 + number % 40, -number)} {passage} {prose(30, number)}"
+        for number in range(2, 300)
+    ]
+    clean = [
+        f"{prose(40, 2_000 + number)} {phrase} {prose(40, 3_000 + number)}" for number in range(20)
+    ]
     rows = sorted(remove_repeated_passages(documents(spark, enumerate(texts + clean))).collect())
     assert [row.text for row in rows[:1] + rows[len(texts) :]] == texts[:1] + clean
     for text, row in zip(texts[1:], rows[1:]):
@@ -74,12 +83,19 @@ def test_a_repeat_within_a_document_goes(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     result = remove_repeated_passages(documents(spark, ODD_DOCUMENTS)).select("doc_id", "text")
-    assert_same_rows(result, [(n, *deduplicated_in_order([text or ""])) for n, text in ODD_DOCUMENTS])
+    assert_same_rows(
+        result, [(n, *deduplicated_in_order([text or ""])) for n, text in ODD_DOCUMENTS]
+    )
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_job_equals_one_pass_in_order(spark, sample_dir):
-    ids, texts = zip(*sorted((d["doc_id"], d["text"]) for d in sample_rows(sample_dir, "documents")))
-    expected = [(n, kept, len(text) - len(kept)) for n, text, kept in zip(ids, texts, deduplicated_in_order(texts))]
+    ids, texts = zip(
+        *sorted((d["doc_id"], d["text"]) for d in sample_rows(sample_dir, "documents"))
+    )
+    expected = [
+        (n, kept, len(text) - len(kept))
+        for n, text, kept in zip(ids, texts, deduplicated_in_order(texts))
+    ]
     result = deduplicated_passages(spark, sample_dir).select("doc_id", "text", "n_removed_chars")
     assert_same_rows(result, expected)

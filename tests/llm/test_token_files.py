@@ -39,14 +39,18 @@ def encoder() -> Encoder:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5)
+)
 def test_remembered_words_give_the_ids_of_the_tokenizer(encoder, texts):
     assert encoder.word_level and encoded(encoder, texts) == plain_ids(texts, 2)
 
 
 def test_words_that_share_a_slot_are_told_apart(monkeypatch):
     monkeypatch.setattr(word_memory, "SLOT_BITS", 3)
-    crowded, texts = Encoder(Path(tokenizer_file()).read_text(), 2), [prose(200, n) for n in range(3)]
+    crowded, texts = Encoder(Path(tokenizer_file()).read_text(), 2), [
+        prose(200, n) for n in range(3)
+    ]
     assert encoded(crowded, texts) == encoded(crowded, texts) == plain_ids(texts, 2)
 
 
@@ -73,13 +77,17 @@ def test_files_are_ordered_indexed_and_read_selectively(spark, out_dir, encoding
     one = written.tokens().where("doc_id = 300")
     assert one.first().ids == expected[300] and "EqualTo(doc_id,300)" in plan_of(one)
     stream = [token for ids in expected for token in ids]
-    for start, stop in [(0, 1), (5_000, 9_000), (len(stream) - 3, len(stream) + 9), (10**9, 10**10)]:
+    for start, stop in [
+        (0, 1), (5_000, 9_000), (len(stream) - 3, len(stream) + 9), (10**9, 10**10)
+    ]:
         rows = written.stream(start, stop).orderBy("start").collect()
         assert [token for row in rows for token in row.ids] == stream[start:stop]
 
 
 def test_odd_rows_and_an_empty_table(spark, out_dir):
-    rows = write_token_files(documents(spark, ODD_DOCUMENTS), out_dir, 2).manifest().orderBy("start").collect()
+    rows = write_token_files(
+        documents(spark, ODD_DOCUMENTS), out_dir, 2
+    ).manifest().orderBy("start").collect()
     ids, texts = zip(*ODD_DOCUMENTS)
     expected = [(n, len(tokens), crc32_of(tokens)) for n, tokens in zip(ids, plain_ids(texts, 2))]
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in rows], expected)
@@ -89,7 +97,11 @@ def test_odd_rows_and_an_empty_table(spark, out_dir):
 
 
 def test_the_job_reads_back_what_the_tokenizer_gives(spark, as_if_large, sample_dir):
-    ids, texts = zip(*sorted((d["doc_id"], d["text"]) for d in sample_rows(sample_dir, "documents")))
+    ids, texts = zip(
+        *sorted((d["doc_id"], d["text"]) for d in sample_rows(sample_dir, "documents"))
+    )
     tokens = plain_ids(texts, 2)
-    expected = zip(ids, accumulate(map(len, tokens), initial=0), map(len, tokens), map(crc32_of, tokens))
+    expected = zip(
+        ids, accumulate(map(len, tokens), initial=0), map(len, tokens), map(crc32_of, tokens)
+    )
     assert_same_rows(token_file_manifest(spark, sample_dir), expected)
