@@ -115,7 +115,12 @@ def day_quantiles(
 
 
 def approx_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, row_id: str, shares: Sequence[float], accuracy: int
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    row_id: str,
+    shares: Sequence[float],
+    accuracy: int,
 ) -> DataFrame:
     """Per group and ``share``, ``value_count`` and an ``estimate`` that is one of the values.
 
@@ -170,7 +175,9 @@ def summarize(counted: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     distinct = counted.groupBy(*by, "value").agg(F.expr("sum(weight) AS weight"))
     ordered = in_order(distinct, [*by, "value"])
     totals = ordered.rows.groupBy(*by).agg(F.expr("sum(weight) AS _total"))
-    placed = lookup(ordered.with_earlier(by, {"_below": "weight"}), totals, by, "value", like=counted)
+    placed = lookup(
+        ordered.with_earlier(by, {"_below": "weight"}), totals, by, "value", like=counted
+    )
     steps = placed.groupBy(*by, F.expr(f"_below * {size} DIV _total AS _step"))
     return steps.agg(*exprs("max(value) AS value", "sum(weight) AS weight")).drop("_step")
 
@@ -180,7 +187,9 @@ def summarized_medians(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(by)}"
     is_upper = f"2 * sum(weight) OVER ({group} ORDER BY value) >= sum(weight) OVER ({group})"
     halves = summary.selectExpr("*", f"{is_upper} AS is_upper").groupBy(*by)
-    return halves.agg(*exprs("sum(weight) AS value_count", "min(if(is_upper, value, NULL)) AS median"))
+    return halves.agg(
+        *exprs("sum(weight) AS value_count", "min(if(is_upper, value, NULL)) AS median")
+    )
 
 
 def _array_of(shares: Sequence[float]) -> str:

@@ -37,7 +37,9 @@ def total_quantiles(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         .where("scope IS NOT NULL")
     )
     by, shares = ["scope", "region"], [percentile / 100 for percentile in PERCENTILES]
-    found = approx_quantiles(scoped, by, "order_total_amount", "order_id", shares, QUANTILE_ACCURACY)
+    found = approx_quantiles(
+        scoped, by, "order_total_amount", "order_id", shares, QUANTILE_ACCURACY
+    )
     return found.selectExpr(
         *by, "int(round(100 * share)) AS percentile", "value_count", "estimate"
     )

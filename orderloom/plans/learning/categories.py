@@ -48,7 +48,9 @@ def word_weights(spend: DataFrame) -> DataFrame:
     """The ``weight`` of each word for each supplier; a supplier's squared weights add up to 1."""
     # Every item has one vote, so a long note does not outweigh the short names of the goods.
     uses, measured = materialize_measured(
-        spend.selectExpr("supplier_id", "item_rows / size(words) AS votes", "explode(words) AS word")
+        spend.selectExpr(
+            "supplier_id", "item_rows / size(words) AS votes", "explode(words) AS word"
+        )
         .groupBy("supplier_id", "word")
         .agg(F.expr("sum(votes) AS votes")),
         suppliers="approx_count_distinct(supplier_id)",
@@ -68,7 +70,9 @@ def word_weights(spend: DataFrame) -> DataFrame:
 
 def _profiles(weights: DataFrame) -> DataFrame:
     """Each supplier's hashed weights as a sparse vector, built in the layout that Spark stores."""
-    vector = struct(type="0Y", size=str(HASHED_FEATURES), indices="own.feature", values="own.weight")
+    vector = struct(
+        type="0Y", size=str(HASHED_FEATURES), indices="own.feature", values="own.weight"
+    )
     path = f"{ScratchFolder(weights.sparkSession).path}/profiles"
     (
         weights.groupBy(*exprs("supplier_id", f"pmod(hash(word), {HASHED_FEATURES}) AS feature"))
@@ -100,14 +104,16 @@ def _joined_clusters(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
 
 
 def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """The model: each ``word`` that one ``category`` has most of, with that share as ``strength``."""
+    """Each ``word`` that one ``category`` has most of, with that share as its ``strength``."""
     weights, measured = materialize_measured(word_weights(spend), rows="count(*)")
     if not measured["rows"]:
         return weights.selectExpr("word", "word AS category", "0L AS strength")
     profiles = _profiles(weights)
     model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=5, seed=1).fit(profiles)
     joined = _joined_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes)
-    kinds = model.transform(profiles).select("supplier_id", F.lit(joined)[F.col("prediction")].alias("kind"))
+    kinds = model.transform(profiles).select(
+        "supplier_id", F.lit(joined)[F.col("prediction")].alias("kind")
+    )
 
     keywords = materialize(
         lookup(weights, kinds, "supplier_id", "word")
@@ -118,7 +124,9 @@ def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     )
     # A category is named after its heaviest keywords, of which each task passes on only a few.
     names = (
-        keywords.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY weight DESC, word) AS n")
+        keywords.selectExpr(
+            "*", "row_number() OVER (PARTITION BY kind ORDER BY weight DESC, word) AS n"
+        )
         .where(f"n <= {WORDS_IN_NAME}")
         .groupBy("kind")
         .agg(F.expr("listagg(word, '/') WITHIN GROUP (ORDER BY n) AS category"))
@@ -130,7 +138,9 @@ def learn_keywords(spend: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def with_category(spend: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add the category with the greatest summed strength among each row's ``words``."""
     described = spend.selectExpr("*", "unhex(md5(array_join(words, ' '))) AS description")
-    mentions = described.dropDuplicates(["description"]).selectExpr("description", "explode(words) AS word")
+    mentions = described.dropDuplicates(["description"]).selectExpr(
+        "description", "explode(words) AS word"
+    )
     chosen = (
         lookup(materialize(mentions), keywords, "word", "description")
         .groupBy("description", "category")

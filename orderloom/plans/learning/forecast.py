@@ -68,7 +68,9 @@ def region_forecast(
     totals = dict(sorted(counts.where("month < 0").groupBy("month").sum("orders").collect()))
     per_order = _decayed(list(totals)) / list(totals.values())
     weights = pa.table({"month": pa.array(list(totals), pa.int32()), "weight": per_order})
-    weighted = counts.join(F.broadcast(orders.sparkSession.createDataFrame(weights)), "month", "left")
+    weighted = counts.join(
+        F.broadcast(orders.sparkSession.createDataFrame(weights)), "month", "left"
+    )
 
     # Decimals keep the sum exact, whatever order the rows are added in.
     share = "double(sum(CAST(weight * orders AS decimal(28,27))))"

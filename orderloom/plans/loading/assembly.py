@@ -43,7 +43,9 @@ LINE_INVOICES = ORDER_LINES.renamed("purchase_order_invoices").with_columns(
 )
 
 _ORDER_KEY = ["supplier_name", "order_number"]
-_HEADING = {"order_date": "order_day", "order_total_amount": "order_total", "order_status": "order_status"}
+_HEADING = {
+    "order_date": "order_day", "order_total_amount": "order_total", "order_status": "order_status"
+}
 _INVOICE = {name: name for name in INVOICES.columns[3:]} | {
     "invoice_date": "invoice_day",
     "invoice_amount": "invoiced",
@@ -93,7 +95,9 @@ def assemble(store: Store, extract: DataFrame, suppliers: DataFrame) -> None:
         keys = change.read(PURCHASE_ORDERS).select(*_ORDER_KEY, "purchase_order_id")
         linked = lookup(entries, keys, _ORDER_KEY, "first_seq")
         children = {
-            ORDER_LINES: linked.where("item_amount IS NOT NULL").select(ORDER_LINES.columns).distinct(),
+            ORDER_LINES: linked.where("item_amount IS NOT NULL").select(
+                ORDER_LINES.columns
+            ).distinct(),
             LINE_INVOICES: linked.where(HAS_INVOICE).selectExpr("*", "invoice.*"),
         }
         concurrently(store.spark, *(partial(change.replace, *child) for child in children.items()))
@@ -124,8 +128,10 @@ def assembled_orders(store: Store) -> DataFrame:
     )
 
 
-def assemble_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each purchase order of the extract once, with its items and invoices, to ``out_dir``."""
+def assemble_purchase_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write each purchase order of the extract once, with its items and invoices beneath it."""
     tables = Tables(spark, data_dir)
     store = Store(spark, out_dir or new_folder(spark, PURCHASE_ORDERS.name))
     assemble(store, tables.extract, tables.suppliers)

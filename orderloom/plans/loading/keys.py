@@ -75,10 +75,12 @@ class FreeKeys:
         span, (start, stop) = last_seq - first_seq + 1, self._ranges[0]
         if span > min(MAX_KEYS_PER_ROW * count, stop - start):
             return self.number(rows, count)
-        return rows.selectExpr("*", f"bigint(src_seq - {first_seq}L + {self.take(span)}) AS row_key")
+        return rows.selectExpr(
+            "*", f"bigint(src_seq - {first_seq}L + {self.take(span)}) AS row_key"
+        )
 
     def number(self, rows: DataFrame, count: int) -> DataFrame:
-        """Add a consecutive ``row_key`` to at most ``count`` rows, in which ``src_seq`` may repeat."""
+        """Add a consecutive ``row_key`` to at most ``count`` rows; ``src_seq`` may repeat."""
         numbered = in_order(rows, ["src_seq"]).numbered("place")
         return numbered.selectExpr("*", f"bigint(place - 1 + {self.take(count)}) AS row_key")
 

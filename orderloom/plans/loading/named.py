@@ -60,12 +60,16 @@ def region_totals(named: NamedTables) -> DataFrame:
     def summed(key: str, *frames: DataFrame) -> DataFrame:
         rows = stack(frames)
         counts = (f"coalesce(sum({c}), 0) AS {c}" for c in rows.columns if c.endswith("_rows"))
-        money = (f"CAST(sum({c}) AS {MONEY_SUM}) AS {c}" for c in rows.columns if c.endswith("_total"))
+        money = (
+            f"CAST(sum({c}) AS {MONEY_SUM}) AS {c}" for c in rows.columns if c.endswith("_total")
+        )
         return rows.groupBy(key).agg(*exprs(*counts, *money))
 
     orders, suppliers = tables[ORDERS], tables[SUPPLIERS]
     children = summed("order_id", own_rows("item", "order_id"), own_rows("invoice", "order_id"))
-    bought = summed("supplier_id", own_rows("order", "supplier_id"), children.join(orders, "order_id"))
+    bought = summed(
+        "supplier_id", own_rows("order", "supplier_id"), children.join(orders, "order_id")
+    )
     regions = suppliers.selectExpr("supplier_id", REGION, "1L AS supplier_rows")
     reported = invoice_groups(orders, suppliers, tables[INVOICES])
     return summed(

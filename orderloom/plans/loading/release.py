@@ -15,7 +15,13 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import concurrently, materialize, stack
 from orderloom.operators.sizes import by_folder
 from orderloom.plans.loading.files import FILE_LINEAGE
-from orderloom.plans.loading.load import DIAGNOSTICS, LINEAGE, QUARANTINE, checked_load, load_extract
+from orderloom.plans.loading.load import (
+    DIAGNOSTICS,
+    LINEAGE,
+    QUARANTINE,
+    checked_load,
+    load_extract,
+)
 from orderloom.plans.loading.migrations import loaded_orders
 from orderloom.plans.loading.setup import open_store
 from orderloom.sources.store import Change, Store
@@ -28,7 +34,9 @@ _LINEAGE = LINEAGE | FILE_LINEAGE
 def _with_part(change: Change, table: Table, parts: Sequence[str]) -> DataFrame:
     """The rows of some parts, each with its part's place in the list as ``part``."""
     listed = [[part] for part in parts] or [[]]
-    return stack(change.read(table, own).selectExpr("*", f"{n} AS part") for n, own in enumerate(listed))
+    return stack(
+        change.read(table, own).selectExpr("*", f"{n} AS part") for n, own in enumerate(listed)
+    )
 
 
 def _rewrite(change: Change, table: Table, parts: Sequence[str], rows: DataFrame) -> None:
@@ -40,7 +48,7 @@ def _rewrite(change: Change, table: Table, parts: Sequence[str], rows: DataFrame
 
 
 def rename_suppliers(change: Change, renames: DataFrame) -> None:
-    """Give suppliers their latest storable new name. Only parts in which a name changes are written."""
+    """Give suppliers their latest storable new name, rewriting only the parts that change."""
     storable = renames.where(f"length(new_name) <= {SUPPLIERS['supplier_name'].max_length}")
     latest = storable.groupBy("supplier_id").agg(F.expr("max_by(new_name, rename_id) AS new_name"))
     table, latest = SUPPLIERS.with_columns(**_LINEAGE), materialize(latest)
@@ -51,7 +59,9 @@ def rename_suppliers(change: Change, renames: DataFrame) -> None:
     parts = change.parts(table)
     changing = with_new_name(parts).where("new_name != supplier_name").select("part").distinct()
     if parts := [parts[row.part] for row in changing.collect()]:
-        renamed = with_new_name(parts).withColumn("supplier_name", F.coalesce("new_name", "supplier_name"))
+        renamed = with_new_name(parts).withColumn(
+            "supplier_name", F.coalesce("new_name", "supplier_name")
+        )
         _rewrite(change, table, parts, renamed)
 
 
@@ -60,7 +70,9 @@ def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     fields = EXTRACT.text_columns
     word = struct(correction_id="correction_id", value="new_value")
     latest = corrections.groupBy("src_seq").agg(
-        *exprs(*(f"max({word}) FILTER (WHERE field = '{field}') AS new_{field}" for field in fields))
+        *exprs(
+            *(f"max({word}) FILTER (WHERE field = '{field}') AS new_{field}" for field in fields)
+        )
     )
     values = {f: F.expr(f"if(new_{f} IS NULL, {f}, new_{f}.value)") for f in fields}
     return rows.join(latest, "src_seq", "left").withColumns(values).select(rows.columns)
@@ -82,7 +94,9 @@ def release(store: Store, corrections: DataFrame, renames: DataFrame) -> str:
         concurrently(
             store.spark,
             load.write_model_tables,
-            lambda: load.append(DIAGNOSTICS, load.diagnostics().select(noted.columns).subtract(noted)),
+            lambda: load.append(
+                DIAGNOSTICS, load.diagnostics().select(noted.columns).subtract(noted)
+            ),
             lambda: _rewrite(change, quarantine, parts, load.rejected()),
         )
         change.commit()
@@ -96,7 +110,9 @@ def release_outcomes(store: Store, release_ids: Sequence[str]) -> DataFrame:
         for number, release_id in enumerate(release_ids, 1)
     )
     reasons = "array_join(sort_array(transform(reasons, r -> r.field || ':' || r.rule)), '|')"
-    held = store.read(QUARANTINE.with_columns(**LINEAGE)).selectExpr("src_seq", f"{reasons} AS reasons")
+    held = store.read(QUARANTINE.with_columns(**LINEAGE)).selectExpr(
+        "src_seq", f"{reasons} AS reasons"
+    )
     return stack([*released, held]).select(
         "src_seq",
         "released_in",
@@ -114,7 +130,10 @@ def release_outcomes(store: Store, release_ids: Sequence[str]) -> DataFrame:
 
 
 def release_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split_day: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Load the extract, then release its corrected rows from the quarantine.
 

@@ -46,16 +46,22 @@ def withdraw(store: Store, load_id: str) -> None:
         if folder := store.folders(table).get(load_id):
             change.add_part(withdrawn(table), load_id, folder)
             change.clear(table, [load_id])
-    in_use = stack(change.read(table).select("supplier_id") for table in (ORDERS, archive_of(ORDERS)))
+    in_use = stack(
+        change.read(table).select("supplier_id") for table in (ORDERS, archive_of(ORDERS))
+    )
     kept = created.join(in_use.distinct(), "supplier_id", "left_semi")
     change.append(SUPPLIERS.with_columns(**LINEAGE), kept, load_id)
     change.forget_input(load_id)
     change.commit()
 
 
-def _per_supplier(orders: DataFrame, items: DataFrame, invoices: DataFrame, state: str) -> DataFrame:
+def _per_supplier(
+    orders: DataFrame, items: DataFrame, invoices: DataFrame, state: str
+) -> DataFrame:
     """Each supplier's rows and order total. Children are counted first, to join one to one."""
-    children = stack([items.select("order_id", "item_id"), invoices.select("order_id", "invoice_id")])
+    children = stack(
+        [items.select("order_id", "item_id"), invoices.select("order_id", "invoice_id")]
+    )
     counted = children.groupBy("order_id").agg(
         *exprs("count(item_id) AS items", "count(invoice_id) AS invoices")
     )
@@ -76,7 +82,9 @@ def _per_supplier(orders: DataFrame, items: DataFrame, invoices: DataFrame, stat
 def withdrawal_report(store: Store, load_id: str) -> DataFrame:
     """For each supplier with an order in a withdrawn load, what went and what is left."""
     below = (ORDERS, ITEMS, INVOICES)
-    removed = _per_supplier(*(store.read(withdrawn(table), [load_id]) for table in below), "removed")
+    removed = _per_supplier(
+        *(store.read(withdrawn(table), [load_id]) for table in below), "removed"
+    )
     left = _per_supplier(*map(store.read, below), "left")
     created = store.read(withdrawn(SUPPLIERS), [load_id])
     counts = [*removed.columns[1:-1], *left.columns[1:-1]]

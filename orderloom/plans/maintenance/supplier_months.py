@@ -69,7 +69,7 @@ def refresh_totals(
 ) -> None:
     """Add the valid extract rows to their own months, once.
 
-    Rows that were added before are recognised by their content, or by ``refresh_id`` if it is given.
+    Rows that were added before are recognised by their content, or by a given ``refresh_id``.
     """
     change_id = refresh_id and f"{SUPPLIER_MONTHS.name}/refresh/{refresh_id}"
     digest = f"{SUPPLIER_MONTHS.name}:{digest_of(extract)}"

@@ -49,7 +49,9 @@ def _counted_references(invoices: DataFrame) -> DataFrame:
 
 def with_invoice_list(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add each order's ``invoice_references``."""
-    listed = _counted_references(with_order(invoices, orders)).groupBy("order_id").agg(F.expr(_SEEN))
+    listed = _counted_references(
+        with_order(invoices, orders)
+    ).groupBy("order_id").agg(F.expr(_SEEN))
     return orders.join(listed, "order_id", "left").selectExpr(*orders.columns, _INVOICE_LIST)
 
 

@@ -92,11 +92,15 @@ class NamedTables:
                     partition = f"PARTITION (table_name = '{table.name}', part = {parts[-1]})"
                     partitions.append(f"{partition} LOCATION {quoted(location)}")
                 else:
-                    # Data that a store has taken over may be a single file, which no partition can be.
+                    # Attached data may be a single file, which no partition can be.
                     source = f"parquet.`{location.replace('`', '``')}`"
-                    attached.append(f"SELECT '{table.name}', {_padded(table.columns)} FROM {source}")
+                    attached.append(
+                        f"SELECT '{table.name}', {_padded(table.columns)} FROM {source}"
+                    )
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self._parts_table} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self.spark.sql(
+                f"ALTER TABLE {self._parts_table} ADD IF NOT EXISTS {' '.join(partitions)}"
+            )
         own = f"""SELECT table_name, {", ".join(_TYPES)} FROM {self._parts_table}
                   WHERE part IN ({", ".join(parts)})"""
         return " UNION ALL ".join([own, *attached])
@@ -104,4 +108,6 @@ class NamedTables:
 
 def _padded(columns: Collection[str]) -> str:
     """One table's columns, with nulls for those of the other tables."""
-    return ", ".join(f"CAST({c if c in columns else 'NULL'} AS {kind})" for c, kind in _TYPES.items())
+    return ", ".join(
+        f"CAST({c if c in columns else 'NULL'} AS {kind})" for c, kind in _TYPES.items()
+    )

@@ -87,7 +87,7 @@ class Store(Version):
             self.state |= json.loads(Location(spark, self.commit_path(self.version)).read_text())
 
     def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last however many there are."""
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
 
         def is_missing(version: int) -> bool:
             return not Location(self.spark, self.commit_path(version)).exists()

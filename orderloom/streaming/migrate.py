@@ -50,7 +50,9 @@ def _merge_small_parts(change: Change, batch_id: int) -> None:
         tier, parts = due.popitem()
         for table in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS):
             traced = table.with_columns(**LINEAGE)
-            change.append(traced, change.read(traced, parts), f"{STREAM_NAME}/{tier + 1}/{batch_id}")
+            change.append(
+                traced, change.read(traced, parts), f"{STREAM_NAME}/{tier + 1}/{batch_id}"
+            )
             change.clear(table, parts)
 
 

@@ -95,5 +95,5 @@ class RollingTable:
 
 
 def stretch_of(time: str, hours: int) -> str:
-    """The number of the stretch of so many hours that a time lies in; a null time is in the first."""
+    """The number of the stretch of so many hours that a time lies in; 0 for a null time."""
     return f"floor(coalesce(unix_seconds({time}), 0) / {hours * 3600})"

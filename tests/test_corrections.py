@@ -27,7 +27,9 @@ JUNE, JULY = datetime(2024, 6, 30, 23, 59, tzinfo=UTC), datetime(2024, 7, 1, tzi
 
 def contents(spark, root: str) -> list[Counter]:
     store = Store(spark, root)
-    return [Counter(map(str, tuples(store.read(t)))) for t in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS)]
+    return [
+        Counter(map(str, tuples(store.read(t)))) for t in (*MODEL_TABLES, QUARANTINE, DIAGNOSTICS)
+    ]
 
 
 @pytest.fixture
@@ -35,7 +37,9 @@ def mended_dir(tmp_path) -> str:
     return data_folder(
         tmp_path / "in",
         extract=VALID_ROWS + INVALID_ROWS,
-        suppliers=records("supplier_id supplier_name town", (1, "Zed", "Avlo"), (2, "Zed", "Brill")),
+        suppliers=records(
+            "supplier_id supplier_name town", (1, "Zed", "Avlo"), (2, "Zed", "Brill")
+        ),
         corrections=records(
             "correction_id src_seq field new_value corrected_at",
             (1, 8, "order_ref", "PO5", JUNE),
@@ -60,7 +64,15 @@ def mended_dir(tmp_path) -> str:
 def test_each_row_is_released_once_by_the_first_release_that_mends_it(spark, mended_dir, out_dir):
     rows = release_quarantine(spark, mended_dir, out_dir)
     assert_same_rows(
-        rows.select("src_seq", "released_in", "reasons", "supplier_name", "town", "order_ref", "order_status"),
+        rows.select(
+            "src_seq",
+            "released_in",
+            "reasons",
+            "supplier_name",
+            "town",
+            "order_ref",
+            "order_status",
+        ),
         [
             (7, 1, None, "Zed", "Brill", "13", "Open"),
             (8, 1, None, "ACME CO.LTD", "Northton", "6", "Open"),
@@ -74,11 +86,15 @@ def test_each_row_is_released_once_by_the_first_release_that_mends_it(spark, men
     assert written.orders.count() == 10 and faulty_keys(written.model).isEmpty()
 
     before, given = contents(spark, out_dir), Tables(spark, mended_dir)
-    release(Store(spark, out_dir), given.read(CORRECTIONS), given.read(RENAMES).where("supplier_id < 3"))
+    release(
+        Store(spark, out_dir), given.read(CORRECTIONS), given.read(RENAMES).where("supplier_id < 3")
+    )
     assert contents(spark, out_dir) == before
 
 
-def test_a_release_shows_at_once_and_gives_repeated_ordinals_their_own_keys(spark, mended_dir, out_dir, monkeypatch):
+def test_a_release_shows_at_once_and_gives_repeated_ordinals_their_own_keys(
+    spark, mended_dir, out_dir, monkeypatch
+):
     given = Tables(spark, mended_dir)
     store, mends = open_store(given, out_dir), (given.read(CORRECTIONS), given.read(RENAMES))
     for load_id in ("once", "again"):
@@ -97,8 +113,12 @@ def test_sample_releases_equal_correcting_row_by_row(spark, as_if_large, sample_
         pq.read_table(Path(sample_dir, f"{table.name}.parquet")).sort_by(table.key).to_pylist()
         for table in (EXTRACT, SUPPLIERS, CORRECTIONS, RENAMES)
     )
-    held, stored = {row["src_seq"]: row for row in extract}, {s["supplier_id"]: s for s in suppliers}
-    shown = ["src_seq", "supplier_name", "town", *ORDERS.columns[2:], "item_amount", "invoice_amount"]
+    held, stored = {row["src_seq"]: row for row in extract}, {
+        s["supplier_id"]: s for s in suppliers
+    }
+    shown = [
+        "src_seq", "supplier_name", "town", *ORDERS.columns[2:], "item_amount", "invoice_amount"
+    ]
     expected = []
     for number, counts in enumerate([lambda _: False, lambda at: at and at < JULY, lambda _: True]):
         for entry in (entry for entry in renames if counts(entry["corrected_at"])):
@@ -118,7 +138,9 @@ def test_sample_releases_equal_correcting_row_by_row(spark, as_if_large, sample_
 
 
 def test_a_withdrawal_leaves_other_loads_and_their_suppliers_whole(spark, tmp_path, out_dir):
-    loads = {"first": VALID_ROWS[:2], "wrong": VALID_ROWS[1:5] + VALID_ROWS[6:], "last": VALID_ROWS[5:6]}
+    loads = {
+        "first": VALID_ROWS[:2], "wrong": VALID_ROWS[1:5] + VALID_ROWS[6:], "last": VALID_ROWS[5:6]
+    }
     loads["wrong"] += INVALID_ROWS
     for load_id, rows in loads.items():
         migrate_orders(spark, data_folder(tmp_path / load_id, extract=rows), out_dir, load_id)

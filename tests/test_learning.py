@@ -130,7 +130,9 @@ def test_orders_of_any_age_change_the_forecast(spark, tmp_path):
     new = [{"supplier_id": 2, "order_date": date(2024, 1 + n % 9, 1)} for n in range(900)]
 
     def forecasts(name: str, orders: list[dict]) -> dict[str, float]:
-        rows = forecast_region_orders(spark, data_folder(tmp_path / name, suppliers=suppliers, orders=orders))
+        rows = forecast_region_orders(
+            spark, data_folder(tmp_path / name, suppliers=suppliers, orders=orders)
+        )
         return dict(tuples(rows.select("region", "forecast_orders")))
 
     both = forecasts("both", old + new)
@@ -263,13 +265,25 @@ def test_linkage_finds_respelt_and_renamed_firms(spark, tmp_path):
 
 def test_linkage_finds_a_firm_by_details_on_a_minority_of_its_rows(spark, tmp_path):
     # The numbers and addresses are made up.
-    stored = {"supplier_id": 7, "supplier_name": "Ash", "contact_number": "555-0101", "email": "a@ash.example"}
+    stored = {
+        "supplier_id": 7,
+        "supplier_name": "Ash",
+        "contact_number": "555-0101",
+        "email": "a@ash.example",
+    }
     details = [("555-0101", "a@ash.example")] * 2 + [("555-0199", "info@rowan.example")] * 3
     extract = [
-        {"src_seq": n, "supplier_name": "Rowan Group", "supp_contact_number": phone, "supp_email": email}
+        {
+            "src_seq": n,
+            "supplier_name": "Rowan Group",
+            "supp_contact_number": phone,
+            "supp_email": email,
+        }
         for n, (phone, email) in enumerate(details)
     ]
-    match = link_suppliers_learned(spark, data_folder(tmp_path, suppliers=[stored], extract=extract)).first()
+    match = link_suppliers_learned(
+        spark, data_folder(tmp_path, suppliers=[stored], extract=extract)
+    ).first()
     assert (match.supplier_id, match.extract_rows) == (7, 5)
     assert match.phone_agrees and match.email_agrees and match.match_probability > 0.5
 

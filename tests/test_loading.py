@@ -205,7 +205,9 @@ def test_a_file_load_accounts_for_every_line(spark, request, tmp_path, out_dir,
 def delivery(folder: Path, rows: list[dict]) -> str:
     """A data folder that has the rows both as an extract and as the lines of a file."""
     lines = (",".join(f'"{row.get(name) or ""}"' for name in EXTRACT.text_columns) for row in rows)
-    numbered = [{"file_name": "f", "line_no": r["src_seq"], "line": line} for r, line in zip(rows, lines)]
+    numbered = [
+        {"file_name": "f", "line_no": r["src_seq"], "line": line} for r, line in zip(rows, lines)
+    ]
     return data_folder(folder, extract=rows, file_lines=numbered)
 
 

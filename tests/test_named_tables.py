@@ -30,7 +30,9 @@ def names(spark, out_dir) -> TableNames:
 
 
 def stage(spark, rows: list[dict], columns: list[str] = EXTRACT.columns) -> str:
-    spark.createDataFrame(arrow_rows(EXTRACT, rows)).select(columns).createOrReplaceTempView("staging")
+    spark.createDataFrame(
+        arrow_rows(EXTRACT, rows)
+    ).select(columns).createOrReplaceTempView("staging")
     return "staging"
 
 
@@ -57,7 +59,9 @@ def test_any_session_sees_each_committed_load_and_no_other(spark, names, monkeyp
 def test_reports_and_filters_work_by_name(spark, names, out_dir):
     load_named(spark, stage(spark, VALID_ROWS), names)
     orders, suppliers, invoices = map(NamedTables(spark, names).read, (ORDERS, SUPPLIERS, INVOICES))
-    assert tuples(order_summary(orders, suppliers, invoices)) == tuples(order_summary_report(spark, out_dir))
+    assert tuples(order_summary(orders, suppliers, invoices)) == tuples(
+        order_summary_report(spark, out_dir)
+    )
     assert_same_rows(supplier_summary(orders, suppliers), supplier_monthly_summary(spark, out_dir))
     assert median_order(orders, suppliers, invoices).first().order_date == date(2024, 9, 1)
 

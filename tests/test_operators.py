@@ -130,8 +130,12 @@ def test_sketches_tell_values_apart_that_a_double_cannot(spark):
 
 @pytest.mark.parametrize(("first", "step"), [(10**9, "0.37"), (10**17, "0.001"), (-(10**17), "1")])
 def test_sketches_of_many_huge_values_stay_small_and_near_their_rank(spark, first, step):
-    values, shares = [first + number * Decimal(step) for number in range(100_000)], [0.25, 0.5, 0.99]
-    estimates = approx_quantiles(money_groups(spark, {"a": values}), ["name"], "value", "value", shares, 2_500)
+    values, shares = [
+        first + number * Decimal(step) for number in range(100_000)
+    ], [0.25, 0.5, 0.99]
+    estimates = approx_quantiles(
+        money_groups(spark, {"a": values}), ["name"], "value", "value", shares, 2_500
+    )
     assert spark.read.parquet(*estimates.inputFiles()).count() == len(shares)
     for share, estimate in tuples(estimates.select("share", "estimate")):
         assert_near_rank(estimate, values, share, 0.001)
@@ -216,6 +220,8 @@ def test_names_in_other_scripts_make_few_candidates(spark):
 
 
 def test_two_tables_are_matched_only_with_each_other(spark, as_if_large):
-    ours, theirs = frame(spark, text=["oak", "oaks", "birch"]), frame(spark, text=["oak", "oat", "elm"])
+    ours, theirs = frame(spark, text=["oak", "oaks", "birch"]), frame(
+        spark, text=["oak", "oat", "elm"]
+    )
     expected = [("oak", "oat", 1), ("oaks", "oak", 1), ("oaks", "oat", 2)]
     assert_same_rows(near_pairs(ours, "text", theirs), expected)

@@ -134,6 +134,8 @@ def test_a_store_is_opened_with_few_probes_however_many_commits_it_has(spark, ou
         assert Store(spark, out_dir).version == version
 
     probes, exists = [], Location.exists
-    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    monkeypatch.setattr(
+        Location, "exists", lambda location: probes.append(location) or exists(location)
+    )
     monkeypatch.delattr(Location, "names")
     assert Store(spark, out_dir).has("70") and len(probes) <= 14

@@ -162,11 +162,19 @@ def test_a_long_load_keeps_few_parts_ids_and_scratch_folders(spark, as_if_large,
 
 
 @pytest.mark.parametrize("job", ["stream_invoice_actions", "stream_orders_awaiting_invoice"])
-def test_a_late_row_reads_only_its_own_stretch_of_the_history(spark, tmp_path, out_dir, monkeypatch, job):
+def test_a_late_row_reads_only_its_own_stretch_of_the_history(
+    spark, tmp_path, out_dir, monkeypatch, job
+):
     def row(number: int, month: int, status: str | None) -> dict:
         recorded_at = datetime(2023, 1, 10, tzinfo=UTC) + timedelta(30 * month, number)
         invoice = {"invoice_reference": status and "TBA", "invoice_status": status}
-        return {"src_seq": number, "recorded_at": recorded_at, "supplier_name": "Ash", "order_ref": f"PO{month}", **invoice}
+        return {
+            "src_seq": number,
+            "recorded_at": recorded_at,
+            "supplier_name": "Ash",
+            "order_ref": f"PO{month}",
+            **invoice,
+        }
 
     monkeypatch.setattr(rolling, "PARTS_PER_TIER", 16)
     history = [row(number, number // 2, "Pending" if number % 2 else None) for number in range(48)]
@@ -181,14 +189,19 @@ def test_a_late_row_reads_only_its_own_stretch_of_the_history(spark, tmp_path, o
         return found
 
     monkeypatch.setattr(Version, "paths", spy)
-    write_rows(Path(folder, f"{EXTRACT.name}.parquet", "late.parquet"), EXTRACT, [row(99, 3, "Paid")])
+    write_rows(
+        Path(folder, f"{EXTRACT.name}.parquet", "late.parquet"), EXTRACT, [row(99, 3, "Paid")]
+    )
     assert_matches_sql(all_jobs()[job](spark, folder, out_dir), job, folder)
     assert 1 <= len(asked) <= 2
 
 
 def test_the_summary_of_many_huge_totals_stays_small(spark, tmp_path, out_dir):
     totals = [10**17 + Decimal(number * 7_919 % 100_000) / 1_000 for number in range(100_000)]
-    extract = [{"src_seq": n, "order_date": "1-3-2024", "order_total_amount": str(t)} for n, t in enumerate(totals)]
+    extract = [
+        {"src_seq": n, "order_date": "1-3-2024", "order_total_amount": str(t)}
+        for n, t in enumerate(totals)
+    ]
     for folder in deliveries(tmp_path / "in", {"extract": extract}, 2):
         ((_, count, median),) = tuples(stream_median_totals(spark, folder, out_dir))
         assert_near_rank(median, totals[:count], 0.5, 0.002)

@@ -43,7 +43,9 @@ LEDGER = {
         (5, 9, "12", day(5), None, None),
         (6, 3, "13", day(5), 30, None),
     ),
-    "items": records("item_id order_id item_amount", (1, 1, 60), (2, 2, 40), (3, 4, 300), (4, 99, 7)),
+    "items": records(
+        "item_id order_id item_amount", (1, 1, 60), (2, 2, 40), (3, 4, 300), (4, 99, 7)
+    ),
     "invoices": records(
         "invoice_id order_id invoice_reference invoice_date invoice_status invoice_amount",
         (1, 1, "b", day(31), "Paid", 60),
@@ -74,7 +76,9 @@ def one_order_each(*supplier_ids: int) -> list[dict]:
 
 def test_order_details_show_every_order_and_page_long_lists(check):
     references = [f"I{number:03}" for number in range(101)]
-    invoices = records("invoice_id order_id invoice_reference", *((-n, 1, r) for n, r in enumerate(references)))
+    invoices = records(
+        "invoice_id order_id invoice_reference", *((-n, 1, r) for n, r in enumerate(references))
+    )
     shown = (10, "05-JAN-2024", "Ash Ltd", "100.00".rjust(15), "Open")
     check(
         "order_details",
@@ -110,7 +114,9 @@ def test_each_region_has_its_own_median_order(check):
 
 
 def test_columns_may_reach_their_length_but_not_pass_it(check):
-    suppliers = records("supplier_id supplier_name town", (1, "é" * 255, "t" * 100), (2, "", "t" * 101))
+    suppliers = records(
+        "supplier_id supplier_name town", (1, "é" * 255, "t" * 100), (2, "", "t" * 101)
+    )
     check(
         "validate_columns",
         {"suppliers": suppliers},
@@ -120,11 +126,15 @@ def test_columns_may_reach_their_length_but_not_pass_it(check):
 
 
 def test_a_null_conflicts_with_nothing(check):
-    check("conflicting_order_rows", LEDGER, (1, "10", 2, True, False, False, day(5), day(6), 100, 100))
+    check(
+        "conflicting_order_rows", LEDGER, (1, "10", 2, True, False, False, day(5), day(6), 100, 100)
+    )
 
 
 def test_rows_repeat_only_if_their_children_add_up_alike(check):
-    orders = records("order_id supplier_id order_ref order_date", *((n, 1, "7", day(1)) for n in (4, 5, 6)))
+    orders = records(
+        "order_id supplier_id order_ref order_date", *((n, 1, "7", day(1)) for n in (4, 5, 6))
+    )
     items = records("item_id order_id item_amount", (1, 4, 9), (2, 5, 8), (3, 6, 4), (4, 6, 5))
     repeat = (6, 4, 2, 1, "7", day(1), None, None, None, 9, None)
     check("repeated_order_rows", {"orders": orders, "items": items}, repeat)
@@ -142,13 +152,17 @@ def test_a_total_on_two_rows_is_overstated_once(check):
 def test_splits_lie_between_half_the_limit_and_the_limit_within_three_days(check):
     placed = [(1, 5_000), (4, 10_000 - CENT), (8, 9_000), (9, 10_000), (9, 5_000 - CENT)]
     orders = ((n, 1, str(n), day(number), total) for n, (number, total) in enumerate(placed))
-    tables = {"orders": records("order_id supplier_id order_ref order_date order_total_amount", *orders)}
+    tables = {
+        "orders": records("order_id supplier_id order_ref order_date order_total_amount", *orders)
+    }
     check("split_purchase_orders", tables, (1, day(1), day(4), 2, 15_000 - CENT))
 
 
 def test_first_digits_are_unusual_only_with_enough_invoices(check):
     billed = [(1, 900)] * 110 + [(2, 90)] * 109 + [(2, 10 - CENT)]
-    invoices = records("invoice_id order_id invoice_amount", *((n, *row) for n, row in enumerate(billed)))
+    invoices = records(
+        "invoice_id order_id invoice_amount", *((n, *row) for n, row in enumerate(billed))
+    )
     per_invoice = 1 / math.log10(10 / 9) - 1
     check(
         "invoice_digit_test",
@@ -171,7 +185,10 @@ def test_repairs_are_suggested_for_damage_and_not_for_words(check):
         "SO0": ("0", "500"),
     }
     texts = [*repairs, "SOS", "Ill", "lol", "n/a", "7.1.4", "1E+99", "$80", "3,400"]
-    extract = records("src_seq supplier_name order_ref invoice_amount", *((n, "A", "1", t) for n, t in enumerate(texts)))
+    extract = records(
+        "src_seq supplier_name order_ref invoice_amount",
+        *((n, "A", "1", t) for n, t in enumerate(texts)),
+    )
     check(
         "suggest_amount_repairs",
         {"extract": extract},
@@ -229,7 +246,9 @@ def test_only_exactly_pending_or_null_statuses_need_a_call(check):
 
 
 def test_age_bands_include_their_last_day(check):
-    dates = [None, *(date(2024, 11, 30) - timedelta(age) for age in (-1, 0, 30, 31, 60, 61, 90, 91))]
+    dates = [
+        None, *(date(2024, 11, 30) - timedelta(age) for age in (-1, 0, 30, 31, 60, 61, 90, 91))
+    ]
     columns = "invoice_id order_id invoice_date invoice_status invoice_amount"
     invoices = records(columns, *((n, 1, dated, "Pending", 5) for n, dated in enumerate(dates)))
     bands = [("undated", 1, None), ("future", 1, -1), ("0-30", 2, 30), ("31-60", 2, 60)]
@@ -243,7 +262,9 @@ def test_age_bands_include_their_last_day(check):
 
 def test_lag_quantiles_are_taken_at_the_next_whole_place(check):
     lags = [-2, 0, 1, 2, 3, 4, 5, 6, 7, 8, 76]
-    invoices = records("invoice_id order_id invoice_date", *((lag, 1, day(1 + lag)) for lag in lags))
+    invoices = records(
+        "invoice_id order_id invoice_date", *((lag, 1, day(1 + lag)) for lag in lags)
+    )
     tables = {"orders": one_order_each(1), "invoices": invoices}
     check("invoice_lag_by_supplier", tables, (1, 11, 1, 10.0, 4, 8, 76))
 
@@ -285,12 +306,21 @@ def test_a_shared_reference_ties_orders_of_one_supplier_only(check):
 
 def test_exactly_ten_times_the_median_is_an_outlier(check):
     totals = [10, 10 + CENT, 100, 1_000 - CENT, 1_000, 0, -5]
-    orders = records("order_id supplier_id order_total_amount", *((n, 1, t) for n, t in enumerate(totals)))
-    check("order_total_outliers", {"orders": orders}, (0, 1, 10, 5, 100, "low"), (4, 1, 1_000, 5, 100, "high"))
+    orders = records(
+        "order_id supplier_id order_total_amount", *((n, 1, t) for n, t in enumerate(totals))
+    )
+    check(
+        "order_total_outliers",
+        {"orders": orders},
+        (0, 1, 10, 5, 100, "low"),
+        (4, 1, 1_000, 5, 100, "high"),
+    )
 
 
 def test_a_class_ends_at_exactly_its_share(check):
-    items = records("item_id order_id item_amount", (1, 1, 15), (2, 2, 40), (3, 3, 40), (4, 4, 5), (5, 4, -9))
+    items = records(
+        "item_id order_id item_amount", (1, 1, 15), (2, 2, 40), (3, 3, 40), (4, 4, 5), (5, 4, -9)
+    )
     check(
         "supplier_spend_concentration",
         {"orders": one_order_each(1, 2, 3, 4), "items": items},
@@ -306,7 +336,9 @@ def test_the_sixth_supplier_counts_but_is_not_listed(check):
     tables = {
         "suppliers": records("supplier_id supplier_name town", *((n, "Same", "Avlo") for n in ids)),
         "orders": one_order_each(*ids),
-        "items": records("item_id order_id item_amount", *((n, n, 50 if n == 6 else 10) for n in ids)),
+        "items": records(
+            "item_id order_id item_amount", *((n, n, 50 if n == 6 else 10) for n in ids)
+        ),
     }
     check(
         "top_suppliers_by_region",
@@ -331,7 +363,9 @@ def test_subtotals_count_each_supplier_and_child_once(check):
 
 
 def test_identity_keys_go_on_from_each_table_without_gaps(check):
-    stored = {"suppliers": records("supplier_id supplier_name", (40, "Zed")), "orders": one_order_each(70)}
+    stored = {
+        "suppliers": records("supplier_id supplier_name", (40, "Zed")), "orders": one_order_each(70)
+    }
     check(
         "assign_identity_keys",
         {"extract": VALID_ROWS[:2] + VALID_ROWS[5:] + INVALID_ROWS, **stored},
@@ -365,9 +399,23 @@ def test_control_totals_show_what_a_load_drops(check):
 def test_a_streamed_load_adds_up_by_supplier(check):
     check(
         "stream_load_deliveries",
-        {"extract": VALID_ROWS + INVALID_ROWS, "suppliers": records("supplier_id supplier_name", (1, "Zed"))},
+        {
+            "extract": VALID_ROWS + INVALID_ROWS,
+            "suppliers": records("supplier_id supplier_name", (1, "Zed")),
+        },
         ("ACME CO.LTD", True, "Contact A", "Northton", 4, 3, 3, 30_000, 10_010, 10_000),
-        ("o'neil-sons", True, "Contact B", "Easton", 2, 1, 2, Decimal("9500.505"), Decimal("0.5"), 7_000),
+        (
+            "o'neil-sons",
+            True,
+            "Contact B",
+            "Easton",
+            2,
+            1,
+            2,
+            Decimal("9500.505"),
+            Decimal("0.5"),
+            7_000,
+        ),
         ("Zed", False, None, None, 1, 1, 0, 300, 300, None),
     )
 
@@ -412,7 +460,10 @@ def test_names_are_similar_at_two_edits_but_not_three(check):
     check(
         "similar_supplier_names",
         {"suppliers": records("supplier_id supplier_name", *enumerate(names))},
-        *((a, b, names[a], names[b], distance) for a, b, distance in [(0, 1, 0), (0, 2, 2), (1, 2, 2)]),
+        *(
+            (a, b, names[a], names[b], distance)
+            for a, b, distance in [(0, 1, 0), (0, 2, 2), (1, 2, 2)]
+        ),
     )
 
 
