@@ -46,7 +46,10 @@ def pack_documents(
         batches = list(batches)
         if not batches:
             return
-        share = pa.concat_batches(batches)
+        # Rows arrive in any order, but a task that is run again must pack them the same way.
+        order = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]
+        share = pa.concat_batches(batches).sort_by(order)
+        batches.clear()
         lengths = share["length"].to_numpy()
         sequences = bin_search.pack(lengths.tolist(), capacity)
         members = np.concatenate(sequences)
