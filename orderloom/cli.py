@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from orderloom.jobs import Job, all_jobs
@@ -32,20 +32,21 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("orderloom", description="Run one purchase order job.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("orderloom", description="Run one job over a data folder.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the named job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, path = (options.pop(name) for name in ("job", "master", "save"))
-    result = all_jobs()[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if path:
         result.write.parquet(path)
     else:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,15 @@ Job = Callable[..., DataFrame]
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """The batch jobs and the streams, in the order of their modules."""
-    modules = (
+    """The purchase order batch jobs and streams, in the order of their modules."""
+    return jobs_in(
         import_module(found.name)
         for package in (plans, streaming)
         for found in walk_packages(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
     return {
         name: function
         for module in modules
