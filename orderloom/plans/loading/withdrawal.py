@@ -31,8 +31,8 @@ def withdraw(store: Store, load_id: str) -> None:
     """Remove a load's rows from all tables in one commit; nothing happens if that has been done.
 
     A supplier that the load created stays if any other order uses it, even an archived one. The
-    extract can be loaded again afterwards. A load whose rows were since merged with others, by
-    archiving or by a long stream, cannot be withdrawn.
+    extract can be loaded again afterwards, under another id. A load whose rows were since merged
+    with others, by archiving or by a stream, cannot be withdrawn.
     """
     change_id = f"withdraw/{load_id}"
     if store.has(change_id):
@@ -51,7 +51,7 @@ def withdraw(store: Store, load_id: str) -> None:
     )
     kept = created.join(in_use.distinct(), "supplier_id", "left_semi")
     change.append(SUPPLIERS.with_columns(**LINEAGE), kept, load_id)
-    change.forget_input(load_id)
+    change.revoke_input(load_id)
     change.commit()
 
 

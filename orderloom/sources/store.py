@@ -183,9 +183,9 @@ class Change(Version):
             if name.startswith(f"{_SPLIT}=")
         }
 
-    def forget_input(self, change_id: str) -> None:
-        """Let the input of an earlier change be applied again, under another id."""
-        self.state["inputs"].pop(change_id, None)
+    def revoke_input(self, change_id: str) -> None:
+        """Let an earlier change's input be applied again. Its id matches no input any more."""
+        self.state["inputs"][change_id] = None
 
     def commit(self, digest: str | None = None, forget: Collection[str] = ()) -> None:
         """Make everything written visible at once.

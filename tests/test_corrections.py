@@ -17,7 +17,7 @@ from orderloom.plans.loading.setup import open_store
 from orderloom.plans.loading.withdrawal import withdraw, withdraw_load
 from orderloom.plans.maintenance.archive import archive_closed_orders
 from orderloom.plans.quality.constraints import faulty_keys, validate_foreign_keys
-from orderloom.sources.store import Change, Store
+from orderloom.sources.store import Change, ReusedIdError, Store
 from orderloom.sources.tables import Tables
 from tests.example import INVALID_ROWS, VALID_ROWS
 from tests.support import assert_same_rows, data_folder, expected_result, records, tuples
@@ -157,6 +157,8 @@ def test_a_withdrawal_leaves_other_loads_and_their_suppliers_whole(spark, tmp_pa
     store = Store(spark, out_dir)
     assert store.version == 5 and store.read(QUARANTINE).isEmpty()
     assert validate_foreign_keys(spark, out_dir).isEmpty()
+    with pytest.raises(ReusedIdError):
+        migrate_orders(spark, str(tmp_path / "wrong"), out_dir, "wrong")
     assert migrate_orders(spark, str(tmp_path / "wrong"), out_dir).count() == 5
 
 
