@@ -23,6 +23,10 @@ SALTS_PER_PARTITION = 4
 SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_SAMPLE_FRACTION = 0.001
 
+# Recent samples by the hash of their plan, so that several joins on one key take only one.
+REMEMBERED_SAMPLES = 64
+_SAMPLED: dict[int, list] = {}
+
 
 def lookup(
     rows: DataFrame,
@@ -76,7 +80,11 @@ def _hot_keys(rows: DataFrame, key_hash: str, partitions: int) -> dict[int, floa
     wanted = SAMPLE_BYTES_PER_PARTITION * partitions / max(1, stored_bytes(rows))
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
     counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=1).rollup("key").count()
-    largest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    largest = _SAMPLED.get(plan := counts.semanticHash())
+    if largest is None:
+        if len(_SAMPLED) >= REMEMBERED_SAMPLES:
+            _SAMPLED.clear()
+        largest = _SAMPLED[plan] = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     estimates = {key: count / fraction for key, count in largest}
     least = max(HOT_KEY_ROWS, estimates.pop(None, 0) / (2 * partitions))
     return {key: estimate for key, estimate in estimates.items() if estimate >= least}
