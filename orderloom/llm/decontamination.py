@@ -11,7 +11,7 @@ Texts are compared in lower case, with one space for each run of punctuation and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +32,7 @@ from orderloom.llm.edit_distance import WORD_BITS, closest_match, least_distance
 from orderloom.llm.tasks import on_all_cores, text_function, whole_text
 from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import materialize
+from orderloom.sources.folders import ScratchFolder
 
 MATCHES_TYPE = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
@@ -191,6 +192,20 @@ def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterat
     return map(search_for, _item_blocks(benchmark))
 
 
+def _in_passes(
+    rows: DataFrame, searches: Iterator[Column], apply: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """Apply each search in a pass of its own, so that a task holds one block at a time."""
+    rows, earlier = apply(rows, next(searches)), None
+    for matches in searches:
+        scratch = ScratchFolder(rows.sparkSession)
+        rows = apply(materialize(rows, scratch), matches)
+        if earlier:
+            earlier.remove()
+        earlier = scratch
+    return rows
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20
 ) -> DataFrame:
@@ -207,9 +222,11 @@ def find_contamination(
     rows = on_all_cores(docs).select(
         "doc_id", "text", F.array().cast(MATCHES_TYPE).alias("matches")
     )
-    for block, matches in enumerate(_searches(benchmark, error_rate, min_chars)):
-        rows = materialize(rows) if block else rows
-        rows = rows.withColumn("matches", F.concat("matches", matches))
+    rows = _in_passes(
+        rows,
+        _searches(benchmark, error_rate, min_chars),
+        lambda found, matches: found.withColumn("matches", F.concat("matches", matches)),
+    )
     return rows.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
@@ -217,7 +234,5 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds nothing."""
-    rows = on_all_cores(docs)
-    for block, matches in enumerate(_searches(benchmark, error_rate, min_chars)):
-        rows = (materialize(rows) if block else rows).where(F.size(matches) == 0)
-    return rows
+    searches = _searches(benchmark, error_rate, min_chars)
+    return _in_passes(on_all_cores(docs), searches, lambda rows, new: rows.where(F.size(new) == 0))

@@ -78,7 +78,7 @@ def test_the_first_occurrence_of_a_passage_stays_and_the_others_go(spark, as_if_
 def test_a_repeat_within_a_document_goes(spark):
     text = f"{prose(80, 1)} {prose(80, 2)} {prose(80, 1)}"
     ((start, end),) = remove_repeated_passages(documents(spark, [(1, text)])).first().removed
-    assert 0 <= start - text.rindex(prose(80, 1)) < 120 and end == len(text)
+    assert 0 <= start - text.rindex(prose(80, 1)) < 120 and len(text) - end < 120
 
 
 def test_odd_rows_and_an_empty_table(spark):

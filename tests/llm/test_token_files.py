@@ -64,7 +64,7 @@ def test_other_tokenizers_get_whole_texts():
 )
 def test_files_are_ordered_indexed_and_read_selectively(spark, out_dir, encoding, stored_as):
     texts = [f"{prose(5, number % 20)} " * (1 + number % 10) for number in range(600)]
-    layout = Layout(encoding, text_bytes_per_file=100_000, row_group_bytes=16_000, page_rows=8)
+    layout = Layout(encoding, text_bytes_per_file=100_000, row_group_bytes=4_000, page_rows=8)
     docs = documents(spark, list(enumerate(texts))[::-1])
     written, expected = write_token_files(docs, out_dir, 2, layout=layout), plain_ids(texts, 2)
 
