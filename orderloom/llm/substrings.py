@@ -19,13 +19,14 @@ _CHUNKS = "doc_id bigint, text_key int, start int, size smallint, digest bigint,
 _CLEANED = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
 
 
-def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 80) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 120) -> DataFrame:
     """``doc_id``, the ``text`` without its repeats, and the ``removed`` spans in code points.
 
     Texts are cut into chunks of about twice ``radius`` bytes. A chunk is a repeat if its digest
     occurs in a document with a lower id, or earlier in its own. A run of repeats is removed if it
-    has at least ``min_bytes``; shorter ones are common phrases. Up to a chunk or two stay at either
-    end of a repeated passage, where the cuts depend on the text around it.
+    has at least ``min_bytes``; shorter ones are common phrases or single lines. A chunk or two
+    stay at either end of a repeated passage, where the cuts depend on the text around it. The
+    defaults allow for that and catch passages from about fifty words up.
 
     A null text gives an empty one. A row without an id has no place in the order and is left as
     it is. Rows that share an id are not compared with each other, so repeated rows stay alike.

@@ -25,7 +25,7 @@ def deduplicated_in_order(texts: list[str]) -> list[str]:
             if piece and piece in seen:
                 run += piece
             else:
-                kept, run = kept + (run if len(run) < 80 else b"") + piece, b""
+                kept, run = kept + (run if len(run) < 120 else b"") + piece, b""
                 seen.add(piece)
         results.append(kept.decode())
     return results
@@ -60,7 +60,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 
 def test_the_first_occurrence_of_a_passage_stays_and_the_others_go(spark, as_if_large):
-    passage, phrase = prose(51, 0), prose(8, 1)
+    passage, phrase = prose(51, 0), prose(16, 1)
     texts = [
         f"é{prose(1 + number % 40, -number)} {passage} {prose(30, number)}"
         for number in range(2, 300)
