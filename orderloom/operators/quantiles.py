@@ -17,6 +17,7 @@ from orderloom.model import HALF_MONEY, MONEY
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import in_order
 from orderloom.operators.reuse import materialize_measured
+from orderloom.operators.sizes import is_small
 
 # The first pass counts values in bands that are about 1.6 percent wide, later ones split a band
 # evenly. A band with few enough rows is counted value by value.
@@ -39,24 +40,16 @@ def exact_median(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = (
     Returns ``by``, ``value_count``, the two middle values ``lower_value`` and ``upper_value``,
     their exact mean ``median``, and ``middle_rows``, the number of rows that hold either. Each
     pass counts rows by band of value and goes on with just the bands that hold the middle; two
-    passes are usual, and a third covers about a billion rows in one band.
+    passes are usual, and a third covers about a billion rows in one band. An input that is small
+    enough to broadcast is counted value by value at once.
     """
     has_value = f"{value} IS NOT NULL"
     values = rows.where(has_value).selectExpr(
         f"{group_key(by or [has_value])} AS _group", f"{value} AS _value", f"{row_id} AS _id"
     )
-    bands = _middle_bands(values, _FIRST_BAND, first_pass=True)
-    while True:
-        bands, measured = materialize_measured(bands, mixed="max(if(_low < _high, _rows, 0))")
-        if not measured["mixed"]:
-            break
-        inside = lookup(values, bands, "_group", "_id").where("_value BETWEEN _low AND _high")
-        if measured["mixed"] <= LISTABLE_ROWS:
-            bands = _middle_bands(inside, "_value")
-            break
-        share = "try_divide(double(_value - _low), double(_high - _low))"
-        bands = _middle_bands(inside, f"struct(_low, floor({BANDS_PER_SPLIT} * {share}))")
-
+    bands = _middle_bands(
+        values, "_value", first_pass=True
+    ) if is_small(rows) else _narrowed(values)
     middle = bands.groupBy("_group")
     return middle.agg(
         *exprs(
@@ -69,6 +62,24 @@ def exact_median(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = (
     ).selectExpr(*(f"_group.{column}" for column in by), "* EXCEPT (_group)")
 
 
+def _narrowed(values: DataFrame) -> DataFrame:
+    """The middle bands of each group, narrowed until each is a single value."""
+    bands = _middle_bands(values, _FIRST_BAND, first_pass=True)
+    while True:
+        bands, measured = materialize_measured(
+            bands, mixed="max(if(_low < _high, _rows, 0))", low="min(_low)", high="max(_high)"
+        )
+        if not measured["mixed"]:
+            return bands
+        # As constants, the outer limits of all bands reach the scan.
+        near = values.where(F.col("_value").between(measured["low"], measured["high"]))
+        inside = lookup(near, bands, "_group", "_id").where("_value BETWEEN _low AND _high")
+        if measured["mixed"] <= LISTABLE_ROWS:
+            return _middle_bands(inside, "_value")
+        share = "try_divide(double(_value - _low), double(_high - _low))"
+        bands = _middle_bands(inside, f"struct(_low, floor({BANDS_PER_SPLIT} * {share}))")
+
+
 def _middle_bands(values: DataFrame, band: str, first_pass: bool = False) -> DataFrame:
     """The one or two neighbouring bands of each group that hold its middle places.
 
