@@ -64,6 +64,7 @@ class NamedTables:
         if existing and self._root() != root:
             raise FileExistsError(f"These names are taken: {', '.join(existing)}")
         if not existing:
+            Location(self.spark, f"{root}/catalog").make_folder()
             columns = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
             sql(
                 f"""CREATE TABLE {self._parts_table} ({columns}, table_name string, part string)
