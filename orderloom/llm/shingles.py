@@ -46,6 +46,45 @@ def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     return Bags(hashes[firsts[:-1]], np.diff(firsts), sizes)
 
 
+class _Overlaps:
+    """The exact overlaps of one bag with all others, for many bags in turn.
+
+    The n-th occurrence of an element counts as an element of its own, which turns bags into sets.
+    Widespread elements, such as those of a family's original, are compared as bits. The others are
+    looked up in lists of their holders.
+    """
+
+    def __init__(self, bags: Bags):
+        self.count = len(bags.sizes)
+        owners = np.repeat(owners_of(bags.sizes), bags.weights)
+        occurrences = scramble(ranges(0, bags.weights).view(np.uint64))
+        elements = np.repeat(bags.elements, bags.weights) ^ occurrences
+        order = np.argsort(elements)
+        is_new = np.append(True, np.diff(elements[order]) != 0)[: len(order)]
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.cumsum(is_new) - 1
+        self.holders, self.first_holder = owners[order], np.flatnonzero(is_new)
+        self.holder_count = np.diff(self.first_holder, append=len(order))
+
+        is_widespread = self.holder_count > max(1, self.count // 64)
+        dense, bits = is_widespread[numbers], np.cumsum(is_widespread)[numbers] - 1
+        self.bits = np.zeros((is_widespread.sum() // 64 + 1, self.count), np.uint64)
+        ones = np.uint64(1) << (bits[dense] % 64).view(np.uint64)
+        np.add.at(self.bits.ravel(), bits[dense] // 64 * self.count + owners[dense], ones)
+
+        listed = ~dense & (self.holder_count[numbers] > 1)
+        self.listed = numbers[listed]
+        self.offsets = offsets_of(np.bincount(owners[listed], minlength=self.count))
+        # What only one bag has cannot overlap, so this bounds each bag's overlap with any other.
+        self.most = np.bincount(owners[dense | listed], minlength=self.count)
+
+    def of(self, bag: int) -> np.ndarray:
+        own = self.listed[self.offsets[bag] : self.offsets[bag + 1]]
+        holders = self.holders[ranges(self.first_holder[own], self.holder_count[own])]
+        common_bits = np.bitwise_count(self.bits & self.bits[:, bag, None])
+        return common_bits.sum(axis=0, dtype=np.int64) + np.bincount(holders, minlength=self.count)
+
+
 def spanning_links(
     bags: Bags, groups: np.ndarray, probes: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int]]:
@@ -54,31 +93,18 @@ def spanning_links(
     Each of the ``probes`` is held against all other bags. ``groups`` says which bags are known to
     belong together, and only pairs that join two groups are given, so there are fewer than bags.
     """
-    totals, owners, groups = bags.totals(), owners_of(bags.sizes), groups.copy()
-    # What only one bag has cannot overlap. The rest bounds the overlap, which rules out most pairs.
-    _, elements, holders = np.unique(bags.elements, return_inverse=True, return_counts=True)
-    is_common = holders[elements] > 1
-    sizes = np.bincount(owners[is_common], minlength=len(totals))
-    common = Bags(elements[is_common], bags.weights[is_common], sizes)
-    most, offsets = common.totals(), offsets_of(sizes)
+    overlaps, totals, groups = _Overlaps(bags), bags.totals(), groups.copy()
 
     def is_enough(overlap: np.ndarray, both_totals: np.ndarray) -> np.ndarray:
-        return (overlap > 0) & (overlap >= threshold * (both_totals - overlap) - 1e-9)
-
-    untried = is_enough(most, totals + most)
-    probe_weights = np.zeros(len(holders), np.int64)
-    for probe in probes[untried[probes]]:
-        untried[probe] = False
-        possible = is_enough(np.minimum(most, most[probe]), totals + totals[probe])
-        others = np.flatnonzero(untried & possible & (groups != groups[probe]))
-        if not len(others):
-            continue
-        own, theirs = slice(*offsets[probe : probe + 2]), ranges(offsets[others], sizes[others])
-        probe_weights[common.elements[own]] = common.weights[own]
-        shared = np.minimum(probe_weights.take(common.elements[theirs]), common.weights[theirs])
-        probe_weights[common.elements[own]] = 0
-        overlaps = np.add.reduceat(shared, offsets_of(sizes[others])[:-1])
-        similar = others[is_enough(overlaps, totals[others] + totals[probe])]
-        joined, firsts = np.unique(groups[similar], return_index=True)
-        groups[np.isin(groups, joined)] = groups[probe]
-        yield from ((probe, other) for other in similar[firsts])
+        return overlap >= threshold * (both_totals - overlap) - 1e-9
+
+    hopeful = is_enough(overlaps.most, totals + overlaps.most)
+    for probe in probes[hopeful[probes]]:
+        strangers = hopeful & (groups != groups[probe])
+        if not strangers.any():
+            return
+        similar = np.flatnonzero(strangers & is_enough(overlaps.of(probe), totals + totals[probe]))
+        if len(similar):
+            joined, firsts = np.unique(groups[similar], return_index=True)
+            groups[np.isin(groups, joined)] = groups[probe]
+            yield from ((probe, other) for other in similar[firsts])
