@@ -2,7 +2,8 @@
 
 Each stage gets all that the one before has kept, and its result is written as Parquet and read
 back, so a lost executor repeats a part of one stage at most. All stages but the last return the
-columns that they were given. The operators state what becomes of null, empty and repeated rows.
+columns that they were given, whatever their names. Texts of any length are read whole, and an
+empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -25,22 +26,38 @@ from orderloom.sources.scans import save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that are not clearly in one labelled language."""
-    return keep_identified(docs, fit_language_classifier(docs))
+    """Drop documents that are not clearly in one of the languages labelled in the folder.
+
+    Null and empty texts go, like all without a letter. If nothing is labelled, only those go. Each
+    row is judged by its text alone, whatever its own id and label.
+    """
+    classifier = fit_language_classifier(read_table(spark, sf_dir, "documents"))
+    if not classifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, classifier)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    Null and empty texts are one group. Of rows that share an id one stays; rows without one all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark`` table, even an edited one."""
+    """Drop documents that hold an item of the folder's ``benchmark`` table, even an edited one.
+
+    Null and empty texts stay. Each row is judged on its own, also if its id is null or repeated.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and has a null ``n_chars``.
+    """
     masked = redact_pii(docs, fit_pii_tagger(label_examples(docs)))
     if "n_chars" not in docs.columns:
         return masked
@@ -48,7 +65,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids, a place in a training sequence."""
+    """Give each piece of each document, with its token ids, a place in a training sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end id alone.
+    """
     return pack_documents(docs, SEQUENCE_TOKENS, PACKED_END_ID)
 
 
