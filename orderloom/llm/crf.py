@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
+BLOCKS_AT_A_TIME = 256
+
 
 def loss_and_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
@@ -56,12 +58,46 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
+def best_tags_across(
+    blocks: np.ndarray, follows: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """``best_tags`` for long sequences in blocks, where a block may follow on from the one before.
+
+    Each block is told the best score of all before it by first tag, and of all after it by last
+    tag. Its best path is then its part of the best path of the whole, yet all blocks are decoded
+    side by side.
+    """
+    later = np.flatnonzero(follows)
+    linked = np.union1d(later - 1, later)
+    through = {}
+    for some in np.split(linked, range(BLOCKS_AT_A_TIME, len(linked), BLOCKS_AT_A_TIME)):
+        through.update(zip(some, _best_by_ends(blocks.take(some, axis=2), transitions)))
+
+    before, after = np.zeros((2, *blocks.shape[1:]))
+    for block in later:
+        by_last = (before[:, block - 1, None] + through[block - 1]).max(axis=0)
+        before[:, block] = (by_last[:, None] + transitions).max(axis=0) - by_last.max()
+    for block in later[::-1]:
+        by_first = (through[block] + after[:, block]).max(axis=1)
+        after[:, block - 1] = (transitions + by_first).max(axis=1) - by_first.max()
+    informed = blocks.copy()
+    informed[0] += before
+    informed[-1] += after
+    return best_tags(informed, transitions)
+
+
+def _best_by_ends(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best paths' scores by (sequence, first tag, last tag)."""
+    best = np.where(np.eye(len(transitions), dtype=bool)[:, :, None], scores[0], -np.inf)
+    for step in scores[1:]:
+        best = (best[:, :, None] + transitions[:, :, None]).max(axis=1) + (step - step[0])
+    return best.transpose(2, 0, 1)
+
+
 def _viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     best = scores.copy()
     for time in range(1, len(best)):
         best[time] += (best[time - 1, :, None] + transitions[:, :, None]).max(axis=0)
-        # Only differences matter, and a long text would lose them to rounding.
-        best[time] -= best[time, 0].copy()
     tags = np.empty((len(best), best.shape[2]), np.int8)
     tags[-1] = tag = best[-1].argmax(axis=0)
     for time in range(len(best) - 2, -1, -1):

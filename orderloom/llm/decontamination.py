@@ -145,14 +145,16 @@ class ItemIndex:
                 for step in range((length + 2 * budget).max())
             )
             close = least_distances(length, columns) <= budget
-            alignments.update(
-                zip(self.piece_item[pieces[close]].tolist(), item_start[close].tolist())
-            )
+            # Alignments that differ by less than the item's budget are verified together.
+            items = self.piece_item[pieces[close]]
+            steps = item_start[close] // (self.budgets[items] + 1)
+            alignments.update(np.unique(steps * len(self.texts) + items).tolist())
 
         stretch = None
-        for item, item_start in sorted(alignments):
-            start = max(0, item_start - self.budgets[item])
-            end = min(len(codes), item_start + self.lengths[item] + self.budgets[item])
+        for item, step in sorted(divmod(key, len(self.texts))[::-1] for key in alignments):
+            budget, length = int(self.budgets[item]), int(self.lengths[item])
+            start = max(0, step * (budget + 1) - budget)
+            end = min(len(codes), step * (budget + 1) + length + 2 * budget)
             if stretch and stretch[0] == item and start <= stretch[2]:
                 start = stretch[1]
             elif stretch:

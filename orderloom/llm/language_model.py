@@ -43,7 +43,7 @@ SMOOTHING = 0.1
 COMMON_WORDS = 1 << 19
 COMMON_WORD_BYTES = 32
 
-# Models are averaged after these percentiles of the documents. The short first round gives all
+# Models are averaged after these percentiles of the documents. The short first leg gives all
 # tasks the same bearings, so that what they learn afterwards adds up.
 AVERAGING_POINTS = (0, 15, 100)
 AVERAGED_BLOCK_VALUES = 1_024

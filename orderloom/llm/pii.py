@@ -32,6 +32,9 @@ from orderloom.llm.tasks import (
 LABELS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
 
+_AT = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?\w")
+_DOT = re.compile(r"(?:\.|[\[(]dot[\])] ?)\w")
+
 
 def label_examples(docs: DataFrame, documents: int = 1_000, examples: int = 16_000) -> DataFrame:
     """About ``examples`` rows of ``text`` and ``spans`` to learn from, without hand labels.
@@ -84,9 +87,8 @@ def fit_pii_tagger(
 def _is_plausible(kind: str, value: str) -> bool:
     """What a network cannot check from the look of a value: counts, ranges and check digits."""
     if kind == "email":
-        return bool(
-            re.search(r"\w ?(?:@|[\[(]at[\])]) ?\w.*(?:\.|[\[(]dot[\])] ?)\w", value.lower())
-        )
+        at = _AT.search(value.lower())
+        return bool(at and _DOT.search(value.lower(), at.end()))
     if kind == "ip" and ":" in value:
         try:
             return bool(int(ipaddress.IPv6Address(value)) and digits_of(value))

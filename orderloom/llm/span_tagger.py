@@ -8,7 +8,7 @@ a whole. A span that crosses windows thus comes out once and in one piece, whate
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,19 +112,26 @@ class SpanTagger:
         rows, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
         starts = offsets_of(sizes)[rows] + numbers * CORE_CHARS
 
-        spans = [[] for _ in texts]
-        for window, tags in self._reconciled(self._stretches(_symbols(padded), starts, rows)):
+        spans, follows = [[] for _ in texts], np.append(numbers > 0, False)
+        cores = self._promising_cores(_symbols(padded), starts, follows)
+        if not cores:
+            return spans
+        windows = np.array(sorted(cores))
+        goes_on = follows[windows] & (np.diff(windows, prepend=-2) == 1)
+        scores = np.stack([cores.pop(window) for window in windows], axis=2)
+        tags = crf.best_tags_across(scores, goes_on, self.transitions).T
+        firsts = np.flatnonzero(~goes_on)
+        for window, stretch in zip(windows[firsts], np.split(tags, firsts[1:])):
             row, shift = rows[window], int(numbers[window]) * CORE_CHARS
-            spans[row] += self._spans(tags[: len(texts[row]) - shift], shift)
-        return [sorted(own, key=lambda span: span.start) for own in spans]
+            spans[row] += self._spans(stretch.ravel()[: len(texts[row]) - shift], shift)
+        return spans
 
-    def _stretches(
-        self, symbols: np.ndarray, starts: np.ndarray, rows: np.ndarray
-    ) -> dict[int, list[np.ndarray]]:
-        """Decode all windows. Returns the scores of each stretch's cores, by its first window."""
+    def _promising_cores(
+        self, symbols: np.ndarray, starts: np.ndarray, follows: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """Decode all windows. Returns the scores of the cores that a span lies in or next to."""
         cores, core = {}, slice(MARGIN_CHARS, MARGIN_CHARS + CORE_CHARS)
         wanted = np.zeros(len(starts), bool)
-        follows = np.append(np.diff(rows, prepend=-1) == 0, False)
         for first in range(0, len(starts), WINDOWS_AT_A_TIME):
             # The window before is read again, in case the first one reaches back into it.
             some = np.arange(max(0, first - 1), min(first + WINDOWS_AT_A_TIME, len(starts)))
@@ -136,22 +143,7 @@ class SpanTagger:
             wanted[some[found[core.stop - 1 :].any(axis=0) & follows[some + 1]] + 1] = True
             for column in np.flatnonzero(wanted[some]):
                 cores[some[column]] = scores[core, :, column].copy()
-
-        stretches = {}
-        for window in sorted(cores):
-            if not (follows[window] and window - 1 in cores):
-                stretch = stretches[window] = []
-            stretch.append(cores[window])
-        return stretches
-
-    def _reconciled(
-        self, stretches: dict[int, list[np.ndarray]]
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """The best tags of each whole stretch. Those of one length are decoded together."""
-        for length in {len(cores) for cores in stretches.values()}:
-            alike = {window: cores for window, cores in stretches.items() if len(cores) == length}
-            scores = np.stack([np.concatenate(cores) for cores in alike.values()], axis=2)
-            yield from zip(alike, crf.best_tags(scores, self.transitions).T)
+        return cores
 
     def _spans(self, tags: np.ndarray, shift: int) -> list[Span]:
         kinds = (tags + 1) // 2

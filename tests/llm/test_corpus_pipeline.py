@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, plain_ids, prose, table
@@ -9,11 +10,15 @@ from tests.llm.support import ODD_DOCUMENTS, plain_ids, prose, table
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
 
 
-def run_on(spark, folder, docs: list[tuple], items: list[str]):
-    rows = [(doc_id, text, "la", None if text is None else len(text)) for doc_id, text in docs]
+def write_corpus(spark, folder, docs: list[tuple], items: list[str], lang: str | None) -> None:
+    rows = [(doc_id, text, lang, None if text is None else len(text)) for doc_id, text in docs]
     table(spark, COLUMNS, rows).write.parquet(f"{folder}/documents.parquet")
     benchmark = table(spark, {"item_id": pa.int64(), "text": pa.string()}, enumerate(items))
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
+
+
+def run_on(spark, folder, docs: list[tuple], items: list[str]):
+    write_corpus(spark, folder, docs, items, lang="la")
     return corpus_pipeline.run(spark, str(folder), f"{folder}/out")
 
 
@@ -44,3 +49,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_out"),
+    [("language_id", 9), ("near_dedup", 10), ("decontamination", 14), ("pii", 14)],
+)
+def test_each_filter_copes_with_odd_unlabelled_rows_on_its_own(spark, tmp_path, name, rows_out):
+    write_corpus(spark, tmp_path, ODD_DOCUMENTS, [prose(30, 50)], lang=None)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes and len(rows) == rows_out and set(rows) <= set(docs.collect())

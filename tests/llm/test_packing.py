@@ -78,6 +78,13 @@ def test_only_long_documents_are_cut_and_sequences_hold_their_ids(spark):
         ) == piece.ids_crc32
 
 
+def test_the_packing_does_not_depend_on_the_order_in_which_rows_arrive(spark):
+    docs = [(number, prose(number % 9, number)) for number in range(200)]
+    assert_same_rows(
+        *(pack_documents(documents(spark, rows), 64, 1).drop("ids") for rows in (docs, docs[::-1]))
+    )
+
+
 def test_odd_rows_and_an_empty_table(spark):
     assert_packed(
         pack_documents(documents(spark, ODD_DOCUMENTS), 4_096, 1).collect(), ODD_DOCUMENTS, 4_096

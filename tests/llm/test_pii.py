@@ -107,6 +107,14 @@ def test_decoding_finds_the_best_of_all_paths():
     assert (crf.best_tags(scores, transitions).T == paths[totals.argmax(axis=0)]).all()
 
 
+def test_decoding_in_blocks_equals_decoding_the_whole():
+    random = np.random.default_rng(2)
+    scores, transitions = random.normal(size=(1_200, 5, 3)), 2 * random.normal(size=(5, 5))
+    blocks = scores.transpose(2, 0, 1).reshape(-1, 4, 5).transpose(1, 2, 0)
+    in_blocks = crf.best_tags_across(blocks, np.arange(900) % 300 > 0, transitions)
+    assert (in_blocks.T.ravel() == crf.best_tags(scores, transitions).T.ravel()).all()
+
+
 def test_held_out_spans_are_found_exactly(tagger, sample_dir):
     unseen = [doc for doc in sample_rows(sample_dir, "documents") if doc["doc_id"] >= 800]
     texts, labels = zip(
