@@ -29,6 +29,7 @@ from xxhash import xxh3_128_digest
 from orderloom.functions.sql import exprs
 from orderloom.llm.arrays import offsets_of, owners_of, row_lists, scramble
 from orderloom.llm.bag_minhash import signatures
+from orderloom.llm.narrow_joins import join_narrow
 from orderloom.llm.shingles import shingle_bags, spanning_links
 from orderloom.llm.tasks import (
     Columns,
@@ -47,9 +48,6 @@ from orderloom.operators.sizes import MEGABYTE
 # more than it has, so that the number of documents in a block is bounded too.
 BLOCK_SHINGLES = 500_000
 DOCUMENT_OVERHEAD = 100
-# A table of a few numbers per row is broadcast up to so many rows, which saves shuffling the texts
-# and signatures that it is joined to.
-BROADCAST_ROWS = 2_000_000
 
 _OWN_CLASS = "coalesce(class_id, doc_id) AS class_id"
 
@@ -93,18 +91,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.unionByName(chosen.select("row.*"))
 
 
-def _join_narrow(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a table without texts or lists, whose count of rows therefore bounds its size."""
-    narrow, measured = materialize_measured(narrow, rows="count(*)")
-    if measured["rows"] <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(narrow), on, how)
-    return lookup(rows, narrow, on, "doc_id", how)
-
-
 def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     # The columns of the documents are packed away, as they may have any names.
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return _join_narrow(packed, ids.select("doc_id").distinct(), "doc_id", how).select("row.*")
+    return join_narrow(packed, ids.select("doc_id").distinct(), "doc_id", how).select("row.*")
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -118,7 +108,7 @@ def _linked_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = id_and_text(on_all_cores(docs)).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, similarity))
     bags = sketches.groupBy("digest").agg(*exprs("min(doc_id) AS target", "max(doc_id) AS last"))
-    marked = _join_narrow(sketches, bags.where("target < last").drop("last"), "digest", "left")
+    marked = join_narrow(sketches, bags.where("target < last").drop("last"), "digest", "left")
     copies = marked.where("doc_id != target").selectExpr("doc_id AS source", "target")
 
     circles, measured = materialize_measured(
@@ -166,16 +156,16 @@ def _circles(sketches: DataFrame) -> DataFrame:
     """Each ``hub`` with its members' ``doc_id`` and ``weight``, and the ``blocks`` they fill."""
     entries = sketches.selectExpr("doc_id", "weight", "explode(buckets) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    entries = materialize(_join_narrow(entries, sizes.where("size > 1"), "bucket"))
+    entries = materialize(join_narrow(entries, sizes.where("size > 1"), "bucket"))
     hubs = (
         entries.distinct()
         .selectExpr("bucket", "doc_id", "sum(size) OVER (PARTITION BY doc_id) AS mates")
         .groupBy("bucket")
         .agg(F.expr("min(struct(-mates, doc_id)).doc_id AS hub"))
     )
-    members = _join_narrow(entries, hubs, "bucket").groupBy("hub", "doc_id")
+    members = join_narrow(entries, hubs, "bucket").groupBy("hub", "doc_id")
     members = materialize(members.agg(F.min("weight").alias("weight")))
-    return _join_narrow(members, members.groupBy("hub").agg(_blocks("true", "blocks")), "hub")
+    return join_narrow(members, members.groupBy("hub").agg(_blocks("true", "blocks")), "hub")
 
 
 def _blocks(condition: str, name: str) -> Column:
@@ -204,7 +194,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         yield links
 
     # The hub goes first, as it is the likeliest to connect the others.
-    gathered = _join_narrow(texts, tiles, "doc_id").repartition("hub", "tile")
+    gathered = join_narrow(texts, tiles, "doc_id").repartition("hub", "tile")
     ordered = gathered.sortWithinPartitions("hub", "tile", F.expr("doc_id != hub"))
     return map_partitions(ordered, verify, "source bigint, target bigint")
 
@@ -214,7 +204,7 @@ def _undecided(
 ) -> DataFrame:
     """The members, with their ``class_id`` so far, that could still be linked to another class."""
     ids = members.select("doc_id").distinct().join(classes, "doc_id", "left")
-    classed = _join_narrow(texts, ids.selectExpr("doc_id", _OWN_CLASS), "doc_id")
+    classed = join_narrow(texts, ids.selectExpr("doc_id", _OWN_CLASS), "doc_id")
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         bags = shingle_bags(batch["text"], similarity.shingle_words)
@@ -229,7 +219,7 @@ def _undecided(
     schema = "doc_id bigint, class_id bigint, shingle bigint, times bigint"
     shingles = materialize(map_slices(classed, list_shingles, schema))
     spread = shingles.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS crosses"))
-    crossing = _join_narrow(shingles, spread.where("crosses"), "shingle", "left_semi")
+    crossing = join_narrow(shingles, spread.where("crosses"), "shingle", "left_semi")
     shared = crossing.groupBy("doc_id", "class_id").agg(F.sum("times").alias("shared"))
 
     def can_match(partner_weight: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import bin_search
 from orderloom.llm.arrays import as_lists, offsets_of, owners_of, ranges
+from orderloom.llm.narrow_joins import join_narrow
 from orderloom.llm.tasks import Columns, id_and_text, map_partitions, map_slices, on_all_cores
-from orderloom.llm.tokens import checksums, shared_encoder
+from orderloom.llm.tokens import TOKEN_SLICE_BYTES, checksums, shared_encoder
 from orderloom.operators.reuse import materialize_measured
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -37,33 +39,33 @@ def pack_documents(
     Pieces are dealt out in turn, whatever their ids or sources, and each task packs its share. A
     share of thousands has about the mix of lengths of the whole, so little is lost by that.
     """
+    cut = _cut(docs, capacity, end_id, tokenizer_file, keep_ids)
     pieces, measured = materialize_measured(
-        _cut(docs, capacity, end_id, tokenizer_file, keep_ids), pieces="count(*)"
+        cut.withColumn("row", F.monotonically_increasing_id()), pieces="count(*)"
     )
     tasks = max(1, math.ceil(measured["pieces"] / pieces_per_task))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        batches = list(batches)
-        if not batches:
-            return
-        # Rows arrive in any order, but a task that is run again must pack them the same way.
-        order = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]
-        share = pa.concat_batches(batches).sort_by(order)
-        batches.clear()
-        lengths = share["length"].to_numpy()
-        sequences = bin_search.pack(lengths.tolist(), capacity)
-        members = np.concatenate(sequences)
-        sizes = np.array([len(sequence) for sequence in sequences])
-        running = offsets_of(lengths[members])[:-1]
-        yield {
-            **dict(zip(share.column_names, share.take(members).columns)),
-            "sequence_id": owners_of(sizes),
-            "offset": running - np.repeat(running[offsets_of(sizes)[:-1]], sizes),
-        }
-
-    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    placed = map_partitions(pieces.repartition(tasks), place, schema)
-    return placed.withColumn("sequence_id", F.col("sequence_id") * tasks + F.spark_partition_id())
+    shares = pieces.drop("ids").repartition(tasks)
+    schema = f"{PIECE_SCHEMA}, row bigint, sequence_id bigint, offset bigint"
+    placed = map_partitions(shares, partial(_place, capacity=capacity), schema)
+    placed = placed.withColumn("sequence_id", F.col("sequence_id") * tasks + F.spark_partition_id())
+    if keep_ids:
+        placed = join_narrow(pieces, placed.select("row", "sequence_id", "offset"), "row")
+    return placed.drop("row")
+
+
+def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Columns]:
+    """Pack one task's pieces, by their lengths alone."""
+    batches = list(batches)
+    if not batches:
+        return
+    # Rows arrive in any order, but a task that is run again must pack them the same way.
+    order = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32", "row")]
+    share = pa.concat_batches(batches).sort_by(order)
+    lengths = share["length"].to_numpy()
+    sequence_ids, offsets = np.empty((2, len(share)), np.int64)
+    for number, members in enumerate(bin_search.pack(lengths.tolist(), capacity)):
+        sequence_ids[members], offsets[members] = number, offsets_of(lengths[members])[:-1]
+    yield dict(zip(share.column_names, share.columns), sequence_id=sequence_ids, offset=offsets)
 
 
 def _cut(
@@ -86,7 +88,7 @@ def _cut(
         }
 
     schema = f"{PIECE_SCHEMA}, ids array<int>" if keep_ids else PIECE_SCHEMA
-    return map_slices(id_and_text(on_all_cores(docs)), cut, schema)
+    return map_slices(id_and_text(on_all_cores(docs)), cut, schema, TOKEN_SLICE_BYTES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from orderloom.llm.pii_rules import Span
 
 CORE_CHARS = 320
 MARGIN_CHARS = 24
-WINDOWS_AT_A_TIME = 1_900
+WINDOWS_AT_A_TIME = 640
 
 # ASCII characters stand for themselves, and one more symbol for all others.
 SYMBOLS = 129

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -97,6 +99,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -125,10 +128,22 @@ def text_function(
     prepare_tasks(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def run(*columns: pa.Array) -> pa.Array:
+    def computed(columns: Sequence[pa.Array]) -> pa.Array:
         parts = [pa.array([], arrow_type)]
         for share in shares(pc.binary_length(columns[0]).to_numpy(), MEGABYTE):
             parts.append(pa.array(work(*(column[share] for column in columns)), arrow_type))
         return pa.concat_arrays(parts)
 
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield computed(columns if isinstance(columns, tuple) else [columns])
+        _release_memory()
+
     return F.arrow_udf(run, returns)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back after a task, as idle workers count against the executor."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -23,6 +23,8 @@ from orderloom.llm.word_memory import NO_ID, WordMemory
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WORDS_PER_LINE = 100
+# Encoding takes some fifty bytes of working memory per byte of text.
+TOKEN_SLICE_BYTES = 1 << 18
 
 # How word-level tokenizers prepare a text: they lower its case, cut it by this pattern and drop
 # the white space. No token then depends on a neighbouring word.
@@ -155,4 +157,4 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) ->
         return {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": lists}
 
     schema = "doc_id bigint, n_tokens bigint, ids array<int>"
-    return map_slices(id_and_text(docs), encode, schema)
+    return map_slices(id_and_text(docs), encode, schema, TOKEN_SLICE_BYTES)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from orderloom.llm import near_duplicates
+from orderloom.llm import narrow_joins, near_duplicates
 from orderloom.llm.bag_minhash import Bags, signatures
 from orderloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from orderloom.llm.queries import near_duplicate_groups
@@ -84,7 +84,7 @@ def test_the_threshold_is_exact_and_counts_repeats(spark):
 @pytest.mark.parametrize("block_shingles", [500_000, 3_000])
 def test_large_groups_equal_all_pairs(spark, as_if_large, monkeypatch, block_shingles):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
-    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(narrow_joins, "BROADCAST_ROWS", 10)
     random, chain = Random(3), [prose(100, 1)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1, random))
