@@ -9,8 +9,9 @@ import pyarrow as pa
 
 from orderloom.llm.arrays import offsets_of, owners_of, ranges, scramble
 
-SLOT_BITS = 21
-# A slot holds a word's bytes and length in three 64-bit numbers, and then eight 16-bit ids.
+SLOT_BITS = 22
+ENTRIES = 1 << 20
+# An entry holds a word's bytes and length in three 64-bit numbers, and then eight 16-bit ids.
 KEY_NUMBERS = 3
 WORD_BYTES = 8 * KEY_NUMBERS - 1
 WORD_IDS = 8
@@ -22,14 +23,16 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class WordMemory:
-    """Each word has one slot, which it takes over from whichever word was there before.
+    """A ring of the latest words. A word's hash picks a slot, which points into the ring.
 
     Words are compared byte for byte, so what is remembered affects speed and never the ids. Words
-    that are too long for a slot are encoded each time.
+    that are too long for an entry are encoded each time.
     """
 
     def __init__(self) -> None:
-        self.slots = np.zeros((1 << SLOT_BITS, KEY_NUMBERS + WORD_IDS // 4), np.uint64)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.entries = np.zeros((ENTRIES, KEY_NUMBERS + WORD_IDS // 4), np.uint64)
+        self.written = 0
 
     def ids(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, encode: Encode
@@ -38,8 +41,8 @@ class WordMemory:
         keys = _keys(data, starts, sizes)
         mixed = scramble(keys[0] + scramble(keys[1] + keys[2] * np.uint64(0x9E3779B97F4A7C15)))
         places = (mixed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-        slots = self.slots.take(places, axis=0)
-        is_known = np.logical_and.reduce([slots[:, part] == key for part, key in enumerate(keys)])
+        found = self.entries.take(self.slots.take(places), axis=0)
+        is_known = np.logical_and.reduce([found[:, part] == key for part, key in enumerate(keys)])
 
         unknown = np.flatnonzero(~is_known)
         words = _strings(data, starts[unknown], sizes[unknown]).dictionary_encode()
@@ -53,7 +56,7 @@ class WordMemory:
             places[kept], keys[:, kept], new_ids[np.repeat(fits, new_counts)], new_counts[fits]
         )
 
-        held = slots[:, KEY_NUMBERS:].copy().view(np.uint16)
+        held = found[:, KEY_NUMBERS:].copy().view(np.uint16)
         held[unknown] = NO_ID
         is_id = held != NO_ID
         counts = np.bitwise_count(is_id.view(np.uint64).ravel()).astype(np.int64)
@@ -70,8 +73,10 @@ class WordMemory:
     ) -> None:
         held = np.full((len(places), WORD_IDS), NO_ID, np.uint16)
         held[owners_of(counts), ranges(0, counts)] = ids
-        places, chosen = np.unique(places, return_index=True)
-        self.slots[places] = np.hstack([keys.T, held.view(np.uint64)])[chosen]
+        places, chosen = np.unique(places[:ENTRIES], return_index=True)
+        self.slots[places] = rows = (self.written + np.arange(len(places))) % ENTRIES
+        self.entries[rows] = np.hstack([keys.T, held.view(np.uint64)])[chosen]
+        self.written += len(places)
 
 
 def _keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -48,6 +48,7 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(encoder, texts):
 
 def test_words_that_share_a_slot_are_told_apart(monkeypatch):
     monkeypatch.setattr(word_memory, "SLOT_BITS", 3)
+    monkeypatch.setattr(word_memory, "ENTRIES", 5)
     crowded, texts = Encoder(Path(tokenizer_file()).read_text(), 2), [
         prose(200, n) for n in range(3)
     ]
