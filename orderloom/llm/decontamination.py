@@ -11,7 +11,7 @@ Texts are compared in lower case, with one space for each run of punctuation and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -29,10 +29,11 @@ from orderloom.llm.arrays import (
     shares,
 )
 from orderloom.llm.edit_distance import WORD_BITS, closest_match, least_distances
+from orderloom.llm.narrow_joins import join_narrow
 from orderloom.llm.tasks import on_all_cores, text_function, whole_text
+from orderloom.operators.joins import lookup
 from orderloom.operators.ordering import in_order
-from orderloom.operators.reuse import materialize
-from orderloom.sources.folders import ScratchFolder
+from orderloom.operators.reuse import materialize, stack
 
 MATCHES_TYPE = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
@@ -178,7 +179,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]
         yield block.select(items.columns).collect()
 
 
-def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterator[Column]:
+def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> list[Column]:
     """For each block of the benchmark, a column with a row's matches."""
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
@@ -191,21 +192,21 @@ def _searches(benchmark: DataFrame, error_rate: float, min_chars: int) -> Iterat
         )
         return search(whole_text())
 
-    return map(search_for, _item_blocks(benchmark))
+    return list(map(search_for, _item_blocks(benchmark)))
 
 
-def _in_passes(
-    rows: DataFrame, searches: Iterator[Column], apply: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """Apply each search in a pass of its own, so that a task holds one block at a time."""
-    rows, earlier = apply(rows, next(searches)), None
-    for matches in searches:
-        scratch = ScratchFolder(rows.sparkSession)
-        rows = apply(materialize(rows, scratch), matches)
-        if earlier:
-            earlier.remove()
-        earlier = scratch
-    return rows
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def _matches_by_text(docs: DataFrame, searches: Sequence[Column]) -> DataFrame:
+    """Each distinct ``match`` of any block, with the ``digest`` of the text that holds it.
+
+    Every block has a scan of its own, so a task holds one index. Only the matches leave a scan.
+    """
+    texts = on_all_cores(docs.select("text"))
+    found = stack(texts.select("text", F.explode(matches).alias("match")) for matches in searches)
+    return materialize(found.select(_text_digest(), "match").distinct())
 
 
 def find_contamination(
@@ -219,17 +220,20 @@ def find_contamination(
     than ``min_chars`` characters, null ones included, prove nothing and match nothing. Repeated
     items count once. Each row is searched on its own, whatever its id.
 
-    Documents are not shuffled. A benchmark too large to broadcast takes one pass per block.
+    Texts are neither shuffled nor written. A benchmark too large to broadcast takes one scan per
+    block.
     """
-    rows = on_all_cores(docs).select(
-        "doc_id", "text", F.array().cast(MATCHES_TYPE).alias("matches")
-    )
-    rows = _in_passes(
-        rows,
-        _searches(benchmark, error_rate, min_chars),
-        lambda found, matches: found.withColumn("matches", F.concat("matches", matches)),
+    searches = _searches(benchmark, error_rate, min_chars)
+    if len(searches) == 1:
+        found = on_all_cores(docs).select("doc_id", searches[0].alias("matches"))
+    else:
+        by_text = _matches_by_text(docs, searches).groupBy("digest")
+        listed = by_text.agg(F.collect_list("match").alias("matches"))
+        digests = materialize(docs.select("doc_id", _text_digest()))
+        found = lookup(digests, listed, "digest", "doc_id", "left")
+    return found.selectExpr(
+        "doc_id", "sort_array(array_distinct(coalesce(matches, array()))) AS matches"
     )
-    return rows.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
 def decontaminate(
@@ -237,4 +241,8 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds nothing."""
     searches = _searches(benchmark, error_rate, min_chars)
-    return _in_passes(on_all_cores(docs), searches, lambda rows, new: rows.where(F.size(new) == 0))
+    if len(searches) == 1:
+        return on_all_cores(docs).where(F.size(searches[0]) == 0)
+    leaking = _matches_by_text(docs, searches).select("digest").distinct()
+    packed = docs.select("doc_id", _text_digest(), F.struct("*").alias("row"))
+    return join_narrow(packed, leaking, "digest", "left_anti").select("row.*")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import decontamination
+from orderloom.llm import decontamination, narrow_joins
 from orderloom.llm.decontamination import ItemIndex, decontaminate, find_contamination
 from orderloom.llm.edit_distance import closest_end
 from orderloom.llm.queries import benchmark_contamination
+from orderloom.sources.folders import shared_folder
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, sample_rows, table
 from tests.support import assert_same_rows, plan_of
 
@@ -85,7 +88,25 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert [row.doc_id for row in decontaminate(docs, benchmark(spark, items)).collect()] == [8]
 
 
-def test_odd_rows_and_items(spark):
+def test_searching_in_blocks_writes_no_texts(spark, monkeypatch):
+    def written_bytes() -> int:
+        folder = Path(urlparse(shared_folder(spark)).path)
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    items = [(number, prose(20, number)) for number in range(8)]
+    docs = documents(spark, [(1, LONG_TEXT), (2, f"{items[0][1]} {LONG_TEXT} {items[7][1]}")])
+    before = written_bytes()
+    found = find_contamination(docs, benchmark(spark, items)).select("doc_id", "matches.item_id")
+    assert dict(found.collect()) == {1: [], 2: [0, 7]}
+    assert [row.doc_id for row in decontaminate(docs, benchmark(spark, items)).collect()] == [1]
+    assert 0 < written_bytes() - before < len(LONG_TEXT) / 10
+
+
+@pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 80])
+def test_odd_rows_and_items(spark, as_if_large, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(narrow_joins, "BROADCAST_ROWS", 0)
     items = benchmark(spark, [(1, None), (2, ""), (3, "x"), (None, QUESTION), (None, QUESTION)])
     docs = documents(spark, [*ODD_DOCUMENTS, (7, QUESTION), (None, QUESTION)])
     counted = find_contamination(docs, items).selectExpr("doc_id", "size(matches)")
