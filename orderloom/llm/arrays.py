@@ -65,6 +65,11 @@ def gram_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         yield hashes
 
 
+def blanks(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from orderloom.llm.arrays import scramble
+from orderloom.llm.arrays import blanks, scramble
 from orderloom.llm.chunking import chunk
 from orderloom.llm.tasks import Columns, id_and_text, map_slices, on_all_cores, text_function
 from orderloom.operators.joins import lookup
@@ -28,6 +28,9 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
     stay at either end of a repeated passage, where the cuts depend on the text around it. The
     defaults allow for that and catch passages from about fifty words up.
 
+    Any run of ASCII white space counts as one space, so a passage is also found where it was
+    wrapped or indented anew. The text that stays keeps its own white space.
+
     A null text gives an empty one. A row without an id has no place in the order and is left as
     it is. Rows that share an id are not compared with each other, so repeated rows stay alike.
     """
@@ -44,9 +47,20 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
     return cleaned.select("doc_id", "cleaned.*")
 
 
+def _single_spaced(data: bytes) -> bytes:
+    return b" ".join(data.split())
+
+
+def _original_places(data: bytes) -> np.ndarray:
+    """Where in ``data`` each byte of its single-spaced form lies, and where that form ends."""
+    kept = ~blanks(np.frombuffer(data, np.uint8))
+    kept[1:] |= kept[:-1].copy()
+    return np.append(np.flatnonzero(kept), len(data))
+
+
 def _chunks(texts: DataFrame, radius: int) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Columns:
-        data = batch["text"].cast(pa.binary()).to_pylist()
+        data = list(map(_single_spaced, batch["text"].cast(pa.binary()).to_pylist()))
         rows, starts, ends = chunk(data, radius)
         spans = zip(rows.tolist(), starts.tolist(), ends.tolist())
         digests = np.fromiter(
@@ -98,14 +112,18 @@ def _runs(repeats: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list[tuple[str, list]]:
-    cleaned = []
-    for text, own_starts, own_ends in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
-        data, kept, removed = text.encode(), [], []
-        byte_place = character_place = 0
-        for start, end in zip(own_starts or (), own_ends or ()):
-            kept.append(data[byte_place:start].decode())
-            first = character_place + len(kept[-1])
-            byte_place, character_place = end, first + len(data[start:end].decode())
-            removed.append((first, character_place))
-        cleaned.append(("".join(kept) + data[byte_place:].decode(), removed))
-    return cleaned
+    return list(map(_without_runs, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()))
+
+
+def _without_runs(text: str, starts: list[int] | None, ends: list[int] | None) -> tuple[str, list]:
+    """What stays of a text, and what goes. The runs are in bytes of its single-spaced form."""
+    if not starts:
+        return text, []
+    data, kept, removed = text.encode(), [], []
+    byte_place = character_place = 0
+    for start, end in _original_places(data)[np.column_stack([starts, ends])].tolist():
+        kept.append(data[byte_place:start].decode())
+        first = character_place + len(kept[-1])
+        byte_place, character_place = end, first + len(data[start:end].decode())
+        removed.append((first, character_place))
+    return "".join(kept) + data[byte_place:].decode(), removed

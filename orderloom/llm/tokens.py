@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import as_lists, offsets_of, ranges
+from orderloom.llm.arrays import as_lists, blanks, offsets_of, ranges
 from orderloom.llm.tasks import Columns, id_and_text, map_slices
 from orderloom.llm.word_memory import NO_ID, WordMemory
 
@@ -121,7 +121,7 @@ def _is_word_level(definition: dict) -> bool:
 
 def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut where the tokenizer is sure to: at white space, and between a letter and a mark."""
-    is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    is_blank = blanks(data)
     is_letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
     is_mark = (data > ord(" ")) & (data < ord("A"))
     parted = is_letter[:-1] & is_mark[1:]

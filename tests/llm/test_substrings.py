@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+import textwrap
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,14 +23,19 @@ def deduplicated_in_order(texts: list[str]) -> list[str]:
     """Go through the texts with one set of all chunks seen so far."""
     seen, results = set(), []
     for text in texts:
-        kept = run = b""
-        for piece in [*chunks_of(text), b""]:
+        data = text.encode()
+        # A unit is what becomes one byte of the single-spaced text.
+        units = iter(re.findall(rb"\s+|\S", data.lstrip()))
+        kept, run = [data.removesuffix(data.lstrip())], []
+        for piece in [*chunks_of(re.sub(rb"\s+", b" ", data.strip()).decode()), b""]:
+            written = [next(units) for _ in piece]
             if piece and piece in seen:
-                run += piece
+                run += written
             else:
-                kept, run = kept + (run if len(run) < 120 else b"") + piece, b""
+                kept += (run if len(run) < 120 else []) + written
+                run = []
                 seen.add(piece)
-        results.append(kept.decode())
+        results.append(b"".join([*kept, *units]).decode())
     return results
 
 
@@ -75,6 +83,24 @@ def test_the_first_occurrence_of_a_passage_stays_and_the_others_go(spark, as_if_
         assert row.text == text[:start] + text[end:] and text[start:end] in f" {passage} "
 
 
+def test_a_passage_goes_however_it_is_wrapped_and_other_white_space_stays(spark):
+    passage, before, after = prose(51, 0), f" \n é\t{prose(9, 1)}\n\n", f"  {prose(9, 2)} \r\n"
+    layouts = [
+        passage.replace(" ", "  "),
+        textwrap.fill(passage, 30),
+        textwrap.indent(textwrap.fill(passage, 44), "\t").replace("\n", "\r\n"),
+    ]
+    texts = [passage, *(before + layout + after for layout in layouts), f"\n{layouts[1]} \n"]
+    first, *quoting, copy = sorted(
+        remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    )
+    assert (first.text, copy.text) == (passage, "\n \n")
+    assert quoting[0].text.startswith(before) and quoting[0].text.endswith(after)
+    for text, row in zip(texts[1:], quoting):
+        ((start, end),) = row.removed
+        assert row.text == text[:start] + text[end:] and len(text[start:end].split()) > 25
+
+
 def test_a_repeat_within_a_document_goes(spark):
     text = f"{prose(80, 1)} {prose(80, 2)} {prose(80, 1)}"
     ((start, end),) = remove_repeated_passages(documents(spark, [(1, text)])).first().removed
