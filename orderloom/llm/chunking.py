@@ -3,7 +3,8 @@
 A text is cut where the hash of the last 16 bytes is greater than all hashes within a radius.
 A cut thus depends only on the bytes around it, and an insertion moves no cut further away.
 Cutting at such peaks, rather than where some bits of the hash are zero, makes very long and very
-short chunks rare: they average twice the radius.
+short chunks rare: they average twice the radius. Where words repeat within the radius, the peaks
+tie and each is a cut, so that every repetition is the same chunk.
 """
 
 from __future__ import annotations
@@ -56,11 +57,13 @@ def chunk(texts: Sequence[bytes], radius: int) -> tuple[np.ndarray, np.ndarray,
     heights[1:] = gear_hashes(data)[:-1] >> 1 | starts_word.astype(np.uint32) << 31
     heights[inside_character] = 0
     around, middle = _window_maxima(heights, radius), heights[radius:-radius]
+    before, after = around[: -radius - 1], around[radius + 1 :]
+    repeats_word = (middle == before) & starts_word[radius - 1 : -radius]
     is_cut = np.zeros(len(data), bool)
-    is_cut[radius:-radius] = (middle > around[: -radius - 1]) & (middle >= around[radius + 1 :])
+    is_cut[radius:-radius] = ((middle > before) | repeats_word) & (middle >= after)
     is_cut[text_starts] = is_cut[text_starts + sizes] = True
 
-    # Text with a short period has no peaks, and is cut at fixed steps.
+    # A long word with a short period has no peaks, and is cut at fixed steps.
     cuts, longest = np.flatnonzero(is_cut), LONGEST_CHUNK_RADII * radius
     extra = (np.diff(cuts) - 1) // longest
     forced = cuts[owners_of(extra)] + ranges(1, extra) * longest

@@ -15,7 +15,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize
 from orderloom.sources.folders import ScratchFolder
 
-_CHUNKS = "doc_id bigint, text_key int, start int, size smallint, digest bigint, again boolean"
+_CHUNKS = "doc_id bigint, text_key int, start int, size int, digest bigint, again boolean"
 _CLEANED = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -68,13 +68,15 @@ def _chunks(texts: DataFrame, radius: int) -> DataFrame:
         )
         again = np.ones(len(rows), bool)
         again[np.unique(digests ^ scramble(rows.astype(np.uint64)), return_index=True)[1]] = False
+        # A text's own repeats need no digests, so each stretch of them leaves as one row.
+        firsts = np.flatnonzero(~(again & np.roll(again, 1)))
         return {
-            "doc_id": batch["doc_id"].take(rows),
-            "text_key": batch["text_key"].take(rows),
-            "start": starts,
-            "size": ends - starts,
-            "digest": digests.view(np.int64),
-            "again": again,
+            "doc_id": batch["doc_id"].take(rows[firsts]),
+            "text_key": batch["text_key"].take(rows[firsts]),
+            "start": starts[firsts],
+            "size": np.add.reduceat(ends - starts, firsts),
+            "digest": digests[firsts].view(np.int64),
+            "again": again[firsts],
         }
 
     return map_slices(texts, describe, _CHUNKS)

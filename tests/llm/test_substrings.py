@@ -107,11 +107,24 @@ def test_a_repeat_within_a_document_goes(spark):
     assert 0 <= start - text.rindex(prose(80, 1)) < 120 and len(text) - end < 120
 
 
+def test_a_word_or_phrase_that_is_said_over_and_over_goes(spark):
+    refrains = ["spam123 ", "buy now, ", "a ", "one two three "]
+    texts = [
+        f"{prose(30, n)} {said * (400 // len(said))}{prose(30, -n)}"
+        for n, said in enumerate(refrains, 1)
+    ]
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate(texts, 1))).collect())
+    for said, (n, text, _) in zip(refrains, rows):
+        assert text.startswith(f"{prose(30, n)} {said}") and text.endswith(prose(30, -n))
+        assert len(text) < len(prose(30, n)) + len(prose(30, -n)) + 100
+
+
 def test_odd_rows_and_an_empty_table(spark):
     result = remove_repeated_passages(documents(spark, ODD_DOCUMENTS)).select("doc_id", "text")
     assert_same_rows(
         result, [(n, *deduplicated_in_order([text or ""])) for n, text in ODD_DOCUMENTS]
     )
+    assert remove_repeated_passages(documents(spark, [(1, " ")])).collect() == [(1, " ", [])]
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
