@@ -69,6 +69,11 @@ class Marks(NamedTuple):
     hidden: bool = False
     furniture: bool = False
     main: bool = False
+    classes: str = ""
+
+    @property
+    def telling(self) -> bool:
+        return self.hidden or self.furniture or self.main
 
 
 @dataclass(slots=True, eq=False)
@@ -100,13 +105,16 @@ class Element:
 @lru_cache(maxsize=4096)
 def _marks(tag: str, attributes: str) -> Marks:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # A heading's id is mostly made from its words, as in "related-work".
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming)
     is_invisible = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     is_named = any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(names))
     return Marks(
         hidden=is_invisible or tag in _UNSHOWN,
         furniture=is_named or tag in _FURNITURE,
         main="main" in (tag, values.get("role")),
+        classes=values.get("class", ""),
     )
 
 
@@ -154,7 +162,7 @@ class _Builder:
         within = tag, self.open[self.depths[tag][-1]]
         if closing and not self.plain_inline[within]:
             self.close_from(self.depths[tag][-1])
-        elif not closing and any(_marks(tag, attributes)):
+        elif not closing and _marks(tag, attributes).telling:
             self.start(tag, attributes)
         else:
             self.plain_inline[within] += -1 if closing else 1

@@ -3,7 +3,7 @@
 Every element's subtree is hashed, Spark counts the hashes per host, and subtrees that recur on
 many pages of their host are deleted. That catches menus, notices and footers whatever they are
 called. What differs from page to page cannot be found by counting, such as reader comments and
-changing adverts; it goes by its markup afterwards.
+changing adverts; it goes afterwards, by its markup or because it lies outside the story's box.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.reuse import materialize
 
 LINK_LIST_SHARE = 0.8
+# A box after the story goes on with it if it has this share of the story's running text.
+SEQUEL_SHARE = 0.5
 
 # No subtree has this key, so its count is that of a host's pages.
 _PAGE = -1
@@ -57,6 +59,7 @@ class Page:
         if self.article:
             self.furniture -= self._lineage(self.article)
             self._keep_title()
+            self._drop_responses()
 
     def _lineage(self, element: Element) -> set[Element]:
         lineage = {element}
@@ -71,11 +74,14 @@ class Page:
             self.furniture -= {element for element in wrappers if element.tag in ("div", "form")}
 
     def _marked_article(self) -> Element | None:
-        """The largest ``<article>`` outside the furniture, or else the part marked as main."""
+        """The largest ``<article>`` outside the furniture, or else the part marked as main.
+
+        One with a title goes before any other, as a reader's comment may outgrow the story.
+        """
         outside = {self.body, *_elements(self.body, self.furniture.__contains__)}
         articles = [e for e in self.elements if e.tag == "article" and self.parents[e] in outside]
         # An article's classes often tell its topics, so they count only if it has no title.
-        stories = [a for a in articles if a in outside or any(e.tag == "h1" for e in _elements(a))]
+        stories = list(filter(_has_title, articles)) or [a for a in articles if a in outside]
         mains = [element for element in self.elements if element.marks.main]
         if not (stories or mains or any(element.tag == "p" for element in outside)):
             stories = [element for element in self.elements if element.tag == "article"]
@@ -89,6 +95,12 @@ class Page:
                 self.furniture -= {header, *inner}
                 header.content = [element for element in inner if element.tag in HEADINGS]
 
+    def _drop_responses(self) -> None:
+        """Articles within one that has paragraphs of its own are comments on it, or teasers."""
+        inner = {element for element in _elements(self.article) if element.tag == "article"}
+        if inner and any(e.tag == "p" for e in _elements(self.article, inner.__contains__)):
+            self.furniture.update(article for article in inner if not _has_title(article))
+
     def keys(self) -> dict[Element, int]:
         """Each subtree's hash, whose lowest bit says whether the subtree is prose.
 
@@ -117,14 +129,69 @@ class Page:
             is_menu = is_link_list and not is_article_text and element.tag not in HEADINGS
             return is_menu or element in deleted or element in self.furniture
 
-        blocks = (self.article or self.body).walk(goes)
+        scope = self.article or self.body
+        beside = set() if scope.tag == "article" else self._beside_story(scope, goes)
+        blocks = scope.walk(lambda element: element in beside or goes(element))
         return "\n\n".join(block for block in blocks if isinstance(block, str))
 
+    def _beside_story(self, scope: Element, goes: Callable[[Element], bool]) -> set[Element]:
+        """The boxes outside the smallest one with both the page's title and its longest text.
+
+        A later box stays if it is built like the story's own or has much running text, since a
+        story may come in parts. Without a title nothing is known, and all boxes stay.
+        """
+        left = [scope, *_elements(scope, goes)]
+        title = next((element for element in left if element.tag == "h1"), None)
+        if title is None:
+            return set()
+        holder = max(left, key=_running_chars)
+        to_title, to_holder = self._lineage(title), self._lineage(holder)
+        path = [element for element in left if element in to_holder]
+        enough, beside = SEQUEL_SHARE * _running_chars(holder), set()
+        for depth, branch in enumerate(path[1:], 1):
+            if branch not in to_title:
+                break
+            siblings = _children(path[depth - 1])
+            place = siblings.index(branch)
+            beside.update(siblings[:place])
+            beside.update(
+                box
+                for box in siblings[place + 1 :]
+                if _running_chars(box) < enough and not _is_built_like(box, path[depth:], goes)
+            )
+        return {box for box in beside if box.tag not in TEXT_BLOCKS}
+
 
 def _elements(root: Element, skip: Callable[[Element], bool] = lambda _: False) -> list[Element]:
     return [part for part in root.walk(skip) if isinstance(part, Element)]
 
 
+def _children(element: Element) -> list[Element]:
+    return [part for part in element.content if isinstance(part, Element)]
+
+
+def _has_title(element: Element) -> bool:
+    return any(inner.tag == "h1" for inner in _elements(element))
+
+
+def _is_built_like(box: Element, path: list[Element], goes: Callable[[Element], bool]) -> bool:
+    """Whether a box has text at the end of a chain of elements like those of ``path``."""
+    parts = [box]
+    for model in path:
+        alike = (
+            part
+            for part in parts
+            if isinstance(part, Element)
+            and part.tag == model.tag
+            and (part.tag == "section" or part.marks.classes == model.marks.classes)
+        )
+        parts = [inner for part in alike for inner in part.content]
+        if not parts:
+            return False
+    paragraphs = TEXT_BLOCKS - HEADINGS
+    return any(isinstance(p, str) or (p.tag in paragraphs and not goes(p)) for p in parts)
+
+
 def _running_chars(element: Element) -> int:
     return sum(
         len(part) if isinstance(part, str) else part.chars - part.link_chars

@@ -51,12 +51,33 @@ def extracted(spark, rows) -> list[str]:
         ('<article class="post has-comments"><h1>T</h1><p>a</article><p>b', ["T", "a"]),
         ('<article><p>a <span class="ad">buy <span>it</span></span>b</p></article>', ["a b"]),
         ("<nav>only a menu</nav><article></article>", []),
+        ('<article><h2 id="related-work">Related work</h2><p>a', ["Related work", "a"]),
+        ("<article><h1>T</h1><p>a</p><article><p>a comment</article></article>", ["T", "a"]),
+        ("<article><h1>T</h1><article><p>a</article><article><p>b</article>", ["T", "a", "b"]),
+        ("<article><h1>T</h1><p>a</article><article><p>a much longer comment", ["T", "a"]),
     ],
 )
 def test_a_single_page_is_cleaned_by_its_markup(page, blocks):
     assert Page(page).main_text(()) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    ("page", "more"),
+    [
+        ('<div class="k1">Sale!</div><div class="k2">{}</div><div class="k3"><p>See also', []),
+        ("<div>{}</div><div><h3>2 voices</h3><div><b>Ann</b><p>Yes</div><div><p>No</div>", []),
+        ('<main><div class="k2">{}</div><div class="k3"><div><p>First!</div></div></main>', []),
+        ('<div class="row"><div>{}</div></div><div class="row"><div><p>End', ["End"]),
+        ('<section class="a">{}</section><section class="b"><h2>H</h2><p>End', ["H", "End"]),
+        ('<div class="a">{}</div><div class="b"><p>' + prose(30, 2), [prose(30, 2)]),
+        ("<p>Lead</p><div>{}</div><p>End", ["End"]),
+    ],
+)
+def test_boxes_beside_the_story_go_and_its_later_parts_stay(page, more):
+    blocks = Page(page.format(f"<h1>T</h1><p>{prose(40, 1)}</p>")).main_text(()).split("\n\n")
+    assert blocks == ["Lead"] * page.count("Lead") + ["T", prose(40, 1), *more]
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(
@@ -83,6 +104,18 @@ def test_what_a_host_repeats_is_removed_whatever_it_is_called(spark, as_if_large
     assert all(text in foreign for text in ("Welcome", "Offer 1", "Follow us!"))
 
 
+def test_the_story_is_found_by_its_own_title_once_that_of_the_site_has_gone(spark):
+    def page(number: int) -> str:
+        return (
+            f"<div class='k0'><h1>The Daily Example</h1></div><div class='k1'>Offer {number}</div>"
+            f"<div class='k2'><h1>Story {number}</h1><p>{prose(40, number)}</p></div>"
+            f"<div class='k3'><div>Reader {number}<p>{prose(12, -number)}</p></div></div>"
+        )
+
+    rows = [(f"https://one.example/{n}", page(n)) for n in range(1, 30)]
+    assert extracted(spark, rows) == [f"Story {n}\n\n{prose(40, n)}" for n in range(1, 30)]
+
+
 def test_articles_that_are_quoted_or_copied_stay(spark):
     quoting = [f"{prose(20, n)}\n\n{prose(20, n % 2 + 100)}" for n in range(20)]
     copies = [prose(40, 1)] * 20
