@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import period
-from orderloom.functions.invoices import IS_PENDING, IS_UNVERIFIED
+from orderloom.functions.invoices import PENDING
 from orderloom.functions.sql import exprs
 from orderloom.model import INVOICES, ITEMS, ORDERS, Table
 from orderloom.operators.joins import lookup
@@ -17,6 +17,7 @@ from orderloom.operators.sizes import by_folder
 from orderloom.plans.loading.keys import FreeKeys
 from orderloom.plans.loading.load import LINEAGE
 from orderloom.plans.loading.setup import open_store
+from orderloom.sources.scans import scan_matching
 from orderloom.sources.store import Store
 from orderloom.sources.tables import Tables
 
@@ -29,9 +30,15 @@ def archive_of(table: Table) -> Table:
     return table.renamed(f"{table.name}_archive")
 
 
-def with_destination(orders: DataFrame, invoices: DataFrame, cutoff: date) -> DataFrame:
+def unsettled_orders(store: Store) -> DataFrame:
+    """The ``order_id`` of each order with a pending or unverified invoice."""
+    paths = store.paths(INVOICES)
+    waiting = scan_matching(store.spark, INVOICES, *paths, invoice_status=[PENDING, None])
+    return waiting.select("order_id").distinct()
+
+
+def with_destination(orders: DataFrame, unsettled: DataFrame, cutoff: date) -> DataFrame:
     """Add ``order_period`` and ``destination``: that period if the order is settled, else live."""
-    unsettled = invoices.where(f"{IS_PENDING} OR {IS_UNVERIFIED}").select("order_id").distinct()
     settled = f"order_date < DATE '{cutoff}' AND order_status = 'Closed' AND waits IS NULL"
     return orders.join(unsettled.selectExpr("*", "true AS waits"), "order_id", "left").selectExpr(
         *orders.columns,
@@ -47,7 +54,7 @@ def archive_orders(store: Store, cutoff: date) -> None:
     """
     change = store.begin(f"archive/{store.version}")
     traced = {table: store.read(table.with_columns(**LINEAGE)) for table in ARCHIVED_TABLES}
-    orders = with_destination(traced[ORDERS], traced[INVOICES], cutoff)
+    orders = with_destination(traced[ORDERS], unsettled_orders(store), cutoff)
     destinations = share(orders.select("order_id", "order_period", "destination"))
 
     def move(table: Table) -> None:

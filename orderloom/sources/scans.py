@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.model import Table
 
@@ -39,6 +42,21 @@ def scan(
     return empty_strings_to_null(rows, table)
 
 
+def scan_matching(
+    spark: SparkSession, table: Table, *paths: str, **wanted: Sequence[str | None]
+) -> DataFrame:
+    """Like ``scan``, but just the Parquet rows with one of the ``wanted`` values in a text column.
+
+    Turning empty strings into null hides a later filter on a text from Parquet. This filter comes
+    first, and so skips row groups and pages.
+    """
+    rows = scan_raw(spark, table, *paths)
+    for name, values in wanted.items():
+        matches = F.col(name).isin([value or "" for value in values])
+        rows = rows.where(matches | F.col(name).isNull() if None in values else matches)
+    return empty_strings_to_null(rows, table)
+
+
 def save(rows: DataFrame, path: str, *folder_by: str) -> DataFrame:
     """Write rows as Parquet to a path that must be new, and return them as read back."""
     rows.write.parquet(path, partitionBy=list(folder_by) or None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.model import EXTRACT, INVOICES, ITEMS, MODEL_TABLES, ORDERS, SUPPLIERS, Table
 from orderloom.sources.folders import Location
-from orderloom.sources.scans import empty_strings_to_null, scan_raw
+from orderloom.sources.scans import scan_matching, scan_raw
 from orderloom.sources.store import OPENING_CHANGE, Store
 
 
@@ -47,16 +47,8 @@ class Tables:
         return [table_path(self.folder, table)]
 
     def read(self, table: Table, **wanted: Sequence[str | None]) -> DataFrame:
-        """A table, or just its rows that have one of the ``wanted`` values in a text column.
-
-        Turning empty strings into null hides a later filter on a text from Parquet. This filter
-        comes first, and so skips row groups and pages.
-        """
-        rows = self.read_raw(table)
-        for name, values in wanted.items():
-            matches = F.col(name).isin([value or "" for value in values])
-            rows = rows.where(matches | F.col(name).isNull() if None in values else matches)
-        return empty_strings_to_null(rows, table)
+        """A table, or just its rows that have one of the ``wanted`` values in a text column."""
+        return scan_matching(self.spark, table, *self.paths(table), **wanted)
 
     def read_raw(self, table: Table) -> DataFrame:
         """A table in which empty strings are still told apart from nulls."""

@@ -7,6 +7,9 @@ import re
 import pytest
 
 from orderloom.jobs import all_jobs
+from orderloom.plans.loading.setup import open_store
+from orderloom.plans.maintenance.archive import unsettled_orders
+from orderloom.sources.tables import Tables
 from tests.support import plan_of, session_settings
 
 COLUMN_JOBS = [
@@ -69,3 +72,8 @@ def test_the_median_order_is_chosen_once_and_filters_its_invoices(spark, sample_
 )
 def test_status_filters_reach_the_scan(spark, sample_dir, job, pushed):
     assert pushed in plan_of(all_jobs()[job](spark, sample_dir))
+
+
+def test_the_archive_reads_only_unsettled_invoices_to_choose_orders(spark, sample_dir, out_dir):
+    plan = plan_of(unsettled_orders(open_store(Tables(spark, sample_dir), out_dir)))
+    assert "Or(In(invoice_status, [,Pending]),IsNull(invoice_status))" in plan
