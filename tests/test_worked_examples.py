@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.jobs import all_jobs
+from orderloom.model import EXTRACT
 from tests.example import INVALID_ROWS, VALID_ROWS
 from tests.support import assert_same_rows, data_folder, records
 
@@ -503,3 +504,167 @@ def test_rows_that_are_sent_again_add_no_item_or_invoice(check):
         ("Ash", 7, day(1), 90, "Closed", 2, 90, 2, 45, 5),
         ("Ash", 71, day(1), None, None, 0, None, 0, None, 1),
     )
+
+
+def test_the_profile_tells_null_from_empty_and_breaks_ties_by_code_point(check):
+    names = [None, "", " ", "b", "b", "B", "B", "é🙂é"]
+    check(
+        "profile_extract_columns",
+        {"extract": records("src_seq supplier_name", *enumerate(names))},
+        ("supplier_name", 1, 1, 6, 4, 3, "B", 2),
+        *((c, 8, 0, 0, 0, None, None, 0) for c in EXTRACT.text_columns if c != "supplier_name"),
+    )
+
+
+def test_a_misread_amount_gets_the_first_reason_that_fits(check):
+    misread = [
+        ("-4O5", 45, "sign"),
+        ("(80)", 80, "sign"),
+        ("Rs.5O", Decimal("0.5"), "stray_dot"),
+        ("3E2,5", 325, "letter"),
+        ("1.234,567", Decimal("1.234567"), "decimal_comma"),
+        ("12,50", 1250, "decimal_comma"),
+    ]
+    texts = [*(text for text, _, _ in misread), "1,250", "80-", "Zk 5", "-1.2.3", "n/a", ""]
+    check(
+        "amount_cleaning_losses",
+        {"extract": records("src_seq invoice_amount", *enumerate(texts))},
+        *((number, "invoice_amount", *loss) for number, loss in enumerate(misread)),
+    )
+
+
+def test_only_different_references_with_one_number_collide(check):
+    rows = [
+        ("PO001-1", "Ash"),
+        ("PO011", "Birch"),
+        ("PO011", "Birch"),
+        ("po7", "Ash"),
+        ("PO7", ""),
+        ("PO8", "Ash"),
+        ("PO8", "Birch"),
+        *((reference, "Ash") for reference in ("TBA", "none", "9" * 20, "PO" + "9" * 20)),
+    ]
+    check(
+        "order_ref_collisions",
+        {"extract": records("order_ref supplier_name", *rows)},
+        (11, 2, "PO001-1|PO011", 3, 2, True),
+        (7, 2, "PO7|po7", 2, 1, False),
+    )
+
+
+def test_the_month_grid_has_idle_months_and_ends_with_august(check):
+    orders = records(
+        "order_id supplier_id order_date order_total_amount",
+        (1, 1, day(0), 999),
+        (2, 1, day(1), 100),
+        (3, 1, day(31), None),
+        (4, 1, date(2024, 8, 31), 30),
+        (5, 1, date(2024, 9, 1), 999),
+        (6, 9, day(1), 999),
+    )
+    check(
+        "supplier_month_grid",
+        {"suppliers": SUPPLIERS[:2], "orders": orders},
+        (1, date(2024, 1, 1), "ash ltd", 2, 100, 100, None),
+        (1, date(2024, 2, 1), "ash ltd", 0, 0, 100, -100),
+        *((1, date(2024, month, 1), "ash ltd", 0, 0, 100, 0) for month in range(3, 8)),
+        (1, date(2024, 8, 1), "ash ltd", 1, 30, 130, 30),
+        (2, date(2024, 1, 1), "Birch", 0, 0, 0, None),
+        *((2, date(2024, month, 1), "Birch", 0, 0, 0, 0) for month in range(2, 9)),
+    )
+
+
+def test_the_directory_finds_a_short_number_inside_a_long_one(check):
+    suppliers = records(
+        "supplier_id supplier_name contact_number",
+        (1, "o'neil-SMITH ltd", "555-0101, 5550-0102"),
+        (2, "Birch", "5555-0103"),
+        (3, "", "none"),
+    )
+    check(
+        "supplier_directory",
+        {"suppliers": suppliers},
+        (1, "O'Neil-Smith Ltd", "555-0101", "5550-0102"),
+        (2, "Birch", "555-0103", "5555-0103"),
+        (3, None, "N/A", "N/A"),
+    )
+
+
+def test_streamed_month_totals_need_a_name_and_a_date_but_no_amount(check):
+    extract = records(
+        "src_seq supplier_name order_date order_total_amount",
+        (1, "Ash", "31-01-2024", "1,000"),
+        (2, "Ash", "2024-01-05", "-5"),
+        (3, "Ash", "01-FEB-2024", "n/a"),
+        (4, "ASH", "05-01-2024", "7"),
+        (5, "Ash", "30-02-2024", "999"),
+        (6, "", "05-01-2024", "999"),
+    )
+    check(
+        "stream_supplier_month_totals",
+        {"extract": extract},
+        (day(1), "Ash", 2, 1005, day(31)),
+        (day(32), "Ash", 1, None, day(32)),
+        (day(1), "ASH", 1, 7, day(5)),
+    )
+
+
+def test_streamed_failures_count_filled_values_by_their_day_in_utc(check):
+    midnight = noon(2) - timedelta(hours=12)
+    extract = records(
+        "src_seq recorded_at order_ref order_date",
+        (1, midnight, "PO1", " "),
+        (2, noon(2), "TBA", ""),
+        (3, None, "TBA", "never"),
+    )
+    unfilled = ("order_total_amount", "order_line_amount", "invoice_date", "invoice_amount")
+    check(
+        "stream_conversion_failures",
+        {"extract": extract},
+        (day(2), "order_ref", 2, 2, 1, 0.5),
+        (day(2), "order_date", 2, 1, 1, 1.0),
+        *((day(2), field, 2, 0, 0, None) for field in unfilled),
+    )
+
+
+def test_a_streamed_line_counts_in_four_windows_that_start_on_mondays(check):
+    monday = noon(29) - timedelta(hours=12)
+    extract = records(
+        "src_seq recorded_at supplier_name order_line_amount",
+        (1, monday - timedelta(microseconds=1), "ash ltd", "10"),
+        (2, monday, "Birch", "5"),
+        (3, monday, "Cedar", "1"),
+        (4, monday, "unknown", "2"),
+        (5, monday, "Birch", "n/a"),
+        (6, None, "Birch", "999"),
+    )
+    check(
+        "stream_region_spend",
+        {"suppliers": SUPPLIERS, "extract": extract},
+        (day(1), "Avlo", 1, 10, 10),
+        *((day(start), "Avlo", 2, 15, 10) for start in (8, 15, 22)),
+        (day(29), "Avlo", 1, 5, 5),
+        *((day(start), None, 2, 3, 2) for start in (8, 15, 22, 29)),
+    )
+
+
+def test_a_redelivery_has_the_same_time_and_text(spark, tmp_path):
+    extract = records(
+        "src_seq batch_id recorded_at order_ref order_status",
+        (1, 1, noon(1), "PO1", None),
+        (2, 2, noon(1), "PO1", ""),
+        (3, 2, noon(1), None, "PO1"),
+        (4, 2, noon(2), "PO1", None),
+        (5, 2, None, "PO1", " "),
+        (6, 3, None, "PO1", " "),
+    )
+    kept = all_jobs()["stream_deduplicate_extract"](spark, data_folder(tmp_path, extract=extract))
+    assert_same_rows(
+        kept.select("recorded_at", "order_ref", "order_status"),
+        [
+            (noon(1), "PO1", None),
+            (noon(1), None, "PO1"),
+            (noon(2), "PO1", None),
+            (None, "PO1", " "),
+        ],
+    )
