@@ -53,6 +53,10 @@ class Page:
             for child in parent.content
             if isinstance(child, Element)
         }
+        self.titled = set()
+        for element in reversed(self.elements):
+            if element.tag == "h1" or element in self.titled:
+                self.titled.add(self.parents[element])
         self.furniture = {element for element in self.elements if element.marks.furniture}
         self._unwrap()
         self.article = self._marked_article()
@@ -81,7 +85,7 @@ class Page:
         outside = {self.body, *_elements(self.body, self.furniture.__contains__)}
         articles = [e for e in self.elements if e.tag == "article" and self.parents[e] in outside]
         # An article's classes often tell its topics, so they count only if it has no title.
-        stories = list(filter(_has_title, articles)) or [a for a in articles if a in outside]
+        stories = [a for a in articles if a in self.titled] or [a for a in articles if a in outside]
         mains = [element for element in self.elements if element.marks.main]
         if not (stories or mains or any(element.tag == "p" for element in outside)):
             stories = [element for element in self.elements if element.tag == "article"]
@@ -99,7 +103,7 @@ class Page:
         """Articles within one that has paragraphs of its own are comments on it, or teasers."""
         inner = {element for element in _elements(self.article) if element.tag == "article"}
         if inner and any(e.tag == "p" for e in _elements(self.article, inner.__contains__)):
-            self.furniture.update(article for article in inner if not _has_title(article))
+            self.furniture |= inner - self.titled
 
     def keys(self) -> dict[Element, int]:
         """Each subtree's hash, whose lowest bit says whether the subtree is prose.
@@ -170,10 +174,6 @@ def _children(element: Element) -> list[Element]:
     return [part for part in element.content if isinstance(part, Element)]
 
 
-def _has_title(element: Element) -> bool:
-    return any(inner.tag == "h1" for inner in _elements(element))
-
-
 def _is_built_like(box: Element, path: list[Element], goes: Callable[[Element], bool]) -> bool:
     """Whether a box has text at the end of a chain of elements like those of ``path``."""
     parts = [box]

@@ -91,6 +91,10 @@ def test_any_markup_can_be_read(parts):
     assert page.main_text(set(page.keys().values())) is not None
 
 
+def test_thousands_of_unclosed_articles_are_read_in_one_sweep():
+    assert Page("<article>" * 50_000 + "<h1>T</h1><p>deep").main_text(()) == "T\n\ndeep"
+
+
 def test_what_a_host_repeats_is_removed_whatever_it_is_called(spark, as_if_large):
     def page(number: int) -> str:
         return (
